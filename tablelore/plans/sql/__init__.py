@@ -1,0 +1,31 @@
+"""DuckDB statements that say in plain SQL what the jobs compute. The tests hold the jobs to them.
+
+A file may start with ``-- uses: a, b`` to read the results of other files under their names. Names
+that start with an underscore are such shared parts only.
+"""
+
+from importlib.resources import files
+
+_USES = "-- uses:"
+
+
+def names() -> list[str]:
+    """The jobs that have a statement."""
+    found = [path.name for path in files(__name__).iterdir()]
+    return sorted(name[:-4] for name in found if name.endswith(".sql") and name[0] != "_")
+
+
+def _with_dependencies(name: str) -> dict[str, str]:
+    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    parts = {}
+    if text.startswith(_USES):
+        header, _, text = text.partition("\n")
+        for used in header.removeprefix(_USES).split(","):
+            parts |= _with_dependencies(used.strip())
+    return parts | {name: text}
+
+
+def statement(name: str) -> str:
+    """A job's statement, complete in itself, over views named like the input tables."""
+    parts = ",\n".join(f"{part} AS (\n{text})" for part, text in _with_dependencies(name).items())
+    return f"WITH {parts}\nSELECT * FROM {name}"

@@ -1,0 +1,148 @@
+"""Job output that survives a stop: Parquet or JSON tables written in batches, each with a marker.
+
+A batch is written to ``<root>/<table>/batch=<name>`` for each of its tables, and counts once the
+empty file ``<root>/_done/<name>`` exists. So its tables appear together or not at all, also on
+object stores, and nothing is ever overwritten or removed. A folder has one writer at a time.
+"""
+
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tablelore.sources import folders
+from tablelore.sources.tables import no_rows
+
+# A keyed table is written anew as one batch when it has grown to this many.
+COMPACT_AT = 16
+
+
+@dataclass(frozen=True)
+class _Batch:
+    """A finished batch. Its marker's name is ``<name>+<label>+<replaced table>+...``."""
+
+    name: str
+    label: str
+    replaces: Sequence[str]
+
+    @classmethod
+    def from_marker(cls, marker: str) -> "_Batch":
+        name, label, *replaces = marker.split("+")
+        return cls(name, label, replaces)
+
+    @property
+    def marker(self) -> str:
+        return "+".join([self.name, self.label, *self.replaces])
+
+
+@dataclass(frozen=True)
+class BatchFolder:
+    """The output tables of a job."""
+
+    spark: SparkSession
+    root: str
+    file_format: str = "parquet"
+
+    @classmethod
+    def for_job(
+        cls, spark: SparkSession, out_dir: str | None, job: str, file_format: str = "parquet"
+    ) -> "BatchFolder":
+        """The folder ``out_dir``, or a new one in the shared folder."""
+        return cls(spark, folders.output_folder(spark, out_dir, job), file_format)
+
+    def has_label(self, label: str) -> bool:
+        """Whether a batch with this label was finished, so that a replay can be skipped."""
+        return any(batch.label == label for batch in self._batches())
+
+    def has_table(self, table: str) -> bool:
+        """Whether any finished batch holds the table."""
+        return bool(self._paths(table))
+
+    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
+        """All rows written to the table since it was last replaced."""
+        return self._load(table, self._paths(table), schema).drop("batch")
+
+    def read_current(
+        self, table: str, keys: Sequence[str], schema: StructType | str | None = None
+    ) -> DataFrame:
+        """For each key, the rows of the latest batch that holds it."""
+        paths = self._paths(table)
+        rows = self._load(table, paths, schema)
+        if len(paths) > 1:
+            recency = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("batch")))
+            rows = rows.withColumn("_recency", recency).where("_recency = 1")
+        return rows.drop("batch", "_recency")
+
+    def unwritten(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of ``rows`` whose key the table does not hold yet: what is left to do."""
+        if not self.has_table(table):
+            return rows
+        return rows.join(self.read(table, rows.select(*keys).schema), list(keys), "left_anti")
+
+    def commit(
+        self,
+        tables: Mapping[str, DataFrame],
+        label: str = "",
+        replaces: Sequence[str] = (),
+        check: Callable[[Mapping[str, DataFrame]], None] | None = None,
+    ) -> None:
+        """Write one batch.
+
+        Its rows are added to the tables, except that they take the place of the earlier rows of
+        the tables in ``replaces``. ``check`` sees the tables as written and may raise, in which
+        case the batch never counts.
+        """
+        name = f"{len(self._batches()):08d}-{uuid.uuid4().hex[:8]}"
+        paths = {table: f"{self.root}/{table}/batch={name}" for table in tables}
+
+        def write(table: str) -> None:
+            writer = tables[table].write.format(self.file_format)
+            writer.option("ignoreNullFields", False).save(paths[table])
+
+        with ThreadPoolExecutor(len(tables)) as pool:
+            writes = [pool.submit(inheritable_thread_target(self.spark)(write), t) for t in tables]
+        for finished in writes:
+            finished.result()
+        if check is not None:
+            check({t: self._load(t, [paths[t]], rows.schema) for t, rows in tables.items()})
+        marker = _Batch(name, label, replaces).marker
+        folders.create_marker(self.spark, f"{self.root}/_done/{marker}")
+
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], label: str = "") -> None:
+        """Write rows that take the place of earlier ones with their keys, for ``read_current``."""
+        if not self.needs_compaction(table):
+            self.commit({table: rows}, label)
+            return
+        rows = folders.checkpointed(rows)
+        untouched = self.read_current(table, keys, rows.schema).join(rows, list(keys), "left_anti")
+        self.commit({table: rows.unionByName(untouched)}, label, replaces=[table])
+
+    def needs_compaction(self, table: str) -> bool:
+        """Whether readers of the table have too many batches to merge."""
+        return len(self._paths(table)) >= COMPACT_AT
+
+    def _batches(self) -> list[_Batch]:
+        return [_Batch.from_marker(m) for m in folders.names_in(self.spark, f"{self.root}/_done")]
+
+    def _paths(self, table: str) -> list[str]:
+        live = set()
+        for batch in reversed(self._batches()):
+            live.add(f"batch={batch.name}")
+            if table in batch.replaces:
+                break
+        written = folders.names_in(self.spark, f"{self.root}/{table}") if live else []
+        return [f"{self.root}/{table}/{name}" for name in written if name in live]
+
+    def _load(self, table: str, paths: list[str], schema: StructType | str | None) -> DataFrame:
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"No table '{table}' has been written to {self.root}")
+            return no_rows(self.spark, schema)
+        return self.spark.read.load(
+            paths, self.file_format, schema, basePath=f"{self.root}/{table}"
+        )
