@@ -1,5 +1,6 @@
 """Cosine similarity of embeddings and of token lists, a block of rows at a time."""
 
+import math
 from collections import Counter
 from collections.abc import Callable
 
@@ -10,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DIMENSIONS = 64
+_DENSE_TOKENS = 64
 
 # Takes the features of a block of members, and returns a function that takes the features of some
 # queries and gives their similarities: a row for each query and a column for each member.
@@ -43,23 +45,36 @@ def vector_cosines(members: pa.ChunkedArray) -> Callable[[pa.ChunkedArray], np.n
 
 
 def token_cosines(members: pa.ChunkedArray) -> Callable[[pa.ChunkedArray], np.ndarray]:
-    """The ``Scorer`` for non-empty token lists, each read as a vector of token counts."""
+    """The ``Scorer`` for non-empty token lists, each read as a vector of token counts.
+
+    The block's commonest tokens are multiplied as a dense matrix, the others through postings.
+    """
     size = len(members)
     coded = pc.list_flatten(members).combine_chunks().dictionary_encode()
     owners = np.repeat(np.arange(size), pc.list_value_length(members))
     pairs, counts = np.unique(np.asarray(coded.indices, np.int64) * size + owners, return_counts=True)
     tokens, holders = np.divmod(pairs, size)
-    starts = np.searchsorted(tokens, np.arange(len(coded.dictionary) + 1))
-    postings = dict(zip(coded.dictionary.to_pylist(), map(slice, starts[:-1], starts[1:])))
     weights = counts / np.sqrt(np.bincount(holders, counts**2))[holders]
+    starts = np.searchsorted(tokens, np.arange(len(coded.dictionary) + 1)).tolist()
+    postings = dict(zip(coded.dictionary.to_pylist(), map(slice, starts, starts[1:])))
+    commonest = coded.dictionary.take(np.argsort(np.diff(starts))[-_DENSE_TOKENS:]).to_pylist()
+    axes = {token: axis for axis, token in enumerate(commonest)}
+    dense = np.zeros((len(axes), size))
+    for token, axis in axes.items():
+        dense[axis, holders[postings[token]]] = weights[postings[token]]
 
     def score(queries: pa.ChunkedArray) -> np.ndarray:
-        scores = np.zeros((len(queries), size))
-        for row, query in zip(scores, map(Counter, queries.to_pylist())):
-            norm = np.linalg.norm(list(query.values()))
-            for token in query.keys() & postings.keys():
-                held = postings[token]
-                row[holders[held]] += weights[held] * (query[token] / norm)
+        common, rare = np.zeros((len(queries), len(axes))), []
+        for row, query in enumerate(map(Counter, queries.to_pylist())):
+            norm = math.hypot(*query.values())
+            for token, count in query.items():
+                if token in axes:
+                    common[row, axes[token]] = count / norm
+                elif token in postings:
+                    rare.append((row, postings[token], count / norm))
+        scores = common @ dense
+        for row, held, weight in rare:
+            scores[row, holders[held]] += weights[held] * weight
         return scores
 
     return score

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablelore.functions.lists import or_no_items, present
+from tablelore.functions.lists import or_no_items
 from tablelore.functions.text import first_keyword, looked_up, spaced_words, trimmed
 
 # Shapes of a cell. Numbers match as a whole, dates at the start.
@@ -76,7 +76,10 @@ def business_meaning(
 
 
 def searchable_terms(column_name: Column, value: Column, listed_synonyms: Column) -> Column:
-    """The value and its variants, distinct and sorted. The column's name chooses the variants."""
+    """The value and its variants, distinct and sorted. The column's name chooses the variants.
+
+    ``listed_synonyms`` may be null but holds no nulls.
+    """
     topic = first_keyword(column_name, [*PLACE_WORDS, "name"])
     city_variants = F.array(
         F.lower(value), F.concat(value, F.lit(" branch")), F.concat(value, F.lit(" office"))
@@ -86,7 +89,7 @@ def searchable_terms(column_name: Column, value: Column, listed_synonyms: Column
         .when(topic == "city", city_variants)
         .when(topic == "name", spaced_words(F.lower(value)))
     )
-    return F.sort_array(F.array_union(F.array(value), present(variants)))
+    return F.sort_array(F.array_union(F.array(value), or_no_items(variants)))
 
 
 def query_ready_terms(column_name: Column, value_terms: Column, limit: int = 20) -> Column:

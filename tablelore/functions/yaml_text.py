@@ -19,6 +19,15 @@ def _scalar(value: Column) -> Column:
     return F.regexp_extract(F.to_json(F.array(value)), r"(?s)\A\[(.*)\]\z", 1)
 
 
+def _printable(text: Column) -> Column:
+    def escape(so_far: Column, character: Column) -> Column:
+        return F.replace(so_far, character, F.format_string("\\u%04X", F.ascii(character)))
+
+    is_plain = (F.octet_length(text) == F.length(text)) & ~text.contains("\x7f")
+    found = F.array_distinct(F.regexp_extract_all(text, F.lit(_UNPRINTABLE), 0))
+    return F.when(is_plain, text).otherwise(F.aggregate(found, text, escape))
+
+
 def _mapping(fields: Mapping[str, Column], first_indent: str) -> Column:
     pieces = []
     for key, value in fields.items():
@@ -27,30 +36,21 @@ def _mapping(fields: Mapping[str, Column], first_indent: str) -> Column:
     return F.concat(*pieces)
 
 
-def _printable(text: Column) -> Column:
-    def escape(so_far: Column, character: Column) -> Column:
-        return F.replace(so_far, character, F.format_string("\\u%04X", F.ascii(character)))
-
-    found = F.array_distinct(F.regexp_extract_all(text, F.lit(_UNPRINTABLE), 0))
-    return F.aggregate(found, text, escape)
-
-
 def description_yaml(
     dataset: Mapping[str, Column],
     columns: Column,
     entry_of: Callable[[Column], Mapping[str, Column]],
 ) -> Column:
     """A document with the given dataset fields and one entry per element of ``columns``."""
-    entries = F.array_join(F.transform(columns, lambda c: _mapping(entry_of(c), "  - ")), "")
-    document = F.concat(
+    heading = F.concat(
         F.lit(f"{DATASETS.name}:"),
         _mapping(dataset, "  "),
         F.lit(f"\n{COLUMNS.name}:"),
-        F.when(F.size(columns) > 0, entries).otherwise(" []"),
-        F.lit("\n"),
+        F.when(F.size(columns) > 0, "").otherwise(" []"),
     )
-    # As the argument of a lambda the document is built once, however often it is used there.
-    return F.transform(F.array(document), _printable)[0]
+    entries = F.transform(columns, lambda column: _mapping(entry_of(column), "  - "))
+    blocks = F.concat(F.array(heading), entries, F.lit(["\n"]))
+    return F.array_join(F.transform(blocks, _printable), "")
 
 
 def fields_of(collection: Collection, value_of: Callable[[str], Column]) -> dict[str, Column]:

@@ -54,6 +54,19 @@ def current_tables(entries: DataFrame) -> DataFrame:
     return current.withColumn("changed_at", changed_at())
 
 
+def next_versions(found: DataFrame, tables: DataFrame) -> DataFrame:
+    """Those of some freshly listed entries that are new or differ from the current tables."""
+    definition = F.struct("table_params", "table_columns", "partition_keys")
+    known = tables.select("table_id", F.col("version_no").alias("last_no"), definition.alias("last"))
+    return (
+        found.join(known, "table_id", "left")
+        .where(~definition.eqNullSafe(F.col("last")))
+        .withColumn("version_no", F.coalesce(F.col("last_no") + 1, "version_no"))
+        .withColumn("update_time", F.when(F.isnotnull("last_no"), F.localtimestamp()))
+        .select(found.columns)
+    )
+
+
 def latest_tables(tables: DataFrame, database: str | None = None) -> DataFrame:
     """The most recently changed of the current tables of each database, or of the one named.
 

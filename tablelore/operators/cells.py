@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelore.functions.names import full_name
-from tablelore.operators.joins import lookup
+from tablelore.operators.joins import attach
 from tablelore.operators.ranking import top_per_key
 
 COLUMN_KEY = ["table_id", "ordinal_position"]
@@ -36,7 +36,7 @@ def value_counts_of(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """``value_counts`` for the given columns only; other cells never reach the aggregate."""
     wanted = columns.groupBy("table_id").agg(F.collect_set("ordinal_position").alias("positions"))
     return (
-        lookup(rows.select("table_id", "cells"), wanted, ["table_id"], "inner")
+        attach(rows, wanted, ["table_id"], spread_by="row_id")
         .withColumn("ordinal_position", F.explode("positions"))
         .withColumn("cell_value", F.get("cells", F.col("ordinal_position") - 1))
         .where("cell_value IS NOT NULL")
@@ -45,6 +45,11 @@ def value_counts_of(rows: DataFrame, columns: DataFrame) -> DataFrame:
     )
 
 
+def rows_of(rows: DataFrame, tables: DataFrame) -> DataFrame:
+    """The rows whose ``table_id`` occurs in ``tables``."""
+    return attach(rows, tables.select("table_id").distinct(), ["table_id"], spread_by="row_id")
+
+
 def row_counts(rows: DataFrame) -> DataFrame:
     """The ``total_rows`` of every table that has any."""
     return rows.groupBy("table_id").agg(F.count("*").alias("total_rows"))

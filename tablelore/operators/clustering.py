@@ -25,9 +25,9 @@ def cluster_embeddings(
     if points.isEmpty():
         members = points.withColumn("cluster_no", F.lit(0))
     else:
-        trainer = KMeans(
-            featuresCol="unit", predictionCol="cluster_no", k=clusters, maxIter=max_passes, seed=seed
-        )
+        # The block solver fails when there are fewer distinct points than clusters.
+        trainer = KMeans(k=clusters, maxIter=max_passes, seed=seed, solver="row")
+        trainer.setParams(featuresCol="unit", predictionCol="cluster_no")
         members = trainer.fit(points).transform(points)
     centres = checkpointed(
         members.groupBy("cluster_no").agg(

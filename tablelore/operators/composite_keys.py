@@ -18,15 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelore.operators.cell_profile import count_figures
-from tablelore.operators.cells import COLUMN_KEY, value_counts, with_figures
-from tablelore.operators.joins import lookup, union_all
+from tablelore.operators.cells import COLUMN_KEY, rows_of, value_counts, with_figures
+from tablelore.operators.joins import attach, union_all
 from tablelore.operators.keys import is_unique
 from tablelore.operators.ranking import top_per_key
 from tablelore.sources.folders import checkpointed
 
 MAX_KEY_SIZE = 3
 SAMPLE_ROWS = 500
-_FIRST_PROPOSALS, _MOST_PROPOSALS = 4, 64
+_FIRST_PROPOSALS, _MOST_PROPOSALS = 2, 64
+_ROW_KEY = ["table_id", "row_id"]
 
 
 def _clash(rows: Sequence[list], places: tuple) -> tuple[list, list] | None:
@@ -89,7 +90,7 @@ def _verdicts(rows: DataFrame, proposals: DataFrame) -> DataFrame:
     )
     pair = F.when(F.count("*") > 1, F.array(F.min("row_id"), F.max("row_id")))
     return (
-        lookup(rows, candidates, ["table_id"], "inner")
+        attach(rows, candidates, ["table_id"], spread_by="row_id")
         .withColumn("candidate", F.explode("candidates"))
         .groupBy("table_id", "candidate", _cells_at("candidate"))
         .agg(pair.alias("clash"))
@@ -119,8 +120,8 @@ def _table_facts(columns: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _wider_keys(rows: DataFrame, tables: DataFrame, sample_rows: int) -> Iterator[DataFrame]:
     """Batches of ``table_id`` and ``key_positions`` for the tables without a unique column."""
-    rows = rows.select("table_id", "row_id", "cells")
-    open_rows = lookup(rows, tables.select("table_id"), ["table_id"], "left_semi")
+    rows = rows.select(*_ROW_KEY, "cells")
+    open_rows = rows_of(rows, tables)
     draw = [F.xxhash64("row_id"), "row_id"]
     sample = top_per_key(open_rows, ["table_id"], draw, sample_rows, "_place").drop("_place")
     wanted = _FIRST_PROPOSALS
@@ -138,9 +139,9 @@ def _wider_keys(rows: DataFrame, tables: DataFrame, sample_rows: int) -> Iterato
         tables = checkpointed(untested.drop("candidates").join(holds, "table_id", "left_anti"))
         if tables.isEmpty():
             return
-        clashing = verdicts.select(F.explode("clash").alias("row_id"))
-        evidence = union_all([sample, rows.join(clashing, "row_id", "left_semi")])
-        sample = evidence.dropDuplicates(["row_id"]).join(tables, "table_id", "left_semi")
+        clashing = verdicts.select("table_id", F.explode("clash").alias("row_id"))
+        evidence = union_all([sample, attach(rows, clashing, _ROW_KEY, spread_by="row_id")])
+        sample = evidence.dropDuplicates(_ROW_KEY).join(tables, "table_id", "left_semi")
         wanted = min(wanted * 4, _MOST_PROPOSALS)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelore.functions import values
-from tablelore.functions.lists import or_no_items, ordered_list
+from tablelore.functions.lists import or_no_items, ordered_list, present
 from tablelore.functions.names import full_name
 from tablelore.operators.catalog import table_schemas
 from tablelore.operators.cell_profile import sample_analysis
@@ -32,7 +32,7 @@ def enriched_values(
         .where(value != "")
         .withColumn("kind", values.place_kind(name))
         .withColumn("code", values.glossary_code(F.col("kind"), value))
-        .join(glossary, ["kind", "code"], "left")
+        .join(glossary.withColumn("synonyms", present("synonyms")), ["kind", "code"], "left")
         .select(
             *COLUMN_KEY,
             name,

@@ -3,11 +3,16 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelore.sources.folders import checkpointed
 
+BROADCAST_BYTES = 64 << 20
+ROWS_PER_SALT = 250_000
+# A key that is not among this many largest holds too small a share of the rows to need salt.
+_SALTED_KEYS = 10_000
+
 TILE = ["left_shard", "right_shard"]
 
 
@@ -58,7 +63,35 @@ def tiled(
     return dealt(left, left_id, "left", "right"), dealt(right, right_id, "right", "left")
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Compute rows of a small, fixed width, and mark them for broadcast if they prove few."""
-    rows = checkpointed(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+def _fits_broadcast(table: DataFrame, max_bytes: int) -> bool:
+    as_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return (table.agg(F.sum(F.octet_length(as_text))).first()[0] or 0) <= max_bytes
+
+
+def attach(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """Inner join of very many rows to a far smaller table, which is computed and measured first.
+
+    If it is small it is broadcast, and the rows stay where they are. If not, each hot key is salted
+    by the column ``spread_by`` in proportion to its rows. Either way no later step inherits a
+    partitioning by key, as it would from a plain join.
+    """
+    table, keys = checkpointed(table), list(keys)
+    if _fits_broadcast(table, broadcast_bytes):
+        return rows.join(F.broadcast(table), keys)
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    hot = checkpointed(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(_SALTED_KEYS))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_salts")
+
+    rows = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    table = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.join(table, [*keys, "_salt"]).drop("_salt")

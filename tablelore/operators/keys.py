@@ -11,7 +11,6 @@ from tablelore.functions.lists import those_that_apply
 from tablelore.functions.text import quoted
 from tablelore.operators.cells import (
     COLUMN_KEY,
-    row_counts,
     store_names,
     value_counts,
     value_counts_of,

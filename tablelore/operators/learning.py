@@ -110,7 +110,7 @@ def approval_examples(results: DataFrame) -> DataFrame:
     )
 
 
-def train(examples: DataFrame, penalty: float = 0.01, max_passes: int = 15) -> PipelineModel | None:
+def train(examples: DataFrame, penalty: float = 0.01, max_passes: int = 8) -> PipelineModel | None:
     """A logistic regression on the tokens of the 'train' examples; None if there are none."""
     training = examples.where("data_split = 'train'")
     labels = sorted(row.label for row in training.select("label").distinct().collect())

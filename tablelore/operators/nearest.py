@@ -23,7 +23,9 @@ from tablelore.operators.ranking import top_per_key
 
 BROADCAST_BYTES = 4 << 20
 TILE_ROWS = 16_384
-_SCORES_AT_ONCE = 1 << 19
+_SCORES_AT_ONCE = 1 << 21
+_STRETCH = 64
+_BARRED = -2.0
 _PAIR_SCHEMA = "query_id bigint, member_id bigint, similarity double"
 
 
@@ -46,16 +48,32 @@ class Search:
             members = members.sort_by("member_id")
             member_ids = members["member_id"].to_numpy()
             for query_ids, scores in self._score_blocks(queries, members):
-                rows = np.arange(len(scores))
-                for _ in range(self.limit):
-                    best = scores.argmax(axis=1)
-                    similarity = scores[rows, best]
-                    hit = similarity > self.threshold
-                    found.append((query_ids[hit], member_ids[best[hit]], similarity[hit]))
-                    scores[rows, best] = -np.inf
+                places, similarities = self._leaders(scores)
+                row, rank = np.nonzero(similarities > self.threshold)
+                found.append((query_ids[row], member_ids[places[row, rank]], similarities[row, rank]))
         columns = [np.concatenate(pieces) for pieces in zip(*found)]
         return pa.table(columns, names=["query_id", "member_id", "similarity"])
 
+    def _top(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places and values of each row's highest scores, the earlier of equal ones first."""
+        scores = scores.copy() if self.places is None else scores.round(self.places)
+        rows, places, values = np.arange(len(scores)), [], []
+        for _ in range(min(self.limit, scores.shape[1])):
+            places.append(scores.argmax(axis=1))
+            values.append(scores[rows, places[-1]])
+            scores[rows, places[-1]] = -np.inf
+        return np.column_stack(places), np.column_stack(values)
+
+    def _leaders(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``_top`` in one pass over wide rows: the best lie in the stretches with the best maxima."""
+        width = scores.shape[1]
+        stretches, _ = self._top(np.maximum.reduceat(scores, np.arange(0, width, _STRETCH), axis=1))
+        places = np.sort(stretches)[:, :, None] * _STRETCH + np.arange(_STRETCH)
+        places = places.reshape(len(scores), -1)
+        shortlist = np.take_along_axis(scores, np.minimum(places, width - 1), axis=1)
+        chosen, values = self._top(np.where(places < width, shortlist, _BARRED))
+        return np.take_along_axis(places, chosen, axis=1), values
+
     def _score_blocks(self, queries: pa.Table, members: pa.Table) -> Iterator[tuple]:
         score = self.scorer(members["features"])
         has_families = "family" in members.column_names
@@ -67,10 +85,8 @@ class Search:
         for start in range(0, len(queries), step):
             block = queries.slice(start, step)
             scores = score(block["features"])
-            if self.places is not None:
-                scores.round(self.places, out=scores)
             if has_families:
-                scores[of_query[start : start + step, None] == of_member] = -np.inf
+                scores[of_query[start : start + step, None] == of_member] = _BARRED
             yield block["query_id"].to_numpy(), scores
 
     def ranked(self, pairs: DataFrame) -> DataFrame:

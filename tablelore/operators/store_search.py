@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablelore.functions import guidance, json_text
 from tablelore.functions.lists import or_no_items
 from tablelore.functions.text import or_empty
-from tablelore.operators.joins import broadcast_if_small, union_all
+from tablelore.operators.joins import attach, union_all
 from tablelore.operators.vector_search import exact_neighbours, vectors_of
 
 COLUMN_SEARCH = "column_similarity"
@@ -50,8 +50,8 @@ def _matches(
 ) -> DataFrame:
     queries = vectors_of(requests, "request_id", "query")
     members = vectors_of(objects, "object_id", "member")
-    matches = broadcast_if_small(as_matches(exact_neighbours(queries, members, limit, threshold)))
-    return objects.join(matches, "object_id").select(*matches.columns, *details)
+    matches = as_matches(exact_neighbours(queries, members, limit, threshold))
+    return attach(objects, matches, ["object_id"], "object_id").select(*matches.columns, *details)
 
 
 def _texts(*names: str) -> list[Column]:

@@ -13,7 +13,7 @@ from tablelore.functions.names import business_context
 from tablelore.functions.text import quoted
 from tablelore.operators.joins import lookup, union_all
 from tablelore.operators.ranking import top_per_key
-from tablelore.operators.typed_values import listed, shown_values, value_counts
+from tablelore.operators.typed_values import listed, shown_values, slots_of, value_counts
 from tablelore.sources.folders import checkpointed
 
 TOP_VALUES = 20
@@ -58,6 +58,11 @@ def _counts_of_every_column(table: DataFrame, columns: Sequence[str]) -> DataFra
     return union_all([value_counts(table, columns), blanks])
 
 
+def _frequencies(table: DataFrame) -> DataFrame:
+    counts = _counts_of_every_column(table, table.columns)
+    return counts.select("column_name", "is_value", "frequency")
+
+
 def column_statistics(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Row, null and distinct counts with their ratios, one row per column."""
     counts = _counts_of_every_column(table, columns or table.columns)
@@ -67,10 +72,7 @@ def column_statistics(table: DataFrame, columns: Sequence[str] | None = None) ->
 def database_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``column_statistics`` for several tables of different shapes, in one job."""
     counts = union_all(
-        _counts_of_every_column(table, table.columns)
-        .drop("value")
-        .withColumn("table_name", F.lit(name))
-        for name, table in tables.items()
+        _frequencies(table).withColumn("table_name", F.lit(name)) for name, table in tables.items()
     )
     return with_statistics(_summed(counts, ["table_name", "column_name"]))
 
@@ -94,7 +96,7 @@ def profile_columns(
     The statistics and the top values come from the same shuffle of value counts.
     """
     counts = _counts_of_every_column(table, columns or table.columns)
-    order = [F.desc("is_value"), F.desc("frequency"), F.asc("value")]
+    order = [F.desc("is_value"), F.desc("frequency"), *slots_of(counts)]
     shown = shown_values(counts)
     leaders = top_per_key(counts, ["column_name"], order, top, "value_rank").where("is_value")
     top_values = (
@@ -192,8 +194,7 @@ def nested_statistics(table: DataFrame) -> DataFrame:
     nested = [quoted(field.name) for field in table.schema if isinstance(field.dataType, kinds)]
     if not nested:
         raise ValueError("The table has no struct, list or map column")
-    levels = _levels(table.select(nested))
-    counts = union_all(_counts_of_every_column(rows, rows.columns).drop("value") for rows in levels)
+    counts = union_all(map(_frequencies, _levels(table.select(nested))))
     return _summed(counts, ["column_name"]).withColumnsRenamed(
         {"column_name": "field_path", "total_rows": "total_count"}
     )

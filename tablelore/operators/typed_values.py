@@ -57,27 +57,29 @@ def counts_by_type(
 def value_counts(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``counts_by_type`` in one DataFrame, with ``is_value`` false for the count of nulls.
 
-    ``value`` has a field for each type, of which a column fills one, so it sorts as the column does.
+    There is a slot for each type of value. A column fills one, so the slots sort as it does.
     """
-    parts = counts_by_type(table, columns, by)
-    slots = [f"slot_{number}" for number in range(len(parts))]
-    counts = union_all(
-        part.selectExpr("* EXCEPT (value)", "value IS NOT NULL AS is_value", f"value AS {slot}")
-        for part, slot in zip(parts, slots)
+    return union_all(
+        part.selectExpr("* EXCEPT (value)", "value IS NOT NULL AS is_value", f"value AS _slot_{number}")
+        for number, part in enumerate(counts_by_type(table, columns, by))
     )
-    return counts.withColumn("value", F.struct(*slots)).drop(*slots)
+
+
+def slots_of(counts: DataFrame) -> list[str]:
+    """The columns of ``value_counts`` that hold the values."""
+    return [name for name in counts.columns if name.startswith("_slot_")]
 
 
 def shown_values(counts: DataFrame) -> dict[str, Column]:
-    """The ``value`` of ``value_counts`` as ``text_value``, ``double_value`` or ``time_value``."""
+    """A value of ``value_counts`` as ``text_value``, ``double_value`` or ``time_value``."""
     shown_as = {"text_value": "string", "double_value": "double", "time_value": "timestamp_ntz"}
     sources = {name: [F.lit(None)] for name in shown_as}
-    for slot in counts.schema["value"].dataType:
+    for slot in counts.select(slots_of(counts)).schema:
         if isinstance(slot.dataType, FLOAT_TYPES):
             name = "double_value"
         else:
             name = "time_value" if isinstance(slot.dataType, TIME_TYPES) else "text_value"
-        sources[name].append(F.col(f"value.{slot.name}"))
+        sources[name].append(F.col(slot.name))
     return {n: F.coalesce(*[s.cast(shown_as[n]) for s in slots]) for n, slots in sources.items()}
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablelore.operators import catalog, reconcile
 from tablelore.plans.moving_company import FILE_TABLES
-from tablelore.sources.batches import BatchFolder
 from tablelore.sources.folders import checkpointed
+from tablelore.sources.output import OutputFolder
 from tablelore.sources.tables import Tables
 
 
@@ -17,7 +17,7 @@ def _current_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _written_drafts(tables: DataFrame, out_dir: str | None) -> DataFrame:
     drafts = checkpointed(catalog.drafts(tables))
-    folder = BatchFolder.for_job(tables.sparkSession, out_dir, "drafts")
+    folder = OutputFolder.open(tables.sparkSession, out_dir)
     folder.upsert("drafts", drafts.withColumns(catalog.draft_document()), ["table_id"])
     return drafts
 

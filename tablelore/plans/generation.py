@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tablelore.description_format import DATASETS
 from tablelore.operators import audits, authoring, catalog, descriptions, runs
-from tablelore.operators.joins import lookup
+from tablelore.operators.joins import attach
 from tablelore.operators.runs import RUN_KEY
-from tablelore.plans.warehouse import COLUMN, read_warehouse
-from tablelore.sources.batches import BatchFolder
+from tablelore.plans.inputs import COLUMN, read_warehouse
 from tablelore.sources.folders import checkpointed
+from tablelore.sources.output import Change, OutputFolder
 from tablelore.sources.tables import Tables
 from tablelore.store import DescriptionStore
 
@@ -27,7 +27,7 @@ def _run_outcomes(
         chosen = catalog.latest_tables(chosen, latest_in)
     replies = source["agent_replies"]
     if tables is not None or latest_in is not None:
-        replies = lookup(replies, chosen.select("table_id"), ["table_id"], "left_semi")
+        replies = attach(replies, chosen.select("table_id"), ["table_id"], spread_by="reply_id")
     return runs.run_outcomes(runs.run_results(replies), chosen)
 
 
@@ -45,11 +45,16 @@ def generate_metadata(
     (the summaries, with the reason of each failure). A restart writes only the runs that are new
     or whose replies or table have changed.
     """
-    folder = BatchFolder.for_job(spark, out_dir, "generation")
+    folder = OutputFolder.open(spark, out_dir)
     outcomes = checkpointed(_run_outcomes(Tables(spark, data_dir), tables, latest_in))
     pending = folder.unwritten("runs", outcomes, [*RUN_KEY, "inputs"])
     if not pending.isEmpty():
-        folder.commit({"runs": runs.run_summaries(pending), "documents": runs.run_documents(pending)})
+        folder.commit(
+            {
+                "runs": Change(runs.run_summaries(pending), RUN_KEY),
+                "documents": Change(runs.run_documents(pending), RUN_KEY),
+            }
+        )
     return runs.run_summaries(outcomes).select(
         *RUN_KEY,
         "status",
@@ -78,9 +83,9 @@ def publish_approved_runs(
     screened = checkpointed(runs.screened_for_publication(_run_outcomes(Tables(spark, data_dir))))
     decided = checkpointed(runs.with_publication_outcome(screened))
     is_published = F.col("outcome") == "published"
-    store.load_parsed(store.unloaded(decided.where(is_published).drop("outcome", *RUN_KEY)))
+    published = store.unloaded(decided.where(is_published).drop("outcome", *RUN_KEY))
     rework = decided.where(~is_published).select(*RUN_KEY, "outcome")
-    store.folder.commit({"rework": rework}, replaces=["rework"])
+    store.load_parsed(published, rework=Change(rework, replaces_all=True))
     created = F.when(is_published, F.col("total_objects_created")).otherwise(0)
     report = descriptions.load_report(decided)
     return report.select(*RUN_KEY, "outcome", created.alias("objects_created"))
@@ -130,7 +135,7 @@ def describe_by_rules(
     """
     columns = checkpointed(authoring.columns_by_rules(*read_warehouse(spark, data_dir, tables)))
     files = authoring.as_files(authoring.tables_by_rules(columns)).select(_DESCRIPTION_FILE)
-    BatchFolder.for_job(spark, out_dir, "by-rules").upsert("description_files", files, ["table_id"])
+    OutputFolder.open(spark, out_dir).upsert("description_files", files, ["table_id"])
     return columns.select(
         *COLUMN,
         "parent_table",
@@ -163,5 +168,5 @@ def write_business_descriptions(
     current = catalog.current_tables(source["catalog_entries"])
     worded = checkpointed(authoring.worded_tables(columns, current, source.or_empty("stored_datasets")))
     files = authoring.as_files(worded).select(_DESCRIPTION_FILE)
-    BatchFolder.for_job(spark, out_dir, "worded").upsert("description_files", files, ["table_id"])
+    OutputFolder.open(spark, out_dir).upsert("description_files", files, ["table_id"])
     return worded.select("table_id", *[field.column for field in DATASETS.fields], "columns")

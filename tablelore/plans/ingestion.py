@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tablelore.description_format import COLLECTIONS, COLUMNS, DATASETS
 from tablelore.operators import business_review, descriptions
-from tablelore.sources.batches import BatchFolder
 from tablelore.sources.documents import read_yaml_folder
+from tablelore.sources.output import OutputFolder
 from tablelore.sources.tables import Tables, across_cores
 from tablelore.store import DescriptionStore
 
@@ -24,9 +24,9 @@ def _loaded_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> De
 
 
 def _written_reports(reports: DataFrame, out_dir: str | None, table: str) -> DataFrame:
-    folder = BatchFolder.for_job(reports.sparkSession, out_dir, "reports", "json")
-    folder.upsert(table, reports, ["file_id"])
-    return folder.read_current(table, ["file_id"], reports.schema)
+    folder = OutputFolder.open(reports.sparkSession, out_dir)
+    folder.upsert(table, reports, ["file_id"], "json")
+    return folder.read(table)
 
 
 def ingest_descriptions(
@@ -46,7 +46,8 @@ def ingest_descriptions(
     if dry_run:
         report = descriptions.load_report(descriptions.parse(store.unloaded(files)))
     else:
-        report = store.load(files)
+        store.load(files)
+        report = store.folder.read("loads")
     return report.drop("file_path", "modified_at")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelore.operators import keys
 from tablelore.operators.composite_keys import smallest_keys
 from tablelore.plans.moving_company import LINKS
-from tablelore.plans.warehouse import COLUMN, read_warehouse
+from tablelore.plans.inputs import COLUMN, read_warehouse
 from tablelore.sources.tables import Tables
 
 

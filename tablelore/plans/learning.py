@@ -10,25 +10,23 @@ from tablelore.description_format import COLUMNS, DATASETS
 from tablelore.operators import learning, runs, store_search
 from tablelore.operators.clustering import cluster_embeddings
 from tablelore.operators.joins import union_all
-from tablelore.operators.text_space import MODEL_SCHEMA, TextSpace, hashed_words
+from tablelore.operators.text_space import TextSpace, hashed_words
 from tablelore.operators.vector_search import exact_neighbours, vectors_of
-from tablelore.plans.warehouse import COLUMN, read_warehouse
-from tablelore.sources.batches import BatchFolder
+from tablelore.plans.inputs import COLUMN, read_warehouse
 from tablelore.sources.folders import checkpointed
+from tablelore.sources.output import Change, OutputFolder
 from tablelore.sources.tables import Tables, across_cores
 
-_VECTORS_SCHEMA = "collection string, object_id bigint, text_vector array<float>"
-
 
 def load_model(spark: SparkSession, out_dir: str) -> PipelineModel | None:
     """The classifier that a job last saved in ``out_dir``, for ``operators.learning.predict``."""
-    name = BatchFolder(spark, out_dir, "json").read("evaluation").first()["model"]
+    name = OutputFolder(spark, out_dir).read("evaluation").first()["model"]
     return None if name is None else PipelineModel.load(f"{out_dir}/models/{name}")
 
 
 def _learnt(examples: DataFrame, out_dir: str | None, ranked_label: str | None = None) -> DataFrame:
     """Train, save the model with its ``evaluation`` on the test examples, and predict for all."""
-    folder = BatchFolder.for_job(examples.sparkSession, out_dir, "classifier", "json")
+    folder = OutputFolder.open(examples.sparkSession, out_dir)
     examples = checkpointed(examples)
     model, name = learning.train(examples), None
     if model is not None:
@@ -40,7 +38,7 @@ def _learnt(examples: DataFrame, out_dir: str | None, ranked_label: str | None =
     else:
         report = learning.ranking_report(predictions, ranked_label)
     report = report.withColumn("model", F.lit(name).cast("string"))
-    folder.commit({"evaluation": report}, replaces=["evaluation"])
+    folder.commit({"evaluation": Change(report, replaces_all=True, file_format="json")})
     return predictions
 
 
@@ -81,8 +79,8 @@ def cluster_columns(
     """Cluster the stored columns by meaning. Writes ``clusters`` with their centres and sizes."""
     stored = across_cores(Tables(spark, data_dir)["stored_columns"])
     members, centres = cluster_embeddings(stored, "object_id", clusters)
-    folder = BatchFolder.for_job(spark, out_dir, "clusters")
-    folder.commit({"clusters": centres}, replaces=["clusters"])
+    folder = OutputFolder.open(spark, out_dir)
+    folder.commit({"clusters": Change(centres, replaces_all=True)})
     return members
 
 
@@ -100,9 +98,9 @@ def embed_descriptions(spark: SparkSession, data_dir: str, out_dir: str | None =
     texts = checkpointed(texts.drop("text"))
     space = TextSpace.fit(texts)
     tables = {"vectors": space.embed(texts), "text_space": space.to_frame(spark)}
-    folder = BatchFolder.for_job(spark, out_dir, "text-vectors")
-    folder.commit(tables, replaces=list(tables))
-    return folder.read("vectors", _VECTORS_SCHEMA)
+    folder = OutputFolder.open(spark, out_dir)
+    folder.commit({name: Change(rows, replaces_all=True) for name, rows in tables.items()})
+    return folder.read("vectors")
 
 
 def search_by_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -110,15 +108,15 @@ def search_by_text(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     It uses the vectors that ``embed_descriptions`` left in ``out_dir``, and makes them if need be.
     """
-    folder = BatchFolder.for_job(spark, out_dir, "text-vectors")
-    if not folder.has_table("text_space"):
+    folder = OutputFolder.open(spark, out_dir)
+    if "text_space" not in folder:
         embed_descriptions(spark, data_dir, folder.root)
-    space = TextSpace.from_frame(folder.read("text_space", MODEL_SCHEMA))
+    space = TextSpace.from_frame(folder.read("text_space"))
     requests = store_search.distinct_requests(Tables(spark, data_dir)["search_requests"])
     asked = space.embed(
         requests.select("request_id", hashed_words(F.col("search_context")).alias("words"))
     )
-    stored = folder.read("vectors", _VECTORS_SCHEMA).where(F.col("collection") == COLUMNS.name)
+    stored = folder.read("vectors").where(F.col("collection") == COLUMNS.name)
     neighbours = exact_neighbours(
         checkpointed(vectors_of(asked, "request_id", "query", "text_vector")),
         vectors_of(stored, "object_id", "member", "text_vector"),

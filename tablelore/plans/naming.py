@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablelore.functions.names import readable_name
 from tablelore.operators import naming
-from tablelore.plans.warehouse import COLUMN
+from tablelore.plans.inputs import COLUMN
 from tablelore.sources.tables import Tables
 
 

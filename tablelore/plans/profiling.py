@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tablelore.operators import incremental, sketches, typed_profile
 from tablelore.operators.joins import union_all
 from tablelore.plans.moving_company import FACTS, MANY_VALUED, MEASURES, SALES_TABLES
-from tablelore.sources.batches import BatchFolder
 from tablelore.sources.folders import checkpointed
+from tablelore.sources.output import Change, OutputFolder
 from tablelore.sources.tables import Tables
 
 
@@ -27,8 +27,8 @@ def column_reports(
     """
     found = Tables(spark, data_dir).find(table)
     reports = checkpointed(typed_profile.column_reports(spark, found, table, columns))
-    folder = BatchFolder.for_job(spark, out_dir, "column-reports", "json")
-    folder.upsert("column_reports", reports, ["table_name", "column_name"])
+    folder = OutputFolder.open(spark, out_dir)
+    folder.upsert("column_reports", reports, ["table_name", "column_name"], "json")
     return reports
 
 
@@ -103,7 +103,7 @@ def nested_column_profile(spark: SparkSession, data_dir: str, table: str = "ship
     return typed_profile.nested_statistics(Tables(spark, data_dir)[table])
 
 
-def merge_loads(state: BatchFolder, rows: DataFrame, time_column: str = "loaded_at") -> DataFrame:
+def merge_loads(state: OutputFolder, rows: DataFrame, time_column: str = "loaded_at") -> DataFrame:
     """Merge the monthly loads in ``rows`` into a saved profile; returns the profile by month.
 
     Months that were merged before are skipped, so ``rows`` may be just the new loads or the whole
@@ -117,8 +117,8 @@ def merge_loads(state: BatchFolder, rows: DataFrame, time_column: str = "loaded_
         sightings = checkpointed(incremental.first_sightings(counts, known))
         state.commit(
             {
-                "first_seen": sightings.drop("known_month"),
-                "changes": incremental.monthly_changes(counts, sightings),
+                "first_seen": Change(sightings.drop("known_month")),
+                "changes": Change(incremental.monthly_changes(counts, sightings)),
             }
         )
     return incremental.profile_by_month(state.read("changes", incremental.CHANGES_SCHEMA))
@@ -132,7 +132,7 @@ def incremental_profile(
     time_column: str = "loaded_at",
 ) -> DataFrame:
     """A growing table's exact profile as of each monthly load. Keeps its state in ``out_dir``."""
-    state = BatchFolder.for_job(spark, out_dir, "incremental-profile")
+    state = OutputFolder.open(spark, out_dir)
     return merge_loads(state, Tables(spark, data_dir)[table], time_column).select(
         "load_month",
         "column_name",
@@ -173,9 +173,9 @@ def distinct_rollup_approx(
     The table may hold just the latest months: the summaries of earlier runs stay and count.
     """
     summaries = sketches.monthly_summaries(Tables(spark, data_dir)[table], columns, time_column)
-    folder, key = BatchFolder.for_job(spark, out_dir, "summaries"), ["column_name", "month"]
+    folder, key = OutputFolder.open(spark, out_dir), ["column_name", "month"]
     folder.upsert("monthly_summaries", summaries, key)
-    return sketches.rolled_up(folder.read_current("monthly_summaries", key, summaries.schema))
+    return sketches.rolled_up(folder.read("monthly_summaries"))
 
 
 def numeric_distribution_approx(

@@ -7,9 +7,9 @@ from tablelore.operators import store_search, term_lookup
 from tablelore.operators.store_search import COLUMN_MATCHES, COLUMN_THRESHOLD
 from tablelore.operators.token_search import token_neighbours, tokens_of
 from tablelore.operators.vector_search import approximate_neighbours, vectors_of
-from tablelore.plans.warehouse import read_enriched_values
-from tablelore.sources.batches import BatchFolder
+from tablelore.plans.inputs import read_enriched_values
 from tablelore.sources.folders import checkpointed
+from tablelore.sources.output import OutputFolder
 from tablelore.sources.tables import Tables, across_cores
 
 
@@ -39,7 +39,7 @@ def pattern_search(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     collections, the pattern insights. A store that is missing or empty is a cold start.
     """
     answers = checkpointed(_answers(spark, data_dir))
-    BatchFolder.for_job(spark, out_dir, "search", "json").upsert("answers", answers, ["request_id"])
+    OutputFolder.open(spark, out_dir).upsert("answers", answers, ["request_id"], "json")
     return answers.select(
         "request_id",
         "search_type",

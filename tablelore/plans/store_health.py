@@ -3,16 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelore.operators import audits, reconcile, store_objects
-from tablelore.plans.warehouse import read_warehouse
+from tablelore.plans.inputs import read_store, read_warehouse
 from tablelore.sources.tables import Tables
 
 
-def read_store(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The dataset and the column collection; one that does not exist is empty."""
-    source = Tables(spark, data_dir)
-    return source.or_empty("stored_datasets"), source.or_empty("stored_columns")
-
-
 def store_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each collection, whether the store is still cold, and a peek at it."""
     return store_objects.inventory(*read_store(spark, data_dir)).select(

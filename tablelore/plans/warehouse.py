@@ -4,45 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablelore.operators import catalog, cell_profile, discovery, sampling
-from tablelore.operators.cells import COLUMN_KEY
-from tablelore.operators.joins import lookup
-from tablelore.sources.batches import BatchFolder
+from tablelore.operators import cell_profile, discovery, sampling
+from tablelore.plans.inputs import COLUMN, read_enriched_values, read_warehouse
 from tablelore.sources.folders import checkpointed
+from tablelore.sources.output import OutputFolder
 from tablelore.sources.tables import Tables
 from tablelore.vocabulary import DEFAULT_DATABASE
 
-COLUMN = [*COLUMN_KEY, "column_name"]
 _RANKED_VALUE = [*COLUMN, "value_rank", "cell_value"]
 
 
-def _rows_of(rows: DataFrame, columns: DataFrame) -> DataFrame:
-    return lookup(rows, columns.select("table_id").distinct(), ["table_id"], "left_semi")
-
-
-def read_warehouse(
-    spark: SparkSession,
-    data_dir: str,
-    tables: Sequence[str] | None = None,
-    default_database: str = DEFAULT_DATABASE,
-) -> tuple[DataFrame, DataFrame]:
-    """The catalog columns and the rows of the named tables, or of all."""
-    source = Tables(spark, data_dir)
-    columns, rows = source["schema_columns"], source["warehouse_rows"]
-    if tables is None:
-        return columns, rows
-    columns = catalog.named_tables(columns, tables, "table_schema", default_database)
-    return columns, _rows_of(rows, columns)
-
-
-def read_enriched_values(
-    spark: SparkSession, data_dir: str, limit: int = discovery.FREQUENT_VALUES
-) -> DataFrame:
-    """The frequent values of every warehouse column with their meanings and search terms."""
-    glossary = Tables(spark, data_dir).or_empty("glossary")
-    return discovery.enriched_values(*read_warehouse(spark, data_dir), glossary, limit)
-
-
 def sample_bernoulli(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A random 5% of each table's rows, at most 100."""
     rows = Tables(spark, data_dir)["warehouse_rows"]
@@ -81,11 +52,11 @@ def warehouse_profile(
     A table's new profile replaces its old one and no other. With ``resume``, the tables that have
     a profile already are left as they are.
     """
-    folder = BatchFolder.for_job(spark, out_dir, "warehouse-profile")
+    folder = OutputFolder.open(spark, out_dir)
     columns, rows = read_warehouse(spark, data_dir, tables)
     if resume:
         columns = folder.unwritten("profiles", columns, ["table_id"])
-        rows = _rows_of(rows, columns)
+        rows = rows_of(rows, columns)
     profiles = cell_profile.profiles(columns, rows).select(
         *COLUMN,
         "total_rows",
@@ -98,7 +69,7 @@ def warehouse_profile(
         "business_pattern",
     )
     folder.upsert("profiles", profiles, ["table_id"])
-    return folder.read_current("profiles", ["table_id"], profiles.schema)
+    return folder.read("profiles")
 
 
 def column_insights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,8 +146,8 @@ def table_discovery(
     sample = checkpointed(sampling.hash_sample(rows, size=sample_size))
     discovered = checkpointed(discovery.discover_columns(columns, rows, sample, glossary))
     reports = discovery.table_reports(discovered, sample, sample_size)
-    folder = BatchFolder.for_job(spark, out_dir, "discovery", "json")
-    folder.upsert("table_reports", reports, ["table_id"])
+    folder = OutputFolder.open(spark, out_dir)
+    folder.upsert("table_reports", reports, ["table_id"], "json")
     return discovered.select(
         *COLUMN,
         "status",

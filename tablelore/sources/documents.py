@@ -21,11 +21,17 @@ def read_yaml_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     A file that is changed gets a new ``file_id``, and one that is not UTF-8 a null body.
     """
-    files = spark.read.load(
+    found = spark.read.load(
         folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{yaml,yml}"
     )
+    # Spark lists an empty file but reads no row for it, and it has to be reported all the same.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(found.inputFiles(), pa.string())}))
+    listed = listed.withColumn("path", F.regexp_replace("path", "^(\\w+):///", "$1:/"))
+    empty = listed.join(found, "path", "left_anti").selectExpr(
+        "path", "timestamp_micros(0) AS modificationTime", "0L AS length", "X'' AS content"
+    )
     modified_at = F.col("modificationTime").cast("timestamp_ntz")
-    return files.select(
+    return found.unionByName(empty).select(
         F.xxhash64("path", "modificationTime", "length").alias("file_id"),
         F.col("path").alias("file_path"),
         F.convert_timezone(None, F.lit("UTC"), modified_at).alias("modified_at"),

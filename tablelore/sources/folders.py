@@ -2,12 +2,13 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def _located(spark: SparkSession, path: str):
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
@@ -23,18 +24,24 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if the folder does not exist."""
-    file_system, location = _located(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+def last_text(spark: SparkSession, pattern: str) -> str | None:
+    """The content of the small file that comes last among those matching a pattern, if any."""
+    file_system, location = _located(spark, pattern)
+    matches = file_system.globStatus(location)
+    if not matches:
+        return None
+    with closing(file_system.open(matches[len(matches) - 1].getPath())) as stream:
+        return stream.readAllBytes().decode()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if there is one already."""
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole. Raises ``FileExistsError`` if it is there already."""
     file_system, location = _located(spark, path)
-    file_system.create(location, False).close()
+    unfinished = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(unfinished, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(unfinished, location):
+        raise FileExistsError(f"{path} was created by another writer")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,11 +59,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    """The caller's output folder, or else a new one for this run in the shared folder."""
-    return out_dir or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
-
-
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -3,11 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablelore.functions.text import quoted
 from tablelore.sources import folders
+from tablelore.sources.output import OutputFolder, no_rows
 
 # The tables whose shape the jobs depend on. Any other table brings its own schema.
 SCHEMAS = {
@@ -45,12 +45,6 @@ SCHEMAS = {
 }
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty table with the given columns."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
-
-
 def across_cores(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if its files give fewer tasks, ahead of costly work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -59,21 +53,24 @@ def across_cores(scan: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The tables in one folder: ``Tables(spark, folder)["schema_columns"]``."""
+    """The tables in one folder: ``Tables(spark, folder)["schema_columns"]``.
+
+    A table that a job has written to this folder is read in place of the Parquet input of that
+    name, so one job's output is the next one's input.
+    """
 
     spark: SparkSession
     folder: str
 
-    def path(self, name: str) -> str:
-        """Where the table's files are."""
-        return f"{self.folder}/{name}.parquet"
-
     def __contains__(self, name: str) -> bool:
-        return folders.exists(self.spark, self.path(name))
+        is_input = folders.exists(self.spark, f"{self.folder}/{name}.parquet")
+        return is_input or name in OutputFolder(self.spark, self.folder)
 
     def __getitem__(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
-        return reader.parquet(self.path(name))
+        written = OutputFolder(self.spark, self.folder)
+        if name in written:
+            return written.read(name)
+        return self.spark.read.load(f"{self.folder}/{name}.parquet", "parquet", SCHEMAS.get(name))
 
     def find(self, name: str) -> DataFrame | None:
         """The table of that name in the folder, else in the session's catalog, else None."""

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelore.description_format import COLLECTIONS, Collection
+from tablelore.description_format import COLLECTIONS, COLUMNS, Collection
 from tablelore.operators import descriptions, store_objects
 from tablelore.operators.joins import union_all
-from tablelore.sources.batches import BatchFolder
 from tablelore.sources.folders import checkpointed
+from tablelore.sources.output import Change, OutputFolder
 from tablelore.sources.tables import SCHEMAS
 
 FILE_KEY = ["file_id", "file_path"]
@@ -23,26 +23,33 @@ class LoadMismatch(RuntimeError):
 def _verify_counts(written: Mapping[str, DataFrame]) -> None:
     reported = written["loads"].selectExpr("file_id", "-total_objects_created AS surplus")
     found = [written[c.table].selectExpr("file_id", "1 AS surplus") for c in COLLECTIONS]
-    balance = union_all([reported, *found]).groupBy("file_id").agg(F.sum("surplus").alias("surplus"))
-    wrong = balance.where("surplus != 0").first()
+    by_file = union_all([reported, *found]).groupBy("file_id")
+    wrong = by_file.agg(F.sum("surplus").alias("surplus")).where("surplus != 0").first()
     if wrong is not None:
-        raise LoadMismatch(f"File {wrong.file_id} is off by {wrong.surplus} objects; nothing loaded")
+        raise LoadMismatch(f"File {wrong.file_id} is off by {wrong.surplus} objects")
+
+
+def _bookkeeping(parsed: DataFrame) -> dict[str, Change]:
+    return {
+        "loads": Change(descriptions.load_report(parsed)),
+        "refusals": Change(descriptions.refusals(parsed)),
+    }
 
 
 @dataclass(frozen=True)
 class DescriptionStore:
-    """A store in a folder. Every change is one batch: readers see all of it or none of it.
+    """A store in an output folder. Readers see all of a change or none of it.
 
     Beside the two collections it keeps ``loads`` (each file's outcome), ``refusals`` (what did not
     load, and why) and ``unnamed`` (objects that a merge could not key).
     """
 
-    folder: BatchFolder
+    folder: OutputFolder
 
     @classmethod
     def open(cls, spark: SparkSession, out_dir: str | None = None) -> "DescriptionStore":
         """The store in ``out_dir``, which need not exist yet, or a new one in the shared folder."""
-        return cls(BatchFolder.for_job(spark, out_dir, "store"))
+        return cls(OutputFolder.open(spark, out_dir))
 
     def objects(self, collection: Collection) -> DataFrame:
         """All objects of a collection, with the ``file_id`` and ``entry_no`` they came from."""
@@ -57,52 +64,47 @@ class DescriptionStore:
         """The files that no finished load has taken in."""
         return self.folder.unwritten("loads", files, FILE_KEY)
 
-    def load(self, files: DataFrame, label: str = "") -> DataFrame:
-        """Append the objects of the files not loaded yet; returns the report on all files so far."""
-        return self.load_parsed(checkpointed(descriptions.parse(self.unloaded(files))), label)
+    def load(self, files: DataFrame) -> None:
+        """Append the objects of the files that are not loaded yet."""
+        self.load_parsed(checkpointed(descriptions.parse(self.unloaded(files))))
 
-    def load_parsed(self, parsed: DataFrame, label: str = "") -> DataFrame:
-        """``load`` for new files that are parsed already. The counts are verified as written."""
-        batch = {c.table: store_objects.new_objects(parsed, c) for c in COLLECTIONS}
-        batch["refusals"] = descriptions.refusals(parsed)
-        batch["loads"] = descriptions.load_report(parsed)
-        self.folder.commit(batch, label, check=_verify_counts)
-        return self.folder.read("loads", batch["loads"].schema)
+    def load_parsed(self, parsed: DataFrame, **others: Change) -> None:
+        """``load`` for new files that are parsed already, in one commit with any other changes.
+
+        The objects are counted as written, and only count if that agrees with the report.
+        """
+        changes = {c.table: Change(store_objects.new_objects(parsed, c)) for c in COLLECTIONS}
+        self.folder.commit(changes | _bookkeeping(parsed) | others, check=_verify_counts)
 
     def merge(
-        self,
-        files: DataFrame,
-        existing: Mapping[Collection, DataFrame] | None = None,
-        label: str = "",
+        self, files: DataFrame, existing: Mapping[Collection, DataFrame] | None = None
     ) -> DataFrame:
-        """Write both collections anew with only the newest object per name; returns what happened.
+        """Write both collections anew with only the newest object per name; returns the winners.
 
-        ``existing`` is taken over by a store that is still empty. The earlier collections stay in
-        force until the new ones are complete.
+        A store that is still empty takes over the ``existing`` objects. The earlier collections
+        stay in force until the new ones are complete.
         """
-        if existing is None or self.folder.has_table("loads"):
+        if existing is None or COLUMNS.table in self.folder:
             existing = {collection: self.objects(collection) for collection in COLLECTIONS}
         parsed = checkpointed(descriptions.parse(self.unloaded(files)))
-        batch = {"refusals": descriptions.refusals(parsed), "loads": descriptions.load_report(parsed)}
-        outcomes, unnamed = [], []
+        changes, outcomes, unnamed = _bookkeeping(parsed), [], []
         for collection, stored in existing.items():
             arriving = store_objects.new_objects(parsed, collection)
             merged = checkpointed(store_objects.merge(stored, arriving, collection))
-            batch[collection.table] = merged.select(arriving.columns)
+            changes[collection.table] = Change(merged.select(arriving.columns), replaces_all=True)
             outcomes.append(store_objects.under_common_names(merged, collection))
             nameless = union_all([arriving, stored]).where(~store_objects.is_named(collection))
             unnamed.append(nameless.withColumn("collection", F.lit(collection.name)))
-        batch["unnamed"] = union_all(unnamed)
-        self.folder.commit(batch, label, replaces=[collection.table for collection in existing])
+        self.folder.commit(changes | {"unnamed": Change(union_all(unnamed))})
         return union_all(outcomes)
 
-    def upsert(self, files: DataFrame, label: str) -> None:
-        """Bring ``current`` up to date with a few files, at a cost that follows their size.
+    def upsert(self, files: DataFrame) -> None:
+        """Bring ``current`` up to date with a few files, without writing the whole store.
 
         The objects are appended and the newest wins on reading. Every so many batches a full merge
         clears out the versions that lost.
         """
-        if self.folder.needs_compaction(COLLECTIONS[0].table):
-            self.merge(files, label=label)
+        if self.folder.needs_compaction(COLUMNS.table):
+            self.merge(files)
         else:
-            self.load(files, label)
+            self.load(files)

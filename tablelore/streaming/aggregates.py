@@ -4,9 +4,8 @@ None of them has a watermark, because every row counts however late it comes. Wh
 per row is therefore kept small: an id or a digest, never the row.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +14,8 @@ from tablelore.functions.arithmetic import percentage
 from tablelore.functions.text import quoted
 from tablelore.operators.cells import COLUMN_KEY, cells
 from tablelore.operators.joins import union_all
-from tablelore.operators.typed_values import FLOAT_TYPES
+from tablelore.operators.typed_profile import with_statistics
+from tablelore.sources.folders import checkpointed
 
 # The position under which a table's rows are counted, beside those of its columns.
 ROWS_POSITION = 0
@@ -32,44 +32,59 @@ def newest_versions(entries: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
-
-
 def cell_tallies(rows: DataFrame) -> DataFrame:
-    """Running ``non_null_count`` and ``distinct_count`` per table and position.
+    """What each micro-batch changes about the cells of each table and position.
 
-    A stream drops duplicates only after its shuffle, so each task thins out its own cells first:
-    otherwise every cell of a constant column would travel to one task.
+    That is a row with the running ``non_null_count``, and a row without one for every value that
+    is new. Values are aggregated rather than deduplicated because only an aggregate thins them out
+    before its shuffle; a value is new if all its sightings carry the same micro-batch's time.
     """
     value = F.col("cell_value").cast("binary")
     digest = F.when(F.length(value) < 32, value).otherwise(F.unhex(F.sha2(value, 256)))
-    values = cells(rows).select(*COLUMN_KEY, digest.alias("digest"))
-    firsts = values.mapInArrow(_distinct_in_batch, values.schema).dropDuplicates()
+    values = cells(rows).select(*COLUMN_KEY, F.explode(F.array(F.lit(None), digest)).alias("digest"))
     row_marks = rows.select("table_id", F.lit(ROWS_POSITION).alias("ordinal_position"))
+    is_tally = F.isnull("digest")
     return (
-        union_all([firsts, cells(rows).select(COLUMN_KEY), row_marks])
+        union_all([values, row_marks])
+        .withColumn("seen_at", F.current_timestamp())
+        .groupBy(*COLUMN_KEY, "digest")
+        .agg(F.count("*").alias("cells"), (F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        .where(is_tally | F.col("is_new"))
+        .select(*COLUMN_KEY, F.when(is_tally, F.col("cells")).alias("non_null_count"))
+    )
+
+
+def updated_profiles(columns: DataFrame, earlier: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The profiles of the tables that a micro-batch of ``cell_tallies`` has added rows to."""
+    news = tallies.groupBy(*COLUMN_KEY).agg(
+        F.max("non_null_count").alias("non_null_count"),
+        F.count_if(F.isnull("non_null_count")).alias("distinct_count"),
+    )
+    news = checkpointed(news)
+    grown = news.where(F.col("ordinal_position") == ROWS_POSITION)
+    counts = (
+        union_all([news, earlier])
         .groupBy(*COLUMN_KEY)
         .agg(
-            F.count_if(F.isnull("digest")).alias("non_null_count"),
-            F.count("digest").alias("distinct_count"),
+            F.max("non_null_count").alias("non_null_count"),
+            F.sum("distinct_count").alias("distinct_count"),
         )
     )
+    profiles = (
+        columns.join(grown.selectExpr("table_id", "non_null_count AS total_rows"), "table_id")
+        .join(counts, COLUMN_KEY, "left")
+        .fillna(0, ["non_null_count", "distinct_count"])
+    )
+    return with_statistics(profiles).select(earlier.columns)
 
 
 def first_deliveries(rows: DataFrame) -> DataFrame:
-    """Each row once, however often it is delivered. Rows that differ in any column are different."""
-    values = [
-        (F.col(quoted(f.name)) + 0.0 if isinstance(f.dataType, FLOAT_TYPES) else F.col(quoted(f.name)))
-        for f in rows.schema
-    ]
-    to_the_microsecond = {
-        "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    }
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*values), to_the_microsecond), 256))
-    return rows.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+    """Each row once, however often it is delivered, told by a 128-bit hash of all its columns."""
+    names = [quoted(name) for name in rows.columns]
+    # The hash passes over nulls, so it is also told where they are.
+    content = ", ".join(f"{name} IS NULL, {name}" for name in names)
+    halves = {f"_digest_{seed}": F.expr(f"xxhash64({seed}, {content})") for seed in (0, 1)}
+    return rows.withColumns(halves).dropDuplicates(list(halves)).drop(*halves)
 
 
 def daily_counts(rows: DataFrame, columns: Sequence[str], day: Column, is_late: Column) -> DataFrame:

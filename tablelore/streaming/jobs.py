@@ -9,16 +9,14 @@ from pyspark.sql import functions as F
 
 from tablelore.description_format import COLUMNS
 from tablelore.operators import catalog, runs
-from tablelore.operators.cells import COLUMN_KEY
 from tablelore.operators.joins import union_all
-from tablelore.operators.typed_profile import with_statistics
 from tablelore.plans.moving_company import FACTS, FACTS_SCHEMA
-from tablelore.sources.batches import BatchFolder
 from tablelore.sources.folders import checkpointed
-from tablelore.sources.tables import Tables, across_cores, no_rows
+from tablelore.sources.output import Change, OutputFolder
+from tablelore.sources.tables import Tables, across_cores
 from tablelore.store import DescriptionStore
 from tablelore.streaming import aggregates
-from tablelore.streaming.runner import keep_current, run_stream
+from tablelore.streaming.runner import commit_stream, run_stream
 
 PROFILE_SCHEMA = """
     table_id bigint, ordinal_position int, column_name string, total_rows bigint,
@@ -28,14 +26,22 @@ DAILY_SCHEMA = """
     null_percentage double, alert boolean"""
 
 
+def _kept_current(
+    table: str, aggregate: DataFrame, keys: list[str], out_dir: str | None, every: str | None
+) -> DataFrame:
+    """Keep a table equal to a streaming aggregate by writing the rows that change."""
+    folder = OutputFolder.open(aggregate.sparkSession, out_dir)
+    commit_stream(table, aggregate, folder, lambda rows: {table: Change(rows, keys)}, every)
+    return folder.read(table, aggregate.schema)
+
+
 def stream_catalog_drafts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Draft a table again whenever the catalog announces a newer version. Keeps ``drafts``."""
     versions = aggregates.newest_versions(Tables(spark, data_dir).stream("catalog_entries"))
     drafts = catalog.drafts(versions).withColumns(catalog.draft_document())
-    folder = BatchFolder.for_job(spark, out_dir, "stream-drafts")
-    return keep_current(drafts, folder, "drafts", ["table_id"], every).select(
+    return _kept_current("drafts", drafts, ["table_id"], out_dir, every).select(
         "table_id", "version_no", "full_table_name", "description", "columns_count", "versions_seen"
     )
 
@@ -45,31 +51,23 @@ def stream_run_progress(
 ) -> DataFrame:
     """Follow the runs as replies arrive, and show where each must resume. Keeps ``run_status``."""
     progress = runs.run_progress(Tables(spark, data_dir).stream("agent_replies"))
-    folder = BatchFolder.for_job(spark, out_dir, "stream-runs")
-    return keep_current(progress, folder, "run_status", runs.RUN_KEY, every)
+    return _kept_current("run_status", progress, runs.RUN_KEY, out_dir, every)
 
 
 def stream_column_profile(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep every warehouse column's exact counts and grade current. Keeps ``profiles``."""
-    source, folder = Tables(spark, data_dir), BatchFolder.for_job(spark, out_dir, "stream-profile")
-    counts = ["non_null_count", "distinct_count"]
-
-    def write(tallies: DataFrame, label: str) -> None:
-        tallies = checkpointed(tallies)
-        grown = tallies.where(F.col("ordinal_position") == aggregates.ROWS_POSITION)
-        grown = grown.selectExpr("table_id", "non_null_count AS total_rows")
-        # A column whose new cells were all null has no new tally. Counts only ever grow.
-        latest = union_all([tallies, folder.read("profiles", PROFILE_SCHEMA)]).groupBy(*COLUMN_KEY)
-        latest = latest.agg(*[F.max(name).alias(name) for name in counts])
-        columns = source["schema_columns"].join(grown, "table_id").join(latest, COLUMN_KEY, "left")
-        profiles = with_statistics(columns.fillna(0, counts))
-        fields = no_rows(spark, PROFILE_SCHEMA).columns
-        folder.upsert("profiles", profiles.select(fields), ["table_id"], label)
-
-    run_stream(aggregates.cell_tallies(source.stream("warehouse_rows")), folder, write, every)
-    return folder.read_current("profiles", ["table_id"], PROFILE_SCHEMA)
+    """Keep every warehouse column's exact counts and grade current. Keeps ``live_profiles``."""
+    source, folder = Tables(spark, data_dir), OutputFolder.open(spark, out_dir)
+
+    def changes(tallies: DataFrame) -> dict[str, Change]:
+        earlier = folder.read("live_profiles", PROFILE_SCHEMA)
+        profiles = aggregates.updated_profiles(source["schema_columns"], earlier, tallies)
+        return {"live_profiles": Change(profiles, ["table_id"])}
+
+    tallies = aggregates.cell_tallies(source.stream("warehouse_rows"))
+    commit_stream("live_profiles", tallies, folder, changes, every)
+    return folder.read("live_profiles", PROFILE_SCHEMA)
 
 
 def stream_daily_quality(
@@ -80,19 +78,21 @@ def stream_daily_quality(
     late_after_hours: int = 168,
 ) -> DataFrame:
     """Watch the fact table's completeness day by day. Keeps ``daily_quality`` and ``late_rows``."""
-    folder = BatchFolder.for_job(spark, out_dir, "stream-quality")
+    folder = OutputFolder.open(spark, out_dir)
     deadline = F.col("updated_at") + F.make_dt_interval(hours=F.lit(late_after_hours))
     is_late, day = F.col("loaded_at") > deadline, F.col("updated_at").cast("date")
 
-    def write(rows: DataFrame, label: str) -> None:
+    def changes(rows: DataFrame) -> dict[str, Change]:
         rows = checkpointed(rows)
         added = aggregates.daily_counts(rows, rows.columns, day, is_late)
         so_far = union_all([added, folder.read("daily_quality", DAILY_SCHEMA)])
-        tables = {"daily_quality": aggregates.daily_quality(so_far), "late_rows": rows.where(is_late)}
-        folder.commit(tables, label, replaces=["daily_quality"])
+        return {
+            "daily_quality": Change(aggregates.daily_quality(so_far), replaces_all=True),
+            "late_rows": Change(rows.where(is_late)),
+        }
 
     facts = Tables(spark, data_dir).stream(FACTS, FACTS_SCHEMA)
-    run_stream(aggregates.first_deliveries(facts), folder, write, every)
+    commit_stream("daily_quality", aggregates.first_deliveries(facts), folder, changes, every)
     return folder.read("daily_quality", DAILY_SCHEMA)
 
 
@@ -102,7 +102,8 @@ def stream_ingest_descriptions(
     """Upsert description files into the store in ``out_dir``; returns its current columns."""
     store = DescriptionStore.open(spark, out_dir)
     files = Tables(spark, data_dir).stream("description_files")
-    run_stream(files, store.folder, lambda new, label: store.upsert(across_cores(new), label), every)
+    # The store skips the files it has taken in, so a batch that comes twice changes nothing.
+    run_stream("ingest", files, store.folder, lambda new, _: store.upsert(across_cores(new)), every)
     return store.current(COLUMNS).select(
         *COLUMNS.keys, "file_id", "business_name", "semantic_type", "description", "sample_values"
     )

@@ -1,45 +1,48 @@
-"""Running a stream into a job's folder, so that every micro-batch takes effect exactly once."""
+"""Running a stream into an output folder, so that every micro-batch takes effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from tablelore.sources.batches import BatchFolder
+from tablelore.sources.output import Change, OutputFolder
 
 
 def run_stream(
+    name: str,
     stream: DataFrame,
-    folder: BatchFolder,
-    write: Callable[[DataFrame, str], None],
+    folder: OutputFolder,
+    handle: Callable[[DataFrame, int], None],
     every: str | None = None,
 ) -> None:
-    """Hand each micro-batch of new or changed rows to ``write``, with the label to commit it under.
+    """Hand each micro-batch of new or changed rows to ``handle``, which may see one twice.
 
     It returns when the files that have arrived are done; with an interval ``every``, such as
     '1 minute', it keeps watching for more. Offsets and state live in the folder, so a later call
     carries on where this one stopped.
     """
-
-    def write_once(rows: DataFrame, batch_id: int) -> None:
-        label = f"stream-{batch_id}"
-        if folder.has_label(label):
-            # A replay after a stop. Its output is there, but reading it is what saves the state.
-            rows.write.format("noop").mode("append").save()
-        else:
-            write(rows, label)
-
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_once).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{folder.root}/_stream").start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+    query = writer.option("checkpointLocation", f"{folder.root}/_streams/{name}").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def keep_current(
-    changes: DataFrame, folder: BatchFolder, table: str, keys: list[str], every: str | None = None
-) -> DataFrame:
-    """Keep a table equal to a streaming aggregate by writing its changed rows; returns the table."""
-    run_stream(changes, folder, lambda rows, label: folder.upsert(table, rows, keys, label), every)
-    return folder.read_current(table, keys, changes.schema)
+def commit_stream(
+    name: str,
+    stream: DataFrame,
+    folder: OutputFolder,
+    changes_of: Callable[[DataFrame], Mapping[str, Change]],
+    every: str | None = None,
+) -> None:
+    """``run_stream``, committing the changes that each micro-batch brings exactly once."""
+
+    def commit(rows: DataFrame, batch_id: int) -> None:
+        if batch_id > folder.position(name):
+            folder.commit(changes_of(rows), {name: batch_id})
+        else:
+            # A replay after a stop. Its output is there, but reading it is what saves the state.
+            rows.write.format("noop").mode("append").save()
+
+    run_stream(name, stream, folder, commit, every)

@@ -1,19 +1,25 @@
 """Helpers to build small tables and to compare results."""
 
+import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablelore.plans import sql
 from tablelore.plans.moving_company import FACTS, FACTS_SCHEMA
+from tablelore.sources import folders
 from tablelore.sources.tables import SCHEMAS
 
 
@@ -90,6 +96,71 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_result(folder: str, job: str) -> list[dict]:
+    """What a job's DuckDB statement gives for the tables in the folder."""
+    return duckdb_over(folder).sql(sql.statement(job)).to_arrow_table().to_pylist()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def _stop_at_commit(monkeypatch: pytest.MonkeyPatch, commit: Callable) -> Iterator[None]:
+    def stop(*arguments):
+        commit(*arguments)
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(folders, "create_text", stop)
+        yield
+
+
+def stop_before_commit(monkeypatch: pytest.MonkeyPatch) -> AbstractContextManager:
+    """Expect the job inside to die when it has written its rows but they do not count yet."""
+    return _stop_at_commit(monkeypatch, lambda *arguments: None)
+
+
+def stop_after_commit(monkeypatch: pytest.MonkeyPatch) -> AbstractContextManager:
+    """Expect the job inside to die as soon as its first commit counts."""
+    return _stop_at_commit(monkeypatch, folders.create_text)
+
+
+def unit_vectors(rows: Iterable[Mapping], row_id: str) -> dict[int, np.ndarray]:
+    """The usable embeddings of some rows, scaled to length 1."""
+    vectors = {row[row_id]: np.array(row["embedding"] or [], dtype=float) for row in rows}
+    return {
+        key: vector / np.linalg.norm(vector)
+        for key, vector in vectors.items()
+        if len(vector) == 64 and np.isfinite(vector).all() and vector.any()
+    }
+
+
+def is_strict(candidate: object) -> bool:
+    """Whether it is a text of strict JSON, by the standard library."""
+
+    def refuse(_):
+        raise ValueError
+
+    def unrepeated(pairs):
+        return dict(pairs) if len(dict(pairs)) == len(pairs) else refuse(pairs)
+
+    try:
+        json.loads(candidate, parse_constant=refuse, object_pairs_hook=unrepeated)
+    except (TypeError, ValueError):
+        return False
+    return True
+
+
 def _sort_key(row: Mapping) -> str:
     return repr([value for _, value in sorted(row.items()) if not isinstance(value, float)])
 
