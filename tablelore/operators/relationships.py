@@ -6,7 +6,7 @@ from itertools import combinations, permutations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablelore.functions.arithmetic import finite, total
+from tablelore.functions.arithmetic import finite
 from tablelore.functions.text import quoted
 from tablelore.operators.incremental import load_month
 from tablelore.operators.joins import lookup

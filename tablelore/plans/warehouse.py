@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelore.operators import cell_profile, discovery, sampling
+from tablelore.operators.cells import rows_of
 from tablelore.plans.inputs import COLUMN, read_enriched_values, read_warehouse
 from tablelore.sources.folders import checkpointed
 from tablelore.sources.output import OutputFolder

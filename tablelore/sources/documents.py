@@ -26,8 +26,8 @@ def read_yaml_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
     # Spark lists an empty file but reads no row for it, and it has to be reported all the same.
     listed = spark.createDataFrame(pa.table({"path": pa.array(found.inputFiles(), pa.string())}))
-    listed = listed.withColumn("path", F.regexp_replace("path", "^(\\w+):///", "$1:/"))
-    empty = listed.join(found, "path", "left_anti").selectExpr(
+    read = found.select(F.input_file_name().alias("path"))
+    empty = listed.join(read, "path", "left_anti").selectExpr(
         "path", "timestamp_micros(0) AS modificationTime", "0L AS length", "X'' AS content"
     )
     modified_at = F.col("modificationTime").cast("timestamp_ntz")
