@@ -1,11 +1,17 @@
 """Small building blocks for array columns."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: Sequence | Mapping, sql_type: str = "array<string>") -> Column:
+    """A list or dictionary as one literal. ``lit`` would build it element by element."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type)
+
+
 def or_no_items(items: Column | str) -> Column:
     """The list, or an empty one for null."""
     return F.coalesce(items, F.array())

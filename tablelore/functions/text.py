@@ -7,6 +7,8 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablelore.functions.lists import constant
+
 LETTERS = "A-Za-z"
 LETTERS_AND_DIGITS = "A-Za-z0-9"
 WORD_CHARACTERS = "A-Za-z0-9_"
@@ -73,7 +75,6 @@ def first_keyword(text: Column, keywords: Iterable[str]) -> Column:
     return first_label(text, {keyword: [keyword] for keyword in keywords})
 
 
-def looked_up(key: Column, dictionary: Mapping) -> Column:
+def looked_up(key: Column, dictionary: Mapping[str, object], value_type: str = "string") -> Column:
     """The value of ``key`` in a small dictionary; null if it has none."""
-    entries = [F.lit(item) for entry in dictionary.items() for item in entry]
-    return F.try_element_at(F.create_map(*entries), key) if entries else F.lit(None)
+    return F.try_element_at(constant(dict(dictionary), f"map<string, {value_type}>"), key)

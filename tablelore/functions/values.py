@@ -94,7 +94,7 @@ def searchable_terms(column_name: Column, value: Column, listed_synonyms: Column
 
 def query_ready_terms(column_name: Column, value_terms: Column, limit: int = 20) -> Column:
     """The terms of a column's values and name: trimmed, in lower case, distinct, sorted."""
-    name_terms = looked_up(first_keyword(column_name, COLUMN_TERMS), COLUMN_TERMS)
+    name_terms = looked_up(first_keyword(column_name, COLUMN_TERMS), COLUMN_TERMS, "array<string>")
     pooled = F.transform(F.concat(or_no_items(value_terms), or_no_items(name_terms)), trimmed)
     long_enough = F.filter(pooled, lambda term: F.length(term) > 1)
     lowered = F.transform(long_enough, lambda term: F.lower(term))

@@ -2,15 +2,15 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField
+from pyspark.sql.types import DataType
 
 from tablelore.functions.lists import or_no_items, ordered_list, present
 from tablelore.functions.names import document_name, full_name, split_table_name
 from tablelore.functions.text import or_empty
 from tablelore.functions.yaml_text import description_yaml
-from tablelore.operators.joins import union_all
 from tablelore.operators.ranking import first_per_key, latest_per_key, with_predecessor
 from tablelore.vocabulary import DEFAULT_DATABASE
 
@@ -167,26 +167,21 @@ def _type_name(data_type: DataType) -> str:
     return name.removesuffix("_ntz")
 
 
-def _catalog_row(table_name: str, position: int, field: StructField) -> Column:
-    details = {
-        "table_name": table_name,
-        "ordinal_position": position,
-        "column_name": field.name,
-        "type_name": _type_name(field.dataType),
-        "data_type": field.dataType.simpleString(),
-        "is_nullable": "YES" if field.nullable else "NO",
-    }
-    return F.struct(*[F.lit(value).alias(name) for name, value in details.items()])
-
-
-def columns_of_frames(tables: Mapping[str, DataFrame]) -> DataFrame:
+def columns_of_frames(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Catalog rows for tables that no catalog lists, from their own schemas. No row is read."""
-    return union_all(
-        table.sparkSession.range(1, numPartitions=1).select(
-            F.inline(F.array(*[_catalog_row(name, *found) for found in enumerate(table.schema, 1)]))
-        )
+    rows = [
+        {
+            "table_name": name,
+            "ordinal_position": pa.scalar(position, pa.int32()),
+            "column_name": field.name,
+            "type_name": _type_name(field.dataType),
+            "data_type": field.dataType.simpleString(),
+            "is_nullable": "YES" if field.nullable else "NO",
+        }
         for name, table in tables.items()
-    )
+        for position, field in enumerate(table.schema, 1)
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
 def _typed_columns() -> Column:

@@ -6,8 +6,9 @@ piles up anywhere.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelore.functions.names import full_name
@@ -50,6 +51,14 @@ def rows_of(rows: DataFrame, tables: DataFrame) -> DataFrame:
     return attach(rows, tables.select("table_id").distinct(), ["table_id"], spread_by="row_id")
 
 
+def table_ranges(columns: DataFrame, parts: int) -> list[Column]:
+    """Conditions that divide the tables into ranges of ids, which a scan can skip files by."""
+    shares = [part / parts for part in range(1, parts)]
+    cuts = columns.agg(F.percentile_approx("table_id", shares)).first()[0] if shares else None
+    below = [F.lit(False), *[F.col("table_id") < cut for cut in sorted(set(cuts or []))], F.lit(True)]
+    return [~lower & upper for lower, upper in pairwise(below)]
+
+
 def row_counts(rows: DataFrame) -> DataFrame:
     """The ``total_rows`` of every table that has any."""
     return rows.groupBy("table_id").agg(F.count("*").alias("total_rows"))

@@ -138,6 +138,14 @@ def load_report(parsed: DataFrame) -> DataFrame:
     )
 
 
+def load_totals(report: DataFrame) -> DataFrame:
+    """A ``load_report`` summed up for each combination of outcomes."""
+    counts = ["columns_created", "columns_failed", "total_objects_created"]
+    return report.groupBy("ingestion_status", "dataset_status", "column_status").agg(
+        F.count("*").alias("files"), *[F.sum(name).alias(name) for name in counts]
+    )
+
+
 def _is_complete(entry: Column, collection: Collection) -> Column:
     given = [
         entry[field.column].isNotNull() | F.map_contains_key(entry["mistyped"], field.key)

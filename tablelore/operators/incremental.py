@@ -1,6 +1,6 @@
 """An exact profile that grows load by load.
 
-The state is the month in which each value was first loaded, and a few counts per month and column.
+The state is the month in which each value was first loaded, and two counts per month and column.
 Both only ever gain rows, so a merge writes as much as its loads bring and no more.
 """
 
@@ -11,83 +11,74 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablelore.functions.arithmetic import total
+from tablelore.functions.lists import constant
 from tablelore.functions.text import quoted
 from tablelore.operators.joins import union_all
 from tablelore.operators.typed_profile import with_statistics
-from tablelore.operators.typed_values import counts_by_type
+from tablelore.operators.typed_values import distinct_values_by_type, month_of
 
-FIRST_SEEN_SCHEMA = "column_name string, value string, first_month date"
-CHANGES_SCHEMA = (
-    "load_month date, column_name string, added_rows bigint, added_values bigint, new_values bigint"
-)
+LOAD_SIZES_SCHEMA = "load_month date, added_rows bigint, column_name string, added_values bigint"
+FIRST_SEEN_SCHEMA = "column_name string, value string, first_month date, known_month date"
 _VALUE_KEY = ["column_name", "value"]
 
 
-def load_month(time: Column) -> Column:
-    """The first day of the month of a time."""
-    return F.trunc(time.cast("date"), "month")
-
-
-def outside_months(time_column: str, months: Iterable[date]) -> Column:
-    """Whether a time lies in none of the months, as ranges that let a scan skip their files."""
+def within_months(time_column: str, months: Iterable[date]) -> Column:
+    """Whether a time lies in one of the months, as ranges that let a scan skip other files."""
     starts = set(months)
     ends = {(start + timedelta(days=31)).replace(day=1) for start in starts}
-    time = F.col(quoted(time_column))
-    outside = time.isNotNull()
+    time, is_within = F.col(quoted(time_column)), F.lit(False)
     for start, end in zip(sorted(starts - ends), sorted(ends - starts)):
-        outside &= (time < str(start)) | (time >= str(end))
-    return outside
+        is_within |= (time >= str(start)) & (time < str(end))
+    return is_within
 
 
-def _as_text(counts: DataFrame) -> DataFrame:
-    """Spell the values so that different ones stay different, whatever the session's time zone."""
-    is_instant = isinstance(counts.schema["value"].dataType, T.TimestampType)
-    value = F.unix_micros("value") if is_instant else F.col("value")
-    return counts.withColumn("value", value.cast("string"))
+def load_sizes(rows: DataFrame, time_column: str) -> DataFrame:
+    """The rows of each ``load_month``, and the non-null values that it adds to each column."""
+    values = F.expr(f"array({', '.join(f'count({quoted(name)})' for name in rows.columns)})")
+    by_column = F.map_from_arrays(constant(rows.columns), values)
+    return (
+        rows.groupBy(month_of(time_column).alias("load_month"))
+        .agg(F.count("*").alias("added_rows"), by_column.alias("values"))
+        .selectExpr("load_month", "added_rows", "explode(values) AS (column_name, added_values)")
+    )
 
 
-def load_counts(rows: DataFrame, time_column: str) -> DataFrame:
-    """How often each value of each column, null included, occurs in each ``load_month``."""
-    month = load_month(F.col(quoted(time_column)))
-    parts = counts_by_type(rows.withColumn("_month", month), rows.columns, by=["_month"])
-    return union_all(map(_as_text, parts)).withColumnRenamed("_month", "load_month")
+def _as_text(values: DataFrame) -> DataFrame:
+    """Spell the values so that different ones stay different, whatever the session's time zone."""
+    is_instant = isinstance(values.schema["value"].dataType, T.TimestampType)
+    value = F.unix_micros("value") if is_instant else F.col("value")
+    return values.withColumn("value", value.cast("string"))
 
 
-def first_sightings(counts: DataFrame, first_seen: DataFrame) -> DataFrame:
-    """The values that the loads bring for the first time, or for an earlier month than known."""
-    loaded = counts.where("value IS NOT NULL").groupBy(*_VALUE_KEY)
+def first_sightings(rows: DataFrame, time_column: str, first_seen: DataFrame) -> DataFrame:
+    """The values that the rows bring for the first time, or earlier than their ``known_month``."""
+    dated = rows.withColumn("_month", month_of(time_column))
+    loaded = distinct_values_by_type(dated, rows.columns, "min(_month) AS first_month", ["_month"])
     known = first_seen.groupBy(*_VALUE_KEY).agg(F.min("first_month").alias("known_month"))
     return (
-        loaded.agg(F.min("load_month").alias("first_month"))
+        union_all(map(_as_text, loaded))
+        .where("value IS NOT NULL")
         .join(known, _VALUE_KEY, "left")
         .where("known_month IS NULL OR first_month < known_month")
     )
 
 
-def monthly_changes(counts: DataFrame, sightings: DataFrame) -> DataFrame:
-    """What the loads add to each month. A value that turns out older leaves its former month."""
-    arrivals = sightings.selectExpr("column_name", "first_month AS load_month", "1 AS new")
-    departures = sightings.selectExpr("column_name", "known_month AS load_month", "-1 AS new")
-    frequency = F.col("frequency")
-    return (
-        union_all([counts, arrivals, departures.where("load_month IS NOT NULL")])
+def profile_by_month(sizes: DataFrame, first_seen: DataFrame) -> DataFrame:
+    """The profile of all rows loaded up to each month, from the state alone.
+
+    A value that turned out to be older than known counts for its new month and against the old.
+    """
+    moves = "stack(2, first_month, 1, known_month, -1) AS (load_month, new)"
+    news = first_seen.selectExpr("column_name", moves).where("load_month IS NOT NULL")
+    so_far = Window.partitionBy("column_name").orderBy("load_month")
+    counts = (
+        union_all([sizes.withColumn("new", F.lit(0)), news])
         .groupBy("load_month", "column_name")
         .agg(
-            total(frequency).alias("added_rows"),
-            total(frequency, where=F.isnotnull("value")).alias("added_values"),
-            total(F.col("new")).alias("new_values"),
+            F.sum(F.sum("added_rows")).over(so_far).alias("total_rows"),
+            F.sum(F.sum("added_values")).over(so_far).alias("non_null_count"),
+            F.sum(F.sum("new")).over(so_far).alias("distinct_count"),
+            F.sum("new").alias("new_values"),
         )
     )
-
-
-def profile_by_month(changes: DataFrame) -> DataFrame:
-    """The profile of all rows loaded up to each month, from the monthly changes alone."""
-    so_far = Window.partitionBy("column_name").orderBy("load_month")
-    counts = changes.groupBy("load_month", "column_name").agg(
-        F.sum(F.sum("added_rows")).over(so_far).alias("total_rows"),
-        F.sum(F.sum("added_values")).over(so_far).alias("non_null_count"),
-        F.sum(F.sum("new_values")).over(so_far).alias("distinct_count"),
-        F.sum("new_values").alias("new_values"),
-    )
     return with_statistics(counts)

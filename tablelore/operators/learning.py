@@ -136,7 +136,9 @@ def predict(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
         return examples.selectExpr(
             *kept, "string(NULL) AS predicted", "CAST(NULL AS map<string, double>) AS chances"
         )
-    chances = F.map_from_arrays(F.lit(model.stages[-1].getLabels()), vector_to_array("probability"))
+    # Further places would only show the order in which the training sums happened to be added.
+    shares = F.transform(vector_to_array("probability"), lambda share: F.round(share, 4))
+    chances = F.map_from_arrays(F.lit(model.stages[-1].getLabels()), shares)
     return model.transform(examples).select(*kept, "predicted", chances.alias("chances"))
 
 

@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from tablelore.functions.similarity import Scorer
 from tablelore.operators.joins import TILE, tiled
 from tablelore.operators.ranking import top_per_key
+from tablelore.sources.tables import across_cores
 
 BROADCAST_BYTES = 4 << 20
 TILE_ROWS = 16_384
-_SCORES_AT_ONCE = 1 << 21
-_STRETCH = 64
+_SCORES_AT_ONCE = 1 << 20
+_COSTLY_QUERIES = 1000
+_STRETCH = 16
 _BARRED = -2.0
 _PAIR_SCHEMA = "query_id bigint, member_id bigint, similarity double"
 
@@ -102,12 +104,15 @@ def fits_broadcast(queries: DataFrame, row_bytes: Column, max_bytes: int) -> boo
 
 def scan_members(queries: DataFrame, members: DataFrame, search: Search) -> DataFrame:
     """Send a few queries to the members: one scan, and the members are never shuffled."""
-    shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
+    asked = queries.toArrow()
+    shared = queries.sparkSession.sparkContext.broadcast(asked)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from search.best_pairs(shared.value, pa.table(batch)).to_batches()
 
+    if len(asked) >= _COSTLY_QUERIES:
+        members = across_cores(members)
     return search.ranked(members.mapInArrow(scan, _PAIR_SCHEMA))
 
 

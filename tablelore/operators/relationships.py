@@ -7,19 +7,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelore.functions.arithmetic import finite
+from tablelore.functions.lists import constant
 from tablelore.functions.text import quoted
-from tablelore.operators.incremental import load_month
-from tablelore.operators.joins import lookup
+from tablelore.operators.joins import BROADCAST_BYTES, lookup
 from tablelore.operators.ranking import running_totals
-from tablelore.operators.typed_values import listed
+from tablelore.operators.typed_values import listed, month_of
 from tablelore.sources.folders import checkpointed
 
 PAIR = ["column_a", "column_b"]
 
 
 def _numbered_pairs(spark: SparkSession, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    names = [F.lit(list(side))[F.col("pair")].alias(name) for name, side in zip(PAIR, zip(*pairs))]
-    return listed(spark, range(len(pairs)), "pair").select("pair", *names)
+    return listed(spark, pair=range(len(pairs)), **dict(zip(PAIR, zip(*pairs))))
 
 
 def _with_ranks(values: DataFrame) -> DataFrame:
@@ -38,9 +37,11 @@ def _with_ranks(values: DataFrame) -> DataFrame:
     mean_ranks = F.array(*[F.expr(f"{t}_so_far - ({t} - 1) / 2") for t in tallies]).alias("ranks")
     ranks = running_totals(counts, ["place"], ["value"], tallies)
     ranks = checkpointed(ranks.select("place", "value", mean_ranks))
+    sizes = dict(ranks.groupBy("place").count().collect())
     for i in places:
         own = ranks.where(F.col("place") == i).selectExpr(f"value AS x_{i}", f"ranks AS ranks_{i}")
-        values = values.join(own, f"x_{i}", "left")
+        is_small = sizes.get(i, 0) * 8 * (len(places) + 4) <= BROADCAST_BYTES
+        values = values.join(F.broadcast(own) if is_small else own, f"x_{i}", "left")
     return values
 
 
@@ -97,7 +98,6 @@ def associations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.count("*").alias("values_a"),
     )
     sides = sides_a.join(by_b.groupBy("pair").agg(F.count("*").alias("values_b")), "pair")
-    sides = checkpointed(sides)
     rows = F.col("pair_count")
     weight = F.col("of_a").cast("decimal(18, 0)") * F.col("of_b").cast("decimal(18, 0)")
     expected = weight.cast("double") / rows
@@ -107,7 +107,7 @@ def associations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     freedom = F.least("values_a", "values_b") - 1
     figures = (
         lookup(lookup(cells, by_a, ["pair", "a"]), by_b, ["pair", "b"])
-        .join(F.broadcast(sides), "pair")
+        .transform(lookup, sides, ["pair"])
         .groupBy(*sides.columns)
         .agg(F.sqrt(F.try_divide(chi_squared, rows * freedom)).alias("cramers_v"))
     )
@@ -118,7 +118,7 @@ def associations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def monthly_drift(table: DataFrame, columns: Sequence[str], time_column: str) -> DataFrame:
     """How far each column's value shares move from one month with rows to the next."""
-    month = load_month(F.col(quoted(time_column))).alias("month")
+    month = month_of(time_column).alias("month")
     values = F.array(*[F.col(quoted(name)).cast("string") for name in columns])
     counts = table.select(month, F.posexplode(values).alias("place", "value"))
     counts = counts.where("month IS NOT NULL").groupBy("place", "month", "value").count()
@@ -136,7 +136,7 @@ def monthly_drift(table: DataFrame, columns: Sequence[str], time_column: str) ->
         .where("month_start IS NOT NULL AND previous_month IS NOT NULL")
         .groupBy("place", "month_start", "previous_month", "value")
         .agg(F.sum("share").alias("shift"), (F.count("*") == 1).alias("is_one_sided"))
-        .withColumn("column_name", F.lit(list(columns))[F.col("place")])
+        .withColumn("column_name", constant(columns)[F.col("place")])
         .groupBy("column_name", "month_start", "previous_month")
         .agg(
             (F.sum(F.abs("shift")) / 2).alias("distance"),

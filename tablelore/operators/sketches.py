@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelore.functions.arithmetic import finite, total
+from tablelore.functions.lists import constant
 from tablelore.functions.text import quoted
-from tablelore.operators.typed_values import value_hash
+from tablelore.operators.typed_values import month_of, value_hash
 
 # HyperLogLog with 2^14 registers: about 8 kB a summary and a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -18,7 +19,7 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 def _per_column(table: DataFrame, by: Sequence[str], figures: dict[str, Column]) -> DataFrame:
     """Aggregate all columns side by side, then give each one's ``figures`` a row of its own."""
     wide = table.groupBy(*by).agg(F.array(*figures.values()).alias("figures"))
-    column_name = F.lit(list(figures))[F.col("pos")].alias("column_name")
+    column_name = constant(list(figures))[F.col("pos")].alias("column_name")
     return wide.select(*by, F.posexplode("figures")).select(*by, column_name, "col.*")
 
 
@@ -55,7 +56,7 @@ def approximate_statistics(table: DataFrame, columns: Sequence[str] | None = Non
 
 def monthly_summaries(table: DataFrame, columns: Sequence[str], time_column: str) -> DataFrame:
     """``distinct_summaries`` for each ``month`` ('yyyy-MM') of a time column."""
-    month = F.date_format(F.col(quoted(time_column)).cast("date"), "yyyy-MM")
+    month = F.date_format(month_of(time_column), "yyyy-MM")
     summaries = distinct_summaries(table.withColumn("_month", month), columns, by=["_month"])
     return summaries.withColumnRenamed("_month", "month")
 

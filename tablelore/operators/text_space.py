@@ -124,7 +124,8 @@ class TextSpace:
                 _add_rows(sums, rows, directions, words)
                 squares = np.bincount(rows, weight[words] ** 2, minlength=len(block))
                 _add_rows(company, words, sums / np.where(squares > 0, squares, 1)[:, None], rows)
-            yield pa.record_batch({"bucket": buckets, "direction": _as_lists(company[buckets])})
+            met = buckets[company[buckets].any(axis=1)]
+            yield pa.record_batch({"bucket": met, "direction": _as_lists(company[met])})
 
         sums = ", ".join(f"sum(direction[{axis}])" for axis in range(DIMENSIONS))
         parts = texts.select("words").mapInArrow(partial_sums, MODEL_SCHEMA)

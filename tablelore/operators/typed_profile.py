@@ -54,7 +54,7 @@ def _summed(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _counts_of_every_column(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Value counts with a blank row per column, so that an empty table keeps its columns."""
-    blanks = listed(table.sparkSession, columns, "column_name")
+    blanks = listed(table.sparkSession, column_name=columns)
     return union_all([value_counts(table, columns), blanks])
 
 
@@ -164,7 +164,7 @@ def column_reports(
     if unknown := [name for name in wanted if name not in present]:
         reason = "there is no such table" if table is None else "the table has no such column"
         failure = {"status": F.lit("failed"), "error": F.lit(reason)}
-        reports.append(listed(spark, unknown, "column_name").withColumns(failure))
+        reports.append(listed(spark, column_name=unknown).withColumns(failure))
     return union_all(reports).select(F.lit(table_name).alias("table_name"), "*")
 
 

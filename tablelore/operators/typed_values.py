@@ -3,22 +3,24 @@
 from collections import defaultdict
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablelore.functions.lists import constant
 from tablelore.functions.text import quoted
 from tablelore.operators.joins import union_all
 
-FLOAT_TYPES = (T.FloatType, T.DoubleType)
-TIME_TYPES = (T.TimestampType, T.TimestampNTZType)
-NESTED_TYPES = (T.StructType, T.ArrayType, T.MapType, T.VariantType)
+_FLOAT_TYPES = (T.FloatType, T.DoubleType)
+_TIME_TYPES = (T.TimestampType, T.TimestampNTZType)
+_NESTED_TYPES = (T.StructType, T.ArrayType, T.MapType, T.VariantType)
 
 
 def comparable(field: T.StructField) -> tuple[str, str]:
     """SQL for a column's values in a form that groups and sorts, and the type of that form."""
     name, kind = quoted(field.name), field.dataType
-    if isinstance(kind, NESTED_TYPES):
+    if isinstance(kind, _NESTED_TYPES):
         return f"to_json({name}, map('ignoreNullFields', 'false'))", "string"
     if isinstance(kind, T.BinaryType):
         return f"hex({name})", "string"
@@ -31,37 +33,43 @@ def comparable(field: T.StructField) -> tuple[str, str]:
     return f"CAST({name} AS {wide})", wide
 
 
-def counts_by_type(
-    table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
+def distinct_values_by_type(
+    table: DataFrame,
+    columns: Sequence[str],
+    aggregate: str,
+    reading: Sequence[str] = (),
+    by: Sequence[str] = (),
 ) -> list[DataFrame]:
-    """The ``frequency`` of every ``value`` of every ``column_name``, null included.
+    """Every ``value`` of every ``column_name``, null included, with an SQL aggregate over its rows.
 
-    There is one DataFrame for each type of value. Each reads only the columns of its type, so a
-    columnar table is read once in all, and its keys stay narrow and compare in their own type.
+    The aggregate may use the columns in ``reading``. There is one DataFrame for each type of value.
+    Each scans only the columns of its type, so a columnar table is read once in all, and its keys
+    stay narrow and compare in their own type.
     """
-    members = defaultdict(list)
+    members, schema = defaultdict(list), table.schema
     for place, name in enumerate(columns):
-        value, wide = comparable(table.schema[name])
+        value, wide = comparable(schema[name])
         members[wide].append(f"{place}, {value}")
-    column_name = F.lit(list(columns))[F.col("place")].alias("column_name")
+    column_name = constant(columns)[F.col("place")].alias("column_name")
     keys = [quoted(name) for name in by]
     return [
-        table.selectExpr(*keys, f"stack({len(pairs)}, {', '.join(pairs)}) AS (place, value)")
+        table.selectExpr(*keys, *reading, f"stack({len(pairs)}, {', '.join(pairs)}) (place, value)")
         .groupBy(*keys, "place", "value")
-        .agg(F.expr("count(*) AS frequency"))
-        .select(*keys, column_name, "value", "frequency")
+        .agg(F.expr(aggregate), column_name)
+        .drop("place")
         for pairs in members.values()
     ]
 
 
 def value_counts(table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``counts_by_type`` in one DataFrame, with ``is_value`` false for the count of nulls.
+    """The ``frequency`` of each value of each ``column_name``; ``is_value`` is false for null.
 
     There is a slot for each type of value. A column fills one, so the slots sort as it does.
     """
+    parts = distinct_values_by_type(table, columns, "count(*) AS frequency", by=by)
     return union_all(
-        part.selectExpr("* EXCEPT (value)", "value IS NOT NULL AS is_value", f"value AS _slot_{number}")
-        for number, part in enumerate(counts_by_type(table, columns, by))
+        part.selectExpr("* EXCEPT (value)", "value IS NOT NULL AS is_value", f"value AS _slot_{n}")
+        for n, part in enumerate(parts)
     )
 
 
@@ -75,10 +83,10 @@ def shown_values(counts: DataFrame) -> dict[str, Column]:
     shown_as = {"text_value": "string", "double_value": "double", "time_value": "timestamp_ntz"}
     sources = {name: [F.lit(None)] for name in shown_as}
     for slot in counts.select(slots_of(counts)).schema:
-        if isinstance(slot.dataType, FLOAT_TYPES):
+        if isinstance(slot.dataType, _FLOAT_TYPES):
             name = "double_value"
         else:
-            name = "time_value" if isinstance(slot.dataType, TIME_TYPES) else "text_value"
+            name = "time_value" if isinstance(slot.dataType, _TIME_TYPES) else "text_value"
         sources[name].append(F.col(slot.name))
     return {n: F.coalesce(*[s.cast(shown_as[n]) for s in slots]) for n, slots in sources.items()}
 
@@ -88,6 +96,11 @@ def value_hash(field: T.StructField) -> str:
     return f"if({quoted(field.name)} IS NULL, NULL, xxhash64({comparable(field)[0]}))"
 
 
-def listed(spark: SparkSession, values: Sequence, name: str) -> DataFrame:
-    """One row per value: the frame of a report that keeps its rows when the table has none."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
+def month_of(time_column: str) -> Column:
+    """The first day of the month of a time."""
+    return F.trunc(F.col(quoted(time_column)).cast("date"), "month")
+
+
+def listed(spark: SparkSession, **columns: Sequence) -> DataFrame:
+    """A small table of the given columns: the rows that a report has even if its input has none."""
+    return spark.createDataFrame(pa.table(columns))

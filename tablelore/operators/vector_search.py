@@ -27,7 +27,7 @@ MAX_SAMPLE = 250_000
 _SAMPLE_PER_CELL = 64
 _TRIAL_QUERIES = 500
 _MIN_PROBES = 3
-_EXACT_CELL_ROWS = 4096
+_EXACT_CELL_ROWS = 2048
 _ROWS_AT_ONCE = 512
 _SLACK = 1e-6
 

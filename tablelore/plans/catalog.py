@@ -42,7 +42,7 @@ def file_table_schemas(
 ) -> DataFrame:
     """Catalog rows for tables that exist only as files."""
     source = Tables(spark, data_dir)
-    return catalog.columns_of_frames({name: source[name] for name in tables})
+    return catalog.columns_of_frames(spark, {name: source[name] for name in tables})
 
 
 def draft_descriptions(

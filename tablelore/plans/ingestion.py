@@ -51,6 +51,12 @@ def ingest_descriptions(
     return report.drop("file_path", "modified_at")
 
 
+def ingest_report(spark: SparkSession, data_dir: str, yaml_dir: str | None = None) -> DataFrame:
+    """How many files would load wholly, partly or not at all, and the objects they would create."""
+    report = ingest_descriptions(spark, data_dir, yaml_dir=yaml_dir, dry_run=True)
+    return descriptions.load_totals(report)
+
+
 def ingest_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the description files and return the dataset objects that the store then holds."""
     datasets = _loaded_store(spark, data_dir, out_dir).objects(DATASETS)

@@ -6,12 +6,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelore.description_format import COLUMNS, DATASETS
+from tablelore.description_format import COLUMNS, DATASETS, Collection
 from tablelore.operators import learning, runs, store_search
 from tablelore.operators.clustering import cluster_embeddings
 from tablelore.operators.joins import union_all
 from tablelore.operators.text_space import TextSpace, hashed_words
-from tablelore.operators.vector_search import exact_neighbours, vectors_of
 from tablelore.plans.inputs import COLUMN, read_warehouse
 from tablelore.sources.folders import checkpointed
 from tablelore.sources.output import Change, OutputFolder
@@ -104,23 +103,22 @@ def embed_descriptions(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def search_by_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The stored columns nearest in meaning to each request's text, without an embedding service.
+    """The stored columns and datasets nearest in meaning to each request's text.
 
-    It uses the vectors that ``embed_descriptions`` left in ``out_dir``, and makes them if need be.
+    It needs no embedding service: it uses the vectors that ``embed_descriptions`` left in
+    ``out_dir``, and makes them first if there are none.
     """
-    folder = OutputFolder.open(spark, out_dir)
+    source, folder = Tables(spark, data_dir), OutputFolder.open(spark, out_dir)
     if "text_space" not in folder:
         embed_descriptions(spark, data_dir, folder.root)
-    space = TextSpace.from_frame(folder.read("text_space"))
-    requests = store_search.distinct_requests(Tables(spark, data_dir)["search_requests"])
-    asked = space.embed(
-        requests.select("request_id", hashed_words(F.col("search_context")).alias("words"))
-    )
-    stored = folder.read("vectors").where(F.col("collection") == COLUMNS.name)
-    neighbours = exact_neighbours(
-        checkpointed(vectors_of(asked, "request_id", "query", "text_vector")),
-        vectors_of(stored, "object_id", "member", "text_vector"),
-        store_search.COLUMN_MATCHES,
-        store_search.COLUMN_THRESHOLD,
+
+    def embedded(collection: Collection) -> DataFrame:
+        vectors = folder.read("vectors").where(F.col("collection") == collection.name)
+        objects = source.or_empty(collection.table).join(vectors, "object_id")
+        return objects.withColumn("embedding", F.col("text_vector"))
+
+    requests = store_search.distinct_requests(source["search_requests"]).select(
+        "request_id", "search_type", hashed_words(F.col("search_context")).alias("words")
     )
-    return store_search.as_matches(neighbours)
+    requests = TextSpace.from_frame(folder.read("text_space")).embed(requests, "embedding")
+    return store_search.all_matches(checkpointed(requests), embedded(COLUMNS), embedded(DATASETS))

@@ -1,12 +1,15 @@
 """Jobs that profile typed tables, exactly, approximately or load by load."""
 
 from collections.abc import Sequence
+from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelore.operators import incremental, sketches, typed_profile
 from tablelore.operators.joins import union_all
+from tablelore.operators.typed_values import month_of
 from tablelore.plans.moving_company import FACTS, MANY_VALUED, MEASURES, SALES_TABLES
 from tablelore.sources.folders import checkpointed
 from tablelore.sources.output import Change, OutputFolder
@@ -64,6 +67,23 @@ def value_distribution(
     return profile.select("column_name", F.inline("top_values"))
 
 
+def top_values_all_columns(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = SALES_TABLES
+) -> DataFrame:
+    """``value_distribution`` for every column of several tables."""
+    return union_all(
+        value_distribution(spark, data_dir, name).select(F.lit(name).alias("table_name"), "*")
+        for name in tables
+    )
+
+
+def column_stats(
+    spark: SparkSession, data_dir: str, table: str = FACTS, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The exact counts, ratios and grade of one table's columns, without ranking any values."""
+    return typed_profile.column_statistics(Tables(spark, data_dir)[table], columns)
+
+
 def profile_all_columns(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = SALES_TABLES
 ) -> DataFrame:
@@ -103,25 +123,32 @@ def nested_column_profile(spark: SparkSession, data_dir: str, table: str = "ship
     return typed_profile.nested_statistics(Tables(spark, data_dir)[table])
 
 
-def merge_loads(state: OutputFolder, rows: DataFrame, time_column: str = "loaded_at") -> DataFrame:
+def merge_loads(
+    state: OutputFolder, rows: DataFrame, time_column: str = "loaded_at", loads_at_once: int = 12
+) -> DataFrame:
     """Merge the monthly loads in ``rows`` into a saved profile; returns the profile by month.
 
     Months that were merged before are skipped, so ``rows`` may be just the new loads or the whole
-    table, and a load may come twice or out of turn. Each load must be complete.
+    table, and a load may come twice or out of turn. Each load must be complete. A backlog is
+    committed ``loads_at_once`` at a time, which is the most that a stop can lose.
     """
-    merged = state.read("changes", incremental.CHANGES_SCHEMA).select("load_month").distinct()
-    fresh = rows.where(incremental.outside_months(time_column, [row[0] for row in merged.collect()]))
-    if not fresh.isEmpty():
-        counts = checkpointed(incremental.load_counts(fresh, time_column))
-        known = state.read("first_seen", incremental.FIRST_SEEN_SCHEMA)
-        sightings = checkpointed(incremental.first_sightings(counts, known))
-        state.commit(
-            {
-                "first_seen": Change(sightings.drop("known_month")),
-                "changes": Change(incremental.monthly_changes(counts, sightings)),
-            }
-        )
-    return incremental.profile_by_month(state.read("changes", incremental.CHANGES_SCHEMA))
+
+    def months(table: DataFrame, column: str) -> list[date]:
+        return sorted(row[0] for row in table.select(month_of(column)).dropna().distinct().collect())
+
+    def saved() -> tuple[DataFrame, DataFrame]:
+        sizes = state.read("load_sizes", incremental.LOAD_SIZES_SCHEMA)
+        return sizes, state.read("first_seen", incremental.FIRST_SEEN_SCHEMA)
+
+    sizes, first_seen = saved()
+    is_merged = incremental.within_months(time_column, months(sizes, "load_month"))
+    for loads in batched(months(rows.where(~is_merged), time_column), loads_at_once):
+        fresh = rows.where(incremental.within_months(time_column, loads))
+        sightings = incremental.first_sightings(fresh, time_column, first_seen)
+        added = incremental.load_sizes(fresh, time_column)
+        state.commit({"load_sizes": Change(added), "first_seen": Change(sightings)})
+        sizes, first_seen = saved()
+    return incremental.profile_by_month(sizes, first_seen)
 
 
 def incremental_profile(

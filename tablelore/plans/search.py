@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tablelore.operators import store_search, term_lookup
 from tablelore.operators.store_search import COLUMN_MATCHES, COLUMN_THRESHOLD
 from tablelore.operators.token_search import token_neighbours, tokens_of
-from tablelore.operators.vector_search import approximate_neighbours, vectors_of
+from tablelore.operators.vector_search import approximate_neighbours, exact_neighbours, vectors_of
 from tablelore.plans.inputs import read_enriched_values
 from tablelore.sources.folders import checkpointed
 from tablelore.sources.output import OutputFolder
-from tablelore.sources.tables import Tables, across_cores
+from tablelore.sources.tables import Tables
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return across_cores(Tables(spark, data_dir).or_empty("stored_columns"))
+    return Tables(spark, data_dir).or_empty("stored_columns")
 
 
 def _datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +105,21 @@ def column_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def vector_topk(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "embeddings",
+    id_column: str = "vec_id",
+    limit: int = COLUMN_MATCHES,
+    threshold: float = 0.25,
+) -> DataFrame:
+    """For each row of any table with an ``embedding``, the most similar other rows, exactly."""
+    rows = Tables(spark, data_dir)[table]
+    sides = [vectors_of(rows, id_column, role, family=id_column) for role in ("query", "member")]
+    neighbours = exact_neighbours(*sides, limit, threshold)
+    return neighbours.withColumnsRenamed({"query_id": id_column, "member_id": "neighbour_id"})
+
+
 def value_term_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse columns and values that the words of each request could filter on."""
     index = checkpointed(term_lookup.term_index(read_enriched_values(spark, data_dir)))

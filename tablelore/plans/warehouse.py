@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelore.operators import cell_profile, discovery, sampling
-from tablelore.operators.cells import rows_of
+from tablelore.operators.cells import rows_of, table_ranges
 from tablelore.plans.inputs import COLUMN, read_enriched_values, read_warehouse
 from tablelore.sources.folders import checkpointed
 from tablelore.sources.output import OutputFolder
@@ -13,6 +13,17 @@ from tablelore.sources.tables import Tables
 from tablelore.vocabulary import DEFAULT_DATABASE
 
 _RANKED_VALUE = [*COLUMN, "value_rank", "cell_value"]
+_PROFILE = [
+    *COLUMN,
+    "total_rows",
+    "non_null_count",
+    "distinct_count",
+    "null_percentage",
+    "cardinality_ratio",
+    "top_values_coverage",
+    "data_quality",
+    "business_pattern",
+]
 
 
 def sample_bernoulli(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -46,30 +57,22 @@ def warehouse_profile(
     data_dir: str,
     out_dir: str | None = None,
     tables: Sequence[str] | None = None,
+    parts: int = 1,
     resume: bool = False,
 ) -> DataFrame:
     """Profile the named tables, or all, and return every profile kept. Writes ``profiles``.
 
-    A table's new profile replaces its old one and no other. With ``resume``, the tables that have
-    a profile already are left as they are.
+    A table's new profile replaces its old one and no other. The tables are committed in so many
+    ``parts``. With ``resume``, those that have a profile already are left as they are.
     """
     folder = OutputFolder.open(spark, out_dir)
     columns, rows = read_warehouse(spark, data_dir, tables)
     if resume:
         columns = folder.unwritten("profiles", columns, ["table_id"])
         rows = rows_of(rows, columns)
-    profiles = cell_profile.profiles(columns, rows).select(
-        *COLUMN,
-        "total_rows",
-        "non_null_count",
-        "distinct_count",
-        "null_percentage",
-        "cardinality_ratio",
-        "top_values_coverage",
-        "data_quality",
-        "business_pattern",
-    )
-    folder.upsert("profiles", profiles, ["table_id"])
+    for in_part in table_ranges(columns, parts):
+        profiles = cell_profile.profiles(columns.where(in_part), rows.where(in_part))
+        folder.upsert("profiles", profiles.select(_PROFILE), ["table_id"])
     return folder.read("profiles")
 
 

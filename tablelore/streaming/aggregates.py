@@ -4,13 +4,12 @@ None of them has a watermark, because every row counts however late it comes. Wh
 per row is therefore kept small: an id or a digest, never the row.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelore.functions import grading
 from tablelore.functions.arithmetic import percentage
+from tablelore.functions.lists import constant
 from tablelore.functions.text import quoted
 from tablelore.operators.cells import COLUMN_KEY, cells
 from tablelore.operators.joins import union_all
@@ -87,19 +86,23 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
     return rows.withColumns(halves).dropDuplicates(list(halves)).drop(*halves)
 
 
-def daily_counts(rows: DataFrame, columns: Sequence[str], day: Column, is_late: Column) -> DataFrame:
-    """Per day and column: the rows on time, the late rows, and the nulls among the former."""
-    nulls = ", ".join(f"count_if(NOT _is_late AND {quoted(name)} IS NULL)" for name in columns)
-    return (
-        rows.withColumn("_is_late", is_late)
-        .groupBy(day.alias("event_day"))
-        .agg(
-            F.expr("count_if(NOT _is_late) AS total_rows"),
-            F.expr("count_if(_is_late) AS late_rows"),
-            F.map_from_arrays(F.lit(list(columns)), F.expr(f"array({nulls})")).alias("nulls"),
-        )
-        .select("*", F.explode("nulls").alias("column_name", "null_count"))
-        .drop("nulls")
+def daily_tallies(rows: DataFrame, day: Column, is_late: Column) -> DataFrame:
+    """Boil a micro-batch down in one pass: a tally of each day's rows on time, and each ``late`` row."""
+    nulls = ", ".join(f"count_if({quoted(name)} IS NULL)" for name in rows.columns)
+    late = F.when(is_late, F.struct(*map(quoted, rows.columns)))
+    return rows.groupBy(day.alias("event_day"), late.alias("late")).agg(
+        F.count("*").alias("rows"),
+        F.map_from_arrays(constant(rows.columns), F.expr(f"array({nulls})")).alias("nulls"),
+    )
+
+
+def daily_counts(tallies: DataFrame) -> DataFrame:
+    """``daily_tallies`` per column: the rows on time, the nulls among them, and the late rows."""
+    return tallies.selectExpr("*", "explode(nulls) AS (column_name, missing)").selectExpr(
+        *DAY_KEY,
+        "if(late IS NULL, rows, 0) AS total_rows",
+        "if(late IS NULL, 0, rows) AS late_rows",
+        "if(late IS NULL, missing, 0) AS null_count",
     )
 
 

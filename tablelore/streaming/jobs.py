@@ -83,12 +83,12 @@ def stream_daily_quality(
     is_late, day = F.col("loaded_at") > deadline, F.col("updated_at").cast("date")
 
     def changes(rows: DataFrame) -> dict[str, Change]:
-        rows = checkpointed(rows)
-        added = aggregates.daily_counts(rows, rows.columns, day, is_late)
+        tallies = checkpointed(aggregates.daily_tallies(rows, day, is_late))
+        added = aggregates.daily_counts(tallies)
         so_far = union_all([added, folder.read("daily_quality", DAILY_SCHEMA)])
         return {
             "daily_quality": Change(aggregates.daily_quality(so_far), replaces_all=True),
-            "late_rows": Change(rows.where(is_late)),
+            "late_rows": Change(tallies.where("late IS NOT NULL").select("late.*")),
         }
 
     facts = Tables(spark, data_dir).stream(FACTS, FACTS_SCHEMA)

@@ -12,6 +12,7 @@ ROWS_OF_EMPTY_REPORTS = {
     "category_association": 42,
     "column_profile": 26,
     "column_reports": 26,
+    "column_stats": 26,
     "correlation_pairs": 21,
     "file_table_schemas": 78,
     "fk_inclusion": 7,

@@ -91,6 +91,11 @@ def test_a_dry_run_reports_and_writes_nothing(spark, folder, files, tmp_path):
     expected = [{"file_id": f["file_id"]} | plain_rules.load_report(f["body"]) for f in files]
     assert_same_rows(records(report), expected)
     assert not list(tmp_path.iterdir())
+    totals = records(ingestion.ingest_report(spark, folder))
+    assert sum(row["files"] for row in totals) == len(files)
+    for row in totals:
+        alike = [file for file in expected if list(file.values())[:3] == list(row.values())[:3]]
+        assert row["total_objects_created"] == sum(file["total_objects_created"] for file in alike)
 
 
 def test_a_resumed_load_takes_no_file_twice(spark, tmp_path, monkeypatch):

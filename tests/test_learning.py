@@ -119,11 +119,12 @@ def test_text_vectors_keep_like_columns_together_and_can_be_searched(spark, tmp_
     assert alike - mean_cosine([sum(by_name.values(), [])]) >= 0.2
 
     texts = ["phone number to call", "unheard-ofword", None]
-    asking = add_file(tmp_path, "search_requests", [(n, at(0), None, text) for n, text in enumerate(texts)])
-    matches = records(learning.search_by_text(spark, asking, out_dir))
-    columns = {row["object_id"]: row for row in stored}
+    requests = [(n, at(0), "column_similarity", text) for n, text in enumerate(texts)]
+    add_file(tmp_path, "search_requests", requests)
+    source = add_file(tmp_path, "stored_columns", given_table("stored_columns"))
+    matches = records(learning.search_by_text(spark, source, out_dir))
     assert [match["request_id"] for match in matches] == [0] * 8
-    assert all("phone" in str(columns[match["object_id"]]).lower() for match in matches)
+    assert all("phone" in str(match).lower() for match in matches)
 
 
 def test_text_vectors_of_a_tiny_store(spark, tmp_path):

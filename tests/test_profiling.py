@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import datetime
+from operator import itemgetter
 
 import numpy as np
 import pyarrow.compute as pc
@@ -24,6 +25,7 @@ from tests.support import (
     keyed,
     records,
     sql_result,
+    stop_after_commit,
     stop_before_commit,
 )
 
@@ -62,7 +64,7 @@ def test_any_type_and_any_name_can_be_profiled(spark):
     table = spark.range(4).selectExpr(
         "map('k', id % 2) AS `a.b`",
         "CAST(string(id % 3) AS binary) AS `with``tick`",
-        "CAST(-0.0 * id AS float) AS value",
+        "float(id - 2) * 0F AS value",
         "CAST(id AS decimal(30, 4)) AS place",
         "NULL AS column_name",
         "timestamp_micros(id) AS frequency",
@@ -70,6 +72,7 @@ def test_any_type_and_any_name_can_be_profiled(spark):
     )
     found = keyed(typed_profile.profile_columns(table), "column_name")
     assert [found[name]["distinct_count"] for name in table.columns] == [2, 3, 1, 4, 0, 4, 2]
+    assert str(found["value"]["top_values"][0]["double_value"]) == "0.0"
     assert found["place"]["top_values"][1]["text_value"] == "1.0000"
 
 
@@ -118,6 +121,29 @@ def test_profiling_a_table_again_replaces_only_its_rows(spark, tmp_path):
     assert profiled("third", new, resume=True) == [("x", 2), ("y", 1), ("z", 4)]
 
 
+def test_a_stopped_warehouse_profile_resumes_after_its_last_part(spark, tmp_path, monkeypatch):
+    source, out_dir = data_dir("sf0.01"), str(tmp_path)
+    expected = sql_result(source, "warehouse_profile")
+    with stop_after_commit(monkeypatch):
+        warehouse.warehouse_profile(spark, source, out_dir, parts=3)
+    assert 0 < Tables(spark, out_dir)["profiles"].count() < len(expected) / 2
+    resumed = warehouse.warehouse_profile(spark, source, out_dir, parts=2, resume=True)
+    assert_same_rows(records(resumed), expected)
+
+
+def test_top_values_of_several_tables(spark):
+    source, tables = data_dir("sf0.001"), ["orders", "events"]
+    found = records(profiling.top_values_all_columns(spark, source, tables))
+    expected = [
+        (table, column, rank, frequency)
+        for table in tables
+        for column, values in given_table(table, "sf0.001").to_pydict().items()
+        for rank, (_, frequency) in enumerate(Counter(values).most_common(20), 1)
+    ]
+    fields = itemgetter("table_name", "column_name", "value_rank", "frequency")
+    assert sorted(map(fields, found)) == sorted(expected)
+
+
 def test_the_report_on_one_table(spark, tmp_path):
     rows = [[str(n), "ZH", "surplus"] for n in range(400)]
     source = add_warehouse(tmp_path, {"haul_core.branch": (["id", "state"], rows), "db.x.y": (["a"], [])})
