@@ -8,6 +8,7 @@ from typing import get_args
 
 from pyspark.sql import DataFrame
 
+from tablelore.errors import NotFound
 from tablelore.plans import (
     catalog,
     exchange,
@@ -79,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of the input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
-        command.add_argument("--save", metavar="DIR", help="write the result here instead of showing it")
+        command.add_argument("--save", metavar="DIR", help="write the result there as Parquet")
     return parser
 
 
@@ -89,7 +90,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job, save_to = options.pop("job"), options.pop("save")
     try:
         result = job(build_session(f"tablelore {job.__name__}"), **options)
-    except LookupError as error:
+    except NotFound as error:
         print(f"tablelore: {error}", file=sys.stderr)
         return 1
     if save_to:

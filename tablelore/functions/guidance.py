@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablelore.functions.lists import those_that_apply
-from tablelore.functions.text import spaced_words
+from tablelore.functions.text import looked_up, spaced_words
 
 STRONG_EVIDENCE = 3
 
@@ -58,5 +58,5 @@ def consistency_guidance(column_matches: Column, dataset_matches: Column) -> Col
         F.when(F.size(names) > 0, F.format_string(NAMING, F.array_join(names, ", "))),
         F.when(F.size(types) > 0, F.format_string(TYPING, F.array_join(types, ", "))),
         F.when(F.size(texts) > 0, F.format_string(STYLE, F.floor(words / F.size(texts)))),
-        F.when(matches >= STRONG_EVIDENCE, STRONG).when(matches > 0, LIMITED).otherwise(NO_PATTERNS),
+        looked_up(strength(matches), {"strong": STRONG, "limited": LIMITED, "none": NO_PATTERNS}),
     )

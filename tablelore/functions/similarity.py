@@ -52,7 +52,8 @@ def token_cosines(members: pa.ChunkedArray) -> Callable[[pa.ChunkedArray], np.nd
     size = len(members)
     coded = pc.list_flatten(members).combine_chunks().dictionary_encode()
     owners = np.repeat(np.arange(size), pc.list_value_length(members))
-    pairs, counts = np.unique(np.asarray(coded.indices, np.int64) * size + owners, return_counts=True)
+    codes = np.asarray(coded.indices, np.int64)
+    pairs, counts = np.unique(codes * size + owners, return_counts=True)
     tokens, holders = np.divmod(pairs, size)
     weights = counts / np.sqrt(np.bincount(holders, counts**2))[holders]
     starts = np.searchsorted(tokens, np.arange(len(coded.dictionary) + 1)).tolist()

@@ -20,11 +20,15 @@ JSON_SHAPES = {"answerable_questions": "array", "llm_hints": "object", "foreign_
 
 
 def audit_descriptions(results: DataFrame, columns: DataFrame) -> DataFrame:
-    """For each run with a description: its technical verdict and the columns it skips or invents."""
+    """The technical verdict on each run's description, and the columns it skips or invents."""
     texts = results.where("described IS NOT NULL").selectExpr(
-        *RUN_KEY, "validation_status AS model_status", "yaml_text AS body", "yaml_text != '' AS found"
+        *RUN_KEY,
+        "validation_status AS model_status",
+        "yaml_text AS body",
+        "yaml_text != '' AS found",
     )
-    checked = descriptions.with_technical_checks(descriptions.parse(for_parsing(texts)).where("found"))
+    parsed = descriptions.parse(for_parsing(texts))
+    checked = descriptions.with_technical_checks(parsed.where("found"))
     named = F.when(F.col("yaml_syntax") == "VALID", F.col("entries.column_name"))
     claims = checked.select(
         *RUN_KEY,
@@ -80,11 +84,9 @@ def audit_discoveries(
 def audit_sample_values(stored: DataFrame, columns: DataFrame, rows: DataFrame) -> DataFrame:
     """For each stored column: which of its sample values occur in the columns it describes."""
     catalog = store_names(columns)
-    objects = stored.select(
-        "object_id", *_STORE_NAME, F.array_distinct(present("sample_values")).alias("samples")
-    )
+    sample = F.explode_outer(F.array_distinct(present("sample_values")))
+    claims = stored.select("object_id", *_STORE_NAME, sample.alias("cell_value"))
     places = catalog.groupBy(*_STORE_NAME).agg(F.lit(True).alias("is_real"))
-    claims = objects.select("object_id", *_STORE_NAME, F.explode_outer("samples").alias("cell_value"))
     sought = lookup(claims.drop("object_id").distinct(), catalog, _STORE_NAME, "inner")
     found = (
         sought.join(cells(rows).distinct(), VALUE_KEY)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelore.cluster import checkpointed
 from tablelore.description_format import COLUMNS, DATASETS
 from tablelore.functions import grading
 from tablelore.functions.lists import ordered_list, present
@@ -18,7 +19,6 @@ from tablelore.operators.cells import COLUMN_KEY, most_frequent, value_counts, w
 from tablelore.operators.joins import lookup
 from tablelore.operators.keys import is_preferred_key
 from tablelore.operators.store_objects import newest
-from tablelore.sources.folders import checkpointed
 from tablelore.vocabulary import GENERAL_TYPE
 
 _QUOTED_EXAMPLES = 3
@@ -153,7 +153,10 @@ def tables_by_rules(described_columns: DataFrame) -> DataFrame:
         "total_rows",
     )
     summary = F.format_string(
-        "%s has %d rows of %d columns.", readable_name(F.col("table_name")), "total_rows", F.size("columns")
+        "%s has %d rows of %d columns.",
+        readable_name(F.col("table_name")),
+        "total_rows",
+        F.size("columns"),
     )
     return tables.withColumn("leads", leads).withColumns(
         {
@@ -168,9 +171,11 @@ def tables_by_rules(described_columns: DataFrame) -> DataFrame:
 
 
 def as_files(tables: DataFrame) -> DataFrame:
-    """Add to described tables the columns of ``description_files``, so that a store can load them."""
+    """Give described tables the columns of ``description_files``, so that a store can load them."""
     body = description_yaml(
-        fields_of(DATASETS, F.col), F.col("columns"), lambda entry: fields_of(COLUMNS, entry.getField)
+        fields_of(DATASETS, F.col),
+        F.col("columns"),
+        lambda entry: fields_of(COLUMNS, entry.getField),
     )
     name = document_name("database_name", "table_name", F.localtimestamp(), "_enhanced.yaml")
     return tables.withColumns(
@@ -191,7 +196,7 @@ def _sentence(text: Column) -> Column:
 def _explained_examples(described_columns: DataFrame, glossary: DataFrame) -> DataFrame:
     """A few frequent values of each column as text, places with their label from the glossary."""
     first_few = F.posexplode(F.slice("sample_values", 1, _QUOTED_EXAMPLES)).alias("place", "value")
-    label = F.concat(F.lit("("), "meaning", F.lit(")"))
+    example = F.concat_ws(" ", "value", F.concat(F.lit("("), "meaning", F.lit(")")))
     return (
         described_columns.withColumn("kind", place_kind(F.col("column_name")))
         .where("value_type LIKE 'categorical%' OR kind IS NOT NULL")
@@ -199,7 +204,7 @@ def _explained_examples(described_columns: DataFrame, glossary: DataFrame) -> Da
         .withColumn("code", glossary_code(F.col("kind"), F.col("value")))
         .join(glossary, ["kind", "code"], "left")
         .groupBy(*COLUMN_KEY)
-        .agg(F.array_join(ordered_list(F.concat_ws(" ", "value", label), ["place"]), ", ").alias("seen"))
+        .agg(F.array_join(ordered_list(example, ["place"]), ", ").alias("seen"))
     )
 
 
@@ -216,7 +221,7 @@ def worded_columns(
         described = described.join(usual, COLUMN_KEY, "left")
         described = described.withColumn(field, F.coalesce("suggestion", field)).drop("suggestion")
     purpose = F.coalesce(
-        F.when(F.col("is_primary_key"), "analysts can identify each record and join related tables"),
+        F.when(F.col("is_primary_key"), "analysts can identify records and join related tables"),
         _wording(F.col("semantic_type"), "purpose"),
         F.when(F.col("value_type") == "temporal", "analysts can track trends over time"),
         F.lit("analysts can filter and trace records"),
@@ -229,7 +234,9 @@ def worded_columns(
         F.concat(F.lit("Common values: "), "seen", F.lit(".")),
         F.when(is_sparse, F.format_string("Missing in %.0f%% of the rows.", "null_percentage")),
     )
-    return described.withColumns({"description": description, "sql_usage_pattern": _usage_pattern()})
+    return described.withColumns(
+        {"description": description, "sql_usage_pattern": _usage_pattern()}
+    )
 
 
 def worded_tables(
@@ -253,10 +260,11 @@ def worded_tables(
         ),
     )
     owners = present(F.transform("columns", lambda c: _wording(c["semantic_type"], "owner")))
-    by_votes = F.transform(
+    by_dissent = F.transform(
         F.array_distinct("owners"),
         lambda owner: F.struct(F.size(F.array_remove("owners", owner)), owner.alias("owner")),
     )
+    usual_owner = F.array_min(by_dissent)["owner"]
     drafted = tables_by_rules(described_columns).join(comments, "table_id", "left")
     return (
         lookup(drafted, known, ["full_table_name"])
@@ -264,7 +272,7 @@ def worded_tables(
         .withColumns(
             {
                 "description": F.concat_ws(" ", _sentence(F.col("comment")), "description", uses),
-                "data_owner": F.coalesce("known_owner", F.array_min(by_votes)["owner"], "data_owner"),
+                "data_owner": F.coalesce("known_owner", usual_owner, "data_owner"),
                 "source_system": F.coalesce("known_source", "source_system"),
             }
         )

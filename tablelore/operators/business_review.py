@@ -18,11 +18,9 @@ ENOUGH_TRADE_WORDS = 5
 ENOUGH_AREAS = 3
 
 # Beginnings of words: those of the trade, those that state a use, and those that name a reader.
-TRADE_WORDS = (
-    "booking", "branch", "claim", "cost", "crew", "customer", "depot", "estimate", "invoice", "job",
-    "labor", "load", "market", "mile", "move", "pack", "quote", "revenue", "route", "service",
-    "shipment", "storage", "truck",
-)
+TRADE_WORDS = """
+    booking branch claim cost crew customer depot estimate invoice job labor load market mile move
+    pack quote revenue route service shipment storage truck""".split()
 PURPOSE_WORDS = ("use", "so ", "can ", "enable", "support", "help", "drive", "allow")
 STAKEHOLDER_WORDS = {
     "operations managers": ("operation", "dispatch", "planner", "depot lead", "efficien"),
@@ -76,6 +74,7 @@ def _states_use(text: Column) -> Column:
 def _measures() -> dict[str, Column]:
     questions = json_text.as_strings(json_text.strict_json(F.col("dataset.answerable_questions")))
     trade_words = F.regexp_extract_all(F.lower("prose"), F.lit(_starting_with(TRADE_WORDS)))
+    known_types = [*SEMANTIC_TYPES, GENERAL_TYPE]
     measures = {
         "explained": _share_of_entries(lambda e: _explains(e["description"])),
         "trade_words": _up_to(trade_words, ENOUGH_TRADE_WORDS),
@@ -84,7 +83,7 @@ def _measures() -> dict[str, Column]:
         "summarized": _states_use(F.col("dataset.description")).cast("double"),
         "addressed": _up_to("stakeholders", len(STAKEHOLDER_WORDS)),
         "questions": _up_to(questions, ENOUGH_QUESTIONS),
-        "typed": _share_of_entries(lambda e: e["semantic_type"].isin(*SEMANTIC_TYPES, GENERAL_TYPE)),
+        "typed": _share_of_entries(lambda e: e["semantic_type"].isin(known_types)),
         "sampled": _share_of_entries(lambda e: F.size(e["sample_values"]) > 0),
         "guided": _share_of_entries(lambda e: e["sql_usage_pattern"] != ""),
         "areas": _up_to("analysis_areas", ENOUGH_AREAS),
@@ -97,7 +96,9 @@ def with_business_review(parsed: DataFrame, pass_mark: float = PASS_MARK) -> Dat
 
     A document is approved if it passes the technical checks and its mean score the pass mark.
     """
-    prose = F.concat_ws(" ", "dataset.description", "dataset.answerable_questions", "entries.description")
+    prose = F.concat_ws(
+        " ", "dataset.description", "dataset.answerable_questions", "entries.description"
+    )
     readers = [
         F.when(F.col("prose").rlike(_starting_with(words)), reader)
         for reader, words in STAKEHOLDER_WORDS.items()
@@ -126,7 +127,7 @@ def with_business_review(parsed: DataFrame, pass_mark: float = PASS_MARK) -> Dat
             {
                 "validation_status": F.when(passes, "APPROVED").otherwise("REJECTED"),
                 "recommendations": those_that_apply(*advice),
-                "next_action": F.when(passes, "PROCEED_TO_INGESTION").otherwise("REQUIRES_IMPROVEMENT"),
+                "next_action": F.when(passes, "load").otherwise("rework"),
             }
         )
     )

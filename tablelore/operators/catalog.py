@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from tablelore.errors import NotFound
 from tablelore.functions.lists import or_no_items, ordered_list, present
 from tablelore.functions.names import document_name, full_name, split_table_name
 from tablelore.functions.text import or_empty
@@ -23,7 +24,7 @@ def named_tables(
 ) -> DataFrame:
     """The catalog rows of the named tables, or all rows if ``names`` is None.
 
-    Raises ``LookupError`` if the catalog lacks one of the tables.
+    Raises ``NotFound`` if the catalog lacks one of the tables.
     """
     if names is None:
         return rows
@@ -31,10 +32,10 @@ def named_tables(
     pairs = [F.lit(list(pair)) for pair in sorted(wanted)]
     chosen = rows.where(F.col("table_name").isin([table for _, table in wanted]))
     chosen = chosen.where(F.array(database_column, "table_name").isin(pairs))
-    found = {tuple(row) for row in chosen.select(database_column, "table_name").distinct().collect()}
+    found = set(map(tuple, chosen.select(database_column, "table_name").distinct().collect()))
     if found != wanted:
         unknown = ", ".join(".".join(pair) for pair in sorted(wanted - found))
-        raise LookupError(f"The catalog has no table {unknown}")
+        raise NotFound(f"The catalog has no table {unknown}")
     return chosen
 
 
@@ -57,7 +58,9 @@ def current_tables(entries: DataFrame) -> DataFrame:
 def next_versions(found: DataFrame, tables: DataFrame) -> DataFrame:
     """Those of some freshly listed entries that are new or differ from the current tables."""
     definition = F.struct("table_params", "table_columns", "partition_keys")
-    known = tables.select("table_id", F.col("version_no").alias("last_no"), definition.alias("last"))
+    known = tables.select(
+        "table_id", F.col("version_no").alias("last_no"), definition.alias("last")
+    )
     return (
         found.join(known, "table_id", "left")
         .where(~definition.eqNullSafe(F.col("last")))
@@ -70,12 +73,12 @@ def next_versions(found: DataFrame, tables: DataFrame) -> DataFrame:
 def latest_tables(tables: DataFrame, database: str | None = None) -> DataFrame:
     """The most recently changed of the current tables of each database, or of the one named.
 
-    Raises ``LookupError`` if the named database has no tables.
+    Raises ``NotFound`` if the named database has no tables.
     """
     if database is not None:
         tables = tables.where(F.col("database_name") == database)
         if tables.isEmpty():
-            raise LookupError(f"The catalog has no tables in database '{database}'")
+            raise NotFound(f"The catalog has no tables in database '{database}'")
     return first_per_key(tables, ["database_name"], latest_first())
 
 
@@ -102,7 +105,9 @@ def _draft_columns(listed: str, is_partition: bool) -> Column:
 def drafts(tables: DataFrame) -> DataFrame:
     """A first description of each catalog entry, from its own names, types and comments."""
     comment = or_empty("table_params.table_comment")
-    columns = F.concat(_draft_columns("table_columns", False), _draft_columns("partition_keys", True))
+    columns = F.concat(
+        _draft_columns("table_columns", False), _draft_columns("partition_keys", True)
+    )
     return tables.withColumns(
         {
             "changed_at": changed_at(),
@@ -197,7 +202,9 @@ def schema_changes(entries: DataFrame) -> DataFrame:
     """The columns added, dropped or retyped in each version against the table's one before."""
     versions = entries.select("table_id", "version_no", _typed_columns().alias("columns"))
     pairs = with_predecessor(versions.distinct(), "table_id", "version_no", "columns")
-    one_sided = F.concat(F.array_except("columns", "previous"), F.array_except("previous", "columns"))
+    one_sided = F.concat(
+        F.array_except("columns", "previous"), F.array_except("previous", "columns")
+    )
     suspects = pairs.withColumn("column_name", F.explode(F.array_distinct(one_sided["name"])))
 
     def first_named(columns: str) -> Column:

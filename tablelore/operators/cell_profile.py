@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelore.cluster import checkpointed
 from tablelore.functions import grading, values
 from tablelore.functions.arithmetic import basis_points, percentage, ratio, total
 from tablelore.functions.lists import or_no_items
@@ -18,7 +19,6 @@ from tablelore.operators.cells import (
     with_figures,
 )
 from tablelore.operators.typed_profile import TOP_VALUES, with_insights, with_statistics
-from tablelore.sources.folders import checkpointed
 from tablelore.vocabulary import GENERAL_TYPE, SEMANTIC_KEYWORDS
 
 # A column shows all its values as examples if it has few, else only some.
@@ -56,7 +56,8 @@ def examples(ordered_values: Column | str) -> Column:
 
 def with_value_type(figures: DataFrame) -> DataFrame:
     """Classify columns that have ``shape_figures`` by the look of their values."""
-    filled, distinct, characters = F.col("filled_cells"), F.col("filled_values"), F.col("characters")
+    filled, distinct = F.col("filled_cells"), F.col("filled_values")
+    characters = F.col("characters")
     is_short = characters.between(filled * 2, filled * 10)
     value_type = (
         F.when(filled == 0, "mixed")

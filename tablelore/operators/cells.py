@@ -55,8 +55,8 @@ def table_ranges(columns: DataFrame, parts: int) -> list[Column]:
     """Conditions that divide the tables into ranges of ids, which a scan can skip files by."""
     shares = [part / parts for part in range(1, parts)]
     cuts = columns.agg(F.percentile_approx("table_id", shares)).first()[0] if shares else None
-    below = [F.lit(False), *[F.col("table_id") < cut for cut in sorted(set(cuts or []))], F.lit(True)]
-    return [~lower & upper for lower, upper in pairwise(below)]
+    below = [F.col("table_id") < cut for cut in sorted(set(cuts or []))]
+    return [~lower & upper for lower, upper in pairwise([F.lit(False), *below, F.lit(True)])]
 
 
 def row_counts(rows: DataFrame) -> DataFrame:

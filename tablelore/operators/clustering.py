@@ -7,8 +7,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelore.cluster import checkpointed
 from tablelore.functions.similarity import has_direction, length
-from tablelore.sources.folders import checkpointed
 
 
 def cluster_embeddings(
@@ -21,7 +21,8 @@ def cluster_embeddings(
     """
     usable = objects.where(has_direction(F.col("embedding")))
     points = usable.select(row_id, array_to_vector("embedding").alias("raw"))
-    points = checkpointed(Normalizer(inputCol="raw", outputCol="unit").transform(points).drop("raw"))
+    scaler = Normalizer(inputCol="raw", outputCol="unit")
+    points = checkpointed(scaler.transform(points).drop("raw"))
     if points.isEmpty():
         members = points.withColumn("cluster_no", F.lit(0))
     else:

@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelore.cluster import checkpointed
 from tablelore.operators.cell_profile import count_figures
 from tablelore.operators.cells import COLUMN_KEY, rows_of, value_counts, with_figures
 from tablelore.operators.joins import attach, union_all
 from tablelore.operators.keys import is_unique
 from tablelore.operators.ranking import top_per_key
-from tablelore.sources.folders import checkpointed
 
 MAX_KEY_SIZE = 3
 SAMPLE_ROWS = 500
@@ -146,7 +146,7 @@ def _wider_keys(rows: DataFrame, tables: DataFrame, sample_rows: int) -> Iterato
 
 
 def smallest_keys(columns: DataFrame, rows: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """Each table with rows, and its key with the fewest and earliest columns; null if it has none."""
+    """Each table with rows, and its key with the fewest and earliest columns, if it has one."""
     facts = checkpointed(_table_facts(columns, rows))
     unsolved = facts.where("key_positions IS NULL AND size(positions) > 1").drop("key_positions")
     size = F.when(F.isnotnull("key_positions"), F.size("key_positions"))

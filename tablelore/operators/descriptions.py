@@ -125,7 +125,9 @@ def load_report(parsed: DataFrame) -> DataFrame:
     created = F.size(F.filter(entries, _loads))
     failed = F.size(entries) - created
     column_status = (
-        F.when(F.isnull("entries"), "failed").when(failed > 0, "partial_success").otherwise("success")
+        F.when(F.isnull("entries"), "failed")
+        .when(failed > 0, "partial_success")
+        .otherwise("success")
     )
     return parsed.select(
         *_source(parsed),
@@ -169,7 +171,8 @@ def with_technical_checks(parsed: DataFrame) -> DataFrame:
         & (F.size("entries") > 0)
         & F.forall("entries", lambda entry: _is_complete(entry, COLUMNS))
     )
-    has_json = is_strict_json(dataset["answerable_questions"]) & is_strict_json(dataset["llm_hints"])
+    questions, hints = dataset["answerable_questions"], dataset["llm_hints"]
+    has_json = is_strict_json(questions) & is_strict_json(hints)
     has_lists = ~F.exists("entries", _has_unlisted_samples)
 
     def check(passes: Column, good: str, bad: str) -> Column:

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablelore.cluster import checkpointed
 from tablelore.functions import values
 from tablelore.functions.text import quoted
-from tablelore.sources.folders import checkpointed
 
 
 def variation_by_place(
@@ -18,7 +18,8 @@ def variation_by_place(
     Facts whose site or place is not known count under 'unknown'.
     """
     amount = F.col(quoted(measure))
-    placed = facts.select(site_key, amount).join(sites.select(site_key, region, state), site_key, "left")
+    places = sites.select(site_key, region, state)
+    placed = facts.select(site_key, amount).join(places, site_key, "left")
     levels = checkpointed(
         placed.fillna("unknown", [region, state])
         .rollup(region, state)

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelore.cluster import checkpointed
 from tablelore.operators.joins import TILE, lookup, tiled, union_all
-from tablelore.sources.folders import checkpointed
 
 # A tile of a hub joins this many ways in with this many ways out.
 _PATH_TILE_ROWS = 4096
@@ -79,7 +79,8 @@ def with_component(nodes: DataFrame, name: Column, edges: DataFrame) -> DataFram
     """Add to each node its ``component``; a node without edges is its own."""
     components = connected_components(edges)
     placed = nodes.withColumn("node", name).join(components, "node", "left")
-    return checkpointed(placed.withColumn("component", F.coalesce("component", "node")).drop("node"))
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    return checkpointed(placed.drop("node"))
 
 
 def shortest_paths(edges: DataFrame, tile_rows: int = _PATH_TILE_ROWS) -> DataFrame:
@@ -94,7 +95,7 @@ def shortest_paths(edges: DataFrame, tile_rows: int = _PATH_TILE_ROWS) -> DataFr
         paths, longest = known.agg(F.count("*"), F.max("hops")).first()
         if longest != reach:
             return known
-        heads = known.where(F.col("hops") == reach).selectExpr("source", "next_node", "target AS via")
+        heads = known.where(f"hops = {reach}").selectExpr("source", "next_node", "target AS via")
         tails = known.selectExpr("source AS via", "target", f"hops + {reach} AS hops")
         keys = ["via"]
         if paths > tile_rows:

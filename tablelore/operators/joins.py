@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelore.sources.folders import checkpointed
+from tablelore.cluster import checkpointed
 
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 250_000

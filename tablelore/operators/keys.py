@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelore.cluster import checkpointed
 from tablelore.functions import json_text
 from tablelore.functions.arithmetic import total
 from tablelore.functions.lists import those_that_apply
@@ -20,7 +21,6 @@ from tablelore.operators.graphs import shortest_paths, with_component
 from tablelore.operators.joins import lookup, union_all
 from tablelore.operators.ranking import first_per_key
 from tablelore.operators.store_objects import newest
-from tablelore.sources.folders import checkpointed
 
 _TARGET_KEY = ["target_id", "target_position"]
 
@@ -183,7 +183,10 @@ def check_declared_keys(stored: DataFrame, columns: DataFrame, rows: DataFrame)
     figures = (
         union_all([counts, orphans])
         .groupBy(*COLUMN_KEY)
-        .agg(F.count("frequency").alias("distinct_count"), F.sum("orphan_rows").alias("orphan_rows"))
+        .agg(
+            F.count("frequency").alias("distinct_count"),
+            F.sum("orphan_rows").alias("orphan_rows"),
+        )
     )
     violations = F.expr("if(claim = 'primary', total_rows - distinct_count, orphan_rows)")
     is_resolved = F.col("is_resolved")

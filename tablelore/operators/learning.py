@@ -97,7 +97,7 @@ def cell_examples(columns: DataFrame, rows: DataFrame, stored: DataFrame) -> Dat
 
 
 def approval_examples(results: DataFrame) -> DataFrame:
-    """Every run with a description as the words and empty brackets of its reply, and its verdict."""
+    """Every described run as the words and empty brackets of its reply, with its verdict."""
     status = F.col("validation_status")
     label = F.when(status.isin("APPROVED", "REJECTED"), status)
     text = F.lower(or_empty("described.reply_text"))
@@ -143,7 +143,7 @@ def predict(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
 
 
 def chance_of(label: str) -> Column:
-    """A prediction's probability of one label: 0 if it was never trained on, null without a model."""
+    """The probability of one label: 0 if it was never trained on, null without a model."""
     chance = F.coalesce(F.try_element_at("chances", F.lit(label)), F.lit(0.0))
     return F.when(F.isnotnull("chances"), chance)
 
@@ -158,7 +158,8 @@ def accuracy_report(predictions: DataFrame) -> DataFrame:
 def ranking_report(predictions: DataFrame, label: str) -> DataFrame:
     """``accuracy_report`` with the ``area_under_roc`` of telling one label from the rest."""
     scored = predictions.where("data_split = 'test' AND chances IS NOT NULL").select(
-        chance_of(label).alias("rawPrediction"), (F.col("label") == label).cast("int").alias("label")
+        chance_of(label).alias("rawPrediction"),
+        (F.col("label") == label).cast("int").alias("label"),
     )
     has_both = scored.select("label").distinct().count() == 2
     area = BinaryClassificationEvaluator().evaluate(scored) if has_both else None

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelore.cluster import checkpointed
 from tablelore.functions import json_text
 from tablelore.functions.arithmetic import total
 from tablelore.functions.lists import or_no_items, ordered_list
@@ -14,7 +15,6 @@ from tablelore.operators.joins import lookup
 from tablelore.operators.ranking import latest_per_key, top_per_key
 from tablelore.operators.runs import REPLY_ORDER
 from tablelore.operators.store_objects import newest
-from tablelore.sources.folders import checkpointed
 
 
 def _standing(votes: Column, choice: Column) -> Column:
@@ -154,7 +154,10 @@ def synonym_groups(stored: DataFrame) -> DataFrame:
         stem("column_name").alias("name_stem"), stem("business_name").alias("meaning")
     )
     uses = checkpointed(uses.where("name_stem != ''").groupBy(*uses.columns).count())
-    edges = uses.where("meaning != ''").selectExpr("name_stem AS source", "'=' || meaning AS target")
+    # The sign keeps a business name apart from a column name that is spelled the same.
+    edges = uses.where("meaning != ''").selectExpr(
+        "name_stem AS source", "'=' || meaning AS target"
+    )
     stems = uses.groupBy("name_stem").agg(F.sum("count").alias("column_count"))
     members = with_component(stems, F.col("name_stem"), edges)
     canonical = F.min(_standing(F.col("column_count"), F.col("name_stem")))["choice"]

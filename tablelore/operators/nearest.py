@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelore.cluster import across_cores
 from tablelore.functions.similarity import Scorer
 from tablelore.operators.joins import TILE, tiled
 from tablelore.operators.ranking import top_per_key
-from tablelore.sources.tables import across_cores
 
 BROADCAST_BYTES = 4 << 20
 TILE_ROWS = 16_384
@@ -52,7 +52,8 @@ class Search:
             for query_ids, scores in self._score_blocks(queries, members):
                 places, similarities = self._leaders(scores)
                 row, rank = np.nonzero(similarities > self.threshold)
-                found.append((query_ids[row], member_ids[places[row, rank]], similarities[row, rank]))
+                matched = member_ids[places[row, rank]]
+                found.append((query_ids[row], matched, similarities[row, rank]))
         columns = [np.concatenate(pieces) for pieces in zip(*found)]
         return pa.table(columns, names=["query_id", "member_id", "similarity"])
 
@@ -67,7 +68,7 @@ class Search:
         return np.column_stack(places), np.column_stack(values)
 
     def _leaders(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``_top`` in one pass over wide rows: the best lie in the stretches with the best maxima."""
+        """``_top`` for wide rows: the best scores lie in the stretches with the best maxima."""
         width = scores.shape[1]
         stretches, _ = self._top(np.maximum.reduceat(scores, np.arange(0, width, _STRETCH), axis=1))
         places = np.sort(stretches)[:, :, None] * _STRETCH + np.arange(_STRETCH)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelore.cluster import checkpointed
 from tablelore.operators.joins import lookup
-from tablelore.sources.folders import checkpointed
 
 
 def top_per_key(

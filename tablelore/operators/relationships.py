@@ -6,13 +6,13 @@ from itertools import combinations, permutations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablelore.cluster import checkpointed
 from tablelore.functions.arithmetic import finite
 from tablelore.functions.lists import constant
 from tablelore.functions.text import quoted
 from tablelore.operators.joins import BROADCAST_BYTES, lookup
 from tablelore.operators.ranking import running_totals
 from tablelore.operators.typed_values import listed, month_of
-from tablelore.sources.folders import checkpointed
 
 PAIR = ["column_a", "column_b"]
 
@@ -22,7 +22,7 @@ def _numbered_pairs(spark: SparkSession, pairs: Sequence[tuple[str, str]]) -> Da
 
 
 def _with_ranks(values: DataFrame) -> DataFrame:
-    """Add ``ranks_i`` for each column ``x_i``: at j, its mean rank among the rows that have ``x_j``.
+    """Add ``ranks_i`` for each column ``x_i``: at j, its mean rank among the rows with an ``x_j``.
 
     Ranks come from running totals over distinct values, so the rows themselves are never sorted.
     """
@@ -53,7 +53,8 @@ def _pearson(x: str, y: str) -> Column:
 def correlations(table: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Pearson's and Spearman's coefficient of each pair, over the rows where both are finite."""
     measures = sorted(measures)
-    values = table.select([finite(F.col(quoted(m))).alias(f"x_{i}") for i, m in enumerate(measures)])
+    numbers = [finite(F.col(quoted(name))) for name in measures]
+    values = table.select([number.alias(f"x_{i}") for i, number in enumerate(numbers)])
     pairs = list(combinations(range(len(measures)), 2))
     points = ", ".join(
         f"{pair}, x_{i}, x_{j}, ranks_{i}[{j}], ranks_{j}[{i}]" for pair, (i, j) in enumerate(pairs)
@@ -74,7 +75,7 @@ def correlations(table: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def _contingency_cells(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each ordered ``pair`` of columns, the ``seen`` rows of every value ``a`` with every ``b``."""
+    """For each ordered ``pair`` of columns, how often each value ``a`` is ``seen`` with a ``b``."""
     number = {pair: n for n, pair in enumerate(permutations(range(len(columns)), 2))}
     texts = table.selectExpr(*[f"string({quoted(c)}) AS x_{i}" for i, c in enumerate(columns)])
     halves = [f"{n}, {number[j, i]}, x_{i}, x_{j}" for (i, j), n in number.items() if i < j]
@@ -87,6 +88,10 @@ def _contingency_cells(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _exact_product(left: str, right: str) -> Column:
+    return F.col(left).cast("decimal(18, 0)") * F.col(right).cast("decimal(18, 0)")
+
+
 def associations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cramér's V of each ordered pair of columns, and how far the first determines the second."""
     cells = checkpointed(_contingency_cells(table, columns))
@@ -99,15 +104,15 @@ def associations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     sides = sides_a.join(by_b.groupBy("pair").agg(F.count("*").alias("values_b")), "pair")
     rows = F.col("pair_count")
-    weight = F.col("of_a").cast("decimal(18, 0)") * F.col("of_b").cast("decimal(18, 0)")
+    weight = _exact_product("of_a", "of_b")
     expected = weight.cast("double") / rows
     # A combination that never occurs adds its expected count; together they have what is left.
-    unseen = (rows.cast("decimal(18, 0)") * rows.cast("decimal(18, 0)") - F.sum(weight)).cast("double")
+    unseen = (_exact_product("pair_count", "pair_count") - F.sum(weight)).cast("double")
     chi_squared = F.sum((F.col("seen") - expected) ** 2 / expected) + unseen / rows
     freedom = F.least("values_a", "values_b") - 1
+    weighted = lookup(lookup(cells, by_a, ["pair", "a"]), by_b, ["pair", "b"])
     figures = (
-        lookup(lookup(cells, by_a, ["pair", "a"]), by_b, ["pair", "b"])
-        .transform(lookup, sides, ["pair"])
+        lookup(weighted, sides, ["pair"])
         .groupBy(*sides.columns)
         .agg(F.sqrt(F.try_divide(chi_squared, rows * freedom)).alias("cramers_v"))
     )

@@ -38,10 +38,9 @@ def run_results(replies: DataFrame) -> DataFrame:
     """
     steps = {"described": "description", "validated": "validation"}
     reply = F.struct(*REPLY_ORDER, "reply_text")
-    by_step = replies.select(
-        *RUN_KEY, *[F.when(F.col("step") == step, reply).alias(name) for name, step in steps.items()]
-    )
-    latest = by_step.groupBy(*RUN_KEY).agg(*[F.max(name).alias(name) for name in steps])
+    by_step = {name: F.when(F.col("step") == step, reply) for name, step in steps.items()}
+    latest = replies.withColumns(by_step).groupBy(*RUN_KEY)
+    latest = latest.agg(*[F.max(name).alias(name) for name in steps])
     final_reply = F.col("validated.reply_text")
     block = reply_text.description_block(F.col("described.reply_text"), final_reply)
     status = F.when(F.isnotnull("validated"), F.col("validation_status"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelore.cluster import checkpointed
 from tablelore.functions.arithmetic import total
 from tablelore.functions.text import quoted
 
@@ -13,11 +14,13 @@ PERIODS = (7, 30, 91, 364)
 
 
 def seasonal_indexes(facts: DataFrame, date_column: str, measure: str) -> DataFrame:
-    """Daily volume and the measure's mean per month and per weekday, against the overall figures."""
+    """Daily volume and the measure's mean per month and per weekday, against the whole."""
     day, amount = F.col("day"), F.col(quoted(measure))
     days = (
         facts.groupBy(F.col(quoted(date_column)).cast("date").alias("day"))
-        .agg(F.count("*").alias("rows"), F.sum(amount).alias("sum"), F.count(amount).alias("values"))
+        .agg(
+            F.count("*").alias("rows"), F.sum(amount).alias("sum"), F.count(amount).alias("values")
+        )
         .where(day.isNotNull())
     )
     buckets = F.create_map(F.lit("month"), F.month(day), F.lit("weekday"), F.weekday(day) + 1)
@@ -61,6 +64,7 @@ def autocorrelations(
     day = F.unix_date(F.col(quoted(date_column)).cast("date"))
     dated = facts.select(F.col(quoted(series_column)).alias("series"), day.alias("day")).dropna()
     daily = dated.groupBy("series", "day").agg(F.count("*").cast("decimal(14, 0)").alias("rows"))
+    daily = checkpointed(daily)
     calendar = daily.agg(F.struct(F.min("day").alias("first"), F.max("day").alias("last"))).scalar()
     day, rows = F.col("day"), F.col("rows")
     first, last = F.col("calendar.first"), F.col("calendar.last")
@@ -86,11 +90,14 @@ def autocorrelations(
         .select("*", F.inline("per_lag"))
     )
     n, lag, all_rows = F.col("day_count"), F.col("lag_days"), F.col("all_rows")
-    covariance = (F.col("products") * n - F.col("paired") * all_rows) * n + (
-        all_rows * all_rows * (n - lag)
-    )
-    variance = (F.col("squares") * n - all_rows * all_rows) * n
+    # Both are n * n times their true value, which leaves no fraction in them.
+    squared = all_rows * all_rows
+    covariance = (F.col("products") * n - F.col("paired") * all_rows) * n + squared * (n - lag)
+    variance = (F.col("squares") * n - squared) * n
     coefficient = F.try_divide(covariance.cast("double"), variance.cast("double"))
     return sums.select(
-        F.col("series").alias(series_column), lag, n, F.when(n > lag, coefficient).alias("autocorrelation")
+        F.col("series").alias(series_column),
+        lag,
+        n,
+        F.when(n > lag, coefficient).alias("autocorrelation"),
     )

@@ -26,7 +26,7 @@ def _per_column(table: DataFrame, by: Sequence[str], figures: dict[str, Column])
 def distinct_summaries(
     table: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group and column: exact row and value counts, and a mergeable ``sketch`` of the values."""
+    """Per group and column: exact row and value counts, and a mergeable ``sketch``."""
     figures = {
         name: F.expr(
             f"""struct(
@@ -93,7 +93,8 @@ def dominant_values(
                 count(*) AS total_rows,
                 CAST(approx_top_k({quoted(name)}, {reported}, {tracked})
                      FILTER (WHERE {quoted(name)} IS NOT NULL)
-                     AS array<struct<text_value: string, frequency_estimate: bigint>>) AS leaders)"""
+                     AS array<struct<text_value: string, frequency_estimate: bigint>>
+                ) AS leaders)"""
         )
         for name in columns
     }

@@ -45,21 +45,24 @@ def newest(objects: DataFrame, collection: Collection = COLUMNS) -> DataFrame:
 
 def merge(stored: DataFrame, arriving: DataFrame, collection: Collection) -> DataFrame:
     """The newest of the stored and arriving objects per key, with ``action`` and ``versions``."""
-    candidates = union_all(
-        [arriving.withColumn("is_stored", F.lit(False)), stored.withColumn("is_stored", F.lit(True))]
+    stored = stored.withColumn("is_stored", F.lit(True))
+    candidates = union_all([arriving.withColumn("is_stored", F.lit(False)), stored])
+    winner = F.max_by(F.struct(*candidates.columns), F.struct(*RECENCY, "is_stored"))
+    action = (
+        F.when(F.col("winner.is_stored"), "kept")
+        .when(F.col("was_stored"), "updated")
+        .otherwise("inserted")
     )
-    winners = (
+    return (
         candidates.where(is_named(collection))
         .groupBy(*collection.keys)
         .agg(
-            F.max_by(F.struct(*candidates.columns), F.struct(*RECENCY, "is_stored")).alias("winner"),
+            winner.alias("winner"),
             F.bool_or("is_stored").alias("was_stored"),
             F.count("*").alias("versions"),
         )
-    )
-    action = F.when(F.col("winner.is_stored"), "kept").when(F.col("was_stored"), "updated")
-    return winners.select("winner.*", action.otherwise("inserted").alias("action"), "versions").drop(
-        "is_stored"
+        .select("winner.*", action.alias("action"), "versions")
+        .drop("is_stored")
     )
 
 

@@ -40,7 +40,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield block, block["words"].flatten().to_numpy(), rows
 
 
-def _add_rows(sums: np.ndarray, targets: np.ndarray, table: np.ndarray, sources: np.ndarray) -> None:
+def _add_rows(
+    sums: np.ndarray, targets: np.ndarray, table: np.ndarray, sources: np.ndarray
+) -> None:
     """Add row ``sources[i]`` of the table to row ``targets[i]`` of the sums, for every i."""
     order = np.argsort(targets, kind="stable")
     distinct, starts = np.unique(targets[order], return_index=True)
@@ -106,7 +108,8 @@ class TextSpace:
                 _add_rows(sums, rows, directions, words)
                 lengths = np.linalg.norm(sums, axis=1)
                 units = sums / np.where(lengths > 0, lengths, 1)[:, None]
-                yield block.append_column(name, _as_lists(units, lengths == 0)).drop_columns("words")
+                embedded = block.append_column(name, _as_lists(units, mask=lengths == 0))
+                yield embedded.drop_columns("words")
 
         result = texts.drop("words").withColumn(name, F.lit(None).cast("array<float>"))
         return texts.mapInArrow(vectors, result.schema)

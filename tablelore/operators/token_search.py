@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelore.cluster import checkpointed
 from tablelore.functions.similarity import token_cosines
 from tablelore.functions.text import WORD_CHARACTERS, ascii_tokens
 from tablelore.operators import nearest
 from tablelore.operators.joins import lookup
-from tablelore.sources.folders import checkpointed
 
 _BANDS = 10
 _SLACK = 1e-6
@@ -21,7 +21,9 @@ def tokens_of(rows: DataFrame, row_id: str, role: str, text: Column) -> DataFram
     )
 
 
-def _leading_tokens(side: DataFrame, row_id: str, holders: DataFrame, threshold: float) -> DataFrame:
+def _leading_tokens(
+    side: DataFrame, row_id: str, holders: DataFrame, threshold: float
+) -> DataFrame:
     """Each text's rarest tokens, for as long as ``reach`` exceeds the threshold.
 
     ``reach`` is the length of the text's unit vector from that token on to its commonest one.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablelore.cluster import checkpointed
 from tablelore.functions import grading
 from tablelore.functions.arithmetic import basis_points, percentage, ratio, total
 from tablelore.functions.lists import or_no_items, ordered_list
@@ -14,7 +15,6 @@ from tablelore.functions.text import quoted
 from tablelore.operators.joins import lookup, union_all
 from tablelore.operators.ranking import top_per_key
 from tablelore.operators.typed_values import listed, shown_values, slots_of, value_counts
-from tablelore.sources.folders import checkpointed
 
 TOP_VALUES = 20
 

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablelore.cluster import checkpointed
 from tablelore.functions.similarity import DIMENSIONS, has_direction, unit_rows, vector_cosines
 from tablelore.operators import nearest
 from tablelore.operators.nearest import Search
-from tablelore.sources.folders import checkpointed
 
 # These bound the broadcast centres at 8 MB and the sample that they are fitted to at 64 MB.
 MAX_CELLS = 16_384
@@ -134,7 +134,8 @@ class _Cells:
         cosines = points(trial_queries, "query_id") @ centres.T
         homes = _home_cells(points(self.sample, "member_id"), centres)
         needed = (cosines >= cosines[np.arange(len(pairs)), homes, None]).sum(axis=1)
-        return min(max(int(np.quantile(needed, recall, method="higher")), _MIN_PROBES), len(centres))
+        enough = int(np.quantile(needed, recall, method="higher"))
+        return min(max(enough, _MIN_PROBES), len(centres))
 
 
 def _search_by_cells(
@@ -166,7 +167,9 @@ def exact_neighbours(
         return nearest.scan_members(queries, members, search)
 
     def probe(cells: _Cells) -> DataFrame:
-        at_home = nearest.search_cells(_in_nearest_cells(queries, cells.centres), cells.members, search)
+        """The last match in a query's own cell sets the bar for all the others."""
+        homed = _in_nearest_cells(queries, cells.centres)
+        at_home = nearest.search_cells(homed, cells.members, search)
         last_match = at_home.where(F.col("match_rank") == limit).select("query_id", "similarity")
         bounded = queries.join(last_match, "query_id", "left").fillna({"similarity": threshold})
         radii = cells.radii()
@@ -183,7 +186,7 @@ def exact_neighbours(
 def approximate_neighbours(
     queries: DataFrame, members: DataFrame, limit: int, threshold: float, recall: float = 0.97
 ) -> DataFrame:
-    """About ``recall`` of the exact matches with their true cosines, for sqrt(members) work each."""
+    """About ``recall`` of the exact matches, with work per query near sqrt(members)."""
     search = Search(vector_cosines, limit, threshold, places=None)
 
     def probe(cells: _Cells) -> DataFrame:

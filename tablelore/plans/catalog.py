@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablelore.cluster import checkpointed
 from tablelore.operators import catalog, reconcile
 from tablelore.plans.moving_company import FILE_TABLES
-from tablelore.sources.folders import checkpointed
 from tablelore.sources.output import OutputFolder
 from tablelore.sources.tables import Tables
 

@@ -20,9 +20,10 @@ def import_databases(spark: SparkSession, data_dir: str, databases: Sequence[str
     """
     folder, listing = OutputFolder(spark, data_dir), metastore.list_tables(spark, databases)
     known = catalog.current_tables(folder.read("catalog_entries", SCHEMAS["catalog_entries"]))
+    versions = catalog.next_versions(metastore.catalog_entries(listing), known)
     folder.commit(
         {
-            "catalog_entries": Change(catalog.next_versions(metastore.catalog_entries(listing), known)),
+            "catalog_entries": Change(versions),
             "schema_columns": Change(metastore.schema_columns(listing), replaces_all=True),
             "warehouse_rows": Change(metastore.warehouse_rows(spark, databases), replaces_all=True),
         }

@@ -1,16 +1,16 @@
-"""Jobs that produce descriptions, from a model's replies or by rules, and audit the model's work."""
+"""Jobs that produce descriptions, from a model's replies or by rules, and audit the model."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelore.cluster import checkpointed
 from tablelore.description_format import DATASETS
 from tablelore.operators import audits, authoring, catalog, descriptions, runs
 from tablelore.operators.joins import attach
 from tablelore.operators.runs import RUN_KEY
 from tablelore.plans.inputs import COLUMN, read_warehouse
-from tablelore.sources.folders import checkpointed
 from tablelore.sources.output import Change, OutputFolder
 from tablelore.sources.tables import Tables
 from tablelore.store import DescriptionStore
@@ -166,7 +166,8 @@ def write_business_descriptions(
         source.or_empty("stored_columns"),
     )
     current = catalog.current_tables(source["catalog_entries"])
-    worded = checkpointed(authoring.worded_tables(columns, current, source.or_empty("stored_datasets")))
+    datasets = source.or_empty("stored_datasets")
+    worded = checkpointed(authoring.worded_tables(columns, current, datasets))
     files = authoring.as_files(worded).select(_DESCRIPTION_FILE)
     OutputFolder.open(spark, out_dir).upsert("description_files", files, ["table_id"])
     return worded.select("table_id", *[field.column for field in DATASETS.fields], "columns")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelore.cluster import across_cores
 from tablelore.description_format import COLLECTIONS, COLUMNS, DATASETS
 from tablelore.operators import business_review, descriptions
 from tablelore.sources.documents import read_yaml_folder
 from tablelore.sources.output import OutputFolder
-from tablelore.sources.tables import Tables, across_cores
+from tablelore.sources.tables import Tables
 from tablelore.store import DescriptionStore
 
 
@@ -85,8 +86,8 @@ def upsert_store(
     """
     source = Tables(spark, data_dir)
     existing = {collection: source.or_empty(collection.table) for collection in COLLECTIONS}
-    merged = DescriptionStore.open(spark, out_dir).merge(_files(spark, data_dir, yaml_dir), existing)
-    return merged.select(
+    store = DescriptionStore.open(spark, out_dir)
+    return store.merge(_files(spark, data_dir, yaml_dir), existing).select(
         "collection",
         "full_table_name",
         "column_name",

@@ -6,15 +6,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelore.cluster import across_cores, checkpointed
 from tablelore.description_format import COLUMNS, DATASETS, Collection
 from tablelore.operators import learning, runs, store_search
 from tablelore.operators.clustering import cluster_embeddings
 from tablelore.operators.joins import union_all
 from tablelore.operators.text_space import TextSpace, hashed_words
 from tablelore.plans.inputs import COLUMN, read_warehouse
-from tablelore.sources.folders import checkpointed
 from tablelore.sources.output import Change, OutputFolder
-from tablelore.sources.tables import Tables, across_cores
+from tablelore.sources.tables import Tables
 
 
 def load_model(spark: SparkSession, out_dir: str) -> PipelineModel | None:
@@ -45,8 +45,8 @@ def learn_semantic_type(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Learn the semantic types from stored descriptions and propose one for every stored column."""
-    examples = learning.description_examples(across_cores(Tables(spark, data_dir)["stored_columns"]))
-    return _learnt(examples, out_dir).selectExpr(
+    stored = across_cores(Tables(spark, data_dir)["stored_columns"])
+    return _learnt(learning.description_examples(stored), out_dir).selectExpr(
         "object_id", "data_split", "predicted AS predicted_type", "chances[predicted] AS confidence"
     )
 
@@ -57,7 +57,8 @@ def learn_semantic_type_from_values(
     """Learn to tell a column's semantic type from its cells alone, and propose one for each."""
     stored = Tables(spark, data_dir)["stored_columns"]
     examples = learning.cell_examples(*read_warehouse(spark, data_dir), stored)
-    return _learnt(examples, out_dir).selectExpr(*COLUMN, "data_split", "predicted AS predicted_type")
+    predictions = _learnt(examples, out_dir)
+    return predictions.selectExpr(*COLUMN, "data_split", "predicted AS predicted_type")
 
 
 def predict_approval(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablelore.cluster import across_cores
 from tablelore.operators import geography, relationships, seasonality
 from tablelore.plans.moving_company import CATEGORIES, FACTS, MEASURES, PLACES
-from tablelore.sources.tables import Tables, across_cores
+from tablelore.sources.tables import Tables
 
 _AS_REVENUE = {
     "row_count": "move_count",

@@ -7,11 +7,11 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelore.cluster import checkpointed
 from tablelore.operators import incremental, sketches, typed_profile
 from tablelore.operators.joins import union_all
 from tablelore.operators.typed_values import month_of
 from tablelore.plans.moving_company import FACTS, MANY_VALUED, MEASURES, SALES_TABLES
-from tablelore.sources.folders import checkpointed
 from tablelore.sources.output import Change, OutputFolder
 from tablelore.sources.tables import Tables
 
@@ -105,7 +105,7 @@ def profile_all_columns(
 def profile_by_branch(
     spark: SparkSession, data_dir: str, table: str = FACTS, group: str = "branch_id"
 ) -> DataFrame:
-    """Every column's statistics per branch, to find the places whose data is worse than the rest."""
+    """Every column's statistics per branch, to find those whose data is worse than the rest."""
     return typed_profile.grouped_statistics(Tables(spark, data_dir)[table], group).select(
         group,
         "column_name",
@@ -134,7 +134,8 @@ def merge_loads(
     """
 
     def months(table: DataFrame, column: str) -> list[date]:
-        return sorted(row[0] for row in table.select(month_of(column)).dropna().distinct().collect())
+        found = table.select(month_of(column)).dropna().distinct()
+        return sorted(month for (month,) in found.collect())
 
     def saved() -> tuple[DataFrame, DataFrame]:
         sizes = state.read("load_sizes", incremental.LOAD_SIZES_SCHEMA)
@@ -195,9 +196,9 @@ def distinct_rollup_approx(
     columns: Sequence[str] = MANY_VALUED,
     time_column: str = "loaded_at",
 ) -> DataFrame:
-    """Distinct counts per month, year and overall. Writes ``monthly_summaries`` and reads only them.
+    """Distinct counts per month, year and overall. Writes ``monthly_summaries``.
 
-    The table may hold just the latest months: the summaries of earlier runs stay and count.
+    The counts come from the summaries alone, so the table may hold just the latest months.
     """
     summaries = sketches.monthly_summaries(Tables(spark, data_dir)[table], columns, time_column)
     folder, key = OutputFolder.open(spark, out_dir), ["column_name", "month"]

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelore.cluster import checkpointed
 from tablelore.operators import store_search, term_lookup
 from tablelore.operators.store_search import COLUMN_MATCHES, COLUMN_THRESHOLD
 from tablelore.operators.token_search import token_neighbours, tokens_of
 from tablelore.operators.vector_search import approximate_neighbours, exact_neighbours, vectors_of
 from tablelore.plans.inputs import read_enriched_values
-from tablelore.sources.folders import checkpointed
 from tablelore.sources.output import OutputFolder
 from tablelore.sources.tables import Tables
 
@@ -81,9 +81,11 @@ def consistency_guidance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored columns nearest to each request by their words, without any embedding."""
-    queries = tokens_of(_requests(spark, data_dir), "request_id", "query", F.col("search_context"))
-    members = tokens_of(_columns(spark, data_dir), "object_id", "member", store_search.column_text())
-    return store_search.as_matches(token_neighbours(queries, members, COLUMN_MATCHES, COLUMN_THRESHOLD))
+    requests, stored = _requests(spark, data_dir), _columns(spark, data_dir)
+    queries = tokens_of(requests, "request_id", "query", F.col("search_context"))
+    members = tokens_of(stored, "object_id", "member", store_search.column_text())
+    neighbours = token_neighbours(queries, members, COLUMN_MATCHES, COLUMN_THRESHOLD)
+    return store_search.as_matches(neighbours)
 
 
 def column_similarity_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablelore.cluster import checkpointed
 from tablelore.operators import cell_profile, discovery, sampling
 from tablelore.operators.cells import rows_of, table_ranges
 from tablelore.plans.inputs import COLUMN, read_enriched_values, read_warehouse
-from tablelore.sources.folders import checkpointed
 from tablelore.sources.output import OutputFolder
 from tablelore.sources.tables import Tables
 from tablelore.vocabulary import DEFAULT_DATABASE

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.catalog import Table
 
+from tablelore.errors import NotFound
 from tablelore.functions.text import quoted
 from tablelore.operators.joins import union_all
 from tablelore.operators.typed_values import comparable
@@ -18,10 +19,11 @@ _LISTING_SCHEMA = """
 
 def _tables(spark: SparkSession, databases: Sequence[str]) -> Iterator[tuple[str, Table, str]]:
     for database in databases:
-        listed = spark.catalog.listTables(database) if spark.catalog.databaseExists(database) else []
+        exists = spark.catalog.databaseExists(database)
+        listed = spark.catalog.listTables(database) if exists else []
         stored = [table for table in listed if not table.isTemporary]
         if not stored:
-            raise LookupError(f"The catalog has no tables in database '{database}'")
+            raise NotFound(f"The catalog has no tables in database '{database}'")
         for table in stored:
             yield database, table, f"{quoted(database)}.{quoted(table.name)}"
 

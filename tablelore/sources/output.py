@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablelore.cluster import checkpointed, shared_folder
+from tablelore.errors import NotFound
 from tablelore.sources import folders
 
 # A keyed table is written anew as one batch when it has grown to this many.
@@ -54,7 +56,7 @@ class OutputFolder:
     @classmethod
     def open(cls, spark: SparkSession, out_dir: str | None = None) -> "OutputFolder":
         """The folder ``out_dir``, which need not exist yet, or a new one in the shared folder."""
-        return cls(spark, out_dir or f"{folders.shared_folder(spark)}/output-{uuid.uuid4().hex}")
+        return cls(spark, out_dir or f"{shared_folder(spark)}/output-{uuid.uuid4().hex}")
 
     def __contains__(self, table: str) -> bool:
         return table in self._manifest()["tables"]
@@ -65,7 +67,7 @@ class OutputFolder:
         if entry is not None:
             return self._load(table, entry)
         if schema_if_absent is None:
-            raise LookupError(f"No table '{table}' has been written to {self.root}")
+            raise NotFound(f"No table '{table}' has been written to {self.root}")
         return no_rows(self.spark, schema_if_absent)
 
     def unwritten(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,10 +103,10 @@ class OutputFolder:
         batch = f"{version:010d}-{uuid.uuid4().hex[:8]}"
         changes = {table: self._compacted(table, change) for table, change in changes.items()}
         with ThreadPoolExecutor(len(changes)) as pool:
-            writes = {
-                table: pool.submit(inheritable_thread_target(self.spark)(self._write), table, c, batch)
-                for table, c in changes.items()
-            }
+            writes = {}
+            for table, change in changes.items():
+                write = inheritable_thread_target(self.spark)(self._write)
+                writes[table] = pool.submit(write, table, change, batch)
         entries = {table: write.result() for table, write in writes.items()}
         if check is not None:
             check({table: self._load(table, entry) for table, entry in entries.items()})
@@ -126,7 +128,7 @@ class OutputFolder:
     def _compacted(self, table: str, change: Change) -> Change:
         if not change.keys or change.replaces_all or not self.needs_compaction(table):
             return change
-        rows = folders.checkpointed(change.rows)
+        rows = checkpointed(change.rows)
         untouched = self.read(table).join(rows, list(change.keys), "left_anti")
         return replace(change, rows=rows.unionByName(untouched), replaces_all=True)
 

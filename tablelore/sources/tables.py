@@ -45,12 +45,6 @@ SCHEMAS = {
 }
 
 
-def across_cores(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if its files give fewer tasks, ahead of costly work per row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
-
-
 @dataclass(frozen=True)
 class Tables:
     """The tables in one folder: ``Tables(spark, folder)["schema_columns"]``.

@@ -6,20 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelore.cluster import checkpointed
 from tablelore.description_format import COLLECTIONS, COLUMNS, Collection
+from tablelore.errors import LoadMismatch
 from tablelore.operators import descriptions, store_objects
 from tablelore.operators.joins import union_all
-from tablelore.sources.folders import checkpointed
 from tablelore.sources.output import Change, OutputFolder
 from tablelore.sources.tables import SCHEMAS
 
 FILE_KEY = ["file_id", "file_path"]
 
 
-class LoadMismatch(RuntimeError):
-    """The objects written for a file are not as many as its report says."""
-
-
 def _verify_counts(written: Mapping[str, DataFrame]) -> None:
     reported = written["loads"].selectExpr("file_id", "-total_objects_created AS surplus")
     found = [written[c.table].selectExpr("file_id", "1 AS surplus") for c in COLLECTIONS]

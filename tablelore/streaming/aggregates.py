@@ -7,6 +7,7 @@ per row is therefore kept small: an id or a digest, never the row.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelore.cluster import checkpointed
 from tablelore.functions import grading
 from tablelore.functions.arithmetic import percentage
 from tablelore.functions.lists import constant
@@ -14,7 +15,6 @@ from tablelore.functions.text import quoted
 from tablelore.operators.cells import COLUMN_KEY, cells
 from tablelore.operators.joins import union_all
 from tablelore.operators.typed_profile import with_statistics
-from tablelore.sources.folders import checkpointed
 
 # The position under which a table's rows are counted, beside those of its columns.
 ROWS_POSITION = 0
@@ -26,7 +26,10 @@ def newest_versions(entries: DataFrame) -> DataFrame:
     return (
         entries.dropDuplicates(["table_id", "version_no"])
         .groupBy("table_id")
-        .agg(F.max_by(F.struct("*"), "version_no").alias("entry"), F.count("*").alias("versions_seen"))
+        .agg(
+            F.max_by(F.struct("*"), "version_no").alias("entry"),
+            F.count("*").alias("versions_seen"),
+        )
         .select("entry.*", "versions_seen")
     )
 
@@ -40,7 +43,8 @@ def cell_tallies(rows: DataFrame) -> DataFrame:
     """
     value = F.col("cell_value").cast("binary")
     digest = F.when(F.length(value) < 32, value).otherwise(F.unhex(F.sha2(value, 256)))
-    values = cells(rows).select(*COLUMN_KEY, F.explode(F.array(F.lit(None), digest)).alias("digest"))
+    tally_and_value = F.explode(F.array(F.lit(None), digest))
+    values = cells(rows).select(*COLUMN_KEY, tally_and_value.alias("digest"))
     row_marks = rows.select("table_id", F.lit(ROWS_POSITION).alias("ordinal_position"))
     is_tally = F.isnull("digest")
     return (
@@ -87,7 +91,7 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
 
 
 def daily_tallies(rows: DataFrame, day: Column, is_late: Column) -> DataFrame:
-    """Boil a micro-batch down in one pass: a tally of each day's rows on time, and each ``late`` row."""
+    """In one pass: a tally of each day's rows that are on time, and each ``late`` row."""
     nulls = ", ".join(f"count_if({quoted(name)} IS NULL)" for name in rows.columns)
     late = F.when(is_late, F.struct(*map(quoted, rows.columns)))
     return rows.groupBy(day.alias("event_day"), late.alias("late")).agg(

@@ -7,13 +7,13 @@ it does not return but keeps watching. Arrival order, batch sizes and restarts c
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelore.cluster import across_cores, checkpointed
 from tablelore.description_format import COLUMNS
 from tablelore.operators import catalog, runs
 from tablelore.operators.joins import union_all
 from tablelore.plans.moving_company import FACTS, FACTS_SCHEMA
-from tablelore.sources.folders import checkpointed
 from tablelore.sources.output import Change, OutputFolder
-from tablelore.sources.tables import Tables, across_cores
+from tablelore.sources.tables import Tables
 from tablelore.store import DescriptionStore
 from tablelore.streaming import aggregates
 from tablelore.streaming.runner import commit_stream, run_stream

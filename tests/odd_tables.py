@@ -21,7 +21,7 @@ JSON_TEXTS = [
 CELLS = [
     None, "", " ", "0", "007", "-5", "+3", "3", "-8", "1.", ".5", "1e3", "1_000", "12\n", " 12 ",
     "NaN", "true", "false", "False", "2024-01-02x", "01/02/2024", "ZH", "zh", "Fenhaxé", "٣",
-    "Two  Words\tMore", "a", "\N{PACKAGE}" * 20, "￮", "a_b%c", "N/A",
+    "Two  Words\tMore", "a", "\N{PACKAGE}" * 20, "\uffee", "a_b%c", "N/A",
 ]
 COLUMN_NAMES = [
     "Row Id", "estate", "City.Name", "is_active", "leads", "time_zone_id", "crew_rate", "name",
@@ -51,9 +51,16 @@ def _moves() -> list[dict]:
 
 
 def _shippers() -> list[dict]:
-    lists = [None, [], [None], [None, None], [{}], [{"kind": ""}, {"qty": 1}], [{"qty": 1}, {"kind": ""}]]
+    lists = [
+        None, [], [None], [None, None], [{}], [{"kind": ""}, {"qty": 1}], [{"qty": 1}, {"kind": ""}]
+    ]
     return [
-        {"shipper_id": FIRST_ID + place, "address": {} if goods else None, "goods": goods, "phones": [""]}
+        {
+            "shipper_id": FIRST_ID + place,
+            "address": {} if goods else None,
+            "goods": goods,
+            "phones": [""],
+        }
         for place, goods in enumerate(lists)
     ]
 
@@ -77,7 +84,9 @@ def _catalog_entries() -> list[dict]:
         for number, columns in versions.items()
     ]
     namesakes = [
-        table | {"table_id": FIRST_ID + place, "version_no": 1, "table_name": name, "table_params": {}}
+        table | {
+            "table_id": FIRST_ID + place, "version_no": 1, "table_name": name, "table_params": {}
+        }
         for place, name in enumerate(["codes", "des", "odd.codes", "%", "", "Ünder"], 1)
     ]
     return history + history + namesakes
@@ -91,7 +100,10 @@ def _warehouse() -> tuple[list[dict], list[dict]]:
     ]
     tables = {
         "branch_list": (COLUMN_NAMES, mixed),
-        "codes": (["code", "ref", "near", "far"], [[str(n), str(n % 10), str(n - 2), str(n - 3)] for n in range(20)]),
+        "codes": (
+            ["code", "ref", "near", "far"],
+            [[str(n), str(n % 10), str(n - 2), str(n - 3)] for n in range(20)],
+        ),
         "ragged": (["status", "b"], [None, [], [""], ["x", "y", "surplus"], ["x", "y", "surplus"]]),
         "single": (["a", "b"], [[None, ""]]),
         "empty": (["code", "state"], []),
@@ -101,16 +113,23 @@ def _warehouse() -> tuple[list[dict], list[dict]]:
         table = {"table_id": table_id, "table_schema": "odd", "table_name": name}
         for position, column in enumerate(names, 1):
             kind = [None, "INTEGER", "decimal(3,1)", "varchar"][position % 4]
-            columns.append(table | {"column_name": column, "ordinal_position": position, "data_type": kind})
+            columns.append(
+                table | {"column_name": column, "ordinal_position": position, "data_type": kind}
+            )
         rows += [{"table_id": table_id, "cells": cells} for cells in table_rows]
     rows.append({"table_id": -1, "cells": ["of no table"]})
-    return columns, [row | {"row_id": n, "fetched_at": at(0)} for n, row in enumerate(rows, FIRST_ID)]
+    return columns, [
+        row | {"row_id": n, "fetched_at": at(0)} for n, row in enumerate(rows, FIRST_ID)
+    ]
 
 
 def _agent_replies() -> list[dict]:
     texts = {
         "description": [
-            None, "```yaml```", "```yaml\nunclosed DatasetMetadata: x ", "``` ```yaml a ```yaml b ```",
+            None,
+            "```yaml```",
+            "```yaml\nunclosed DatasetMetadata: x ",
+            "``` ```yaml a ```yaml b ```",
             "````yaml\r\n\ta\f\n````", "datasetmetadata: no",
         ],
         "validation": [
@@ -119,7 +138,10 @@ def _agent_replies() -> list[dict]:
             '{"validation_status": 1, "overall_quality_score": 1e1}',
         ],
         "name": [
-            None, "no braces", "{broken}", '{"business_name": "", "confidence": 3, "alternatives": [1]}',
+            None,
+            "no braces",
+            "{broken}",
+            '{"business_name": "", "confidence": 3, "alternatives": [1]}',
             '{"business_name": ["x"], "confidence": "", "alternatives": ["a", ""]}',
         ],
         "discovery": [
@@ -166,7 +188,9 @@ def _store() -> tuple[list[dict], list[dict], list[dict]]:
         }
         text = JSON_TEXTS[n % len(JSON_TEXTS)]
         parent = parents[n % len(parents)]
-        datasets.append(shared | {"full_table_name": parent, "answerable_questions": text, "llm_hints": text})
+        datasets.append(
+            shared | {"full_table_name": parent, "answerable_questions": text, "llm_hints": text}
+        )
         columns.append(
             shared
             | {
@@ -180,7 +204,14 @@ def _store() -> tuple[list[dict], list[dict], list[dict]]:
                 "is_primary_key": [True, None][n % 2],
             }
         )
-    texts = [None, "", "?!", "two WORDS, more; two words more", "kelvin elvin crew size size", "fenhaxé office"]
+    texts = [
+        None,
+        "",
+        "?!",
+        "two WORDS, more; two words more",
+        "kelvin elvin crew size size",
+        "fenhaxé office",
+    ]
     requests = [
         {
             "request_id": FIRST_ID + n,

@@ -40,11 +40,11 @@ def datasets(body):
 def columns(body):
     _, entries = sections(body) or (None, None)
     rows = [_loaded(entry, COLUMNS) for entry in entries] if isinstance(entries, list) else []
-    return [
-        {"entry_no": number} | row | ({} if is_strict(row["foreign_key_info"]) else {"foreign_key_info": "{}"})
-        for number, row in enumerate(rows, 1)
-        if row
-    ]
+    rows = [{"entry_no": number} | row for number, row in enumerate(rows, 1) if row]
+    for row in rows:
+        if not is_strict(row["foreign_key_info"]):
+            row["foreign_key_info"] = "{}"
+    return rows
 
 
 def load_report(body):

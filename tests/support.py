@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablelore.plans import sql
+from tablelore import statements
 from tablelore.plans.moving_company import FACTS, FACTS_SCHEMA
 from tablelore.sources import folders
 from tablelore.sources.tables import SCHEMAS
@@ -98,7 +98,7 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 def sql_result(folder: str, job: str) -> list[dict]:
     """What a job's DuckDB statement gives for the tables in the folder."""
-    return duckdb_over(folder).sql(sql.statement(job)).to_arrow_table().to_pylist()
+    return duckdb_over(folder).sql(statements.statement(job)).to_arrow_table().to_pylist()
 
 
 @contextmanager
@@ -176,6 +176,8 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Equal in any order, floats to nine digits."""
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert list(got) == list(wanted), f"columns {list(got)} != {list(wanted)}"
-        differing = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
+        differing = {
+            name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])
+        }
         assert not differing, f"(got, wanted) {differing} in {got}"
     assert len(actual) == len(expected), f"{len(actual)} rows != {len(expected)}"

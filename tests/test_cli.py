@@ -26,8 +26,10 @@ def test_catalog_tables_are_imported_described_and_loaded(spark, run, tmp_path):
         assert run(job, tmp_path, "--out-dir", tmp_path) == 0
     tables = Tables(spark, str(tmp_path))
     stored = keyed(tables["stored_columns"], "column_name")
-    assert (stored["job_id"]["description"], stored["job_id"]["is_primary_key"]) == ("The job", True)
-    assert [stored[name]["sample_values"] for name in ("tags", "crew_cost")] == [['["a"]'], ["9.50"]]
+    assert stored["job_id"]["description"] == "The job"
+    assert stored["job_id"]["is_primary_key"]
+    assert stored["tags"]["sample_values"] == ['["a"]']
+    assert stored["crew_cost"]["sample_values"] == ["9.50"]
     assert keyed(tables["schema_columns"], "column_name")["crew_cost"]["column_default"] == "0"
 
     run("import_databases", tmp_path, "--databases", "depot")
@@ -37,7 +39,8 @@ def test_catalog_tables_are_imported_described_and_loaded(spark, run, tmp_path):
     (change,) = spark.read.parquet(str(tmp_path / "changes")).collect()
     assert change[1:] == (2, "note", "added", None, "string")
 
-    run("column_profile", tmp_path, "--out-dir", tmp_path, "--table", "depot.jobs", "--columns", "state")
+    one_column = ["--table", "depot.jobs", "--columns", "state"]
+    run("column_profile", tmp_path, "--out-dir", tmp_path, *one_column)
     assert tables["column_reports"].first().statistics.distinct_count == 1
 
 

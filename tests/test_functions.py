@@ -122,7 +122,9 @@ def test_ascii_tokens_ignore_letters_that_only_lower_to_ascii(spark, texts):
 def test_strict_json_agrees_with_the_standard_library_on_all_short_texts(spark):
     pieces = ["", "{", "}", "[", "]", ",", '"a":', '"a"', "1", " ", "NaN"]
     texts = {a + b + c + d for a in pieces for b in pieces for c in pieces for d in pieces}
-    texts |= {None, "null", '{"a":1,"a":2}', '[{"a":{"b":1,"b":1}}]', '1,"b":2', '"\n"', "01", "\f1"}
+    texts |= {
+        None, "null", '{"a":1,"a":2}', '[{"a":{"b":1,"b":1}}]', '1,"b":2', '"\n"', "01", "\f1"
+    }
     check(spark, "text string", {t: is_strict(t) for t in texts}, json_text.is_strict_json)
 
 
@@ -134,7 +136,7 @@ def test_patterns_take_linear_time_on_long_texts(spark):
 @few_examples
 @given(st.lists(st.text(), min_size=40, max_size=40))
 def test_written_yaml_reads_back(spark, texts):
-    texts = [*texts, None, "", "yes", "1", "a: b #c", "\\u0041", "\x00\x7f\x85 ﻿￿\r\n"]
+    texts += [None, "", "yes", "1", "a: b #c", "\\u0041", "\x00\x7f\x85\u2028\ufeff\uffff\r\n"]
 
     def document(value):
         return description_yaml({"one": value}, F.array(value), lambda v: {"many": F.array(v, v)})
@@ -148,7 +150,13 @@ def test_written_yaml_reads_back(spark, texts):
 # The documents are broken on purpose.
 @pytest.mark.parametrize(
     "body",
-    ["a: 2024-13-45", "a: !!python/name:os.system", "a: 1\n---\nb: 2", "[" * 100 * MAX_DEPTH, "\x00"],
+    [
+        "a: 2024-13-45",
+        "a: !!python/name:os.system",
+        "a: 1\n---\nb: 2",
+        "[" * 100 * MAX_DEPTH,
+        "\x00",
+    ],
     ids=["impossible date", "unsafe tag", "two documents", "too deep", "control character"],
 )
 def test_hostile_yaml_is_a_fault_and_no_crash(body):

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 import pytest
 import yaml
 
+from tablelore.errors import NotFound
 from tablelore.plans import catalog, exchange, generation, ingestion
 from tablelore.sources.tables import Tables
 from tests import plain_rules
@@ -42,7 +43,9 @@ def by_run(rows):
 
 
 def latest_validations():
-    replies = [row for row in given_table("agent_replies").to_pylist() if row["step"] == "validation"]
+    replies = [
+        row for row in given_table("agent_replies").to_pylist() if row["step"] == "validation"
+    ]
     return by_run(sorted(replies, key=lambda row: (row["replied_at"], row["reply_id"])))
 
 
@@ -54,7 +57,9 @@ def test_written_drafts_read_back(spark, odd_folder, tmp_path):
     for table_id, draft in drafts.items():
         name = draft["full_table_name"]
         document = yaml.safe_load(written[table_id]["body"])
-        assert list(document["DatasetMetadata"].values()) == [draft["table_name"], name, draft["description"]]
+        assert list(document["DatasetMetadata"].values()) == [
+            draft["table_name"], name, draft["description"]
+        ]
         assert [list(entry.values()) for entry in document["Column"]] == [
             [c["column_name"], c["data_type"], name, c["description"], c["is_partition"]]
             for c in draft["draft_columns"]
@@ -71,16 +76,18 @@ def test_only_the_latest_table_of_one_database_is_drafted(spark, folder, tmp_pat
 
 
 def test_unknown_names_are_refused(spark, folder):
-    with pytest.raises(LookupError, match="no tables in database 'nowhere'"):
+    with pytest.raises(NotFound, match="no tables in database 'nowhere'"):
         catalog.draft_latest_tables(spark, folder, database="nowhere")
-    with pytest.raises(LookupError, match="no table haul_core.nothing"):
+    with pytest.raises(NotFound, match="no table haul_core.nothing"):
         generation.generate_metadata(spark, folder, tables=["branch_jobs", "nothing"])
 
 
 def test_runs_can_be_chosen_by_table(spark, folder):
     everything = sql_result(folder, "generate_metadata")
     with_runs = {row["table_id"] for row in everything}
-    latest = next(r for r in sql_result(folder, "draft_latest_tables") if r["table_id"] in with_runs)
+    latest = next(
+        r for r in sql_result(folder, "draft_latest_tables") if r["table_id"] in with_runs
+    )
     expected = [row for row in everything if row["table_id"] == latest["table_id"]]
     for choice in ({"tables": [latest["full_table_name"]]}, {"latest_in": latest["database_name"]}):
         assert_same_rows(records(generation.generate_metadata(spark, folder, **choice)), expected)
@@ -104,8 +111,10 @@ def test_runs_write_their_files(spark, folder, tmp_path):
             record = json.loads(saved[run["validation_file"]])
             name = "{database_name}_{table_name}_{generation_timestamp}_validation.json"
             assert run["validation_file"] == name.format(**record)
-            assert (record["yaml_file"], record["enhancement_status"]) == (run["yaml_file"], "completed")
-            assert not run["ready"] or record["validation_result"]["validation_status"] == "APPROVED"
+            assert record["yaml_file"] == run["yaml_file"]
+            assert record["enhancement_status"] == "completed"
+            if run["ready"]:
+                assert record["validation_result"]["validation_status"] == "APPROVED"
 
 
 def test_a_restart_finishes_runs_and_doubles_none(spark, folder, tmp_path, monkeypatch):
@@ -157,18 +166,24 @@ def test_only_the_newest_approved_run_is_published(spark, folder, tmp_path):
 
 def test_descriptions_are_audited_against_the_schema(spark, folder):
     real, verdicts, expected = defaultdict(set), latest_validations(), []
-    statuses = {r["reply_id"]: r["validation_status"] for r in sql_result(folder, "extract_validation_payload")}
+    statuses = {
+        r["reply_id"]: r["validation_status"]
+        for r in sql_result(folder, "extract_validation_payload")
+    }
     for column in given_table("schema_columns").to_pylist():
         real[column["table_id"]].add(column["column_name"])
     for key, run in by_run(sql_result(folder, "extract_description_block")).items():
         if not run["yaml_text"]:
             continue
         checks = plain_rules.technical_checks(run["yaml_text"])
-        entries = plain_rules.sections(run["yaml_text"])[1] if checks["yaml_syntax"] == "VALID" else []
+        is_valid = checks["yaml_syntax"] == "VALID"
+        entries = plain_rules.sections(run["yaml_text"])[1] if is_valid else []
         names = [entry.get("columnName") for entry in entries if isinstance(entry, dict)]
         named, known = {name for name in names if isinstance(name, str)}, real[run["table_id"]]
         status = statuses[verdicts[key]["reply_id"]] if key in verdicts else None
-        is_wrong = status == "APPROVED" and (checks["validation_status"] == "REJECTED" or named != known)
+        is_wrong = status == "APPROVED" and (
+            checks["validation_status"] == "REJECTED" or named != known
+        )
         findings = sorted(known - named), sorted(named - known), is_wrong
         expected.append((*key, checks["validation_status"], status, *findings))
     found = generation.audit_run_descriptions(spark, folder).collect()
@@ -180,8 +195,12 @@ def test_rule_descriptions_load_whole_and_are_replaced_by_a_rerun(spark, odd_fol
     described = generation.describe_by_rules(spark, odd_folder, out_dir)
     generation.describe_by_rules(spark, odd_folder, out_dir, tables=["odd.codes"])
     fields = described.drop("table_id", "ordinal_position")
-    assert_same_rows(records(ingestion.ingest_columns(spark, out_dir).select(fields.columns)), records(fields))
-    verdicts = Counter(row["validation_status"] for row in records(ingestion.validate_descriptions(spark, out_dir)))
+    assert_same_rows(
+        records(ingestion.ingest_columns(spark, out_dir).select(fields.columns)), records(fields)
+    )
+    verdicts = Counter(
+        row["validation_status"] for row in records(ingestion.validate_descriptions(spark, out_dir))
+    )
     assert verdicts == {"APPROVED": described.select("table_id").distinct().count()}
     assert ingestion.ingest_refusals(spark, out_dir).isEmpty()
 
@@ -200,4 +219,5 @@ def test_business_descriptions_follow_the_store_and_pass_the_review(spark, folde
 def test_a_name_cannot_put_a_draft_into_another_folder(spark, tmp_path):
     source = add_file(tmp_path, "catalog_entries", [(1, 1, "../up", "a/b", at(0))])
     catalog.draft_descriptions(spark, source, source)
-    assert Tables(spark, source)["drafts"].first().file_path == "table-1/.._up_a_b_20240101_000000.yaml"
+    draft = Tables(spark, source)["drafts"].first()
+    assert draft.file_path == "table-1/.._up_a_b_20240101_000000.yaml"

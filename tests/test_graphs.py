@@ -41,9 +41,14 @@ def breadth_first(edges):
 def test_components(spark, edges_per_batch):
     edges = make_edges()
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
-        found = keyed(connected_components(frame(spark, "source string, target string", edges)), "node")
+        found = keyed(
+            connected_components(frame(spark, "source string, target string", edges)), "node"
+        )
     together = {
-        (a, b) for a in found for b in found if a != b and found[a]["component"] == found[b]["component"]
+        (a, b)
+        for a in found
+        for b in found
+        if a != b and found[a]["component"] == found[b]["component"]
     }
     assert together == breadth_first(edges + [edge[::-1] for edge in edges]).keys()
 
@@ -52,5 +57,8 @@ def test_components(spark, edges_per_batch):
 def test_shortest_paths(spark, tile_rows):
     edges = make_edges()
     paths = shortest_paths(frame(spark, "source string, target string", edges), tile_rows)
-    found = {key: (row["hops"], row["next_node"]) for key, row in keyed(paths, "source", "target").items()}
+    found = {
+        key: (row["hops"], row["next_node"])
+        for key, row in keyed(paths, "source", "target").items()
+    }
     assert found == breadth_first(edges)

@@ -1,15 +1,17 @@
 """Loading, merging and checking description files, against the same rules in plain Python."""
 
 from collections import defaultdict
+from operator import itemgetter
 
 import pytest
 import yaml
 
 from tablelore.description_format import COLLECTIONS, COLUMNS, DATASETS
+from tablelore.errors import LoadMismatch
 from tablelore.operators import store_objects
 from tablelore.plans import ingestion, store_health
 from tablelore.sources.tables import Tables
-from tablelore.store import DescriptionStore, LoadMismatch
+from tablelore.store import DescriptionStore
 from tests import plain_rules
 from tests.support import (
     add_file,
@@ -33,8 +35,8 @@ ODD_BODIES = [
     "DatasetMetadata: {tableName: 2024-01-01}\nColumn: [null, x, [], {}]",
     "Column: 1\nDatasetMetadata: {llmHints: '', dataOwner: '', 1: x}\nColumn: [{other: 1}]",
     "DatasetMetadata: {}\nColumn: [{columnName: no}, {isPrimaryKey: 1}, {isPrimaryKey: on}]",
-    "DatasetMetadata: {}\nColumn: [{sampleValues: [1]}, {sampleValues: [null]}]",
-    "DatasetMetadata: {}\nColumn: [{sampleValues: a}, {foreignKeyInfo: '[1,]'}, {foreignKeyInfo: '7'}]",
+    "DatasetMetadata: {}\nColumn: [{sampleValues: [1]}, {sampleValues: [null]}, {sampleValues: a}]",
+    "DatasetMetadata: {}\nColumn: [{foreignKeyInfo: '[1,]'}, {foreignKeyInfo: '7'}]",
     "DatasetMetadata: &d {description: é, self: *d}\r\nColumn:\r\n"
     "- &c {<<: *d, columnName: a, parentAthenaTableName: t}\r\n- {<<: *c, description: later}",
 ]
@@ -93,8 +95,9 @@ def test_a_dry_run_reports_and_writes_nothing(spark, folder, files, tmp_path):
     assert not list(tmp_path.iterdir())
     totals = records(ingestion.ingest_report(spark, folder))
     assert sum(row["files"] for row in totals) == len(files)
+    outcome = itemgetter("ingestion_status", "dataset_status", "column_status")
     for row in totals:
-        alike = [file for file in expected if list(file.values())[:3] == list(row.values())[:3]]
+        alike = [file for file in expected if outcome(file) == outcome(row)]
         assert row["total_objects_created"] == sum(file["total_objects_created"] for file in alike)
 
 
@@ -113,7 +116,9 @@ def test_a_resumed_load_takes_no_file_twice(spark, tmp_path, monkeypatch):
 
 def test_a_load_that_loses_objects_does_not_count(spark, tmp_path, monkeypatch):
     complete = store_objects.new_objects
-    monkeypatch.setattr(store_objects, "new_objects", lambda *args: complete(*args).where("entry_no < 2"))
+    monkeypatch.setattr(
+        store_objects, "new_objects", lambda *args: complete(*args).where("entry_no < 2")
+    )
     with pytest.raises(LoadMismatch):
         ingestion.ingest_descriptions(spark, data_dir("sf0.001"), str(tmp_path))
     assert snapshot(spark, tmp_path) == [{}, {}]
@@ -123,7 +128,9 @@ def test_files_load_from_a_folder_as_from_the_table(spark, files, tmp_path):
     for file in files:
         (tmp_path / f"fi lé%{file['file_id']}.yaml").write_bytes((file["body"] or "").encode())
     report = ingestion.ingest_descriptions(spark, "unused", yaml_dir=str(tmp_path))
-    assert_same_rows(records(report.drop("file_id")), [plain_rules.load_report(f["body"]) for f in files])
+    assert_same_rows(
+        records(report.drop("file_id")), [plain_rules.load_report(f["body"]) for f in files]
+    )
 
 
 def test_upsert_keeps_the_newest_object(spark, folder, files):
@@ -142,7 +149,9 @@ def test_upsert_keeps_the_newest_object(spark, folder, files):
     for key, versions in candidates.items():
         (_, is_file, source_id, _), description = max(versions)
         action = "inserted" if all(rank[1] for rank, _ in versions) else "updated"
-        expected.append((*key, action if is_file else "kept", source_id, description, len(versions)))
+        expected.append(
+            (*key, action if is_file else "kept", source_id, description, len(versions))
+        )
     assert sorted(map(tuple, ingestion.upsert_store(spark, folder).collect())) == sorted(expected)
 
 
@@ -176,7 +185,9 @@ def test_business_review_tells_useful_descriptions_from_hollow_ones(spark, tmp_p
         document(useful, '["a?", "b?", "c?"]', hints="{"),
         None,
     ]
-    folder = add_file(tmp_path, "description_files", [(n, "f", at(0), b) for n, b in enumerate(bodies)])
+    folder = add_file(
+        tmp_path, "description_files", [(n, "f", at(0), b) for n, b in enumerate(bodies)]
+    )
     found = keyed(ingestion.judge_business_quality(spark, folder), "file_id")
     assert [found[n]["validation_status"] for n in range(4)] == ["APPROVED"] + ["REJECTED"] * 3
     assert [found[n]["overall_quality_score"] for n in range(4)] == [9.7, 2.8, 9.7, 0.0]

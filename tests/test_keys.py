@@ -28,7 +28,9 @@ def every_set_tried(columns, rows):
 
     for table_id in positions.keys() & tables.keys():
         table = tables[table_id]
-        usable = [p for p in sorted(positions[table_id]) if all(r.get(p) is not None for r in table)]
+        usable = [
+            p for p in sorted(positions[table_id]) if all(r.get(p) is not None for r in table)
+        ]
         yield {"table_id": table_id, "total_rows": len(table)} | smallest(table, usable)
 
 
@@ -42,7 +44,9 @@ def tricky(tmp_path_factory):
     def near_miss(width, intact):
         """Rows that differ everywhere, but for one clash on each set of three except ``intact``."""
         sets = [key for key in combinations(range(width), 3) if key != intact]
-        twins = [[n if place in key else -n for place in range(width)] for n, key in enumerate(sets, 1)]
+        twins = [
+            [n if place in key else -n for place in range(width)] for n, key in enumerate(sets, 1)
+        ]
         return table([[n] * width for n in range(1, 80)] + twins)
 
     tables = {

@@ -24,12 +24,16 @@ def evaluation(spark, out_dir):
 
 
 def test_semantic_types_are_learnt_from_descriptions(spark, tmp_path):
-    found = keyed(learning.learn_semantic_type(spark, data_dir("sf0.01"), str(tmp_path)), "object_id")
+    found = keyed(
+        learning.learn_semantic_type(spark, data_dir("sf0.01"), str(tmp_path)), "object_id"
+    )
     stored, hits = given_table("stored_columns"), []
     rows = stored.to_pylist()
     for row in rows:
         guess = found[row["object_id"]]
-        assert guess["data_split"] == split_of(row["semantic_type"] in SEMANTIC_TYPES, row["parent_table"])
+        assert guess["data_split"] == split_of(
+            row["semantic_type"] in SEMANTIC_TYPES, row["parent_table"]
+        )
         assert guess["predicted_type"] in SEMANTIC_TYPES and 0 <= guess["confidence"] <= 1
         if guess["data_split"] == "test":
             hits.append(guess["predicted_type"] == row["semantic_type"])
@@ -38,7 +42,9 @@ def test_semantic_types_are_learnt_from_descriptions(spark, tmp_path):
     assert evaluation(spark, tmp_path).accuracy == pytest.approx(np.mean(hits))
 
     guesses = {key: row["predicted_type"] for key, row in found.items()}
-    relabelled = add_file(tmp_path / "swapped", "stored_columns", pa.Table.from_pylist(rows, stored.schema))
+    relabelled = add_file(
+        tmp_path / "swapped", "stored_columns", pa.Table.from_pylist(rows, stored.schema)
+    )
     again = learning.learn_semantic_type(spark, relabelled).select("object_id", "predicted_type")
     assert dict(again.collect()) == guesses
     saved = learning.load_model(spark, str(tmp_path))
@@ -46,18 +52,27 @@ def test_semantic_types_are_learnt_from_descriptions(spark, tmp_path):
     assert dict(reloaded.select("object_id", "predicted").collect()) == guesses
 
 
-@pytest.mark.parametrize("label, guess", [("general", (None, None)), ("workflow_status", ("workflow_status", 1.0))])
+@pytest.mark.parametrize(
+    "label, guess", [("general", (None, None)), ("workflow_status", ("workflow_status", 1.0))]
+)
 def test_no_label_or_a_single_one_to_learn_from(spark, tmp_path, label, guess):
     rows = [{"object_id": 1, "created_at": at(0), "semantic_type": label}, (2, at(0))]
-    found = learning.learn_semantic_type(spark, add_file(tmp_path, "stored_columns", rows)).collect()
+    source = add_file(tmp_path, "stored_columns", rows)
+    found = learning.learn_semantic_type(spark, source).collect()
     assert [(row.predicted_type, row.confidence) for row in found] == [guess] * 2
 
 
 def test_semantic_types_are_learnt_from_cells(spark):
-    stored = given_table("stored_columns", "sf0.1").sort_by([("created_at", "ascending"), ("object_id", "ascending")])
-    labels = {(row["parent_table"], row["column_name"]): row["semantic_type"] for row in stored.to_pylist()}
+    stored = given_table("stored_columns", "sf0.1").sort_by(
+        [("created_at", "ascending"), ("object_id", "ascending")]
+    )
+    labels = {
+        (row["parent_table"], row["column_name"]): row["semantic_type"]
+        for row in stored.to_pylist()
+    }
     catalog = given_table("schema_columns", "sf0.1").to_pylist()
-    names, hits = {row["table_id"]: "{table_schema}.{table_name}".format(**row) for row in catalog}, []
+    names = {row["table_id"]: "{table_schema}.{table_name}".format(**row) for row in catalog}
+    hits = []
     for row in records(learning.learn_semantic_type_from_values(spark, data_dir("sf0.1"))):
         label = labels.get((names[row["table_id"]], row["column_name"]))
         assert row["data_split"] == split_of(label in SEMANTIC_TYPES, names[row["table_id"]])
@@ -81,7 +96,9 @@ def test_clusters_are_tight_and_settled(spark, tmp_path):
     found = keyed(learning.cluster_columns(spark, data_dir("sf0.1"), str(tmp_path)), "object_id")
     assert found.keys() == vectors.keys()
     points = np.array([vectors[key] for key in found])
-    numbers, distances = (np.array([row[c] for row in found.values()]) for c in ("cluster_no", "distance"))
+    numbers, distances = (
+        np.array([row[c] for row in found.values()]) for c in ("cluster_no", "distance")
+    )
     nearest = np.full(len(points), np.inf)
     for number, cluster in keyed(Tables(spark, str(tmp_path))["clusters"], "cluster_no").items():
         is_member, offsets = numbers == number, np.linalg.norm(points - cluster["centre"], axis=1)
@@ -96,14 +113,18 @@ def test_clusters_are_tight_and_settled(spark, tmp_path):
 def test_fewer_vectors_than_clusters(spark, tmp_path):
     vectors = [[1.0] * 64, [2.0] * 64, [-1.0] * 64, [0.0] * 64, None]
     rows = [{"object_id": n, "created_at": at(0), "embedding": v} for n, v in enumerate(vectors)]
-    found = keyed(learning.cluster_columns(spark, add_file(tmp_path, "stored_columns", rows)), "object_id")
+    found = keyed(
+        learning.cluster_columns(spark, add_file(tmp_path, "stored_columns", rows)), "object_id"
+    )
     assert found[0]["cluster_no"] == found[1]["cluster_no"] != found[2]["cluster_no"]
     assert [row["distance"] for row in found.values()] == [0, 0, 0]
 
 
 def test_text_vectors_keep_like_columns_together_and_can_be_searched(spark, tmp_path):
     out_dir = str(tmp_path / "out")
-    found = keyed(learning.embed_descriptions(spark, data_dir("sf0.01"), out_dir), "collection", "object_id")
+    found = keyed(
+        learning.embed_descriptions(spark, data_dir("sf0.01"), out_dir), "collection", "object_id"
+    )
     stored, by_name = given_table("stored_columns").to_pylist(), defaultdict(list)
     assert len(found) == len(stored) + len(given_table("stored_datasets"))
     for row in stored:
@@ -129,8 +150,12 @@ def test_text_vectors_keep_like_columns_together_and_can_be_searched(spark, tmp_
 
 def test_text_vectors_of_a_tiny_store(spark, tmp_path):
     texts = ["Crew SIZE", "crew size", "x", "é—", None]
-    rows = [{"object_id": n, "created_at": at(0), "description": text} for n, text in enumerate(texts)]
-    found = keyed(learning.embed_descriptions(spark, add_file(tmp_path, "stored_columns", rows)), "object_id")
+    rows = [
+        {"object_id": n, "created_at": at(0), "description": text} for n, text in enumerate(texts)
+    ]
+    found = keyed(
+        learning.embed_descriptions(spark, add_file(tmp_path, "stored_columns", rows)), "object_id"
+    )
     vectors = [found[n]["text_vector"] for n in range(5)]
     assert vectors[0] == vectors[1] != vectors[2] and vectors[3:] == [None, None]
     assert np.linalg.norm(vectors[:3], axis=1) == pytest.approx(1, abs=1e-4)

@@ -4,7 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from tablelore.sources import folders, output
+from tablelore.cluster import shared_folder
+from tablelore.errors import NotFound
+from tablelore.sources import output
 from tablelore.sources.documents import export_files, read_yaml_folder
 from tablelore.sources.output import Change, OutputFolder
 from tablelore.sources.tables import Tables
@@ -26,7 +28,9 @@ def content(folder, table):
 
 def test_changes_append_upsert_or_replace(spark, folder):
     for rows in (pairs(spark, (1, "a"), (1, "b"), (2, "c")), pairs(spark, (1, "d"))):
-        kinds = {"log": Change(rows), "keyed": Change(rows, ["key"]), "last": Change(rows, (), True)}
+        kinds = {
+            "log": Change(rows), "keyed": Change(rows, ["key"]), "last": Change(rows, (), True)
+        }
         folder.commit(kinds)
     assert content(folder, "log") == [(1, "a"), (1, "b"), (1, "d"), (2, "c")]
     assert content(folder, "keyed") == [(1, "d"), (2, "c")]
@@ -37,7 +41,9 @@ def test_a_failed_commit_changes_no_table(spark, folder):
     folder.commit({"good": Change(pairs(spark, (1, "a")))})
     failing = spark.range(1).selectExpr("string(raise_error('stop'))")
     with pytest.raises(Exception, match="stop"):
-        folder.commit({"good": Change(pairs(spark, (2, "b")), replaces_all=True), "bad": Change(failing)})
+        folder.commit(
+            {"good": Change(pairs(spark, (2, "b")), replaces_all=True), "bad": Change(failing)}
+        )
     assert content(folder, "good") == [(1, "a")]
     assert "bad" not in folder
     folder.commit({"good": Change(pairs(spark, (3, "c")))})
@@ -69,7 +75,7 @@ def test_json_tables_keep_their_types(spark, folder):
 
 def test_an_unwritten_table_is_an_error_unless_its_schema_is_given(folder):
     assert folder.read("table", "key int").dtypes == [("key", "int")]
-    with pytest.raises(LookupError):
+    with pytest.raises(NotFound):
         folder.read("table")
 
 
@@ -77,16 +83,19 @@ def test_an_unwritten_table_is_an_error_unless_its_schema_is_given(folder):
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        folders.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
 def test_exported_files_read_back(spark, tmp_path):
     target = tmp_path / "with space"
-    documents = frame(spark, "file_path string, body string", [("a/é.yaml", "x: é\r\n"), ("b.json", "{}")])
+    documents = frame(
+        spark, "file_path string, body string", [("a/é.yaml", "x: é\r\n"), ("b.json", "{}")]
+    )
     assert [export_files(documents, str(target)) for _ in range(2)] == [2, 2]
     assert sorted(path.name for path in target.rglob("*")) == ["a", "b.json", "é.yaml"]
     (target / "latin.yml").write_bytes(b"\xe9")
-    assert {row.body for row in read_yaml_folder(spark, str(target)).collect()} == {"x: é\r\n", None}
+    files = read_yaml_folder(spark, str(target)).collect()
+    assert {row.body for row in files} == {"x: é\r\n", None}
 
 
 def test_an_export_stays_inside_its_folder(spark, tmp_path):

@@ -54,8 +54,12 @@ def test_reports_are_written_and_failures_explained(spark, tmp_path):
         ("no.such table", "*"): ("failed", "there is no such table"),
     }
     report = reports["moves", "crew_size"]
-    top_values = [{"column_name": "crew_size"} | v for v in report["value_distribution"]["top_values"]]
-    expected = [r for r in sql_result(source, "value_distribution") if r["column_name"] == "crew_size"]
+    top_values = [
+        {"column_name": "crew_size"} | v for v in report["value_distribution"]["top_values"]
+    ]
+    expected = [
+        r for r in sql_result(source, "value_distribution") if r["column_name"] == "crew_size"
+    ]
     assert_same_rows(top_values, expected)
     assert report["business_insights"]["context"] == "crew_operations"
 
@@ -87,17 +91,21 @@ def test_file_schemas_agree_with_duckdb(spark):
     source, expected = data_dir("sf0.001"), []
     spelling = {"varchar": "string", "integer": "int", "list": "array"}
     for table in FILE_TABLES:
-        for position, (name, kind, *_) in enumerate(duckdb_over(source).sql(f"DESCRIBE {table}").fetchall(), 1):
+        described = duckdb_over(source).sql(f"DESCRIBE {table}").fetchall()
+        for position, (name, kind, *_) in enumerate(described, 1):
             kind = "list" if kind.endswith("[]") else kind.partition("(")[0].lower()
             expected.append((table, position, name, spelling.get(kind, kind)))
-    assert sorted(row[:4] for row in catalog.file_table_schemas(spark, source).collect()) == sorted(expected)
+    found = catalog.file_table_schemas(spark, source).collect()
+    assert sorted(row[:4] for row in found) == sorted(expected)
 
 
 def test_loads_merge_in_any_order_twice_and_after_a_stop(spark, tmp_path, monkeypatch):
     moves, state = given_table("moves", "sf0.001"), OutputFolder(spark, str(tmp_path / "state"))
     loads = {}
     for year in (2023, 2024, 2025):
-        rows = moves.filter(pc.min_element_wise(pc.year(pc.field("loaded_at")), pc.scalar(2025)) == year)
+        rows = moves.filter(
+            pc.min_element_wise(pc.year(pc.field("loaded_at")), pc.scalar(2025)) == year
+        )
         loads[year] = Tables(spark, add_file(tmp_path / str(year), "moves", rows))["moves"]
     profiling.merge_loads(state, loads[2025])
     with stop_before_commit(monkeypatch):
@@ -146,7 +154,9 @@ def test_top_values_of_several_tables(spark):
 
 def test_the_report_on_one_table(spark, tmp_path):
     rows = [[str(n), "ZH", "surplus"] for n in range(400)]
-    source = add_warehouse(tmp_path, {"haul_core.branch": (["id", "state"], rows), "db.x.y": (["a"], [])})
+    source = add_warehouse(
+        tmp_path, {"haul_core.branch": (["id", "state"], rows), "db.x.y": (["a"], [])}
+    )
     add_file(tmp_path, "glossary", [("state", "ZH", "Lowlands", ["low", None])])
     for name in ("branch", "db.x.y"):
         warehouse.table_discovery(spark, source, source, tables=[name], sample_size=7)
@@ -178,7 +188,8 @@ def test_a_typed_table_can_be_sampled_as_one_group(spark):
 
 def test_estimated_distinct_counts(spark, folder):
     exact = duckdb_over(folder)
-    for (table, column), row in keyed(profiling.profile_approx(spark, folder), "table_name", "column_name").items():
+    found = keyed(profiling.profile_approx(spark, folder), "table_name", "column_name")
+    for (table, column), row in found.items():
         counts = f"SELECT count(*), count({column}), count(DISTINCT {column}) FROM {table}"
         ((rows, values, distinct),) = exact.sql(counts).fetchall()
         assert (row["total_rows"], row["non_null_count"]) == (rows, values)
@@ -190,12 +201,16 @@ def test_distinct_counts_roll_up_from_summaries_of_separate_runs(spark, folder,
     moves = duckdb_over(folder).sql("FROM moves").to_arrow_table()
     is_early = pc.field("loaded_at") < datetime(2024, 7, 1)
     for name, part in (("early", moves.filter(is_early)), ("late", moves.filter(~is_early))):
-        result = profiling.distinct_rollup_approx(spark, add_file(tmp_path / name, "moves", part), str(tmp_path))
+        result = profiling.distinct_rollup_approx(
+            spark, add_file(tmp_path / name, "moves", part), str(tmp_path)
+        )
     found = keyed(result, "column_name", "period")
     for column in MANY_VALUED:
-        counts = f"""SELECT period, count({column}), count(DISTINCT {column})
-            FROM (SELECT *, unnest([strftime(loaded_at, '%Y-%m'), strftime(loaded_at, '%Y'), 'all']) AS period
-                  FROM moves) GROUP BY period"""
+        counts = f"""
+            SELECT period, count({column}), count(DISTINCT {column})
+            FROM (SELECT *, strftime(loaded_at, '%Y-%m') AS month,
+                         unnest([month, month[:4], 'all']) AS period FROM moves)
+            GROUP BY period"""
         for period, values, distinct in duckdb_over(folder).sql(counts).fetchall():
             row = found.pop((column, period))
             assert row["non_null_count"] == values
@@ -205,7 +220,9 @@ def test_distinct_counts_roll_up_from_summaries_of_separate_runs(spark, folder,
 
 def test_dominant_values(spark, folder):
     moves = duckdb_over(folder).sql("FROM moves").to_arrow_table()
-    columns = [field.name for field in moves.schema if str(field.type) in ("string", "int32", "int64")]
+    columns = [
+        field.name for field in moves.schema if str(field.type) in ("string", "int32", "int64")
+    ]
     exact = Counter((c, str(v)) for c in columns for v in moves[c].drop_null().to_pylist())
     found = keyed(profiling.frequent_values_approx(spark, folder), "column_name", "text_value")
     assert {key for key, count in exact.items() if count > 0.01 * len(moves)} <= found.keys()
@@ -226,9 +243,13 @@ def test_percentiles(spark, folder):
     moves = duckdb_over(folder).sql("FROM moves").to_arrow_table()
     found = keyed(profiling.numeric_distribution_approx(spark, folder), "column_name", "percentile")
     for measure in MEASURES:
-        values = np.sort([float(v) for v in moves[measure].drop_null().to_pylist() if math.isfinite(v)])
+        values = np.sort(
+            [float(v) for v in moves[measure].drop_null().to_pylist() if math.isfinite(v)]
+        )
         for percentile in sketches.PERCENTILES:
             row = found[measure, percentile]
-            assert (row["value_count"], row["min_value"], row["max_value"]) == (len(values), values[0], values[-1])
+            assert (row["value_count"], row["min_value"], row["max_value"]) == (
+                len(values), values[0], values[-1]
+            )
             places = np.flatnonzero(values == row["estimate"]) + 1
             assert np.abs(places - len(values) * percentile / 100).min() <= 0.005 * len(values) + 1

@@ -14,7 +14,16 @@ from tablelore.operators.token_search import token_neighbours, tokens_of
 from tablelore.operators.vector_search import approximate_neighbours, exact_neighbours, vectors_of
 from tablelore.plans import search, store_health
 from tablelore.sources.tables import Tables
-from tests.support import add_file, data_dir, frame, given_table, keyed, records, sql_result, unit_vectors
+from tests.support import (
+    add_file,
+    data_dir,
+    frame,
+    given_table,
+    keyed,
+    records,
+    sql_result,
+    unit_vectors,
+)
 
 BOTH_WAYS = pytest.mark.parametrize("broadcast_bytes", [0, 1 << 30], ids=["cells", "broadcast"])
 
@@ -39,7 +48,8 @@ def by_query(result):
 def clustered_rows(seed, count):
     """Vectors around 12 centres. A third are copies of one, and the last few are unusable."""
     centres, rng = np.random.default_rng(0).normal(size=(12, 64)), np.random.default_rng(seed)
-    vectors = centres[rng.integers(12, size=count)] + rng.normal(size=(count, 64)) * rng.random((count, 1))
+    vectors = centres[rng.integers(12, size=count)]
+    vectors += rng.normal(size=(count, 64)) * rng.random((count, 1))
     vectors[::3] = centres[0]
     odd = [None, [0.0] * 64, [1.0], [float("nan")] * 64, [None] + [1.0] * 63]
     everything = vectors.astype(np.float32).tolist() + odd
@@ -121,7 +131,9 @@ def scattered_rows():
     return [{"id": n, "embedding": v, "parent": str(n)} for n, v in enumerate(vectors.tolist())]
 
 
-@pytest.mark.parametrize("rows", [clustered_rows(2, 1500), scattered_rows()], ids=["copies", "scattered"])
+@pytest.mark.parametrize(
+    "rows", [clustered_rows(2, 1500), scattered_rows()], ids=["copies", "scattered"]
+)
 def test_approximate_search_adapts_to_the_data(spark, rows):
     sides = [vector_side(spark, rows, role, "parent") for role in ("query", "member")]
     vectors, tables = unit_vectors(rows, "id"), {row["id"]: row["parent"] for row in rows}
@@ -137,13 +149,18 @@ def test_answers_are_written_with_guidance_and_insights(spark, tmp_path):
     for row in sql_result(folder, "consistency_guidance"):
         answer = answers[row["request_id"]]
         assert answer["guidance"] == row["guidance"]
-        assert [m["object_id"] for m in answer["column_matches"]] == summary[row["request_id"]]["column_ids"]
-        assert (answer["pattern_insights"] is None) == (answer["search_type"] != "pattern_discovery")
+        matched = [match["object_id"] for match in answer["column_matches"]]
+        assert matched == summary[row["request_id"]]["column_ids"]
+        assert (answer["pattern_insights"] is None) == (
+            answer["search_type"] != "pattern_discovery"
+        )
 
 
 def test_comprehensive_search_lists_both_kinds_of_match(spark):
     folder = data_dir("sf0.01")
-    found = keyed(search.comprehensive_search(spark, folder), "pattern_type", "request_id", "match_rank")
+    found = keyed(
+        search.comprehensive_search(spark, folder), "pattern_type", "request_id", "match_rank"
+    )
     jobs = {"column_similarity": "column_similarity", "dataset_context": "dataset_similarity"}
     for kind, job in jobs.items():
         for row in sql_result(folder, job):

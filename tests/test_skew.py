@@ -17,7 +17,9 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 @pytest.fixture
 def rows(spark):
     """30,000 rows, of which half have the key 0."""
-    return spark.range(30_000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id % 100) AS key")
+    return spark.range(30_000, numPartitions=8).selectExpr(
+        "id", "if(id % 2 = 0, 0, id % 100) AS key"
+    )
 
 
 def final_plan(result):
@@ -57,7 +59,9 @@ def test_tiles_pair_every_row_once_and_stay_small(rows):
     left, right = rows.where("id < 400"), rows.where("id < 300").toDF("other", "key")
     sides = joins.tiled(left, right, "key", "id", "other", tile_rows=50)
     tiled = sides[0].join(sides[1], ["key", *joins.TILE]).select("id", "other")
-    assert sorted(tiled.collect()) == sorted(left.join(right, "key").select("id", "other").collect())
+    assert sorted(tiled.collect()) == sorted(
+        left.join(right, "key").select("id", "other").collect()
+    )
     for side in sides:
         assert side.groupBy("key", *joins.TILE).count().agg(F.max("count")).first()[0] < 75
 

@@ -2,8 +2,8 @@
 
 import pytest
 
+from tablelore import statements
 from tablelore.cli import jobs
-from tablelore.plans import sql
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, data_dir, records, sql_result
 
@@ -15,7 +15,7 @@ def folder(request, tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
-@pytest.mark.parametrize("name", sql.names())
+@pytest.mark.parametrize("name", statements.names())
 def test_job_equals_its_statement(spark, folder, name):
     expected = sql_result(folder, name)
     assert expected

@@ -58,10 +58,14 @@ def test_the_newest_description_wins_whenever_it_lands(spark, tmp_path, monkeypa
     monkeypatch.setattr("tablelore.sources.output.COMPACT_AT", compact_at)
     job = jobs.stream_ingest_descriptions
     found, written = fed_in_parts(spark, job, "description_files", tmp_path, monkeypatch)
-    files = sorted(given_table("description_files").to_pylist(), key=lambda f: (f["modified_at"], f["file_id"]))
+    files = sorted(
+        given_table("description_files").to_pylist(), key=lambda f: (f["modified_at"], f["file_id"])
+    )
     entries = [file | entry for file in files for entry in plain_rules.columns(file["body"])]
     newest = {(entry["parent_table"], entry["column_name"]): entry for entry in entries}
-    expected = [{name: entry[name] for name in found[0]} for key, entry in newest.items() if all(key)]
+    expected = [
+        {name: entry[name] for name in found[0]} for key, entry in newest.items() if all(key)
+    ]
     assert_same_rows(found, expected)
     failed = sum(plain_rules.sections(file["body"]) is None for file in files)
     assert written["refusals"].where("section IS NULL").count() == failed > 0
