@@ -4,6 +4,7 @@ import json
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -18,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablelore import statements
+from tablelore.cli import jobs
 from tablelore.plans.moving_company import FACTS, FACTS_SCHEMA
 from tablelore.sources import folders
 from tablelore.sources.tables import SCHEMAS
@@ -79,6 +81,20 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def job_results(
+    spark: SparkSession, folder: str, request: pytest.FixtureRequest
+) -> dict[str, Future]:
+    """Run the jobs that a module's selected tests ``name``, side by side to save time."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = sorted({item.callspec.params["name"] for item in selected})
+
+    def run(name: str) -> list[dict]:
+        return records(jobs()[name](spark, folder))
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def keyed(rows: DataFrame, *keys: str) -> dict:
     """A result by its key, which must not repeat."""
     found = records(rows)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tablelore.cli import jobs
-from tests.support import add_file, data_dir, given_table, records
+from tests.support import add_file, data_dir, given_table, job_results
 
 # Reports about a fixed set of columns or collections keep their rows.
 ROWS_OF_EMPTY_REPORTS = {
@@ -32,6 +32,11 @@ def folder(tmp_path_factory):
     return str(empty)
 
 
+@pytest.fixture(scope="module")
+def results(spark, folder, request):
+    return job_results(spark, folder, request)
+
+
 @pytest.mark.parametrize("name", sorted(jobs().keys() - {"import_databases", "export_documents"}))
-def test_job_runs_without_rows(spark, folder, name):
-    assert len(records(jobs()[name](spark, folder))) == ROWS_OF_EMPTY_REPORTS.get(name, 0)
+def test_job_runs_without_rows(results, name):
+    assert len(results[name].result()) == ROWS_OF_EMPTY_REPORTS.get(name, 0)

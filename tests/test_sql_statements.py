@@ -3,9 +3,8 @@
 import pytest
 
 from tablelore import statements
-from tablelore.cli import jobs
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_same_rows, data_dir, records, sql_result
+from tests.support import assert_same_rows, data_dir, job_results, sql_result
 
 
 @pytest.fixture(scope="module", params=["given", "odd"])
@@ -15,8 +14,13 @@ def folder(request, tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="module")
+def results(spark, folder, request):
+    return job_results(spark, folder, request)
+
+
 @pytest.mark.parametrize("name", statements.names())
-def test_job_equals_its_statement(spark, folder, name):
+def test_job_equals_its_statement(results, folder, name):
     expected = sql_result(folder, name)
     assert expected
-    assert_same_rows(records(jobs()[name](spark, folder)), expected)
+    assert_same_rows(results[name].result(), expected)
