@@ -23,6 +23,11 @@ def full_name(database: Column | str, table: Column | str) -> Column:
     return F.concat(database, F.lit("."), table)
 
 
+def table_id_of(database: Column | str, table: Column | str) -> Column:
+    """An id for a table that has none, the same whenever it is asked for."""
+    return F.shiftrightunsigned(F.xxhash64(database, table), 1)
+
+
 def qualified(name: Column, default_database: str = DEFAULT_DATABASE) -> Column:
     """The table name, behind the default database if it has no dot."""
     return F.when(name.contains("."), name).otherwise(full_name(F.lit(default_database), name))

@@ -52,7 +52,7 @@ WORDING = {
     ),
     "workflow_status": Wording(
         "dispatchers can monitor progress and find delays",
-        "How many records wait at each %s?",
+        "How many records are in each state of %s?",
         "Operations Team",
     ),
     "service_classification": Wording(

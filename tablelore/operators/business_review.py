@@ -11,7 +11,7 @@ from tablelore.functions.text import or_empty, spaced_words
 from tablelore.operators.descriptions import with_technical_checks
 from tablelore.vocabulary import GENERAL_TYPE, SEMANTIC_TYPES
 
-PASS_MARK = 7.0
+PASS_MARK = 7.5
 EXPLANATORY_WORDS = 8
 ENOUGH_QUESTIONS = 3
 ENOUGH_TRADE_WORDS = 5

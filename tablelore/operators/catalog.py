@@ -9,10 +9,11 @@ from pyspark.sql.types import DataType
 
 from tablelore.errors import NotFound
 from tablelore.functions.lists import or_no_items, ordered_list, present
-from tablelore.functions.names import document_name, full_name, split_table_name
+from tablelore.functions.names import document_name, full_name, split_table_name, table_id_of
 from tablelore.functions.text import or_empty
 from tablelore.functions.yaml_text import description_yaml
 from tablelore.operators.ranking import first_per_key, latest_per_key, with_predecessor
+from tablelore.operators.typed_values import as_warehouse_rows
 from tablelore.vocabulary import DEFAULT_DATABASE
 
 
@@ -189,6 +190,23 @@ def columns_of_frames(spark: SparkSession, tables: Mapping[str, DataFrame]) -> D
     return spark.createDataFrame(pa.Table.from_pylist(rows))
 
 
+def as_warehouse(
+    spark: SparkSession, tables: Mapping[str, DataFrame], database: str = DEFAULT_DATABASE
+) -> tuple[DataFrame, DataFrame]:
+    """Typed tables as catalog columns and text rows, for any of the warehouse operators."""
+    no_text = F.lit(None).cast("string")
+    columns = columns_of_frames(spark, tables).withColumns(
+        {
+            "table_id": table_id_of(F.lit(database), "table_name"),
+            "table_schema": F.lit(database),
+            "column_default": no_text,
+            "column_comment": no_text,
+        }
+    )
+    ids = [table_id_of(F.lit(database), F.lit(name)) for name in tables]
+    return columns, as_warehouse_rows(zip(ids, tables.values()))
+
+
 def _typed_columns() -> Column:
     """The (name, type) pairs of a version, partition keys last."""
     listed = F.concat(or_no_items("table_columns"), or_no_items("partition_keys"))

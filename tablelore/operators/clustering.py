@@ -12,7 +12,7 @@ from tablelore.functions.similarity import has_direction, length
 
 
 def cluster_embeddings(
-    objects: DataFrame, row_id: str, clusters: int = 50, max_passes: int = 12, seed: int = 0
+    objects: DataFrame, row_id: str, clusters: int = 50, max_passes: int = 10, seed: int = 0
 ) -> tuple[DataFrame, DataFrame]:
     """Cluster the objects that have a usable ``embedding``, scaled to length 1.
 
@@ -37,5 +37,6 @@ def cluster_embeddings(
         )
     )
     offset = F.zip_with(vector_to_array("unit"), "centre", lambda own, centre: own - centre)
+    # There is one centre per cluster, however many objects there are.
     placed = members.join(F.broadcast(centres), "cluster_no")
     return placed.select(row_id, "cluster_no", length(offset).alias("distance")), centres

@@ -9,7 +9,7 @@ from tablelore.cluster import checkpointed
 from tablelore.functions import json_text
 from tablelore.functions.arithmetic import total
 from tablelore.functions.lists import those_that_apply
-from tablelore.functions.text import quoted
+from tablelore.functions.text import quoted, stem
 from tablelore.operators.cells import (
     COLUMN_KEY,
     store_names,
@@ -22,6 +22,8 @@ from tablelore.operators.joins import lookup, union_all
 from tablelore.operators.ranking import first_per_key
 from tablelore.operators.store_objects import newest
 
+_CHILD = ["child_table_id", "child_position"]
+_PARENT = ["parent_table_id", "parent_position"]
 _TARGET_KEY = ["target_id", "target_position"]
 
 
@@ -111,28 +113,48 @@ def discover_foreign_keys(
     not pair everything with everything.
     """
     groups = checkpointed(_values_by_holders(columns, rows, min_values))
-    child, parent = ["child_table_id", "child_position"], ["parent_table_id", "parent_position"]
-    parents = groups.where("is_parent").select(*COLUMN_KEY, "signature").toDF(*parent, "signature")
+    parents = groups.where("is_parent").select(*COLUMN_KEY, "signature").toDF(*_PARENT, "signature")
     children = groups.where(F.col("child_values") >= min_values).where("holders > int(is_parent)")
-    children = children.withColumnsRenamed(dict(zip(COLUMN_KEY, child)))
+    children = children.withColumnsRenamed(dict(zip(COLUMN_KEY, _CHILD)))
 
     def suffices(shared: Column) -> Column:
         return shared * 100 >= F.col("child_values") * min_percent
 
-    commonest_first = Window.partitionBy(*child).orderBy(F.desc("holders"), "signature")
+    commonest_first = Window.partitionBy(*_CHILD).orderBy(F.desc("holders"), "signature")
     rarest = children.withColumn("so_far", F.sum("values").over(commonest_first))
     candidates = rarest.where(suffices(F.col("so_far"))).join(parents, "signature")
-    candidates = candidates.where(F.struct(*child) != F.struct(*parent)).select(*child, *parent)
+    candidates = candidates.where(F.struct(*_CHILD) != F.struct(*_PARENT))
     return (
-        children.join(candidates.distinct(), child)
-        .join(parents, [*parent, "signature"], "left_semi")
-        .groupBy(*child, *parent, "child_values")
+        children.join(candidates.select(*_CHILD, *_PARENT).distinct(), _CHILD)
+        .join(parents, [*_PARENT, "signature"], "left_semi")
+        .groupBy(*_CHILD, *_PARENT, "child_values")
         .agg(F.sum("values").alias("shared_values"))
         .where(suffices(F.col("shared_values")))
         .withColumn("inclusion", F.col("shared_values") / F.col("child_values"))
     )
 
 
+def suggested_links(columns: DataFrame, inclusions: DataFrame) -> DataFrame:
+    """For each child in ``discover_foreign_keys``, its likeliest parent as ``foreign_key_info``.
+
+    A parent of the same name comes first, then the one that holds most of the child's values.
+    """
+    named = store_names(columns)
+    parents = named.toDF(*_PARENT, "table", "column")
+    name = stem("column_name")
+    pairs = (
+        inclusions.withColumnsRenamed(dict(zip(_CHILD, COLUMN_KEY)))
+        .join(named, COLUMN_KEY)
+        .join(parents, _PARENT)
+        .withColumn("names_agree", (name != "") & (name == stem("column")))
+    )
+    order = [F.desc("names_agree"), F.desc("inclusion"), *_PARENT]
+    link = F.to_json(F.struct("table", "column")).alias("foreign_key_info")
+    return first_per_key(pairs, COLUMN_KEY, order).select(
+        *COLUMN_KEY, "column_name", link, "inclusion", "names_agree"
+    )
+
+
 def declared_keys(stored: DataFrame) -> DataFrame:
     """The current stored columns with the ``target_table`` and ``target_column`` they claim."""
     link = F.col("link")

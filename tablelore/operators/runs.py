@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelore.functions import reply_text
+from tablelore.functions import json_text, reply_text
 from tablelore.functions.names import document_name, file_time
 from tablelore.operators import catalog, descriptions
 from tablelore.operators.joins import lookup
@@ -99,8 +99,15 @@ def _validation_file() -> Column:
 
 def run_summaries(outcomes: DataFrame) -> DataFrame:
     """One line per run. A failed run has its reason and no findings."""
-    findings = ["full_table_name", "columns_count", "validation_status", "validation_score"]
-    return outcomes.select(
+    assessment = json_text.field(F.try_parse_json("payload"), "business_intelligence_assessment")
+    findings = [
+        "full_table_name",
+        "columns_count",
+        "validation_status",
+        "validation_score",
+        "business_assessment",
+    ]
+    return outcomes.withColumn("business_assessment", F.to_json(assessment)).select(
         *RUN_KEY,
         "status",
         *[F.when(F.col("status") == "success", F.col(name)).alias(name) for name in findings],
@@ -144,8 +151,9 @@ def run_documents(outcomes: DataFrame) -> DataFrame:
 def for_parsing(documents: DataFrame) -> DataFrame:
     """Deal runs out to all cores: parsing their text costs far more than its size suggests."""
     spark = documents.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return documents.repartition(max(tasks, spark.sparkContext.defaultParallelism), *RUN_KEY)
+    return documents.repartition(min(max(tasks, cores), 4 * cores), *RUN_KEY)
 
 
 def screened_for_publication(outcomes: DataFrame) -> DataFrame:

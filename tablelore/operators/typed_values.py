@@ -1,7 +1,7 @@
 """A typed table as long rows of (column, value), without turning the values into text."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,6 +96,21 @@ def value_hash(field: T.StructField) -> str:
     return f"if({quoted(field.name)} IS NULL, NULL, xxhash64({comparable(field)[0]}))"
 
 
+def as_warehouse_rows(tables: Iterable[tuple[Column, DataFrame]]) -> DataFrame:
+    """Typed tables, each given with its ``table_id``, as rows with every cell as text."""
+
+    def as_text(table_id: Column, table: DataFrame) -> DataFrame:
+        cells = ", ".join(f"string({comparable(field)[0]})" for field in table.schema)
+        return table.select(table_id.alias("table_id"), F.expr(f"array({cells}) AS cells"))
+
+    return union_all(as_text(*table) for table in tables).select(
+        F.monotonically_increasing_id().alias("row_id"),
+        "table_id",
+        F.localtimestamp().alias("fetched_at"),
+        "cells",
+    )
+
+
 def month_of(time_column: str) -> Column:
     """The first day of the month of a time."""
     return F.trunc(F.col(quoted(time_column)).cast("date"), "month")

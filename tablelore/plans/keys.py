@@ -32,6 +32,12 @@ def fk_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.discover_foreign_keys(*read_warehouse(spark, data_dir))
 
 
+def suggest_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest target of each discovered foreign key, in the form that descriptions take."""
+    columns, rows = read_warehouse(spark, data_dir)
+    return keys.suggested_links(columns, keys.discover_foreign_keys(columns, rows))
+
+
 def check_declared_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the primary and foreign keys that descriptions claim hold in the real rows."""
     stored = Tables(spark, data_dir)["stored_columns"]

@@ -31,8 +31,9 @@ CATEGORIES = (
 PLACES = ("origin_state", "dest_state", "origin_city")
 MANY_VALUED = ("move_id", "shipper_id", "booking_ref", "origin_zip", "crew_notes")
 
+MOVING_TABLES = ("moves", "shippers", "branches")
 SALES_TABLES = ("customer", "supplier", "part", "orders", "lineitem", "events")
-FILE_TABLES = ("moves", "shippers", "branches", "customer", "orders", "lineitem", "events")
+FILE_TABLES = (*MOVING_TABLES, "customer", "orders", "lineitem", "events")
 
 # Expected foreign keys, from child to parent.
 LINKS = (

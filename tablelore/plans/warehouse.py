@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablelore.cluster import checkpointed
-from tablelore.operators import cell_profile, discovery, sampling
+from tablelore.cluster import across_cores, checkpointed
+from tablelore.operators import catalog, cell_profile, discovery, sampling
 from tablelore.operators.cells import rows_of, table_ranges
 from tablelore.plans.inputs import COLUMN, read_enriched_values, read_warehouse
+from tablelore.plans.moving_company import MOVING_TABLES
 from tablelore.sources.output import OutputFolder
 from tablelore.sources.tables import Tables
 from tablelore.vocabulary import DEFAULT_DATABASE
@@ -133,25 +134,14 @@ def query_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.with_enrichment(columns, enriched).select(*COLUMN, "query_ready_terms")
 
 
-def table_discovery(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    tables: Sequence[str] | None = None,
-    sample_size: int = sampling.SAMPLE_SIZE,
-    default_database: str = DEFAULT_DATABASE,
+def _discovered(
+    source: Tables, columns: DataFrame, rows: DataFrame, sample_size: int, out_dir: str | None
 ) -> DataFrame:
-    """Discover the named tables, or all; one row per column. Writes ``table_reports`` as JSON.
-
-    A name is split at its first dot; one without a dot belongs to ``default_database``.
-    """
-    columns, rows = read_warehouse(spark, data_dir, tables, default_database)
-    glossary = Tables(spark, data_dir).or_empty("glossary")
     sample = checkpointed(sampling.hash_sample(rows, size=sample_size))
+    glossary = source.or_empty("glossary")
     discovered = checkpointed(discovery.discover_columns(columns, rows, sample, glossary))
     reports = discovery.table_reports(discovered, sample, sample_size)
-    folder = OutputFolder.open(spark, out_dir)
-    folder.upsert("table_reports", reports, ["table_id"], "json")
+    OutputFolder.open(source.spark, out_dir).upsert("table_reports", reports, ["table_id"], "json")
     return discovered.select(
         *COLUMN,
         "status",
@@ -164,3 +154,33 @@ def table_discovery(
         "enriched_count",
         "query_ready_terms",
     )
+
+
+def table_discovery(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tables: Sequence[str] | None = None,
+    sample_size: int = sampling.SAMPLE_SIZE,
+    default_database: str = DEFAULT_DATABASE,
+) -> DataFrame:
+    """Discover the named tables, or all; one row per column. Writes ``table_reports`` as JSON.
+
+    A name is split at its first dot; one without a dot belongs to ``default_database``.
+    """
+    columns, rows = read_warehouse(spark, data_dir, tables, default_database)
+    return _discovered(Tables(spark, data_dir), columns, rows, sample_size, out_dir)
+
+
+def file_table_discovery(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tables: Sequence[str] = MOVING_TABLES,
+    sample_size: int = sampling.SAMPLE_SIZE,
+    database: str = DEFAULT_DATABASE,
+) -> DataFrame:
+    """``table_discovery`` for typed tables that exist only as files, as tables of ``database``."""
+    source = Tables(spark, data_dir)
+    frames = {name: across_cores(source[name]) for name in tables}
+    return _discovered(source, *catalog.as_warehouse(spark, frames, database), sample_size, out_dir)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.catalog import Table
 
 from tablelore.errors import NotFound
+from tablelore.functions.names import table_id_of
 from tablelore.functions.text import quoted
-from tablelore.operators.joins import union_all
-from tablelore.operators.typed_values import comparable
+from tablelore.operators.typed_values import as_warehouse_rows
 
 _LISTING_SCHEMA = """
     database_name string, table_name string, table_comment string, details string,
@@ -28,26 +28,22 @@ def _tables(spark: SparkSession, databases: Sequence[str]) -> Iterator[tuple[str
             yield database, table, f"{quoted(database)}.{quoted(table.name)}"
 
 
-def _table_id(database: Column | str, table: Column | str) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(database, table), 1).alias("table_id")
-
-
 def list_tables(spark: SparkSession, databases: Sequence[str]) -> DataFrame:
     """What the catalog says about each table of some databases. No table's rows are read."""
 
     def described(database: str, table: Table, identifier: str) -> tuple:
         fields = spark.table(identifier).schema
+        defaults = {field.name: field.metadata.get("CURRENT_DEFAULT") for field in fields}
         columns = [
-            (c.name, c.dataType, c.description, c.nullable, c.isPartition, default)
+            (c.name, c.dataType, c.description, c.nullable, c.isPartition, defaults[c.name])
             for c in spark.catalog.listColumns(identifier)
-            for default in [fields[c.name].metadata.get("CURRENT_DEFAULT")]
         ]
         details = spark.sql(f"DESCRIBE EXTENDED {identifier} AS JSON").first()[0]
         return database, table.name, table.description, details, columns
 
     listing = [described(*found) for found in _tables(spark, databases)]
     tables = spark.createDataFrame(listing, _LISTING_SCHEMA)
-    return tables.select(_table_id("database_name", "table_name"), "*")
+    return tables.withColumn("table_id", table_id_of("database_name", "table_name"))
 
 
 def catalog_entries(listing: DataFrame) -> DataFrame:
@@ -91,16 +87,7 @@ def schema_columns(listing: DataFrame) -> DataFrame:
 
 def warehouse_rows(spark: SparkSession, databases: Sequence[str]) -> DataFrame:
     """The rows of all tables of some databases as ``warehouse_rows``, every cell as text."""
-
-    def as_text(database: str, table: Table, identifier: str) -> DataFrame:
-        rows = spark.table(identifier)
-        cells = ", ".join(f"string({comparable(field)[0]})" for field in rows.schema)
-        table_id = _table_id(F.lit(database), F.lit(table.name))
-        return rows.select(table_id, F.expr(f"array({cells}) AS cells"))
-
-    return union_all(as_text(*found) for found in _tables(spark, databases)).select(
-        F.monotonically_increasing_id().alias("row_id"),
-        "table_id",
-        F.localtimestamp().alias("fetched_at"),
-        "cells",
+    return as_warehouse_rows(
+        (table_id_of(F.lit(database), F.lit(table.name)), spark.table(identifier))
+        for database, table, identifier in _tables(spark, databases)
     )

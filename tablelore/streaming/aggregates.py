@@ -16,7 +16,7 @@ from tablelore.operators.cells import COLUMN_KEY, cells
 from tablelore.operators.joins import union_all
 from tablelore.operators.typed_profile import with_statistics
 
-# The position under which a table's rows are counted, beside those of its columns.
+# The position under which a table's rows are counted; its columns start at 1.
 ROWS_POSITION = 0
 DAY_KEY = ["event_day", "column_name"]
 
@@ -38,8 +38,10 @@ def cell_tallies(rows: DataFrame) -> DataFrame:
     """What each micro-batch changes about the cells of each table and position.
 
     That is a row with the running ``non_null_count``, and a row without one for every value that
-    is new. Values are aggregated rather than deduplicated because only an aggregate thins them out
-    before its shuffle; a value is new if all its sightings carry the same micro-batch's time.
+    is new.
+
+    Values are aggregated rather than deduplicated because only an aggregate thins them out before
+    its shuffle. A value is new if all its sightings carry the same micro-batch's time.
     """
     value = F.col("cell_value").cast("binary")
     digest = F.when(F.length(value) < 32, value).otherwise(F.unhex(F.sha2(value, 256)))

@@ -14,6 +14,7 @@ ROWS_OF_EMPTY_REPORTS = {
     "column_reports": 26,
     "column_stats": 26,
     "correlation_pairs": 21,
+    "file_table_discovery": 50,
     "file_table_schemas": 78,
     "fk_inclusion": 7,
     "nested_column_profile": 11,

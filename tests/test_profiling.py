@@ -171,6 +171,24 @@ def test_the_report_on_one_table(spark, tmp_path):
     assert (reports["db.x.y"]["status"], reports["db.x.y"]["sample_preview"]) == ("schema_only", [])
 
 
+def test_typed_files_are_discovered_like_warehouse_tables(spark, tmp_path):
+    warehouse.file_table_discovery(spark, data_dir("sf0.01"), str(tmp_path))
+    reports = keyed(Tables(spark, str(tmp_path))["table_reports"], "full_table_name")
+    meanings = {}
+    for name in ("moves", "shippers", "branches"):
+        table, report = given_table(name), reports[f"haul_core.{name}"]
+        assert [column["column_name"] for column in report["column_analysis"]] == table.column_names
+        for column, values in zip(report["column_analysis"], table.columns):
+            enriched = column["enriched_values"]
+            meanings[name, column["column_name"]] = {v["business_meaning"] for v in enriched}
+            if str(values.type) == "string":
+                counts = Counter(sorted(values.drop_null().to_pylist()))
+                expected = [pair for pair in counts.most_common(50) if pair[0]]
+                assert [(v["value"], v["frequency"]) for v in enriched] == expected
+    assert meanings["branches", "is_active"] == {"Active Branch", "Inactive Branch"}
+    assert reports["haul_core.moves"]["sample_size_actual"] == 100
+
+
 def test_random_samples_have_the_right_size_and_repeat(spark):
     rows = spark.range(60_000).selectExpr("id AS row_id", "if(id < 4000, -1, id % 200) AS table_id")
     sample = set(sampling.bernoulli_sample(rows).collect())

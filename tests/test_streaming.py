@@ -1,8 +1,12 @@
 """Streams fed in shuffled parts, with stops before and after a commit, against the whole table."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 
+from tablelore.sources.output import OutputFolder
 from tablelore.sources.tables import Tables
 from tablelore.streaming import jobs
 from tests import plain_rules
@@ -41,11 +45,36 @@ def fed_in_parts(spark, job, table_name, folder, monkeypatch):
     ],
 )
 def test_order_and_restarts_change_nothing(spark, tmp_path, monkeypatch, job, table):
+    monkeypatch.setattr("tablelore.sources.output.COMPACT_AT", 2)
     add_file(tmp_path, "schema_columns", given_table("schema_columns"))
     found, _ = fed_in_parts(spark, job, table, tmp_path, monkeypatch)
     assert_same_rows(found, sql_result(data_dir("sf0.01"), job.__name__))
 
 
+def test_a_watching_stream_takes_in_files_as_they_land(spark, tmp_path):
+    replies, folder = given_table("agent_replies"), OutputFolder(spark, str(tmp_path / "out"))
+    source = add_file(tmp_path, "agent_replies", replies.slice(0, 300))
+    add_file(tmp_path / "later", "agent_replies", replies.slice(300))
+    (later,) = tmp_path.glob("later/*/*")
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while folder.position("run_status") < number:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(jobs.stream_run_progress, spark, source, folder.root, every="1 second")
+        try:
+            wait_for_batch(0)
+            later.rename(tmp_path / "agent_replies.parquet" / "later.parquet")
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(records(job.result()), sql_result(data_dir("sf0.01"), "stream_run_progress"))
+
+
 def test_late_rows_are_set_aside_once(spark, tmp_path, monkeypatch):
     found, written = fed_in_parts(spark, jobs.stream_daily_quality, "moves", tmp_path, monkeypatch)
     assert_same_rows(found, sql_result(data_dir("sf0.01"), "stream_daily_quality"))
