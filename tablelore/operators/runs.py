@@ -153,7 +153,8 @@ def for_parsing(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     cores = spark.sparkContext.defaultParallelism
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return documents.repartition(min(max(tasks, cores), 4 * cores), *RUN_KEY)
+    # By the key itself, Spark could drop the step and then merge the partitions for being small.
+    return documents.repartition(min(max(tasks, cores), 4 * cores), F.xxhash64(*RUN_KEY))
 
 
 def screened_for_publication(outcomes: DataFrame) -> DataFrame:

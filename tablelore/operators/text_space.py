@@ -49,6 +49,13 @@ def _add_rows(
     sums[distinct] += np.add.reduceat(table[sources[order]], starts)
 
 
+def _spread(buckets: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Rows for some buckets as a table over all buckets, with zeros for the others."""
+    table = np.zeros((BUCKETS, *rows.shape[1:]), np.float32)
+    table[buckets] = rows
+    return table
+
+
 def _as_lists(matrix: np.ndarray, mask: np.ndarray | None = None) -> pa.ListArray:
     offsets = np.arange(0, matrix.size + 1, DIMENSIONS, dtype=np.int32)
     nulls = None if mask is None else pa.array(mask)
@@ -80,8 +87,8 @@ class TextSpace:
         own = np.random.default_rng(seed).normal(size=(len(buckets), DIMENSIONS)) / DIMENSIONS**0.5
         basis = own
         for _ in range(passes):
-            company = cls(buckets, basis * weights)._company(texts, weights[:, 0])
-            found = np.linalg.qr(company[buckets] * weights).Q
+            contexts = cls(buckets, basis * weights)._context_sums(texts, weights[:, 0])
+            found = np.linalg.qr(contexts[buckets] * weights).Q
             basis = np.pad(found, ((0, 0), (0, DIMENSIONS - found.shape[1])))
         return cls(buckets, ((basis + _OWN_DIRECTION * own) * weights).astype(np.float32))
 
@@ -114,29 +121,22 @@ class TextSpace:
         result = texts.drop("words").withColumn(name, F.lit(None).cast("array<float>"))
         return texts.mapInArrow(vectors, result.schema)
 
-    def _company(self, texts: DataFrame, weights: np.ndarray) -> np.ndarray:
+    def _context_sums(self, texts: DataFrame, weights: np.ndarray) -> np.ndarray:
         """For each bucket, the sum of the vectors of its texts; every text weighs the same."""
         shared = texts.sparkSession.sparkContext.broadcast((self.buckets, self.directions, weights))
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             buckets, *tables = shared.value
             directions, weight = (_spread(buckets, table) for table in tables)
-            company = np.zeros((BUCKETS, DIMENSIONS))
+            contexts = np.zeros((BUCKETS, DIMENSIONS))
             for block, words, rows in _blocks(batches):
                 sums = np.zeros((len(block), DIMENSIONS))
                 _add_rows(sums, rows, directions, words)
                 squares = np.bincount(rows, weight[words] ** 2, minlength=len(block))
-                _add_rows(company, words, sums / np.where(squares > 0, squares, 1)[:, None], rows)
-            met = buckets[company[buckets].any(axis=1)]
-            yield pa.record_batch({"bucket": met, "direction": _as_lists(company[met])})
+                _add_rows(contexts, words, sums / np.where(squares > 0, squares, 1)[:, None], rows)
+            met = buckets[contexts[buckets].any(axis=1)]
+            yield pa.record_batch({"bucket": met, "direction": _as_lists(contexts[met])})
 
         sums = ", ".join(f"sum(direction[{axis}])" for axis in range(DIMENSIONS))
         parts = texts.select("words").mapInArrow(partial_sums, MODEL_SCHEMA)
         return _as_matrix(parts.groupBy("bucket").agg(F.expr(f"array({sums}) AS direction")))
-
-
-def _spread(buckets: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Rows for some buckets as a table over all buckets, with zeros for the others."""
-    table = np.zeros((BUCKETS, *rows.shape[1:]), np.float32)
-    table[buckets] = rows
-    return table

@@ -1,5 +1,6 @@
 """Exact profiles of typed tables: counts, top values, grades and reports."""
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,8 @@ from tablelore.operators.joins import lookup, union_all
 from tablelore.operators.ranking import top_per_key
 from tablelore.operators.typed_values import listed, shown_values, slots_of, value_counts
 
+logger = logging.getLogger(__name__)
+
 TOP_VALUES = 20
 
 
@@ -88,12 +91,12 @@ def grouped_statistics(table: DataFrame, group: str) -> DataFrame:
     return lookup(by_group, overall, ["column_name"])
 
 
-def profile_columns(
+def distributions(
     table: DataFrame, columns: Sequence[str] | None = None, top: int = TOP_VALUES
 ) -> DataFrame:
-    """The full profile of each column: statistics, ``top_values``, their coverage and insights.
+    """Each column's counts, its ``top_values`` with their percentages, and their coverage.
 
-    The statistics and the top values come from the same shuffle of value counts.
+    The counts and the top values come from the same shuffle.
     """
     counts = _counts_of_every_column(table, columns or table.columns)
     order = [F.desc("is_value"), F.desc("frequency"), *slots_of(counts)]
@@ -111,14 +114,20 @@ def profile_columns(
 
     values = or_no_items("top")
     coverage = F.aggregate(values, F.lit(0).cast("bigint"), lambda sum_, value: sum_ + share(value))
-    profile = with_statistics(profile).withColumns(
+    return profile.withColumns(
         {
             "top_values": F.transform(values, lambda v: v.withField("percentage", share(v) / 100)),
             "value_count": F.size(values),
             "top_values_coverage": coverage / 100,
         }
-    )
-    return with_insights(profile.drop("top"))
+    ).drop("top")
+
+
+def profile_columns(
+    table: DataFrame, columns: Sequence[str] | None = None, top: int = TOP_VALUES
+) -> DataFrame:
+    """The full profile of each column: its distribution, its statistics and the insights."""
+    return with_insights(with_statistics(distributions(table, columns, top)))
 
 
 def _as_reports(profile: DataFrame) -> DataFrame:
@@ -163,6 +172,7 @@ def column_reports(
     reports = [_as_reports(profile)]
     if unknown := [name for name in wanted if name not in present]:
         reason = "there is no such table" if table is None else "the table has no such column"
+        logger.warning("Cannot profile %s of %s: %s", ", ".join(unknown), table_name, reason)
         failure = {"status": F.lit("failed"), "error": F.lit(reason)}
         reports.append(listed(spark, column_name=unknown).withColumns(failure))
     return union_all(reports).select(F.lit(table_name).alias("table_name"), "*")

@@ -63,8 +63,8 @@ def value_distribution(
     spark: SparkSession, data_dir: str, table: str = FACTS, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """The 20 most frequent values of each column, with their percentage of all rows."""
-    profile = typed_profile.profile_columns(Tables(spark, data_dir)[table], columns)
-    return profile.select("column_name", F.inline("top_values"))
+    distributions = typed_profile.distributions(Tables(spark, data_dir)[table], columns)
+    return distributions.select("column_name", F.inline("top_values"))
 
 
 def top_values_all_columns(

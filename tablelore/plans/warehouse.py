@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablelore.cluster import across_cores, checkpointed
+from tablelore.cluster import checkpointed
 from tablelore.operators import catalog, cell_profile, discovery, sampling
 from tablelore.operators.cells import rows_of, table_ranges
 from tablelore.plans.inputs import COLUMN, read_enriched_values, read_warehouse
@@ -182,5 +182,5 @@ def file_table_discovery(
 ) -> DataFrame:
     """``table_discovery`` for typed tables that exist only as files, as tables of ``database``."""
     source = Tables(spark, data_dir)
-    frames = {name: across_cores(source[name]) for name in tables}
+    frames = {name: source[name] for name in tables}
     return _discovered(source, *catalog.as_warehouse(spark, frames, database), sample_size, out_dir)

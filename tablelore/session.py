@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partition of a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Text rules and vector blocks cost far more per byte than Spark assumes in merging partitions.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams remember every id and value, which must not have to fit the executors' heaps.
