@@ -1,6 +1,7 @@
 """Making use of the cluster: its shared folder, and all of its cores."""
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def reread(rows: DataFrame) -> DataFrame:
+    """``checkpointed`` for what a loop carries from pass to pass: written as a table and read back.
+
+    A checkpoint inherits Spark's estimate of its size, which joins raise to a power in every pass
+    until planning stalls on the digits. A written table has its real size.
+    """
+    path = f"{shared_folder(rows.sparkSession)}/pass-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def across_cores(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if its files give fewer tasks, ahead of costly work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

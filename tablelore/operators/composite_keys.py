@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelore.cluster import checkpointed
+from tablelore.cluster import checkpointed, reread
 from tablelore.operators.cell_profile import count_figures
 from tablelore.operators.cells import COLUMN_KEY, rows_of, value_counts, with_figures
 from tablelore.operators.joins import attach, union_all
@@ -126,7 +126,7 @@ def _wider_keys(rows: DataFrame, tables: DataFrame, sample_rows: int) -> Iterato
     sample = top_per_key(open_rows, ["table_id"], draw, sample_rows, "_place").drop("_place")
     wanted = _FIRST_PROPOSALS
     while True:
-        sample = checkpointed(sample)
+        sample = reread(sample)
         proposals = checkpointed(_proposals(sample, tables, wanted).where("size(candidates) > 0"))
         is_whole = F.col("total_rows") <= sample_rows
         yield proposals.where(is_whole).selectExpr("table_id", "candidates[0] AS key_positions")
@@ -136,7 +136,7 @@ def _wider_keys(rows: DataFrame, tables: DataFrame, sample_rows: int) -> Iterato
         verdicts = checkpointed(_verdicts(rows, untested))
         holds = verdicts.where(F.isnull("clash") & (F.size("candidate") <= MAX_KEY_SIZE))
         yield holds.selectExpr("table_id", "candidate AS key_positions")
-        tables = checkpointed(untested.drop("candidates").join(holds, "table_id", "left_anti"))
+        tables = reread(untested.drop("candidates").join(holds, "table_id", "left_anti"))
         if tables.isEmpty():
             return
         clashing = verdicts.select("table_id", F.explode("clash").alias("row_id"))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelore.cluster import checkpointed
+from tablelore.cluster import checkpointed, reread
 from tablelore.operators.joins import TILE, lookup, tiled, union_all
 
 # A tile of a hub joins this many ways in with this many ways out.
@@ -59,7 +59,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = [_ranked(end, seed).alias(end) for end in ("source", "target")]
         open_edges = edges.where("source != target").select("source", "target").distinct()
         stars = open_edges.select(ends).mapInArrow(_as_stars, "source string, target string")
-        stars = checkpointed(stars)
+        stars = reread(stars)
         if stars.isEmpty():
             break
         leaders = (
@@ -90,7 +90,7 @@ def shortest_paths(edges: DataFrame, tile_rows: int = _PATH_TILE_ROWS) -> DataFr
     known distance, by continuing only the longest known paths with all known ones.
     """
     links = edges.where("source != target").select("source", "target").distinct()
-    known = checkpointed(links.withColumns({"hops": F.lit(1), "next_node": F.col("target")}))
+    known = reread(links.withColumns({"hops": F.lit(1), "next_node": F.col("target")}))
     for reach in (2**doublings for doublings in count()):
         paths, longest = known.agg(F.count("*"), F.max("hops")).first()
         if longest != reach:
@@ -104,4 +104,4 @@ def shortest_paths(edges: DataFrame, tile_rows: int = _PATH_TILE_ROWS) -> DataFr
         longer = heads.join(tails, keys).where("source != target").select(known.columns)
         best = F.min(F.struct("hops", "next_node")).alias("best")
         shortest = union_all([known, longer]).groupBy("source", "target").agg(best)
-        known = checkpointed(shortest.select("source", "target", "best.*"))
+        known = reread(shortest.select("source", "target", "best.*"))

@@ -53,6 +53,12 @@ def test_components(spark, edges_per_batch):
     assert together == breadth_first(edges + [edge[::-1] for edge in edges]).keys()
 
 
+def test_size_estimates_do_not_compound_from_pass_to_pass(spark):
+    chain = spark.range(20).selectExpr("string(id) AS source", "string(id + 1) AS target")
+    plan = shortest_paths(chain)._jdf.queryExecution().optimizedPlan()
+    assert plan.stats().sizeInBytes() < 1_000_000
+
+
 @pytest.mark.parametrize("tile_rows", [8, 100_000])
 def test_shortest_paths(spark, tile_rows):
     edges = make_edges()
