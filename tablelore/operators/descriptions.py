@@ -30,8 +30,9 @@ def parse(documents: DataFrame) -> DataFrame:
 
     def decode_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            records = [decode(body) for body in batch["body"].to_pylist()]
-            fields = pa.RecordBatch.from_pylist(records, arrow_schema)
+            bodies = batch["body"].to_pylist()
+            records = {body: decode(body) for body in set(bodies)}
+            fields = pa.RecordBatch.from_pylist([records[body] for body in bodies], arrow_schema)
             others = batch.drop_columns("body")
             yield pa.record_batch(
                 others.columns + fields.columns, names=others.column_names + fields.column_names

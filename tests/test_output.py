@@ -86,6 +86,17 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+@pytest.mark.parametrize("conf", [{"spark.checkpoint.dir": "hdfs:///shared"}, {}])
+def test_a_temporary_folder_is_used_only_where_none_is_named(conf, monkeypatch):
+    monkeypatch.setattr("tempfile.mkdtemp", lambda prefix: "temporary")
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    found = shared_folder(SimpleNamespace(sparkContext=context, conf=conf))
+    assert found == conf.get("spark.checkpoint.dir", "temporary")
+
+
 def test_exported_files_read_back(spark, tmp_path):
     target = tmp_path / "with space"
     documents = frame(
