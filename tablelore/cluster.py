@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors can reach.
@@ -28,14 +32,27 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query inside at its end, not at some later time."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def reread(rows: DataFrame) -> DataFrame:
-    """``checkpointed`` for what a loop carries from pass to pass: written as a table and read back.
+    """``checkpointed`` for large rows and for loops: written as a table and read back.
 
     A checkpoint inherits Spark's estimate of its size, which joins raise to a power in every pass
-    until planning stalls on the digits. A written table has its real size.
+    until planning stalls on the digits. A written table has its real size, is compressed, and is
+    read column by column.
     """
     path = f"{shared_folder(rows.sparkSession)}/pass-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,7 +1,7 @@
 """Small building blocks for array columns."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,11 @@ def constant(value: Sequence | Mapping, sql_type: str = "array<string>") -> Colu
     return F.from_json(F.lit(json.dumps(value)), sql_type)
 
 
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often and deep the body reads it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def or_no_items(items: Column | str) -> Column:
     """The list, or an empty one for null."""
     return F.coalesce(items, F.array())

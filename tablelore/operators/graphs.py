@@ -1,8 +1,9 @@
-"""Connected components and shortest paths over a table of ``source`` and ``target`` names."""
+"""Connected components and shortest paths over a table of ``source`` and ``target`` nodes."""
 
 from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tablelore.operators.joins import TILE, lookup, tiled, union_all
 
 # A tile of a hub joins this many ways in with this many ways out.
 _PATH_TILE_ROWS = 4096
+_FINAL_EDGES = 500_000
 
 
 def _ranked(node: str, seed: int) -> Column:
@@ -19,27 +21,20 @@ def _ranked(node: str, seed: int) -> Column:
     return F.struct(F.xxhash64(node, F.lit(seed)).alias("priority"), F.col(node).alias("name"))
 
 
-def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Combine the edges of each batch: link every node straight to the first one it reaches."""
-    for batch in batches:
-        parent = {}
-
-        def root(node: tuple) -> tuple:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for edge in batch.to_pylist():
-            first, second = sorted(root(tuple(end.values())) for end in edge.values())
-            parent[second] = first
-        spokes = [node for node in parent if parent[node] != node]
-        yield pa.record_batch(
-            {
-                "source": pa.array([name for _, name in spokes], pa.string()),
-                "target": pa.array([root(node)[1] for node in spokes], pa.string()),
-            }
-        )
+def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The components of the few edges that contraction has left, by hooking and pointer jumping."""
+    if not (batches := list(batches)):
+        return
+    ends = [batch[end] for end in ("source", "target") for batch in batches]
+    nodes = pa.concat_arrays(ends).dictionary_encode()
+    source, target = nodes.indices.to_numpy().reshape(2, -1)
+    root = np.arange(len(nodes.dictionary))
+    while (source != target).any():
+        np.minimum.at(root, np.maximum(source, target), np.minimum(source, target))
+        while (root[root] != root).any():
+            root = root[root]
+        source, target = root[source], root[target]
+    yield pa.record_batch({"node": nodes.dictionary, "component": nodes.dictionary.take(root)})
 
 
 def _relabelled(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -47,29 +42,28 @@ def _relabelled(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return renamed.withColumn(column, F.coalesce("_leader", column)).select(rows.columns)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, final_edges: int = _FINAL_EDGES) -> DataFrame:
     """Each ``node`` that has an edge to another, with a ``component``: one of its members.
 
     Randomized contraction: every node merges into the first of its neighbours and itself, which
     removes a constant share of the nodes per pass whatever the diameter. A hub only ever takes
-    part in a minimum and in joins, never in a list.
+    part in a minimum and in joins, never in a list. One task settles the last ``final_edges``.
     """
     passes = []
     for seed in count():
-        ends = [_ranked(end, seed).alias(end) for end in ("source", "target")]
-        open_edges = edges.where("source != target").select("source", "target").distinct()
-        stars = open_edges.select(ends).mapInArrow(_as_stars, "source string, target string")
-        stars = reread(stars)
-        if stars.isEmpty():
+        edges = reread(edges.where("source != target").select("source", "target").distinct())
+        if edges.count() <= final_edges:
             break
+        ends = [_ranked(end, seed).alias(end) for end in ("source", "target")]
         leaders = (
-            stars.select(F.explode(F.array("source", "target")).alias("node"), *ends)
+            edges.select(F.explode(F.array("source", "target")).alias("node"), *ends)
             .groupBy("node")
             .agg(F.min(F.least("source", "target"))["name"].alias("component"))
         )
-        passes.append(checkpointed(leaders))
-        edges = _relabelled(_relabelled(stars, "source", passes[-1]), "target", passes[-1])
-    components = passes.pop() if passes else stars.toDF("node", "component")
+        passes.append(reread(leaders))
+        edges = _relabelled(_relabelled(edges, "source", passes[-1]), "target", passes[-1])
+    schema = edges.toDF("node", "component").schema
+    components = reread(edges.coalesce(1).mapInArrow(_settled, schema))
     while passes:
         components = _relabelled(passes.pop(), "component", components)
     return components

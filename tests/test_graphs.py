@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from tablelore.operators.graphs import connected_components, shortest_paths
-from tests.support import frame, keyed, settings
+from tests.support import frame, keyed
 
 
 def make_edges():
@@ -37,13 +37,11 @@ def breadth_first(edges):
     return paths
 
 
-@pytest.mark.parametrize("edges_per_batch", ["2", "10000"])
-def test_components(spark, edges_per_batch):
+@pytest.mark.parametrize("final_edges", [0, 40, 10_000])
+def test_components(spark, final_edges):
     edges = make_edges()
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
-        found = keyed(
-            connected_components(frame(spark, "source string, target string", edges)), "node"
-        )
+    rows = frame(spark, "source string, target string", edges)
+    found = keyed(connected_components(rows, final_edges), "node")
     together = {
         (a, b)
         for a in found
