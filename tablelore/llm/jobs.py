@@ -4,13 +4,29 @@ The folder holds ``documents`` (doc_id, text, source), and for the jobs that nee
 (doc_id, quality, toxic) and ``benchmark`` (item_id, text). Each job reports on every document.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelore.cluster import across_cores
 from tablelore.functions.text import or_empty
-from tablelore.llm import mixing, quality_rules, sharding
+from tablelore.llm import (
+    decontamination,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality_rules,
+    secret_scan,
+    sharding,
+)
+from tablelore.llm.linear_model import LinearModel, with_scores
+from tablelore.llm.personal_examples import examples_from_corpus
+from tablelore.llm.personal_formats import STRICT_KINDS
+from tablelore.llm.quality_classifier import train_quality_model
 from tablelore.llm.rows import word_count
+from tablelore.llm.toxicity import train_toxicity_model
 from tablelore.sources.tables import Tables
 
 SHARDS = 40
@@ -65,3 +81,85 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = docs.select("doc_id", "source", word_count("text").alias("size"))
     planned = mixing.plan_mix(sized, SOURCE_WEIGHTS, size=F.col("size"))
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of exact and near copies: 5-word shingles, similarity 0.75 or more."""
+    docs = _documents(spark, data_dir)
+    return near_duplicates.near_duplicate_groups(docs).select("doc_id", "n_shingles", "component_id")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the lines whose words are 75% similar to those of an earlier line."""
+    cleaned = line_dedup.drop_similar_lines(_documents(spark, data_dir).select("doc_id", "text"))
+    removed = F.size("removed_lines").cast("long").alias("n_removed")
+    return cleaned.select("doc_id", removed, "removed_lines", "text")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and the highest similarity."""
+    benchmark = Tables(spark, data_dir)["benchmark"]
+    return decontamination.flag_contamination(_documents(spark, data_dir), benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("long").alias("n_items"),
+        F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+    )
+
+
+def _span_report(found: DataFrame, rule_kinds: Sequence[str]) -> DataFrame:
+    """Counts and a digest of the fixed rules' spans, and all spans as ``kind:start:end,...``."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span["kind"] == kind)).cast("long")
+
+    by_rule = F.filter("spans", lambda span: span["score"].isNull())
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in rule_kinds],
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has personal data. The model learns from invented examples."""
+    docs = _documents(spark, data_dir)
+    model = personal_data.train_span_model(examples_from_corpus(docs))
+    return _span_report(personal_data.find_personal_data(docs, model), STRICT_KINDS)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has credentials. The model learns identifiers from the corpus's words."""
+    docs = _documents(spark, data_dir)
+    model = secret_scan.train_randomness_model(secret_scan.samples_from_corpus(docs))
+    return _span_report(secret_scan.find_secrets(docs, model), secret_scan.RULE_KINDS)
+
+
+def _score_report(
+    spark: SparkSession,
+    data_dir: str,
+    train: Callable[[DataFrame, DataFrame], LinearModel],
+    threshold: float,
+) -> DataFrame:
+    """Score all documents by a model that has not seen the labels of a ``held_out`` fifth."""
+    docs = _documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = train(docs, Tables(spark, data_dir)["labels"].where(~held_out))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return with_scores(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic; it is ``predicted`` so from 0.5."""
+    return _score_report(spark, data_dir, train_toxicity_model, threshold=0.5)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality; it is ``predicted`` so from 0.3."""
+    return _score_report(spark, data_dir, train_quality_model, threshold=0.3)
