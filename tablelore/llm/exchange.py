@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame
 from tablelore.cluster import releasing_shuffles
 from tablelore.llm.arrays import run_starts
 
+SECTIONS = "section int, numbers binary"
+_SECTIONS = 64
+
 
 def parcels(blocks: np.ndarray, labels: dict, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row per ``block`` to shuffle by: the ``labels``, and its share of each column as bytes."""
@@ -42,3 +45,21 @@ def cell_table(rows: DataFrame, cells: int, *aggregates: Column) -> list[np.ndar
     for table, column in zip(tables, columns):
         table[filled.to_numpy()] = column.to_numpy()
     return tables
+
+
+def sections(table: np.ndarray) -> pa.RecordBatch:
+    """A task's well-filled table as rows of ``SECTIONS``, to be ``summed``."""
+    pieces = [piece.tobytes() for piece in np.array_split(table, _SECTIONS)]
+    return pa.record_batch({"section": np.arange(_SECTIONS, dtype=np.int32), "numbers": pieces})
+
+
+def summed(rows: DataFrame, cells: int, dtype: type) -> np.ndarray:
+    """The sum of the tables of that many ``cells`` that a bounded number of tasks have made."""
+
+    def add(pieces: pa.Table) -> pa.Table:
+        total = opened(pieces["numbers"], dtype).reshape(len(pieces), -1).sum(axis=0, dtype=dtype)
+        return pa.table({"section": pieces["section"][:1], "numbers": [total.tobytes()]})
+
+    with releasing_shuffles(rows.sparkSession):
+        totals = rows.groupBy("section").applyInArrow(add, SECTIONS).toArrow().sort_by("section")
+    return opened(totals["numbers"], dtype) if len(totals) else np.zeros(cells, dtype)

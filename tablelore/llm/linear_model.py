@@ -24,6 +24,8 @@ from tablelore.operators.ranking import first_per_key
 
 # The cell that every text has, with value 1.
 BIAS = 0
+# So much text at a time keeps the work in the processor's cache.
+PORTION_BYTES = 1 << 15
 _LEARNER_ROWS, _LEARNER_BYTES = 8192, 32 << 20
 # A learner with few examples goes through them again, up to so many updates or passes.
 _UPDATES_PER_EPOCH, _MAX_PASSES = 4096, 20
@@ -78,44 +80,49 @@ class Ftrl:
 
 
 def counted_cells(grams: list[Lists], bits: int) -> tuple[Lists, np.ndarray]:
-    """Each text's distinct cells, from lists of hashed n-grams, and how often it has each."""
-    texts = np.arange(len(grams[0].bounds))
-    keys = [texts[:-1] << bits | BIAS]
-    for own in grams:
-        cells = np.maximum((own.values >> 64 - bits).view(np.int64), BIAS + 1)
-        keys.append(np.repeat(texts[:-1] << bits, own.sizes()) | cells)
-    keys = np.sort(np.concatenate(keys, dtype=np.min_scalar_type(len(texts) << bits), casting="unsafe"))
+    """Each text's distinct cells, from several lists of them, and how often it has each."""
+    texts = np.arange(len(grams[0].bounds)) << bits
+    keys = [texts[:-1] | BIAS, *(texts[:-1].repeat(own.sizes()) | own.values for own in grams)]
+    keys = np.sort(np.concatenate(keys, dtype=np.min_scalar_type(texts[-1]), casting="unsafe"))
     starts = np.flatnonzero(run_starts(keys))
     distinct = keys[starts].astype(np.int64)
-    cells = Lists(distinct & (1 << bits) - 1, np.searchsorted(distinct, texts << bits))
+    cells = Lists(distinct & (1 << bits) - 1, np.searchsorted(distinct, texts))
     return cells, np.diff(starts, append=len(keys))
 
 
-def featurized(texts: pa.Array, featurize: Featurizer) -> Iterator[tuple[slice, Features]]:
-    """The features of a few texts at a time, which keeps the work in the processor's cache."""
-    return ((part, featurize(texts[part])) for part in text_portions(texts, 1 << 15))
+def _featurized(texts: pa.Array, featurize: Featurizer) -> Iterator[tuple[slice, Features]]:
+    return ((part, featurize(texts[part])) for part in text_portions(texts, PORTION_BYTES))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """The ``text`` and ``label`` of at most ``max_rows`` labelled ids, with a random ``lot``.
+    """Each distinct ``text`` of at most ``max_rows`` labelled ids, its ``label`` and a ``lot``.
 
-    Labels other than 0 and 1 are ignored, and an id with several gets their mean. An id with
-    several texts gives one of them.
+    Labels other than 0 and 1 are ignored. Where an id or a text has both, most decide; a tie is 1.
     """
-    value = F.col(label).cast("double")
-    known = labels.where(value.isin(0, 1)).groupBy("doc_id").agg(F.avg(value).alias("label"))
+    majority = (F.avg("label") >= 0.5).cast("long").alias("label")
+    marks = labels.select("doc_id", F.col(label).cast("double").alias("label"))
+    known = marks.where("label IN (0, 1)").groupBy("doc_id").agg(majority)
     chosen = small_if_measured(bounded_sample(known, uniform("doc_id"), max_rows))
-    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("lot"))
-    return reread(first_per_key(rows.join(chosen, "doc_id"), ["doc_id"], ["lot"]).drop("doc_id"))
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("text").agg(majority)
+    return reread(texts.withColumn("lot", F.xxhash64("text")))
 
 
-def _epoch(examples: pa.Table, start: np.ndarray, featurize: Featurizer, ftrl: Ftrl) -> pa.Table:
+def learners_for(examples: DataFrame) -> int:
+    """Among how many tasks to deal the examples, so that each can hold its share."""
+    rows, size = examples.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    return math.ceil(max(rows / _LEARNER_ROWS, (size or 0) / _LEARNER_BYTES, 1))
+
+
+def _epoch(
+    examples: pa.Table, start: np.ndarray, scale: np.ndarray, featurize: Featurizer, ftrl: Ftrl
+) -> pa.Table:
     """One learner's change of the state, by cell. The bias's row also has the mean loss."""
     examples, state = examples.sort_by("lot"), start.astype(np.float64)
     texts, labels = examples["text"].combine_chunks(), examples["label"].to_numpy()
     for _ in range(min(math.ceil(_UPDATES_PER_EPOCH / len(labels)), _MAX_PASSES)):
         loss = 0.0
-        for part, (cells, values) in featurized(texts, featurize):
+        for part, (cells, values) in _featurized(texts, featurize):
+            values = values * scale[labels[part].repeat(cells.sizes()), cells.values]
             for first, end, label in zip(cells.bounds, cells.bounds[1:], labels[part]):
                 loss += ftrl.learn(state, cells.values[first:end], values[first:end], label)
     change = (state - start).astype(np.float32)
@@ -124,27 +131,28 @@ def _epoch(examples: pa.Table, start: np.ndarray, featurize: Featurizer, ftrl: F
     return pa.table([cells, *change[:, cells], losses], ["cell", "pull", "squares", "loss"])
 
 
-def fit(examples: DataFrame, featurize: Featurizer, bits: int, ftrl: Ftrl) -> LinearModel:
-    """Train on the result of ``labelled_texts``. Without examples every text scores 0.5."""
-    rows, size = examples.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    learners = math.ceil(max(rows / _LEARNER_ROWS, (size or 0) / _LEARNER_BYTES, 1))
+def fit(examples: DataFrame, featurize: Featurizer, scale: np.ndarray, ftrl: Ftrl) -> np.ndarray:
+    """The weights for the result of ``labelled_texts``; all 0 if there are no examples.
+
+    An example's features are multiplied by the row of ``scale`` that its label picks.
+    """
+    learners = learners_for(examples)
     dealt = examples.groupBy(F.pmod("lot", F.lit(learners)))
-    state, loss = np.zeros((2, 1 << bits), np.float32), math.inf
-    while rows:
-        start = examples.sparkSession.sparkContext.broadcast(state)
+    state, loss = np.zeros(scale.shape, np.float32), math.inf
+    while True:
+        shared = examples.sparkSession.sparkContext.broadcast((state, scale))
 
         def learn(own: pa.Table) -> pa.Table:
-            return _epoch(own, start.value, featurize, ftrl)
+            return _epoch(own, *shared.value, featurize, ftrl)
 
         changes = dealt.applyInArrow(learn, "cell int, pull float, squares float, loss float")
         means = [F.sum(name) / learners for name in ("pull", "squares", "loss")]
-        *change, losses = cell_table(changes, 1 << bits, *means)
-        start.destroy()
+        *change, losses = cell_table(changes, scale.shape[1], *means)
+        shared.unpersist()
         state = (state + change).astype(np.float32)
         loss, before = losses[BIAS], loss
         if before - loss < ftrl.tolerance:
-            break
-    return LinearModel(featurize, ftrl.weights(*state))
+            return ftrl.weights(*state)
 
 
 def with_scores(docs: DataFrame, model: LinearModel) -> DataFrame:
@@ -158,7 +166,7 @@ def with_scores(docs: DataFrame, model: LinearModel) -> DataFrame:
     @F.arrow_udf("double")
     def sparse_dot_product(texts: pa.Array) -> pa.Array:
         margins = np.zeros(len(texts))
-        for part, (cells, values) in featurized(texts, featurize):
+        for part, (cells, values) in _featurized(texts, featurize):
             margins[part] = np.add.reduceat(weights.value[cells.values] * values, cells.bounds[:-1])
         return pa.array((1 + np.tanh(margins / 2)) / 2)
 

@@ -42,7 +42,9 @@ def word_ngrams(texts: pa.Array, bits: int) -> Features:
     bigrams[:-1][words.values[:-1] == words.values[1:]] = _DOUBLED_WORD
     has_next = np.ones(len(bigrams), bool)
     has_next[words.bounds[1:][words.sizes() > 0] - 1] = False
-    cells, counts = counted_cells([words, Lists(bigrams, words.bounds).keeping(has_next)], bits)
+    grams = [words, Lists(bigrams, words.bounds).keeping(has_next)]
+    grams = [Lists((own.values >> 64 - bits).view(np.int64), own.bounds) for own in grams]
+    cells, counts = counted_cells(grams, bits)
     lengths = np.sqrt(np.add.reduceat(counts**2, cells.bounds[:-1]))
     values = counts / lengths.repeat(cells.sizes())
     values[cells.bounds[:-1]] = 1
@@ -59,4 +61,5 @@ def train_quality_model(
 ) -> LinearModel:
     """Learn from the whole texts of at most ``max_rows`` documents that ``labels`` marks 0 or 1."""
     examples = labelled_texts(docs, labels, label, max_rows)
-    return fit(examples, partial(word_ngrams, bits=bits), bits, training)
+    featurize, unscaled = partial(word_ngrams, bits=bits), np.ones((2, 1 << bits), np.int8)
+    return LinearModel(featurize, fit(examples, featurize, unscaled, training))

@@ -2,36 +2,40 @@
 
 Character n-grams recognise a slur in spellings and inflections that no label has shown. Scaling
 each by how much commoner it is in toxic texts lets a linear model trust the telling ones early
-and leave the rest near zero (Wang and Manning 2012). Score with ``linear_model.with_scores``.
+(Wang and Manning 2012). A text has thousands of n-grams and a few insults, so two guards keep
+chance out: a ratio that is not significant counts as 0, and a text in training is scaled by the
+counts of the other texts only. Score with ``linear_model.with_scores``.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tablelore.llm.arrays import GOLDEN, Lists, bounds_of
-from tablelore.llm.exchange import cell_table
+from tablelore.llm.arrays import GOLDEN, Lists, bounds_of, small_batches
+from tablelore.llm.exchange import SECTIONS, sections, summed
 from tablelore.llm.linear_model import (
     BIAS,
+    PORTION_BYTES,
     Features,
     Ftrl,
     LinearModel,
     counted_cells,
-    featurized,
     fit,
     labelled_texts,
+    learners_for,
 )
 
-_SHORTEST, _LONGEST = 3, 5
-_TRAINING = Ftrl(alpha=0.03, beta=1.0, l1=1.0, l2=1.0)
+_SHORTEST, _LONGEST = 3, 7
+_SMOOTHING = 3.0
+# The G statistic that chance exceeds for one n-gram in 600.
+_SIGNIFICANT = 10.0
+_TRAINING = Ftrl(alpha=0.1, beta=1.0, l1=2.0, l2=1.0)
 
 
-def _presence(texts: pa.Array, bits: int) -> Features:
-    """Which n-grams each text has, in lower case and with a space at either end."""
+def _ngram_cells(texts: pa.Array, bits: int, wanted: np.ndarray | None = None) -> list[Lists]:
+    """For each length, the cells of the texts' n-grams, in lower case and with spaces around."""
     spaced = [f" {text.lower()} " if text else "" for text in texts.to_pylist()]
     characters = np.frombuffer("".join(spaced).encode("utf-32-le"), np.uint32)
     characters = np.maximum(characters, ord(" "), dtype=np.uint64)
@@ -42,31 +46,33 @@ def _presence(texts: pa.Array, bits: int) -> Features:
         hashes[: 1 - length] += characters[length - 1 :]
         hashes *= GOLDEN
         if length >= _SHORTEST:
-            grams.append(Lists(hashes, bounds).keeping(left >= length))
-    cells, _ = counted_cells(grams, bits)
-    return Features(cells, np.ones(len(cells.values), np.float32))
+            cells = (hashes >> 64 - bits).view(np.int64)
+            is_kept = left >= length if wanted is None else (left >= length) & wanted[cells]
+            grams.append(Lists(cells, bounds).keeping(is_kept))
+    return grams
 
 
-def log_count_ratios(examples: DataFrame, bits: int, smoothing: float = 10.0) -> np.ndarray:
-    """For each cell, the log of its share of the toxic texts' n-grams over that of the others'.
-
-    Each cell starts with ``smoothing`` counts, split like all counts, so an unseen one has ratio 0.
-    """
+def _counts(examples: DataFrame, bits: int) -> np.ndarray:
+    """For the clean and for the toxic texts, how many have each cell."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        toxic, total = np.zeros((2, 1 << bits))
-        for batch in batches:
-            labels = batch["label"].to_numpy()
-            for part, (cells, _) in featurized(batch["text"], partial(_presence, bits=bits)):
-                np.add.at(toxic, cells.values, labels[part].repeat(cells.sizes()))
-                np.add.at(total, cells.values, 1.0)
-        seen = np.flatnonzero(total)
-        yield pa.record_batch({"cell": seen, "toxic": toxic[seen], "clean": (total - toxic)[seen]})
+        counts = np.zeros(2 << bits, np.int32)
+        for batch in small_batches(batches, PORTION_BYTES):
+            cells, _ = counted_cells(_ngram_cells(batch["text"], bits), bits)
+            offsets = np.repeat(batch["label"].to_numpy() << bits, cells.sizes())
+            np.add.at(counts, offsets + cells.values, np.int32(1))
+        yield sections(counts)
+
+    counted = examples.coalesce(learners_for(examples)).mapInArrow(count, SECTIONS)
+    return summed(counted, 2 << bits, np.int32).reshape(2, -1)
+
 
-    counted = examples.mapInArrow(count, "cell long, toxic double, clean double")
-    toxic, clean = cell_table(counted, 1 << bits, F.sum("toxic"), F.sum("clean"))
-    floor = smoothing / max(toxic.sum() + clean.sum(), 1)
-    return np.log((toxic / max(toxic.sum(), 1) + floor) / (clean / max(clean.sum(), 1) + floor))
+def log_count_ratios(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The log of each cell's smoothed share of the toxic counts over its share of the clean ones."""
+    expected = (totals / totals.sum())[:, None] * counts.sum(axis=0)
+    surprise = 2 * np.sum(counts * np.log(counts.clip(1) / expected.clip(1e-9)), axis=0)
+    clean, toxic = counts / totals[:, None] + _SMOOTHING / totals.sum()
+    return np.where(surprise > _SIGNIFICANT, np.log(toxic / clean), 0.0)
 
 
 def train_toxicity_model(
@@ -74,18 +80,31 @@ def train_toxicity_model(
     labels: DataFrame,
     label: str = "toxic",
     max_rows: int = 100_000,
-    bits: int = 20,
+    bits: int = 22,
     training: Ftrl = _TRAINING,
 ) -> LinearModel:
     """Learn from the whole texts of at most ``max_rows`` documents that ``labels`` marks 0 or 1."""
     examples = labelled_texts(docs, labels, label, max_rows)
-    ratios = log_count_ratios(examples, bits).astype(np.float32)
-    ratios[BIAS] = 1
-    scale = docs.sparkSession.sparkContext.broadcast(ratios)
-
-    def scaled(texts: pa.Array) -> Features:
-        cells, _ = _presence(texts, bits)
-        return Features(cells, scale.value[cells.values])
-
-    weights = fit(examples, scaled, bits, training).weights
-    return LinearModel(partial(_presence, bits=bits), weights * ratios)
+    counts = _counts(examples, bits)
+    totals = counts.sum(axis=1) + 1
+    stretches = np.array_split(counts, 16, axis=1)
+    is_telling = np.concatenate([log_count_ratios(some, totals) != 0 for some in stretches])
+    is_telling[BIAS] = True
+    counts = counts[:, is_telling]
+    shared = docs.sparkSession.sparkContext.broadcast((is_telling, np.flatnonzero(is_telling)))
+
+    def telling_ngrams(texts: pa.Array) -> Features:
+        wanted, telling = shared.value
+        grams = _ngram_cells(texts, bits, wanted)
+        numbered = [Lists(np.searchsorted(telling, own.values), own.bounds) for own in grams]
+        cells, _ = counted_cells(numbered, bits)
+        return Features(cells, np.ones(len(cells.values)))
+
+    def ratios(without: tuple[int, int]) -> np.ndarray:
+        scale = log_count_ratios((counts - np.array(without)[:, None]).clip(0), totals)
+        scale[BIAS] = 1
+        return scale
+
+    by_label = np.stack([ratios(without=(1, 0)), ratios(without=(0, 1))])
+    weights = fit(examples, telling_ngrams, by_label, training)
+    return LinearModel(telling_ngrams, weights * ratios(without=(0, 0)))
