@@ -1,4 +1,4 @@
-"""NumPy helpers for the work inside a task: hashing, and many lists of different lengths at once."""
+"""NumPy helpers for the work inside a task: hashing, and many lists of any lengths at once."""
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise

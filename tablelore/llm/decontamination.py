@@ -91,7 +91,8 @@ def _items(benchmark: DataFrame, width: int) -> DataFrame:
             worded, items = np.flatnonzero(words.sizes()), []
             for start, end in zip(words.bounds[worded], words.bounds[worded + 1]):
                 length = end - start
-                own = _shingles(words.values[start:end], before[start : end + 1], min(width, length))
+                own_width = min(width, length)
+                own = _shingles(words.values[start:end], before[start : end + 1], own_width)
                 fingerprint = _fingerprints(own, len(own.hashes))[0]
                 items.append({"length": length, "item_print": fingerprint, "sought": own._asdict()})
             if items:
@@ -145,7 +146,8 @@ def _scan(
             for text, first, last, span in found:
                 region = _Shingles(*(column[first : last + span] for column in shingles))
                 place = {"length": length, "start": first - words.bounds[text], "span": span}
-                yield text, place | {"prints": _fingerprints(region, span), "held": region._asdict()}
+                prints = _fingerprints(region, span)
+                yield text, place | {"prints": prints, "held": region._asdict()}
 
 
 def _regions(docs: DataFrame, items: DataFrame, width: int, share: float, bits: int) -> DataFrame:
@@ -189,7 +191,7 @@ def within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFram
     index = index.withColumn("flip", F.explode(constant(flips, "array<long>")))
     index = index.withColumn("value", F.col("value").bitwiseXOR(F.col("flip")))
     probes = windows.select("*", _blocks("print"))
-    met = lookup(probes, index, ["length", "block", "value"], "inner").drop("block", "value", "flip")
+    met = lookup(probes, index.drop("flip"), ["length", "block", "value"], "inner")
     return met.where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
 
 
@@ -201,7 +203,8 @@ def _best_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     for batch in batches:
         starts, best = [], []
-        for held, sought, span, offsets in zip(*batch.select(["held", "sought", "span", "offsets"])):
+        columns = batch.select(["held", "sought", "span", "offsets"]).columns
+        for held, sought, span, offsets in zip(*columns):
             offsets = np.sort(offsets.values.to_numpy())
             exact = _similarities(shingles(held), shingles(sought), span.as_py())[offsets]
             starts.append(offsets[exact.argmax()])

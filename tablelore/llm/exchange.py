@@ -14,7 +14,7 @@ _SECTIONS = 64
 
 
 def parcels(blocks: np.ndarray, labels: dict, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per ``block`` to shuffle by: the ``labels``, and its share of each column as bytes."""
+    """One row per ``block`` to shuffle by: the ``labels``, and its part of each column as bytes."""
     if not len(blocks):
         return
     order = np.argsort(blocks.astype(np.min_scalar_type(blocks.max())), kind="stable")

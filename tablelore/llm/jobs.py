@@ -86,7 +86,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of exact and near copies: 5-word shingles, similarity 0.75 or more."""
     docs = _documents(spark, data_dir)
-    return near_duplicates.near_duplicate_groups(docs).select("doc_id", "n_shingles", "component_id")
+    grouped = near_duplicates.near_duplicate_groups(docs)
+    return grouped.select("doc_id", "n_shingles", "component_id")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,7 +97,9 @@ def _first_lines(docs: DataFrame, threshold: Threshold, bits: int) -> DataFrame:
     return reread(ordered.withColumn("line", F.monotonically_increasing_id()))
 
 
-def _matched(pairs: DataFrame, lines: DataFrame, docs: DataFrame, threshold: Threshold) -> DataFrame:
+def _matched(
+    pairs: DataFrame, lines: DataFrame, docs: DataFrame, threshold: Threshold
+) -> DataFrame:
     """Each ``line`` whose words are indeed similar to those of an ``earlier`` paired with it."""
     pairs = pairs.where("earlier IS NOT NULL")
     involved = pairs.select(F.explode(F.array("line", "earlier")).alias("line")).distinct()
@@ -144,7 +146,7 @@ def drop_similar_lines(
     rows = lookup(packed(docs, document=document_key()), staying, ["document"])
     rows = computed_once(rows, lines=F.split(or_empty("row.text"), "\n"))
     worded = F.array_compact(F.transform("lines", lambda line, i: F.when(line.rlike(WORD), i)))
-    rows = computed_once(rows, removed_lines=F.array_except(worded, or_no_items("staying")))
+    rows = rows.withColumn("removed_lines", F.array_except(worded, or_no_items("staying")))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
     text = F.array_join(F.transform(left, lambda i: F.col("lines")[i]), "\n")
     rows = rows.withColumn("text", F.when(F.isnotnull("row.text"), text))

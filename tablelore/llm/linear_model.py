@@ -20,7 +20,6 @@ from tablelore.cluster import reread
 from tablelore.llm.arrays import Lists, run_starts, text_portions
 from tablelore.llm.exchange import cell_table
 from tablelore.llm.rows import bounded_sample, packed, small_if_measured, uniform, unpacked
-from tablelore.operators.ranking import first_per_key
 
 # The cell that every text has, with value 1.
 BIAS = 0
@@ -67,14 +66,15 @@ class Ftrl:
         excess = pull - pull.clip(-self.l1, self.l1)
         return -excess / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, cells: np.ndarray, values: np.ndarray, label: float) -> float:
+    def learn(self, state: np.ndarray, cells: np.ndarray, values: np.ndarray, label: int) -> float:
         """Update the ``state`` of pulls and squared gradients by one example; returns its loss."""
         pull, squares = state[0][cells], state[1][cells]
         weights = self.weights(pull, squares)
         margin = np.sum(weights * values)
         gradient = ((1 + math.tanh(margin / 2)) / 2 - label) * values
         grown = squares + gradient**2
-        state[0][cells] = pull + gradient - (np.sqrt(grown) - np.sqrt(squares)) / self.alpha * weights
+        slowdown = (np.sqrt(grown) - np.sqrt(squares)) / self.alpha
+        state[0][cells] = pull + gradient - slowdown * weights
         state[1][cells] = grown
         return np.logaddexp(0, margin) - label * margin
 

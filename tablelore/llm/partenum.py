@@ -89,7 +89,8 @@ def _posted(signatures: np.ndarray, holders: np.ndarray, blocks: int) -> Iterato
     yield from parcels(dealt, {"is_crowd": True}, keys=keys[in_crowd], holders=holders[in_crowd])
     keys = np.concatenate((keys[~in_crowd], crowded))
     holders = np.concatenate((holders[~in_crowd], np.full(len(crowded), _CROWD_MARK)))
-    yield from parcels(keys >> 32, {"is_crowd": False}, keys=keys.astype(np.uint32), holders=holders)
+    in_block = keys.astype(np.uint32)
+    yield from parcels(keys >> 32, {"is_crowd": False}, keys=in_block, holders=holders)
 
 
 def _shared(group: tuple[pa.Scalar, ...], posted: pa.Table) -> pa.Table:

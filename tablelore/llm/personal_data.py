@@ -101,7 +101,9 @@ def train_span_model(
     training = examples.where("NOT held_out").withColumn("features", array_to_vector("features"))
     if training.isEmpty():
         return SpanModel("0D", dict.fromkeys(KINDS, 1.0))
-    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.4, checkpointInterval=-1, seed=0)
+    booster = GBTClassifier(
+        maxIter=trees, maxDepth=depth, stepSize=0.4, checkpointInterval=-1, seed=0
+    )
     margin = _margin_sql(booster.fit(training))
 
     held_out = examples.where("held_out").selectExpr("kind", margin, "label = 1").toArrow()
@@ -122,11 +124,11 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     probability. A null or empty text has no spans.
     """
     text = or_empty("row.text")
-    rows = computed_once(packed(docs), proposed=candidates(text))
+    rows = computed_once(packed(docs), strict=strict_spans(text), proposed=candidates(text))
     scores = F.expr(f"transform(proposed.features, features -> {model.probability_sql})")
     scored = F.zip_with("proposed", scores, lambda one, score: as_span(one, one["kind"], score))
     accepted = F.filter(
         scored, lambda span: span["score"] >= looked_up(span["kind"], model.thresholds, "double")
     )
-    spans = in_order(F.concat(strict_spans(text), accepted), KINDS)
-    return unpacked(computed_once(rows, spans=spans), "spans")
+    spans = in_order(F.concat("strict", accepted), KINDS)
+    return unpacked(rows.withColumn("spans", spans), "spans")

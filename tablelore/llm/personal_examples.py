@@ -20,12 +20,15 @@ from tablelore.llm.rows import bounded_sample, uniform
 # In a format, # is a digit, ~ a hexadecimal digit, ^ a capital, * a name and ! a Luhn digit.
 # These are personal data with or without a cue before them.
 _TELLING = {
-    "email": ("*[at]*[dot]com", "* (at) * (dot) org", "* at * dot com", "*.* @ *.net", "* [at] *.de"),
+    "email": (
+        *("*[at]*[dot]com", "* (at) * (dot) org", "* at * dot com"),
+        *("*.* @ *.net", "* [at] *.de"),
+    ),
     "ip": ("2001:db8:~~~~:~~:~~~~:~~~:~~~~:~~~~", "fe80::~~~~:~~~:~~~~", "1##[.]##[.]#[.]1##"),
     "card": ("4###.####.####.###!", "5### #### #### ###!", "4##############!", "37############!"),
     "phone": ("(###) ###-####", "###-###-####", "###.###.####", "0## #### ####", "0# ## ## ## ##"),
     "national_id": ("###-##-####",),
-    "iban": ("DE00 #### #### #### #### ##", "GB00^^^^##############", "ES00 #### #### #### #### ####"),
+    "iban": ("DE00 #### #### #### #### ##", "GB00^^^^##############", "ES00" + " ####" * 5),
 }
 # These are personal data only after a cue.
 _AMBIGUOUS = {
@@ -76,8 +79,10 @@ def _example(context: str, seed: int) -> dict:
     return {"text": text, "spans": [span] if is_personal else []}
 
 
-def examples_from_corpus(docs: DataFrame, examples: int = 6000, max_documents: int = 1000) -> DataFrame:
-    """About that many rows for ``train_span_model``, worded from at most ``max_documents`` texts."""
+def examples_from_corpus(
+    docs: DataFrame, examples: int = 6000, max_documents: int = 1000
+) -> DataFrame:
+    """About that many rows for ``train_span_model``, from at most ``max_documents`` texts."""
 
     @F.arrow_udf("text string, spans array<struct<kind: string, start: long, end: long>>")
     def invent(contexts: pa.Array, seeds: pa.Array) -> pa.Array:
@@ -87,7 +92,8 @@ def examples_from_corpus(docs: DataFrame, examples: int = 6000, max_documents: i
 
     sample = bounded_sample(docs.select("doc_id", "text"), uniform("doc_id", "text"), max_documents)
     # Without digits and signs a context cannot hold unmarked personal data.
-    sample = reread(sample.select(F.regexp_replace(or_empty("text"), r"\P{L}+", " ").alias("words")))
+    letters = F.regexp_replace(or_empty("text"), r"\P{L}+", " ")
+    sample = reread(sample.select(letters.alias("words")))
     turns = F.sequence(F.lit(0), F.lit(examples // max(sample.count(), 1)))
     rows = sample.withColumn("turn", F.explode(turns))
     start = (uniform("words", "turn") * F.length("words")).cast("int") + 1

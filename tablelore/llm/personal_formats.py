@@ -19,9 +19,11 @@ _STRICT = {
 
 _AT = r"(?: ?(?:@|[\[(]at[\])]) ?| at )"
 _DOT = r"(?:\.| ?[\[(](?:dot|\.)[\])] ?| dot )"
+_IPV6 = r"[0-9a-f]{1,4}(?:::?[0-9a-f]{1,4}){2,7}"
+_DEFANGED_IPV4 = r"\d{1,3}(?:\[\.\]\d{1,3}){3}"
 _LOOSE = {
     "email": rf"(?i)(?<![\w.%+-])[\w.%+-]++{_AT}[a-z0-9-]++(?:{_DOT}[a-z0-9-]++)++",
-    "ip": r"(?i)(?<![\w:])(?:[0-9a-f]{1,4}(?:::?[0-9a-f]{1,4}){2,7}|\d{1,3}(?:\[\.\]\d{1,3}){3})(?!\w)",
+    "ip": rf"(?i)(?<![\w:])(?:{_IPV6}|{_DEFANGED_IPV4})(?!\w)",
     "card": r"(?<!\w)\d(?:[ .-]?\d){11,18}(?!\w)",
     "phone": r"(?<!\w)\+?\(?\d(?:[ ()./-]{0,2}\d){6,14}(?!\w)",
     "national_id": r"(?<!\w)\d{3}[ -]?\d{2}[ -]?\d{4}(?!\w)",
@@ -114,7 +116,7 @@ def _described(match: Column) -> Column:
         F.length(text),
         *[F.regexp_count(text, F.lit(pattern)) for pattern in _COUNTED],
         *[text.rlike(shape) for shape in _SHAPES],
-        F.when(kind == "card", _passes_luhn(text)).otherwise((kind == "iban") & _passes_mod_97(text)),
+        ((kind == "card") & _passes_luhn(text)) | ((kind == "iban") & _passes_mod_97(text)),
         F.coalesce(*[F.when(kind == name, follows(cues)) for name, cues in CUES.items()]),
         follows(HARMLESS_CUES),
         before.rlike("[#$€£] ?$") | F.lower(match["after"]).rlike(_UNIT_AFTER),

@@ -2,11 +2,11 @@
 
 With every set's tokens in one order, rarest first, two similar sets share a token of their short
 prefixes, and what follows the first shared token bounds their overlap. A posting also carries the
-parity of its set's tokens per hash bit. Two sets differ in at least as many tokens as their parities
+parity of its set's tokens per hash bit. Two sets differ in no fewer tokens than their parities
 do in bits, which rules out nearly all chance meetings before any text is fetched.
 
 The input is a written table of ``line`` (earlier ones are smaller), ``size``, ``prefix`` and
-``parity``. Postings are shuffled by blocks of tokens, and a block with a hot token is cut in shards.
+``parity``. Postings are shuffled by blocks of tokens; a block with a hot token is cut in shards.
 """
 
 from collections.abc import Iterator
@@ -95,7 +95,7 @@ class _Postings:
         self.words, self.start = words[order], bounds_of(words)[order]
         self.parity = opened(posted["parity"], np.uint64)
         halves = np.bitwise_xor.reduceat(self.parity.reshape(-1, 2), bounds_of(words)[:-1] // 2)
-        self.low, self.high = halves[order, 0], halves[order, 1]
+        self.halves = halves[order, 0], halves[order, 1]
 
     def first_of_size(self, rows: np.ndarray, size: np.ndarray) -> np.ndarray:
         """The first posting of each row's token that is at least of the given size."""
@@ -123,7 +123,7 @@ class _Postings:
             in_reach = np.flatnonzero(self.size[left] <= self.reach[right])
             left, right = left[in_reach], right[in_reach]
             allowed = self.threshold.most_differences(self.size[left], self.size[right])
-            rough = sum(np.bitwise_count(half[left] ^ half[right]) for half in (self.low, self.high))
+            rough = sum(np.bitwise_count(half[left] ^ half[right]) for half in self.halves)
             close = np.flatnonzero(rough <= allowed)
             left, right, distance = left[close], right[close], rough[close].astype(np.int64)
             wide = np.flatnonzero(np.minimum(self.words[left], self.words[right]) > 2)

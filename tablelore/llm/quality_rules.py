@@ -192,7 +192,7 @@ def _measured(docs: DataFrame) -> DataFrame:
         "n_ended_lines": F.size(F.filter(lines, is_ended)),
     } | {name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _COUNTED.items()}
     counts = {name: signal.cast("long") for name, signal in signals.items()}
-    return computed_once(pieces, **counts).drop("words", "lines")
+    return pieces.withColumns(counts).drop("words", "lines")
 
 
 def quality_signals(docs: DataFrame) -> DataFrame:

@@ -24,7 +24,10 @@ def unpacked(rows: DataFrame, *added: str) -> DataFrame:
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns in a step that the optimizer cannot copy into filters or lambdas."""
+    """Add costly columns in a step that the optimizer cannot copy into filters or lambdas.
+
+    Take one such step per operator: Spark 4.1 loses track of a struct's fields across two.
+    """
     named = [column.alias(name) for name, column in columns.items()]
     return rows.select("*", F.inline(F.array(F.struct(*named))))
 

@@ -119,7 +119,7 @@ def assign_shards(docs: DataFrame, tree: Node, seed: int = 0) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
-    """Write the result of ``assign_shards`` to a new folder, as ``shard=N/part=M`` in slot order."""
+    """Write the result of ``assign_shards`` to a new folder: ``shard=N/part=M``, in slot order."""
     parts = sharded.withColumn("part", F.floor(F.col("slot") / rows_per_file))
     ordered = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
     ordered.write.partitionBy("shard", "part").parquet(folder)

@@ -29,11 +29,12 @@ def _running_totals(numbers: Column) -> Column:
         return F.aggregate(items, F.array(start).cast("array<int>"), extended)
 
     step = F.ceil(F.sqrt(F.size(numbers))).cast("int")
-    blocks = F.transform(F.sequence(F.lit(1), F.size(numbers), step), lambda at: F.slice(numbers, at, step))
+    firsts = F.sequence(F.lit(1), F.size(numbers), step)
+    blocks = F.transform(firsts, lambda first: F.slice(numbers, first, step))
 
     def totals(blocks: Column) -> Column:
         before = F.slice(scanned(F.transform(blocks, _sum), F.lit(0)), 1, F.size(blocks))
-        within = F.zip_with(blocks, before, lambda own, start: F.slice(scanned(own, start), 2, step))
+        within = F.zip_with(blocks, before, lambda own, base: F.slice(scanned(own, base), 2, step))
         return F.flatten(within)
 
     return using(blocks, totals)
@@ -109,7 +110,8 @@ def redacted(text: Column | str, spans: Column | str) -> Column:
         def up_to(span: Column, i: Column) -> Column:
             covered = F.coalesce(F.get(ends, i - 1), F.lit(0))
             label = F.format_string("[%s]", F.upper(span["kind"]))
-            return F.when(covered <= span["start"], F.concat(between(covered, span["start"]), label))
+            gap = between(covered, span["start"])
+            return F.when(covered <= span["start"], F.concat(gap, label))
 
         rest = between(F.element_at(ends, -1), F.size(characters))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)

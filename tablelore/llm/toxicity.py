@@ -68,7 +68,7 @@ def _counts(examples: DataFrame, bits: int) -> np.ndarray:
 
 
 def log_count_ratios(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The log of each cell's smoothed share of the toxic counts over its share of the clean ones."""
+    """The log of each cell's smoothed share of the toxic counts over that of the clean ones."""
     expected = (totals / totals.sum())[:, None] * counts.sum(axis=0)
     surprise = 2 * np.sum(counts * np.log(counts.clip(1) / expected.clip(1e-9)), axis=0)
     clean, toxic = counts / totals[:, None] + _SMOOTHING / totals.sum()
