@@ -84,17 +84,18 @@ def _verdicts(rows: DataFrame, proposals: DataFrame) -> DataFrame:
     """Test candidates on all rows: each ``candidate`` with the ids of a ``clash``, or null.
 
     All usable columns together are tested too, because one clash there settles the whole table.
+    That set can only refute: unless it ``is_proposed``, smaller ones are still untried.
     """
-    candidates = proposals.select(
-        "table_id", F.array_union("candidates", F.array("positions")).alias("candidates")
-    )
+    candidates = proposals.select("table_id", "candidates", "positions")
     pair = F.when(F.count("*") > 1, F.array(F.min("row_id"), F.max("row_id")))
+    tested = ["table_id", "candidate", "is_proposed"]
     return (
         attach(rows, candidates, ["table_id"], spread_by="row_id")
-        .withColumn("candidate", F.explode("candidates"))
-        .groupBy("table_id", "candidate", _cells_at("candidate"))
+        .withColumn("candidate", F.explode(F.array_union("candidates", F.array("positions"))))
+        .withColumn("is_proposed", F.array_contains("candidates", F.col("candidate")))
+        .groupBy(*tested, _cells_at("candidate"))
         .agg(pair.alias("clash"))
-        .groupBy("table_id", "candidate")
+        .groupBy(*tested)
         .agg(F.min("clash").alias("clash"))
     )
 
@@ -134,7 +135,7 @@ def _wider_keys(rows: DataFrame, tables: DataFrame, sample_rows: int) -> Iterato
         if untested.isEmpty():
             return
         verdicts = checkpointed(_verdicts(rows, untested))
-        holds = verdicts.where(F.isnull("clash") & (F.size("candidate") <= MAX_KEY_SIZE))
+        holds = verdicts.where("is_proposed AND clash IS NULL")
         yield holds.selectExpr("table_id", "candidate AS key_positions")
         tables = reread(untested.drop("candidates").join(holds, "table_id", "left_anti"))
         if tables.isEmpty():

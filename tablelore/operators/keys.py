@@ -19,12 +19,14 @@ from tablelore.operators.cells import (
 )
 from tablelore.operators.graphs import shortest_paths, with_component
 from tablelore.operators.joins import lookup, union_all
-from tablelore.operators.ranking import first_per_key
+from tablelore.operators.ranking import first_per_key, numbered
 from tablelore.operators.store_objects import newest
 
 _CHILD = ["child_table_id", "child_position"]
 _PARENT = ["parent_table_id", "parent_position"]
 _TARGET_KEY = ["target_id", "target_position"]
+# So many groups of values make one chunk of a bitmap.
+_CHUNK_GROUPS = 4096
 
 
 def is_unique() -> Column:
@@ -98,40 +100,84 @@ def _values_by_holders(columns: DataFrame, rows: DataFrame, min_values: int) ->
     held = held.agg(F.struct(*halves).alias("signature"), F.count("*").alias("holders"))
     return (
         lookup(values, held, place, "inner")
-        .groupBy(*COLUMN_KEY, "is_parent", "child_values", "signature", "holders")
+        .groupBy(*COLUMN_KEY, "is_parent", "child_values", "table_schema", "signature", "holders")
         .agg(F.count_if(is_filled).alias("values"))
     )
 
 
+def _numbered_groups(groups: DataFrame, chunk_groups: int) -> DataFrame:
+    """Give each signature a ``bit`` in a ``chunk``, the commonest of a database side by side."""
+    signatures = groups.select("table_schema", "holders", "signature").distinct()
+    places = numbered(signatures, ["table_schema"], [F.desc("holders"), "signature"], "number")
+    places = places.selectExpr(
+        "signature", f"number div {chunk_groups} AS chunk", f"number % {chunk_groups} AS bit"
+    )
+    return lookup(groups, places, ["signature"], "inner")
+
+
+def _shared_values(candidates: DataFrame, children: DataFrame, parents: DataFrame) -> DataFrame:
+    """Hold each candidate child's groups against its parent's bitmap, one row for a whole chunk."""
+    bitmaps = (
+        parents.groupBy(*_PARENT, "chunk", F.expr("bit div 64 AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, bit % 64)) AS bits"))
+        .groupBy(*_PARENT, "chunk")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("bitmap"))
+    )
+    listed = children.groupBy(*_CHILD, "child_values", "chunk").agg(
+        F.collect_list(F.struct("bit", "values")).alias("groups")
+    )
+    is_held = "getbit(coalesce(bitmap[own.bit div 64], 0L), own.bit % 64)"
+    shared = F.expr(f"aggregate(groups, 0L, (so_far, own) -> so_far + own.values * {is_held})")
+    return (
+        lookup(lookup(candidates, listed, _CHILD, "inner"), bitmaps, [*_PARENT, "chunk"], "inner")
+        .groupBy(*_CHILD, *_PARENT, "child_values")
+        .agg(F.sum(shared).alias("shared_values"))
+    )
+
+
 def discover_foreign_keys(
-    columns: DataFrame, rows: DataFrame, min_percent: int = 90, min_values: int = 5
+    columns: DataFrame,
+    rows: DataFrame,
+    min_percent: int = 90,
+    min_values: int = 5,
+    chunk_groups: int = _CHUNK_GROUPS,
 ) -> DataFrame:
     """The pairs of a column and a unique column of its database that holds most of its values.
 
-    A child is only tried against parents that hold one of its rarest values: all others together
-    fall short of ``min_percent``, so no pair is lost, and values like '1' that most keys hold do
-    not pair everything with everything.
+    A child is only tried against parents that are large enough and hold one of its rarest values:
+    all others together fall short of ``min_percent``, so no pair is lost, and values like '1' that
+    most keys hold do not pair everything with everything. Groups of values meet 64 to a row in
+    that search, and a chunk to a row when the shared ones are counted.
     """
     groups = checkpointed(_values_by_holders(columns, rows, min_values))
-    parents = groups.where("is_parent").select(*COLUMN_KEY, "signature").toDF(*_PARENT, "signature")
+    groups = checkpointed(_numbered_groups(groups, chunk_groups))
+    parents = groups.where("is_parent").select(
+        *COLUMN_KEY, "table_schema", "chunk", "bit", F.col("child_values").alias("parent_values")
+    )
+    parents = parents.withColumnsRenamed(dict(zip(COLUMN_KEY, _PARENT)))
     children = groups.where(F.col("child_values") >= min_values).where("holders > int(is_parent)")
     children = children.withColumnsRenamed(dict(zip(COLUMN_KEY, _CHILD)))
+    word = ["table_schema", "chunk", "word"]
 
     def suffices(shared: Column) -> Column:
         return shared * 100 >= F.col("child_values") * min_percent
 
-    commonest_first = Window.partitionBy(*_CHILD).orderBy(F.desc("holders"), "signature")
+    def as_words(side: DataFrame, keys: list[str], name: str) -> DataFrame:
+        worded = side.withColumn("word", F.expr("bit div 64")).groupBy(*keys, *word)
+        return worded.agg(F.expr("bit_or(shiftleft(1L, bit % 64))").alias(name))
+
+    commonest_first = Window.partitionBy(*_CHILD).orderBy("chunk", "bit")
     rarest = children.withColumn("so_far", F.sum("values").over(commonest_first))
-    candidates = rarest.where(suffices(F.col("so_far"))).join(parents, "signature")
-    candidates = candidates.where(F.struct(*_CHILD) != F.struct(*_PARENT))
-    return (
-        children.join(candidates.select(*_CHILD, *_PARENT).distinct(), _CHILD)
-        .join(parents, [*_PARENT, "signature"], "left_semi")
-        .groupBy(*_CHILD, *_PARENT, "child_values")
-        .agg(F.sum("values").alias("shared_values"))
-        .where(suffices(F.col("shared_values")))
-        .withColumn("inclusion", F.col("shared_values") / F.col("child_values"))
+    rarest = as_words(rarest.where(suffices(F.col("so_far"))), [*_CHILD, "child_values"], "sought")
+    candidates = (
+        lookup(rarest, as_words(parents, [*_PARENT, "parent_values"], "held"), word, "inner")
+        .where(F.expr("(sought & held) != 0") & suffices(F.col("parent_values")))
+        .where(F.struct(*_CHILD) != F.struct(*_PARENT))
+        .select(*_CHILD, *_PARENT)
+        .distinct()
     )
+    pairs = _shared_values(candidates, children, parents).where(suffices(F.col("shared_values")))
+    return pairs.withColumn("inclusion", F.col("shared_values") / F.col("child_values"))
 
 
 def suggested_links(columns: DataFrame, inclusions: DataFrame) -> DataFrame:
@@ -213,7 +259,8 @@ def check_declared_keys(stored: DataFrame, columns: DataFrame, rows: DataFrame)
     violations = F.expr("if(claim = 'primary', total_rows - distinct_count, orphan_rows)")
     is_resolved = F.col("is_resolved")
     verdict = F.when(~is_resolved, "unresolved").when(violations == 0, "holds").otherwise("broken")
-    return with_figures(claims, rows, figures).select(
+    judged = union_all([with_figures(resolved, rows, figures), claims.where(~is_resolved)])
+    return judged.select(
         "object_id",
         "claim",
         F.when(is_resolved, F.col("total_rows")).alias("total_rows"),

@@ -27,6 +27,8 @@ from tablelore.sources.tables import SCHEMAS
 
 def data_dir(scale: str) -> str:
     """The folder of the given tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -81,6 +83,24 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def rows_made(collected: DataFrame, step: str) -> list[int]:
+    """How many rows each step with that in its description gave, in a result that was collected."""
+
+    def walk(plan) -> Iterator:
+        yield plan
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            yield from walk(plan.executedPlan())
+        elif plan.nodeName().endswith("QueryStage"):
+            yield from walk(plan.plan())
+        for child in range(plan.children().size()):
+            yield from walk(plan.children().apply(child))
+
+    plans = walk(collected._jdf.queryExecution().executedPlan())
+    steps = [plan for plan in plans if step in plan.simpleString(99)]
+    metrics = [plan.metrics().get("numOutputRows") for plan in steps]
+    return [metric.get().value() for metric in metrics if metric.isDefined()]
+
+
 def job_results(
     spark: SparkSession, folder: str, request: pytest.FixtureRequest
 ) -> dict[str, Future]:

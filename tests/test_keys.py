@@ -7,9 +7,18 @@ from itertools import combinations, product
 import pytest
 
 from tablelore.operators.composite_keys import smallest_keys
+from tablelore.operators.keys import discover_foreign_keys
 from tablelore.plans import keys
 from tablelore.plans.inputs import read_warehouse
-from tests.support import add_warehouse, assert_same_rows, data_dir, keyed, records, sql_result
+from tests.support import (
+    add_warehouse,
+    assert_same_rows,
+    data_dir,
+    keyed,
+    records,
+    rows_made,
+    sql_result,
+)
 
 
 def every_set_tried(columns, rows):
@@ -55,6 +64,7 @@ def tricky(tmp_path_factory):
         "db.one_repeat": table([(n, n * 2, n % 7) for n in [*range(99), 50]]),
         "db.last_set": near_miss(6, (3, 4, 5)),
         "db.no_set": near_miss(5, None),
+        "db.last_pair": table([[n] * 3 for n in range(5000)] + [(1, 1, "x"), (2, "y", 2)]),
         "db.wide": table([[rng.randrange(5) for _ in range(40)] for _ in range(34)]),
         "db.glued": table([("a", "bc"), ("ab", "c"), ("a", "c"), ("", "")]),
         "db.nulls": (["a", "b", "c"], [["1", "x", "p"], [None, "x", "q"], ["3", "y"]]),
@@ -62,10 +72,14 @@ def tricky(tmp_path_factory):
         "db.no_cells": (["a"], [None]),
         "db.no_rows": (["a"], []),
     }
+    for number in range(20):
+        width, rows = rng.randrange(2, 5), rng.randrange(5, 30)
+        cells = [[rng.randrange(rows) for _ in range(width)] for _ in range(rows)]
+        tables[f"db.narrow{number}"] = table(cells)
     return add_warehouse(tmp_path_factory.mktemp("keys"), tables)
 
 
-@pytest.mark.parametrize("sample_rows", [3, 500])
+@pytest.mark.parametrize("sample_rows", [3, 500, 10_000])
 def test_composite_keys_do_not_depend_on_the_sample(spark, tricky, sample_rows):
     warehouse = read_warehouse(spark, tricky)
     found = smallest_keys(*warehouse, sample_rows)
@@ -103,3 +117,14 @@ def test_foreign_keys_among_overlapping_ranges(spark, tmp_path):
         tables[f"db.t{number}"] = (["id", "ref"], [[str(n), str(rng.randrange(12))] for n in ids])
     folder = add_warehouse(tmp_path, tables)
     assert_same_rows(records(keys.fk_discovery(spark, folder)), sql_result(folder, "fk_discovery"))
+    in_small_chunks = discover_foreign_keys(*read_warehouse(spark, folder), chunk_groups=4)
+    assert_same_rows(records(in_small_chunks), sql_result(folder, "fk_discovery"))
+
+
+def test_nested_id_ranges_make_few_more_rows_than_foreign_keys(spark, tmp_path):
+    tables = {f"db.t{size}": (["id"], [[str(n)] for n in range(size)]) for size in range(5, 155)}
+    folder = add_warehouse(tmp_path, tables)
+    result = keys.fk_discovery(spark, folder)
+    found = [row.asDict() for row in result.collect()]
+    assert_same_rows(found, sql_result(folder, "fk_discovery"))
+    assert len(found) <= max(rows_made(result, "Join")) < 3 * len(found)
