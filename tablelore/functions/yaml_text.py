@@ -1,5 +1,6 @@
 """Description documents as YAML text: written by Spark expressions, decoded one at a time."""
 
+import sys
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
@@ -11,7 +12,8 @@ from tablelore.description_format import COLUMNS, DATASETS, Collection, Field
 _UNPRINTABLE = r"[\x7F-\x9F\u2028\u2029\uFEFF\uFFFE\uFFFF]"
 
 # The C loader recurses once per level, so deeper documents could overflow the worker's stack.
-MAX_DEPTH = 2000
+SAFE_DEPTH = 2000
+_OPENERS = "[{-?:"
 
 
 def _scalar(value: Column) -> Column:
@@ -60,10 +62,12 @@ def fields_of(collection: Collection, value_of: Callable[[str], Column]) -> dict
 
 def _entry_type(collection: Collection) -> str:
     fields = ", ".join(f"{field.column}: {field.sql_type}" for field in collection.fields)
-    return f"struct<is_mapping: boolean, mistyped: map<string, string>, {fields}>"
+    findings = "is_mapping: boolean, mistyped: map<string, string>, mixed_list: array<string>"
+    return f"struct<{findings}, {fields}>"
 
 
 # The record that ``decode`` returns. ``mistyped`` maps a key to the type found under it.
+# ``mixed_list`` has the non-null items of a mistyped list, with null for those that are no text.
 DECODED_SCHEMA = (
     f"fault string, dataset {_entry_type(DATASETS)}, entries array<{_entry_type(COLUMNS)}>"
 )
@@ -83,19 +87,45 @@ def _entry(node: object, collection: Collection) -> dict:
             entry[field.column] = value
         elif value is not None:
             entry["mistyped"].append((field.key, type(value).__name__))
+            if isinstance(field.default, tuple) and isinstance(value, list):
+                items = [item for item in value if item is not None]
+                entry["mixed_list"] = [item if isinstance(item, str) else None for item in items]
     return entry
 
 
+def _is_deep(yaml, body: str, loader: type) -> bool:
+    if sum(map(body.count, _OPENERS)) <= SAFE_DEPTH:
+        return False
+    depth = 0
+    for event in yaml.parse(body, loader):
+        depth += isinstance(event, yaml.CollectionStartEvent)
+        depth -= isinstance(event, yaml.CollectionEndEvent)
+        if depth > SAFE_DEPTH:
+            if event.flow_style and not any(closer in body for closer in "]}"):
+                raise yaml.YAMLError("the brackets are never closed")
+            return True
+    return False
+
+
 def _load(yaml, body: str) -> object:
     loader = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
-    if sum(map(body.count, "[{-?:")) > MAX_DEPTH:
-        depth = 0
-        for event in yaml.parse(body, loader):
-            depth += isinstance(event, yaml.CollectionStartEvent)
-            depth -= isinstance(event, yaml.CollectionEndEvent)
-            if depth > MAX_DEPTH:
-                raise yaml.YAMLError("nested too deeply")
-    return yaml.load(body, loader)
+    if not _is_deep(yaml, body, loader):
+        return yaml.load(body, loader)
+
+    class InPython(yaml.composer.Composer):
+        """PyYAML's own composer recurses in Python, whose frames live on the heap."""
+
+        anchors = {}
+
+    class DeepLoader(InPython, loader):
+        __init__ = loader.__init__
+
+    limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(limit + 3 * sum(map(body.count, _OPENERS)))
+    try:
+        return yaml.load(body, DeepLoader)
+    finally:
+        sys.setrecursionlimit(limit)
 
 
 def decode(body: str | None) -> dict:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablelore.functions import arithmetic, grading, guidance, json_text, names, text, values
-from tablelore.functions.yaml_text import MAX_DEPTH, decode, description_yaml
+from tablelore.functions.yaml_text import SAFE_DEPTH, decode, description_yaml
 from tests.support import frame, is_strict
 
 few_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -154,10 +154,18 @@ def test_written_yaml_reads_back(spark, texts):
         "a: 2024-13-45",
         "a: !!python/name:os.system",
         "a: 1\n---\nb: 2",
-        "[" * 100 * MAX_DEPTH,
+        "[" * 100 * SAFE_DEPTH,
         "\x00",
     ],
-    ids=["impossible date", "unsafe tag", "two documents", "too deep", "control character"],
+    ids=["impossible date", "unsafe tag", "two documents", "never closed", "control character"],
 )
 def test_hostile_yaml_is_a_fault_and_no_crash(body):
     assert decode(body)["fault"].startswith("invalid YAML")
+
+
+@pytest.mark.parametrize(
+    "nest", ["[" * 9000 + "]" * 9000, "\n" + "- " * 100_000], ids=["flow", "block"]
+)
+def test_any_depth_under_an_ignored_key_loads(nest):
+    found = decode(f"other: {nest}\nDatasetMetadata: &d {{tableName: t}}\nColumn: [*d]")
+    assert found["dataset"]["table_name"] == "t" and len(found["entries"]) == 1
