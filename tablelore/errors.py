@@ -7,3 +7,7 @@ class NotFound(LookupError):
 
 class LoadMismatch(RuntimeError):
     """The objects written for a file are not as many as its report says."""
+
+
+class PartialLoad(ValueError):
+    """Rows were given for a month that is merged already, without the rows it was merged with."""

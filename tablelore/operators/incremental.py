@@ -1,23 +1,25 @@
 """An exact profile that grows load by load.
 
-The state is the month in which each value was first loaded, and two counts per month and column.
-Both only ever gain rows, so a merge writes as much as its loads bring and no more.
+The state is the month in which each value was first loaded, and a few counts per month and column.
+A merge writes as much as its loads bring and no more.
 """
 
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablelore.errors import PartialLoad
 from tablelore.functions.lists import constant
 from tablelore.functions.text import quoted
 from tablelore.operators.joins import union_all
 from tablelore.operators.typed_profile import with_statistics
 from tablelore.operators.typed_values import distinct_values_by_type, month_of
 
-LOAD_SIZES_SCHEMA = "load_month date, added_rows bigint, column_name string, added_values bigint"
+LOAD_SIZES_SCHEMA = """load_month date, added_rows bigint, first_time timestamp_ntz,
+    last_time timestamp_ntz, column_name string, added_values bigint"""
 FIRST_SEEN_SCHEMA = "column_name string, value string, first_month date, known_month date"
 _VALUE_KEY = ["column_name", "value"]
 
@@ -32,15 +34,46 @@ def within_months(time_column: str, months: Iterable[date]) -> Column:
     return is_within
 
 
+def _extents(rows: DataFrame, time_column: str, *further: Column) -> DataFrame:
+    time = F.col(quoted(time_column)).cast("timestamp_ntz")
+    return rows.groupBy(month_of(time_column).alias("load_month")).agg(
+        F.count("*").alias("added_rows"),
+        F.min(time).alias("first_time"),
+        F.max(time).alias("last_time"),
+        *further,
+    )
+
+
+def months_to_merge(rows: DataFrame, time_column: str, sizes: DataFrame) -> list[date]:
+    """The months of the rows that are new or have grown.
+
+    The merged months are looked at, by their time column alone, only if the files' row counts do
+    not add up. Raises ``PartialLoad`` if one has other rows now, and these cannot include the old.
+    """
+
+    def extents(condition: Column) -> list[Row]:
+        return _extents(rows.where(condition), time_column).dropna().collect()
+
+    known = sizes.select("load_month", "added_rows", "first_time", "last_time").distinct()
+    merged = {load.load_month: load for load in known.collect()}
+    is_merged = within_months(time_column, merged)
+    changed = extents(~is_merged)
+    old_rows = rows.count() - sum(load.added_rows for load in changed)
+    if old_rows not in (0, sum(load.added_rows for load in merged.values())):
+        changed += [load for load in extents(is_merged) if load != merged[load.load_month]]
+    for month, count, first, last in changed:
+        _, old_count, old_first, old_last = merged.get(month, (month, 0, first, last))
+        if count <= old_count or first > old_first or last < old_last:
+            raise PartialLoad(f"{month:%Y-%m} was merged with other rows; give all of its rows.")
+    return sorted(load.load_month for load in changed)
+
+
 def load_sizes(rows: DataFrame, time_column: str) -> DataFrame:
-    """The rows of each ``load_month``, and the non-null values that it adds to each column."""
+    """The extent of each ``load_month``, and the non-null values that it adds to each column."""
     values = F.expr(f"array({', '.join(f'count({quoted(name)})' for name in rows.columns)})")
-    by_column = F.map_from_arrays(constant(rows.columns), values)
-    return (
-        rows.groupBy(month_of(time_column).alias("load_month"))
-        .agg(F.count("*").alias("added_rows"), by_column.alias("values"))
-        .selectExpr("load_month", "added_rows", "explode(values) AS (column_name, added_values)")
-    )
+    by_column = F.map_from_arrays(constant(rows.columns), values).alias("values")
+    sizes = _extents(rows, time_column, by_column)
+    return sizes.selectExpr("*", "explode(values) AS (column_name, added_values)").drop("values")
 
 
 def _as_text(values: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from tablelore.operators.ranking import top_per_key
 
 SAMPLE_PERCENT = 5
 SAMPLE_SIZE = 100
+_COPIES_AT_ONCE = 10_000
 
 
 def hash_sample(
@@ -39,3 +40,20 @@ def bernoulli_sample(
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(2**53)
     drawn = rows.withColumn("_draw", uniform).where(F.col("_draw") < fraction)
     return top_per_key(drawn, per, ["_draw", key], size, "_place").drop("_draw", "_place")
+
+
+def keyed_by_content(rows: DataFrame) -> DataFrame:
+    """Warehouse rows with a ``row_id`` that does not depend on how they lie in files.
+
+    It is a hash of the cells and of the row's number among its copies, so these are drawn singly.
+    """
+    starts = F.sequence(F.lit(1), "count", F.lit(_COPIES_AT_ONCE))
+    copies = F.sequence("start", F.least(F.col("start") + _COPIES_AT_ONCE - 1, "count"))
+    return (
+        rows.groupBy("table_id", "cells")
+        .count()
+        .withColumn("start", F.explode(starts))
+        .withColumn("copy", F.explode(copies))
+        .withColumn("row_id", F.xxhash64("table_id", F.to_json("cells"), "copy"))
+        .select("row_id", "table_id", "cells")
+    )

@@ -1,16 +1,15 @@
 """Jobs that profile typed tables, exactly, approximately or load by load."""
 
 from collections.abc import Sequence
-from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelore.cluster import checkpointed
+from tablelore.errors import NotFound
 from tablelore.operators import incremental, sketches, typed_profile
 from tablelore.operators.joins import union_all
-from tablelore.operators.typed_values import month_of
 from tablelore.plans.moving_company import FACTS, MANY_VALUED, MEASURES, SALES_TABLES
 from tablelore.sources.output import Change, OutputFolder
 from tablelore.sources.tables import Tables
@@ -42,8 +41,13 @@ def column_profile(
     table: str = FACTS,
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Run ``column_reports`` and return each profiled column's counts, coverage, grade and role."""
+    """Run ``column_reports`` and return each profiled column's counts, coverage, grade and role.
+
+    An unknown table is reported like any failure, and then raises ``NotFound``.
+    """
     reports = column_reports(spark, data_dir, out_dir, table, columns)
+    if not Tables(spark, data_dir).knows(table):
+        raise NotFound(f"There is no table '{table}'")
     return reports.where("status = 'success'").select(
         "column_name",
         "statistics.total_rows",
@@ -128,26 +132,23 @@ def merge_loads(
 ) -> DataFrame:
     """Merge the monthly loads in ``rows`` into a saved profile; returns the profile by month.
 
-    Months that were merged before are skipped, so ``rows`` may be just the new loads or the whole
-    table, and a load may come twice or out of turn. Each load must be complete. A backlog is
-    committed ``loads_at_once`` at a time, which is the most that a stop can lose.
+    Months that were merged with the same rows are skipped, so ``rows`` may be just the new loads or
+    the whole table, and a load may come twice or out of turn. A month that has grown is merged
+    again, and must come whole for that. A backlog is committed ``loads_at_once`` at a time, which
+    is the most that a stop can lose.
     """
 
-    def months(table: DataFrame, column: str) -> list[date]:
-        found = table.select(month_of(column)).dropna().distinct()
-        return sorted(month for (month,) in found.collect())
-
     def saved() -> tuple[DataFrame, DataFrame]:
         sizes = state.read("load_sizes", incremental.LOAD_SIZES_SCHEMA)
         return sizes, state.read("first_seen", incremental.FIRST_SEEN_SCHEMA)
 
     sizes, first_seen = saved()
-    is_merged = incremental.within_months(time_column, months(sizes, "load_month"))
-    for loads in batched(months(rows.where(~is_merged), time_column), loads_at_once):
+    months = incremental.months_to_merge(rows, time_column, sizes)
+    for loads in batched(months, loads_at_once):
         fresh = rows.where(incremental.within_months(time_column, loads))
         sightings = incremental.first_sightings(fresh, time_column, first_seen)
-        added = incremental.load_sizes(fresh, time_column)
-        state.commit({"load_sizes": Change(added), "first_seen": Change(sightings)})
+        added = Change(incremental.load_sizes(fresh, time_column), ["load_month"])
+        state.commit({"load_sizes": added, "first_seen": Change(sightings)})
         sizes, first_seen = saved()
     return incremental.profile_by_month(sizes, first_seen)
 

@@ -135,9 +135,14 @@ def query_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _discovered(
-    source: Tables, columns: DataFrame, rows: DataFrame, sample_size: int, out_dir: str | None
+    source: Tables,
+    columns: DataFrame,
+    rows: DataFrame,
+    keyed_rows: DataFrame,
+    sample_size: int,
+    out_dir: str | None,
 ) -> DataFrame:
-    sample = checkpointed(sampling.hash_sample(rows, size=sample_size))
+    sample = checkpointed(sampling.hash_sample(keyed_rows, size=sample_size))
     glossary = source.or_empty("glossary")
     discovered = checkpointed(discovery.discover_columns(columns, rows, sample, glossary))
     reports = discovery.table_reports(discovered, sample, sample_size)
@@ -169,7 +174,7 @@ def table_discovery(
     A name is split at its first dot; one without a dot belongs to ``default_database``.
     """
     columns, rows = read_warehouse(spark, data_dir, tables, default_database)
-    return _discovered(Tables(spark, data_dir), columns, rows, sample_size, out_dir)
+    return _discovered(Tables(spark, data_dir), columns, rows, rows, sample_size, out_dir)
 
 
 def file_table_discovery(
@@ -182,5 +187,5 @@ def file_table_discovery(
 ) -> DataFrame:
     """``table_discovery`` for typed tables that exist only as files, as tables of ``database``."""
     source = Tables(spark, data_dir)
-    frames = {name: source[name] for name in tables}
-    return _discovered(source, *catalog.as_warehouse(spark, frames, database), sample_size, out_dir)
+    columns, rows = catalog.as_warehouse(spark, {name: source[name] for name in tables}, database)
+    return _discovered(source, columns, rows, sampling.keyed_by_content(rows), sample_size, out_dir)

@@ -45,6 +45,10 @@ SCHEMAS = {
 }
 
 
+def _identifier(name: str) -> str:
+    return ".".join(map(quoted, name.split(".", 1)))
+
+
 @dataclass(frozen=True)
 class Tables:
     """The tables in one folder: ``Tables(spark, folder)["schema_columns"]``.
@@ -66,12 +70,15 @@ class Tables:
             return written.read(name)
         return self.spark.read.load(f"{self.folder}/{name}.parquet", "parquet", SCHEMAS.get(name))
 
+    def knows(self, name: str) -> bool:
+        """Whether the folder or the session's catalog has a table of that name."""
+        return name in self or self.spark.catalog.tableExists(_identifier(name))
+
     def find(self, name: str) -> DataFrame | None:
         """The table of that name in the folder, else in the session's catalog, else None."""
         if name in self:
             return self[name]
-        identifier = ".".join(map(quoted, name.split(".", 1)))
-        return self.spark.table(identifier) if self.spark.catalog.tableExists(identifier) else None
+        return self.spark.table(_identifier(name)) if self.knows(name) else None
 
     def or_empty(self, name: str) -> DataFrame:
         """A table of declared shape, without rows if it does not exist yet."""

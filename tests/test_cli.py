@@ -47,6 +47,8 @@ def test_catalog_tables_are_imported_described_and_loaded(spark, run, tmp_path):
 def test_an_unknown_name_is_a_message_and_an_exit_code(run, tmp_path, capsys):
     assert run("import_databases", tmp_path, "--databases", "nowhere") == 1
     assert "no tables in database 'nowhere'" in capsys.readouterr().err
+    assert run("column_profile", tmp_path, "--table", "nothing") == 1
+    assert "no table 'nothing'" in capsys.readouterr().err
 
 
 @pytest.mark.parametrize("arguments", [["--help"], ["sample_hash", "--help"]])

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow.compute as pc
 import pytest
 
+from tablelore.errors import PartialLoad
 from tablelore.operators import sampling, sketches, typed_profile
 from tablelore.plans import catalog, profiling, warehouse
 from tablelore.plans.moving_company import FILE_TABLES, MANY_VALUED, MEASURES
@@ -116,6 +117,30 @@ def test_loads_merge_in_any_order_twice_and_after_a_stop(spark, tmp_path, monkey
     assert_same_rows(records(result.select(list(expected[0]))), expected)
 
 
+def test_a_month_in_two_parts_is_counted_whole_or_refused(spark, tmp_path):
+    moves, out_dir = given_table("moves", "sf0.001").sort_by("loaded_at"), str(tmp_path / "out")
+    cut = len(moves) // 2
+    assert moves["loaded_at"][cut - 1].as_py().month == moves["loaded_at"][cut].as_py().month
+    source = add_file(tmp_path, "moves", moves[:cut])
+    profiling.incremental_profile(spark, source, out_dir)
+    with pytest.raises(PartialLoad):
+        only_the_rest = add_file(tmp_path / "rest", "moves", moves[cut:])
+        profiling.incremental_profile(spark, only_the_rest, out_dir)
+    add_file(tmp_path, "moves", moves[cut:])
+    found = records(profiling.incremental_profile(spark, source, out_dir))
+    assert_same_rows(found, sql_result(data_dir("sf0.001"), "incremental_profile"))
+
+
+def test_the_discovery_of_a_file_table_does_not_depend_on_its_files(spark, tmp_path):
+    moves = given_table("moves", "sf0.001")
+    whole = add_file(tmp_path / "whole", "moves", moves)
+    add_file(tmp_path / "split", "moves", moves[400:])
+    split = add_file(tmp_path / "split", "moves", moves[:400])
+    reports = [warehouse.file_table_discovery(spark, d, tables=["moves"]) for d in (whole, split)]
+    assert_same_rows(*map(records, reports))
+    assert reports[0].first().sample_size > 20
+
+
 def test_profiling_a_table_again_replaces_only_its_rows(spark, tmp_path):
     def profiled(name, content, **options):
         source = add_warehouse(tmp_path / name, content)
