@@ -11,12 +11,14 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelore.cluster import checkpointed
 from tablelore.functions.names import full_name
 from tablelore.operators.joins import attach
 from tablelore.operators.ranking import top_per_key
 
 COLUMN_KEY = ["table_id", "ordinal_position"]
 VALUE_KEY = [*COLUMN_KEY, "cell_value"]
+_MARKS = 1 << 16
 
 
 def cells(rows: DataFrame) -> DataFrame:
@@ -46,6 +48,32 @@ def value_counts_of(rows: DataFrame, columns: DataFrame) -> DataFrame:
     )
 
 
+def cells_among(rows: DataFrame, sought: DataFrame) -> DataFrame:
+    """Those rows of ``sought`` whose ``cell_value`` occurs in their column.
+
+    Each table's rows meet the short hashes of what is sought in it, so hardly any other cell
+    reaches a shuffle. A column has a bounded number of such hashes, however many values it has.
+    """
+
+    def mark(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(_MARKS)).cast("int")
+
+    sought, value = checkpointed(sought), F.col("cell_value")
+    wanted = (
+        sought.groupBy(*COLUMN_KEY)
+        .agg(F.collect_set(mark(value)).alias("marks"))
+        .groupBy("table_id")
+        .agg(F.collect_list(F.struct("ordinal_position", "marks")).alias("wanted"))
+    )
+    likely = (
+        attach(rows, wanted, ["table_id"], spread_by="row_id")
+        .select("table_id", "cells", F.inline("wanted"))
+        .withColumn("cell_value", F.get("cells", F.col("ordinal_position") - 1))
+        .where(F.array_contains("marks", mark(value)))
+    )
+    return sought.join(likely.select(VALUE_KEY).distinct(), VALUE_KEY)
+
+
 def rows_of(rows: DataFrame, tables: DataFrame) -> DataFrame:
     """The rows whose ``table_id`` occurs in ``tables``."""
     return attach(rows, tables.select("table_id").distinct(), ["table_id"], spread_by="row_id")

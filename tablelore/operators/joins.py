@@ -85,7 +85,19 @@ def attach(
     table, keys = checkpointed(table), list(keys)
     if _fits_broadcast(table, broadcast_bytes):
         return rows.join(F.broadcast(table), keys)
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    return salted_join(rows, table, keys, rows.groupBy(*keys).count(), spread_by, rows_per_salt)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    counts: DataFrame,
+    spread_by: str,
+    rows_per_salt: int,
+) -> DataFrame:
+    """Inner join that splits each hot key by ``spread_by``, in proportion to its ``count``."""
+    sizes = counts.select(*keys, F.ceil(F.col("count") / rows_per_salt).alias("_salts"))
     hot = checkpointed(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(_SALTED_KEYS))
     salts = F.coalesce("_salts", F.lit(1))
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tablelore.cluster import checkpointed
 from tablelore.operators.joins import lookup
 
+# The default of spark.sql.optimizer.windowGroupLimitThreshold.
+_EARLY_LIMIT = 1000
+
 
 def top_per_key(
     rows: DataFrame,
@@ -18,11 +21,18 @@ def top_per_key(
 ) -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1 in ``rank_name``.
 
-    Spark applies the limit in every task before the shuffle (up to the 1,000 of
-    ``spark.sql.optimizer.windowGroupLimitThreshold``), so a hot key never meets in one place.
+    Spark applies a small limit in every task before the shuffle, so a hot key never meets in one
+    place. A larger one is first applied to the rows that each task has of the key.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank_name, rank).where(F.col(rank_name) <= limit)
+
+    def ranked(some: DataFrame, by: Sequence[Column | str]) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        return some.withColumn(rank_name, rank).where(F.col(rank_name) <= limit)
+
+    if limit > _EARLY_LIMIT:
+        marked = rows.withColumn("_origin", F.spark_partition_id())
+        rows = ranked(marked, [*keys, "_origin"]).drop("_origin")
+    return ranked(rows, keys)
 
 
 def first_per_key(

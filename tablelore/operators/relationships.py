@@ -10,39 +10,54 @@ from tablelore.cluster import checkpointed
 from tablelore.functions.arithmetic import finite
 from tablelore.functions.lists import constant
 from tablelore.functions.text import quoted
-from tablelore.operators.joins import BROADCAST_BYTES, lookup
+from tablelore.operators.joins import BROADCAST_BYTES, lookup, salted_join
 from tablelore.operators.ranking import running_totals
 from tablelore.operators.typed_values import listed, month_of
 
 PAIR = ["column_a", "column_b"]
+# In a join by value, no key keeps more than one part in so many of the rows.
+_SALT_SHARES = 10_000
 
 
 def _numbered_pairs(spark: SparkSession, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     return listed(spark, pair=range(len(pairs)), **dict(zip(PAIR, zip(*pairs))))
 
 
-def _with_ranks(values: DataFrame) -> DataFrame:
+def _with_ranks(values: DataFrame, broadcast_bytes: int) -> DataFrame:
     """Add ``ranks_i`` for each column ``x_i``: at j, its mean rank among the rows with an ``x_j``.
 
     Ranks come from running totals over distinct values, so the rows themselves are never sorted.
+    The smallest tables of ranks are broadcast, up to ``broadcast_bytes`` together. The others are
+    joined with hot values salted, and null, which may be the hottest, takes part as NaN.
     """
     places = range(len(values.columns))
     tallies = [f"with_{j}" for j in places]
+    keys = [F.coalesce(name, F.lit(float("nan"))) for name in values.columns]
     counts = (
-        values.select("*", F.posexplode(F.array(*values.columns)).alias("place", "value"))
-        .where("value IS NOT NULL")
+        values.select("*", F.posexplode(F.array(*keys)).alias("place", "value"))
         .groupBy("place", "value")
-        .agg(*[F.count(f"x_{j}").alias(tallies[j]) for j in places])
+        .agg(F.count("*").alias("count"), *[F.count(f"x_{j}").alias(tallies[j]) for j in places])
     )
     mean_ranks = F.array(*[F.expr(f"{t}_so_far - ({t} - 1) / 2") for t in tallies]).alias("ranks")
     ranks = running_totals(counts, ["place"], ["value"], tallies)
-    ranks = checkpointed(ranks.select("place", "value", mean_ranks))
-    sizes = dict(ranks.groupBy("place").count().collect())
-    for i in places:
-        own = ranks.where(F.col("place") == i).selectExpr(f"value AS x_{i}", f"ranks AS ranks_{i}")
-        is_small = sizes.get(i, 0) * 8 * (len(places) + 4) <= BROADCAST_BYTES
-        values = values.join(F.broadcast(own) if is_small else own, f"x_{i}", "left")
-    return values
+    ranks = checkpointed(ranks.select("place", "value", "count", mean_ranks))
+    sizes = ranks.groupBy("place").agg(F.count("*"), F.sum("count")).collect()
+    row_bytes = 8 * (len(places) + 4)
+    if sum(distinct for _, distinct, _ in sizes) * row_bytes > broadcast_bytes:
+        # Equal rows must be spread too. Sorted, they get the same numbers if a task runs again.
+        ordered = values.sortWithinPartitions(values.columns)
+        values = ordered.withColumn("spread", F.monotonically_increasing_id())
+    for i, distinct, rows in sorted(sizes, key=lambda size: size[1]):
+        own = ranks.where(F.col("place") == i)
+        table = own.select("value", F.col("ranks").alias(f"ranks_{i}"))
+        keyed = values.withColumn("value", keys[i])
+        broadcast_bytes -= distinct * row_bytes
+        if broadcast_bytes >= 0:
+            values = keyed.join(F.broadcast(table), "value")
+        else:
+            values = salted_join(keyed, table, ["value"], own, "spread", rows // _SALT_SHARES + 1)
+    unranked = {f"ranks_{i}": F.lit(None).cast("array<double>") for i in places}
+    return values if sizes else values.withColumns(unranked)
 
 
 def _pearson(x: str, y: str) -> Column:
@@ -50,7 +65,9 @@ def _pearson(x: str, y: str) -> Column:
     return F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)), coefficient)
 
 
-def correlations(table: DataFrame, measures: Sequence[str]) -> DataFrame:
+def correlations(
+    table: DataFrame, measures: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Pearson's and Spearman's coefficient of each pair, over the rows where both are finite."""
     measures = sorted(measures)
     numbers = [finite(F.col(quoted(name))) for name in measures]
@@ -60,7 +77,7 @@ def correlations(table: DataFrame, measures: Sequence[str]) -> DataFrame:
         f"{pair}, x_{i}, x_{j}, ranks_{i}[{j}], ranks_{j}[{i}]" for pair, (i, j) in enumerate(pairs)
     )
     figures = (
-        _with_ranks(values)
+        _with_ranks(values, broadcast_bytes)
         .selectExpr(f"stack({len(pairs)}, {points}) AS (pair, x, y, rank_x, rank_y)")
         .where("x IS NOT NULL AND y IS NOT NULL")
         .groupBy("pair")

@@ -154,7 +154,7 @@ def for_parsing(documents: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # By the key itself, Spark could drop the step and then merge the partitions for being small.
-    return documents.repartition(min(max(tasks, cores), 4 * cores), F.xxhash64(*RUN_KEY))
+    return documents.repartition(max(tasks, cores), F.xxhash64(*RUN_KEY))
 
 
 def screened_for_publication(outcomes: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tablelore.operators import joins, ranking
-from tests.support import frame, settings
+from tablelore.operators import cells, joins, ranking, relationships
+from tests.support import assert_same_rows, frame, records, rows_made, settings
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -89,3 +89,28 @@ def test_predecessors_are_found_across_spans_and_gaps(spark):
     found = ranking.with_predecessor(versions, "key", "number", "value", span=8).collect()
     expected = [(key, b, b * 10, a * 10) for key in numbers for a, b in pairwise(numbers[key])]
     assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_a_large_limit_per_key_is_exact(rows):
+    top = ranking.top_per_key(rows, ["key"], ["id"], 1500, "place").where("key = 0")
+    assert sorted(map(tuple, top.collect())) == [(2 * n, 0, n + 1) for n in range(1500)]
+
+
+def test_ranks_of_a_mostly_null_measure_are_joined_evenly(spark, rows):
+    measures = rows.selectExpr("double(key) AS x_0", "if(id % 100 < 94, NULL, sin(id)) AS x_1")
+    with settings(spark, UNCOALESCED | NO_BROADCAST):
+        ranked = relationships._with_ranks(measures, broadcast_bytes=0)
+        loads = ranked.groupBy(F.spark_partition_id()).count().collect()
+        joined = records(relationships.correlations(measures, measures.columns, broadcast_bytes=0))
+    assert sum(load["count"] for load in loads) == 30_000
+    assert max(load["count"] for load in loads) < 30_000 / 4
+    assert_same_rows(joined, records(relationships.correlations(measures, measures.columns)))
+
+
+def test_only_sought_cells_reach_a_shuffle(spark, rows):
+    warehouse = rows.selectExpr("id AS row_id", "1L AS table_id", "array(string(id), 'x') AS cells")
+    claims = [(1, 1, "7"), (1, 1, "x"), (1, 3, "7"), (2, 1, "7"), (1, 1, None)]
+    sought = frame(spark, "table_id bigint, ordinal_position int, cell_value string", claims)
+    found = cells.cells_among(warehouse, sought)
+    assert list(map(tuple, found.collect())) == [(1, 1, "7")]
+    assert max(rows_made(found, "HashAggregate")) < 10
