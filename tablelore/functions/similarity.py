@@ -1,7 +1,5 @@
-"""Cosine similarity of embeddings and of token lists, a block of rows at a time."""
+"""Cosine similarity of embeddings and of weighted tokens, a block of rows at a time."""
 
-import math
-from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
@@ -44,38 +42,44 @@ def vector_cosines(members: pa.ChunkedArray) -> Callable[[pa.ChunkedArray], np.n
     return lambda queries: unit_rows(queries) @ columns
 
 
+def _entries(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the token and the weight in a unit vector of every entry of the texts."""
+    entries = pc.list_flatten(texts).combine_chunks()
+    rows = np.repeat(np.arange(len(texts)), pc.list_value_length(texts))
+    counts = entries.field("count").to_numpy().astype(np.float64)
+    weights = counts / np.sqrt(np.bincount(rows, counts**2))[rows]
+    return rows, entries.field("token").to_numpy(), weights
+
+
 def token_cosines(members: pa.ChunkedArray) -> Callable[[pa.ChunkedArray], np.ndarray]:
-    """The ``Scorer`` for non-empty token lists, each read as a vector of token counts.
+    """The ``Scorer`` for non-empty lists of a hashed ``token`` and its ``count``.
 
     The block's commonest tokens are multiplied as a dense matrix, the others through postings.
     """
-    size = len(members)
-    coded = pc.list_flatten(members).combine_chunks().dictionary_encode()
-    owners = np.repeat(np.arange(size), pc.list_value_length(members))
-    codes = np.asarray(coded.indices, np.int64)
-    pairs, counts = np.unique(codes * size + owners, return_counts=True)
-    tokens, holders = np.divmod(pairs, size)
-    weights = counts / np.sqrt(np.bincount(holders, counts**2))[holders]
-    starts = np.searchsorted(tokens, np.arange(len(coded.dictionary) + 1)).tolist()
-    postings = dict(zip(coded.dictionary.to_pylist(), map(slice, starts, starts[1:])))
-    commonest = coded.dictionary.take(np.argsort(np.diff(starts))[-_DENSE_TOKENS:]).to_pylist()
-    axes = {token: axis for axis, token in enumerate(commonest)}
-    dense = np.zeros((len(axes), size))
-    for token, axis in axes.items():
-        dense[axis, holders[postings[token]]] = weights[postings[token]]
+    holders, tokens, weights = _entries(members)
+    order = np.argsort(tokens, kind="stable")
+    holders, weights = holders[order], weights[order]
+    known, starts, sizes = np.unique(tokens[order], return_index=True, return_counts=True)
+    commonest = np.argsort(sizes)[-_DENSE_TOKENS:]
+    # The other tokens all have the last axis, which is left out of the product.
+    axes = np.full(len(known), len(commonest))
+    axes[commonest] = np.arange(len(commonest))
+    dense = np.zeros((len(commonest) + 1, len(members)))
+    dense[np.repeat(axes, sizes), holders] = weights
+    sizes[commonest] = 0
 
     def score(queries: pa.ChunkedArray) -> np.ndarray:
-        common, rare = np.zeros((len(queries), len(axes))), []
-        for row, query in enumerate(map(Counter, queries.to_pylist())):
-            norm = math.hypot(*query.values())
-            for token, count in query.items():
-                if token in axes:
-                    common[row, axes[token]] = count / norm
-                elif token in postings:
-                    rare.append((row, postings[token], count / norm))
-        scores = common @ dense
-        for row, held, weight in rare:
-            scores[row, holders[held]] += weights[held] * weight
+        rows, asked, own = _entries(queries)
+        token = np.searchsorted(known, asked) % len(known)
+        rows, own, token = (column[known[token] == asked] for column in (rows, own, token))
+        common = np.zeros((len(queries), len(dense)))
+        common[rows, axes[token]] = own
+        scores = common[:, :-1] @ dense[:-1]
+        entry = np.repeat(np.arange(len(token)), sizes[token])
+        first = starts[token] - (np.cumsum(sizes[token]) - sizes[token])
+        held = first[entry] + np.arange(len(entry))
+        places = rows[entry] * len(members) + holders[held]
+        np.add.at(scores.ravel(), places, own[entry] * weights[held])
         return scores
 
     return score

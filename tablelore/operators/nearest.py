@@ -5,10 +5,10 @@ have a ``family``, a query never matches a member of its own. Results have ``que
 ``member_id``, ``similarity`` and ``match_rank``.
 
 Pairs are never rows: a task scores a block of queries against a block of members as a matrix and
-hands on only the best few of each query.
+hands on only the best few of each query. Equal queries are scored once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelore.cluster import across_cores
+from tablelore.cluster import across_cores, checkpointed
 from tablelore.functions.similarity import Scorer
-from tablelore.operators.joins import TILE, tiled
-from tablelore.operators.ranking import top_per_key
+from tablelore.operators.joins import TILE, lookup, tiled
+from tablelore.operators.ranking import first_per_key, top_per_key
 
 BROADCAST_BYTES = 4 << 20
 TILE_ROWS = 16_384
@@ -57,6 +57,23 @@ class Search:
         columns = [np.concatenate(pieces) for pieces in zip(*found)]
         return pa.table(columns, names=["query_id", "member_id", "similarity"])
 
+    def best_pairs_by_part(self, queries: pa.Table, members: pa.Table) -> pa.Table:
+        """``best_pairs`` of each member's ``part`` with the queries that list it in ``parts``.
+
+        Only matches that reach a query's ``bar`` are handed on.
+        """
+        found = [self.best_pairs(queries[:0], members)]
+        if len(queries):
+            parts = queries["parts"].combine_chunks()
+            listed, askers = parts.flatten().to_numpy(), parts.value_parent_indices().to_numpy()
+            held = members["part"].to_numpy()
+            for part in np.intersect1d(listed, held):
+                asking = queries.take(askers[listed == part])
+                pairs = self.best_pairs(asking, members.filter(held == part))
+                bars = asking["bar"].take(pc.index_in(pairs["query_id"], asking["query_id"]))
+                found.append(pairs.filter(pc.greater_equal(pairs["similarity"], bars)))
+        return pa.concat_tables(found)
+
     def _top(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places and values of each row's highest scores, the earlier of equal ones first."""
         scores = scores.copy() if self.places is None else scores.round(self.places)
@@ -103,16 +120,38 @@ def fits_broadcast(queries: DataFrame, row_bytes: Column, max_bytes: int) -> boo
     return (queries.agg(F.sum(row_bytes + 16)).first()[0] or 0) <= max_bytes
 
 
+def _alike(queries: DataFrame) -> Column:
+    """A digest that is equal for queries with the same answer."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*queries.drop("query_id").columns)), 256))
+
+
+def once_per_query(queries: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Have one of each set of equal queries answered, and give its matches to all of them."""
+    keyed = queries.withColumn("alike", _alike(queries))
+    firsts = checkpointed(first_per_key(keyed, ["alike"], ["query_id"]))
+    matches = answer(firsts.drop("alike")).join(firsts.select("query_id", "alike"), "query_id")
+    asked = keyed.select("query_id", "alike")
+    return lookup(asked, matches.drop("query_id"), ["alike"], "inner").drop("alike")
+
+
 def scan_members(queries: DataFrame, members: DataFrame, search: Search) -> DataFrame:
     """Send a few queries to the members: one scan, and the members are never shuffled."""
-    asked = queries.toArrow()
-    shared = queries.sparkSession.sparkContext.broadcast(asked)
+    asked = queries.withColumn("alike", _alike(queries)).toArrow()
+    kinds = asked["alike"].combine_chunks().dictionary_encode().indices.to_numpy()
+    _, firsts = np.unique(kinds, return_index=True)
+    ids = asked["query_id"]
+    askers = pa.table({"asker": ids, "query_id": ids.take(firsts[kinds])})
+    shared = queries.sparkSession.sparkContext.broadcast((asked.take(firsts), askers))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        distinct, askers = shared.value
         for batch in batches:
-            yield from search.best_pairs(shared.value, pa.table(batch)).to_batches()
+            pairs = search.best_pairs(distinct, pa.table(batch))
+            pairs = askers.join(pairs, "query_id", join_type="inner", use_threads=False)
+            pairs = pairs.drop_columns("query_id").rename_columns({"asker": "query_id"})
+            yield from pairs.to_batches()
 
-    if len(asked) >= _COSTLY_QUERIES:
+    if len(firsts) >= _COSTLY_QUERIES:
         members = across_cores(members)
     return search.ranked(members.mapInArrow(scan, _PAIR_SCHEMA))
 
@@ -123,10 +162,12 @@ def search_cells(
     """Match queries with the members that share a ``cell``; either may be in several cells.
 
     A large cell is cut into tiles, so every task holds a bounded number of rows of both sides.
+    Queries with ``parts`` meet only those parts of their cell. Both sides are read twice.
     """
     left, right = tiled(queries, members, "cell", "query_id", "member_id", tile_rows)
     tiles = left.groupBy("cell", *TILE).cogroup(right.groupBy("cell", *TILE))
-    pairs = tiles.applyInArrow(lambda asked, held: search.best_pairs(asked, held), _PAIR_SCHEMA)
+    match = search.best_pairs_by_part if "parts" in queries.columns else search.best_pairs
+    pairs = tiles.applyInArrow(lambda asked, held: match(asked, held), _PAIR_SCHEMA)
     once = pairs.repartition("query_id").groupBy("query_id", "member_id")
     return search.ranked(once.agg(F.max("similarity").alias("similarity")))
 

@@ -4,18 +4,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelore.cluster import checkpointed
+from tablelore.functions.lists import using
 from tablelore.functions.similarity import token_cosines
 from tablelore.functions.text import WORD_CHARACTERS, ascii_tokens
 from tablelore.operators import nearest
 from tablelore.operators.joins import lookup
 
-_BANDS = 10
 _SLACK = 1e-6
 
 
+def _counted(hashes: Column) -> Column:
+    """Sorted hashes as a list of each ``token`` and its ``count``."""
+
+    def entries(ends: Column) -> Column:
+        def entry(end: Column, i: Column) -> Column:
+            count = end - F.coalesce(F.get(ends, i - 1), F.lit(0))
+            return F.struct(hashes[end - 1].alias("token"), count.alias("count"))
+
+        return F.transform(ends, entry)
+
+    places = F.sequence(F.lit(1), F.size(hashes))
+    return using(F.filter(places, lambda i: ~hashes[i - 1].eqNullSafe(F.get(hashes, i))), entries)
+
+
 def tokens_of(rows: DataFrame, row_id: str, role: str, text: Column) -> DataFrame:
     """The rows whose text has tokens, in the shape of a search's 'query' or 'member' side."""
-    tokens = F.sort_array(ascii_tokens(text, WORD_CHARACTERS))
+    hashes = F.transform(ascii_tokens(text, WORD_CHARACTERS), lambda token: F.xxhash64(token))
+    tokens = using(F.sort_array(hashes), _counted)
     return rows.where(text.rlike(f"[{WORD_CHARACTERS}]")).select(
         F.col(row_id).cast("bigint").alias(f"{role}_id"), tokens.alias("features")
     )
@@ -28,15 +43,15 @@ def _leading_tokens(
 
     ``reach`` is the length of the text's unit vector from that token on to its commonest one.
     """
-    counts = side.select(row_id, F.explode("features").alias("token")).groupBy(row_id, "token")
+    counts = side.select(row_id, F.inline("features"))
     text = Window.partitionBy(row_id)
     from_commonest = text.orderBy(F.desc_nulls_last("holders"), "token")
-    squares = F.sum(F.col("count") * F.col("count"))
+    squares = F.sum(F.pow("count", 2))
     return (
-        lookup(counts.count(), holders, ["token"])
+        lookup(counts, holders, ["token"])
         .withColumn("reach", F.sqrt(squares.over(from_commonest) / squares.over(text)))
         .where((F.col("reach") > threshold - _SLACK) & F.isnotnull("holders"))
-        .select(row_id, "token", "reach")
+        .select(row_id, F.col("token").alias("cell"), "reach")
     )
 
 
@@ -46,26 +61,17 @@ def _in_token_cells(
     """Put both sides into cells such that any pair above the threshold shares one.
 
     The cosine of two texts is at most the product of their reaches at the rarest token they share
-    (prefix filtering). So a cell is a token and a band of the query's reach, and a member joins it
-    only if its own reach can make up the rest. Common tokens come last and seldom form a cell.
+    (prefix filtering). So a cell is a token, and a member joins it only if its reach there can make
+    up for that of the farthest-reaching query. Common tokens come last and seldom form a cell.
     """
-    holders = members.select(F.explode(F.array_distinct("features")).alias("token"))
-    holders = checkpointed(holders.groupBy("token").agg(F.count("*").alias("holders")))
-    cell = F.xxhash64("token", F.col("band").cast("int")).alias("cell")
-    asked = (
-        _leading_tokens(queries, "query_id", holders, threshold)
-        .withColumn("band", F.ceil(F.col("reach") * _BANDS))
-        .select("query_id", cell)
-    )
+    holders = members.select(F.inline("features")).groupBy("token")
+    holders = checkpointed(holders.agg(F.count("*").alias("holders")))
+    asked = _leading_tokens(queries, "query_id", holders, threshold)
     asked = checkpointed(asked.join(queries, "query_id"))
-    offered = (
-        _leading_tokens(members, "member_id", holders, threshold)
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
-        .where(F.col("reach") * F.col("band") / _BANDS > threshold - _SLACK)
-        .select("member_id", cell)
-    )
-    offered = lookup(offered, asked.select("cell").distinct(), ["cell"], "left_semi")
-    return asked, checkpointed(offered.join(members, "member_id"))
+    farthest = asked.groupBy("cell").agg(F.max("reach").alias("farthest"))
+    offered = lookup(_leading_tokens(members, "member_id", holders, threshold), farthest, ["cell"])
+    offered = offered.where(F.col("reach") * F.col("farthest") > threshold - _SLACK)
+    return asked, checkpointed(offered.select("member_id", "cell").join(members, "member_id"))
 
 
 def token_neighbours(
@@ -77,8 +83,11 @@ def token_neighbours(
 ) -> DataFrame:
     """Each query's ``limit`` most similar members above a ``threshold`` that is not negative."""
     search = nearest.Search(token_cosines, limit, threshold)
-    row_bytes = F.length(F.array_join("features", "")) + F.size("features") * 4
-    if nearest.fits_broadcast(queries, row_bytes, broadcast_bytes):
+    if nearest.fits_broadcast(queries, F.size("features") * 12, broadcast_bytes):
         return nearest.scan_members(queries, members, search)
     members = checkpointed(nearest.without_spare_copies(members, limit))
-    return nearest.search_cells(*_in_token_cells(queries, members, threshold), search)
+
+    def answer(distinct: DataFrame) -> DataFrame:
+        return nearest.search_cells(*_in_token_cells(distinct, members, threshold), search)
+
+    return nearest.once_per_query(queries, answer)

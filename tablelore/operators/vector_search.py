@@ -1,8 +1,10 @@
 """Nearest neighbours by the cosine of embeddings, exact or approximate.
 
 When there are too many queries to broadcast, the members are divided into cells around k-means
-centres. The exact search visits every cell that the triangle inequality cannot rule out; the
-approximate one visits as many of the nearest cells as a trial on a sample shows to be needed.
+centres, which Spark fits to all of them. There are about as many cells as the square root of the
+members, so the centres stay small enough to broadcast: 8 MB for a billion members. The exact search
+visits every cell that the triangle inequality cannot rule out; the approximate one visits as many
+of the nearest cells as some exactly answered trial queries show to be needed.
 """
 
 import math
@@ -17,19 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablelore.cluster import checkpointed
+from tablelore.functions.lists import constant
 from tablelore.functions.similarity import DIMENSIONS, has_direction, unit_rows, vector_cosines
 from tablelore.operators import nearest
 from tablelore.operators.nearest import Search
 
-# These bound the broadcast centres at 8 MB and the sample that they are fitted to at 64 MB.
-MAX_CELLS = 16_384
-MAX_SAMPLE = 250_000
-_SAMPLE_PER_CELL = 64
 _TRIAL_QUERIES = 500
 _MIN_PROBES = 3
-_EXACT_CELL_ROWS = 2048
 _ROWS_AT_ONCE = 512
 _SLACK = 1e-6
+# The centres have settled when a pass raises the members' mean cosine to them by less than this.
+_SETTLED = 0.01
 
 
 def vectors_of(
@@ -48,109 +48,135 @@ def vectors_of(
     return rows.where(has_direction(F.col(vector), dimensions)).select(columns)
 
 
-def _sample(rows: DataFrame, row_id: str, size: int, population: int | None = None) -> pa.Table:
-    """At most ``size`` rows in a repeatable random order."""
+def _drawn(rows: DataFrame, row_id: str, size: int, population: int) -> DataFrame:
+    """A repeatable random choice of at most ``size`` rows; few more than that are ever ranked."""
     draw = F.xxhash64(row_id)
-    if population is not None:
-        rows = rows.where(F.pmod(draw, F.lit(population)) < 2 * size)
-    return rows.orderBy(draw).limit(size).toArrow()
+    return rows.where(F.pmod(draw, F.lit(population)) < 2 * size + 50).orderBy(draw).limit(size)
 
 
-def _home_cells(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    blocks = np.array_split(points, math.ceil(len(points) / _ROWS_AT_ONCE))
-    return np.concatenate([(block @ centres.T).argmax(axis=1) for block in blocks])
+def _blocks(batches: Iterator[pa.RecordBatch], centres: Broadcast) -> Iterator[tuple]:
+    """Slices of the rows, each with its unit vectors and their cosines to the centres."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            block = batch.slice(start, _ROWS_AT_ONCE)
+            points = unit_rows(block["features"])
+            yield block, points, np.clip(points @ centres.value.T, -1, 1)
 
 
-def _fit_centres(sample: pa.Table, cells: int, passes: int = 5) -> np.ndarray:
-    """Spherical k-means from random starts, which puts more centres where the sample is dense."""
-    points = unit_rows(sample["features"])
-    centres = np.unique(points[:cells], axis=0)
-    for _ in range(passes):
-        sums = centres * _SLACK
-        np.add.at(sums, _home_cells(points, centres), points)
-        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return centres
+def _cell_sums(members: DataFrame, centres: Broadcast) -> np.ndarray:
+    """For each centre that is the nearest of any member, the sum of those members."""
 
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros_like(centres.value)
+        for _, points, cosines in _blocks(batches, centres):
+            homes = cosines.argmax(axis=1)
+            # The old centre keeps opposite members from cancelling out to no direction at all.
+            np.add.at(sums, homes, points + _SLACK * centres.value[homes])
+        cells = np.flatnonzero(sums.any(axis=1))
+        lists = pa.array(list(sums[cells]), pa.list_(pa.float64()))
+        yield pa.record_batch({"cell": cells, "sums": lists})
 
-def _in_cells(
-    rows: DataFrame, centres: Broadcast, choose: Callable[[np.ndarray, pa.RecordBatch], tuple]
-) -> DataFrame:
-    """Repeat each row for every ``cell`` that ``choose`` picks from its cosines to the centres.
+    totals = ", ".join(f"sum(sums[{axis}])" for axis in range(centres.value.shape[1]))
+    parts = members.select("features").mapInArrow(partial_sums, "cell long, sums array<double>")
+    sums = parts.groupBy("cell").agg(F.expr(f"array({totals}) AS sums")).toArrow().sort_by("cell")
+    return pc.list_flatten(sums["sums"]).to_numpy().reshape(len(sums), -1)
+
+
+def _fit_centres(members: DataFrame, population: int) -> Broadcast:
+    """Spherical k-means from random starts, which puts more centres where members are dense."""
+    starts = _drawn(members, "member_id", math.isqrt(population) // 2 + 1, population)
+    share = members.sparkSession.sparkContext.broadcast
+    centres, closeness = share(unit_rows(starts.toArrow()["features"])), -1.0
+    while True:
+        sums = _cell_sums(members, centres)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres, closeness, before = share(sums / lengths), lengths.sum() / population, closeness
+        if closeness - before < _SETTLED:
+            return centres
 
-    ``angle`` is the row's angle to the cell's centre.
-    """
+
+def _in_cells(rows: DataFrame, centres: Broadcast, choose: Callable, added: str) -> DataFrame:
+    """The rows that ``choose`` picks, by their cosines to the centres, with the columns it adds."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _ROWS_AT_ONCE):
-                block = batch.slice(start, _ROWS_AT_ONCE)
-                cosines = np.clip(unit_rows(block["features"]) @ centres.value.T, -1, 1)
-                row, cell = choose(cosines, block)
-                placed = block.take(row).append_column("cell", pa.array(cell, pa.int32()))
-                yield placed.append_column("angle", pa.array(np.arccos(cosines[row, cell])))
+        for block, _, cosines in _blocks(batches, centres):
+            picked, columns = choose(cosines, block)
+            own = dict(zip(block.column_names, block.take(picked).columns))
+            yield pa.record_batch(own | columns)
 
-    added = StructType.fromDDL("cell int, angle double")
-    return rows.mapInArrow(assign, StructType([*rows.schema, *added]))
+    return rows.mapInArrow(assign, StructType([*rows.schema, *StructType.fromDDL(added)]))
 
 
 def _in_nearest_cells(rows: DataFrame, centres: Broadcast, count: int = 1) -> DataFrame:
+    """Repeat each row for every ``cell`` of its nearest, with its ``angle`` to the centre."""
+
     def choose(cosines: np.ndarray, _: pa.RecordBatch) -> tuple:
-        cells = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
-        return np.repeat(np.arange(len(cosines)), count), cells.ravel()
+        cell = np.argpartition(-cosines, count - 1, axis=1)[:, :count].ravel()
+        row = np.repeat(np.arange(len(cosines)), count)
+        return row, {"cell": cell, "angle": np.arccos(cosines[row, cell])}
 
-    return _in_cells(rows, centres, choose)
+    return checkpointed(_in_cells(rows, centres, choose, "cell long, angle double"))
 
 
 class _Cells:
-    """The members divided into cells, the centres of these, and the sample they were fitted to."""
-
-    def __init__(self, members: DataFrame, population: int, cells: int):
-        cells = min(max(cells, 1), MAX_CELLS)
-        sample_size = min(cells * _SAMPLE_PER_CELL, MAX_SAMPLE)
-        self.sample = _sample(members, "member_id", sample_size, population)
-        self.centres = members.sparkSession.sparkContext.broadcast(_fit_centres(self.sample, cells))
-        self.members = checkpointed(_in_nearest_cells(members, self.centres))
-
-    def radii(self) -> np.ndarray:
-        """The widest angle between each centre and a member of its cell."""
-        radii = np.zeros(len(self.centres.value))
-        for cell, radius in self.members.groupBy("cell").agg(F.max("angle")).collect():
-            radii[cell] = radius
-        return radii
-
-    def probes_for(self, trial_queries: pa.Table, search: Search, recall: float) -> int:
-        """How many of its nearest cells a query must visit to find that share of its matches.
-
-        Matches in the sample lie farther off than those among all members, so this errs upwards.
-        """
+    """The members divided into cells, and the centres of these."""
+
+    def __init__(self, members: DataFrame, population: int):
+        self.centres = _fit_centres(members, population)
+        self.members = _in_nearest_cells(members, self.centres)
+
+    def probes_for(self, queries: DataFrame, search: Search, recall: float) -> int:
+        """How many of its nearest cells a query must visit to find that share of its matches."""
         centres = self.centres.value
-        pairs = search.best_pairs(trial_queries, self.sample)
+        trial = checkpointed(_drawn(queries, "query_id", _TRIAL_QUERIES, queries.count()))
+        exact = nearest.scan_members(trial, self.members, search).join(trial, "query_id")
+        homes = self.members.select("member_id", "cell")
+        pairs = homes.join(F.broadcast(exact), "member_id").select("cell", "features").toArrow()
         if not len(pairs):
             return math.ceil(math.sqrt(len(centres)))
+        cosines = unit_rows(pairs["features"]) @ centres.T
+        at_home = cosines[np.arange(len(pairs)), pairs["cell"].to_numpy(), None]
+        enough = int(np.quantile((cosines >= at_home).sum(axis=1), recall, method="higher"))
+        return min(max(enough, _MIN_PROBES), len(centres))
 
-        def points(side: pa.Table, row_id: str) -> np.ndarray:
-            return unit_rows(side["features"].take(pc.index_in(pairs[row_id], side[row_id])))
+    def search_beyond_home(self, queries: DataFrame, search: Search, group_rows: int) -> DataFrame:
+        """Search all cells but a query's ``home`` that could hold a match as good as its ``bar``.
 
-        cosines = points(trial_queries, "query_id") @ centres.T
-        homes = _home_cells(points(self.sample, "member_id"), centres)
-        needed = (cosines >= cosines[np.arange(len(pairs)), homes, None]).sum(axis=1)
-        enough = int(np.quantile(needed, recall, method="higher"))
-        return min(max(enough, _MIN_PROBES), len(centres))
+        Cells are packed into groups of about ``group_rows`` members. A query travels once to each
+        group, with the list of the cells that it needs there.
+        """
+        radii, sizes = np.zeros((2, len(self.centres.value)))
+        extents = self.members.groupBy("cell").agg(F.max("angle"), F.count("*"))
+        for cell, radius, size in extents.collect():
+            radii[cell], sizes[cell] = radius, size
+        groups = (np.cumsum(sizes) - sizes).astype(np.int64) // group_rows
+
+        def could_do_as_well(cosines: np.ndarray, block: pa.RecordBatch) -> tuple:
+            best_possible = np.cos(np.maximum(np.arccos(cosines) - radii, 0))
+            best_possible[np.arange(len(block)), block["home"].to_numpy()] = -np.inf
+            row, cell = np.nonzero(best_possible >= block["bar"].to_numpy()[:, None] - _SLACK)
+            starts = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(groups[cell], prepend=-1))
+            parts = pa.ListArray.from_arrays(np.append(starts, len(cell)), cell)
+            return row[starts], {"cell": groups[cell[starts]], "parts": parts}
+
+        sent = _in_cells(queries, self.centres, could_do_as_well, "cell long, parts array<long>")
+        group = constant(groups.tolist(), "array<long>")[F.col("cell").cast("int")]
+        members = self.members.withColumns({"part": F.col("cell"), "cell": group})
+        return nearest.search_cells(checkpointed(sent), members, search)
 
 
 def _search_by_cells(
     queries: DataFrame,
     members: DataFrame,
     search: Search,
-    cell_count: Callable[[int], int],
-    probe: Callable[[_Cells], DataFrame],
+    answer: Callable[[DataFrame, _Cells], DataFrame],
 ) -> DataFrame:
     members = checkpointed(nearest.without_spare_copies(members, search.limit))
     population = members.count()
     if population == 0:
         return nearest.scan_members(queries.limit(0), members, search)
-    cells = _Cells(members, population, cell_count(population))
-    return nearest.search_cells(probe(cells), cells.members, search)
+    cells = _Cells(members, population)
+    return nearest.once_per_query(queries, lambda distinct: answer(distinct, cells))
 
 
 def exact_neighbours(
@@ -159,28 +185,24 @@ def exact_neighbours(
     limit: int,
     threshold: float,
     broadcast_bytes: int = nearest.BROADCAST_BYTES,
-    cell_rows: int = _EXACT_CELL_ROWS,
+    group_rows: int = nearest.TILE_ROWS * 3 // 4,
 ) -> DataFrame:
     """Each query's ``limit`` most similar members above ``threshold``, cosines to 9 places."""
     search = Search(vector_cosines, limit, threshold)
     if nearest.fits_broadcast(queries, F.size("features") * 4, broadcast_bytes):
         return nearest.scan_members(queries, members, search)
 
-    def probe(cells: _Cells) -> DataFrame:
+    def answer(distinct: DataFrame, cells: _Cells) -> DataFrame:
         """The last match in a query's own cell sets the bar for all the others."""
-        homed = _in_nearest_cells(queries, cells.centres)
-        at_home = nearest.search_cells(homed, cells.members, search)
-        last_match = at_home.where(F.col("match_rank") == limit).select("query_id", "similarity")
-        bounded = queries.join(last_match, "query_id", "left").fillna({"similarity": threshold})
-        radii = cells.radii()
-
-        def could_do_as_well(cosines: np.ndarray, block: pa.RecordBatch) -> tuple:
-            best_possible = np.cos(np.maximum(np.arccos(cosines) - radii, 0))
-            return np.nonzero(best_possible >= block["similarity"].to_numpy()[:, None] - _SLACK)
-
-        return _in_cells(checkpointed(bounded), cells.centres, could_do_as_well)
+        homed = _in_nearest_cells(distinct, cells.centres)
+        at_home = checkpointed(nearest.search_cells(homed, cells.members, search))
+        bars = at_home.where(F.col("match_rank") == limit).selectExpr("query_id", "similarity bar")
+        bounded = homed.join(bars, "query_id", "left").fillna({"bar": threshold})
+        bounded = bounded.withColumnRenamed("cell", "home")
+        beyond = cells.search_beyond_home(bounded, search, group_rows)
+        return search.ranked(at_home.union(beyond))
 
-    return _search_by_cells(queries, members, search, lambda rows: rows // cell_rows, probe)
+    return _search_by_cells(queries, members, search, answer)
 
 
 def approximate_neighbours(
@@ -189,8 +211,9 @@ def approximate_neighbours(
     """About ``recall`` of the exact matches, with work per query near sqrt(members)."""
     search = Search(vector_cosines, limit, threshold, places=None)
 
-    def probe(cells: _Cells) -> DataFrame:
-        probes = cells.probes_for(_sample(queries, "query_id", _TRIAL_QUERIES), search, recall)
-        return _in_nearest_cells(queries, cells.centres, probes)
+    def answer(distinct: DataFrame, cells: _Cells) -> DataFrame:
+        probes = cells.probes_for(distinct, search, recall)
+        visits = _in_nearest_cells(distinct, cells.centres, probes)
+        return nearest.search_cells(visits, cells.members, search)
 
-    return _search_by_cells(queries, members, search, lambda rows: math.isqrt(rows) // 2, probe)
+    return _search_by_cells(queries, members, search, answer)

@@ -65,7 +65,7 @@ def vector_side(spark, rows, role, family=None):
 def test_exact_vector_search(spark, broadcast_bytes):
     queries, members = clustered_rows(1, 200), clustered_rows(2, 1500)
     sides = vector_side(spark, queries, "query"), vector_side(spark, members, "member")
-    found = exact_neighbours(*sides, 8, 0.6, broadcast_bytes, cell_rows=30)
+    found = exact_neighbours(*sides, 8, 0.6, broadcast_bytes, group_rows=200)
     expected = best_of_all_pairs(unit_vectors(queries, "id"), unit_vectors(members, "id"), 8, 0.6)
     assert by_query(found) == expected
 
