@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tablelore.errors import NotFound
 from tablelore.plans import (
     catalog,
+    describing,
     exchange,
     generation,
     ingestion,
@@ -33,6 +34,7 @@ _MODULES = (
     warehouse,
     naming,
     generation,
+    describing,
     ingestion,
     store_health,
     search,

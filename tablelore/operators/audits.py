@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelore.functions import json_text
-from tablelore.functions.lists import or_no_items, present
+from tablelore.functions.lists import or_no_items, ordered_list, present, those_that_apply
+from tablelore.functions.names import qualified
 from tablelore.functions.text import looked_up
 from tablelore.operators import descriptions
 from tablelore.operators.cell_profile import null_shares
-from tablelore.operators.cells import VALUE_KEY, cells, store_names
+from tablelore.operators.cells import cells_among, store_names
 from tablelore.operators.joins import lookup, union_all
 from tablelore.operators.ranking import latest_per_key
 from tablelore.operators.runs import REPLY_ORDER, RUN_KEY, for_parsing
+from tablelore.vocabulary import DEFAULT_DATABASE
 
 _STORE_NAME = ["parent_table", "column_name"]
 
@@ -81,22 +83,106 @@ def audit_discoveries(
     )
 
 
+def _with_evidence(claims: DataFrame, columns: DataFrame, rows: DataFrame) -> DataFrame:
+    """Mark the claims whose column ``is_real``, and whose ``cell_value`` ``is_found`` in it."""
+    catalog, value = store_names(columns), [*_STORE_NAME, "cell_value"]
+    places = catalog.groupBy(*_STORE_NAME).agg(F.lit(True).alias("is_real"))
+    sought = lookup(claims.select(value).distinct(), catalog, _STORE_NAME, "inner")
+    found = cells_among(rows, sought).groupBy(*value).agg(F.lit(True).alias("is_found"))
+    return lookup(lookup(claims, found, value), places, _STORE_NAME)
+
+
+def with_warehouse_checks(parsed: DataFrame, columns: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add to each parsed file what the warehouse does not bear out. ``parsed`` is read thrice.
+
+    ``unknown_columns`` and ``missing_values`` list the entries concerned. ``actual_data_values`` is
+    whether ``found_count`` equals ``sample_count``, and null without samples.
+    """
+    samples = F.coalesce("entry.sample_values", "entry.mixed_list")
+    claims = (
+        parsed.where("dataset.is_mapping")
+        .select("file_id", F.posexplode("entries").alias("place", "entry"))
+        .where("entry.is_mapping")
+        .select(
+            "file_id",
+            "place",
+            qualified(F.col("entry.parent_table"), DEFAULT_DATABASE).alias("parent_table"),
+            "entry.column_name",
+            F.posexplode_outer(samples).alias("sample_no", "cell_value"),
+        )
+    )
+    missing = F.collect_set(F.when(F.isnull("is_found"), F.col("cell_value")))
+    entries = (
+        _with_evidence(claims, columns, rows)
+        .groupBy("file_id", "place", *_STORE_NAME, "is_real")
+        .agg(
+            F.count("sample_no").alias("samples"),
+            F.count("is_found").alias("found"),
+            F.sort_array(missing).alias("values"),
+        )
+    )
+
+    def listed(condition: str, *fields: str) -> Column:
+        entry = F.when(F.expr(condition), F.struct(*_STORE_NAME, *fields))
+        return present(ordered_list(entry, ["place"]))
+
+    lists = {
+        "unknown_columns": listed("is_real IS NULL"),
+        "missing_values": listed("found < samples", "values"),
+    }
+    findings = entries.groupBy("file_id").agg(
+        F.sum("samples").cast("int").alias("sample_count"),
+        F.sum("found").cast("int").alias("found_count"),
+        *[column.alias(name) for name, column in lists.items()],
+    )
+    return (
+        parsed.join(findings, "file_id", "left")
+        .fillna(0, ["sample_count", "found_count"])
+        .withColumns({name: or_no_items(name) for name in lists})
+        .withColumn("actual_data_values", F.expr("found_count = nullif(sample_count, 0)"))
+    )
+
+
+def screening_reports(held: DataFrame) -> DataFrame:
+    """A verdict on each file of ``with_warehouse_checks``, with a summary of what failed."""
+    unknown, lacking = F.size("unknown_columns"), F.col("sample_count") - F.col("found_count")
+    failures = those_that_apply(
+        *[
+            F.when(F.col(check) != passed, F.format_string(f"{check} is %s", check))
+            for check, passed in zip(descriptions.TECHNICAL_CHECKS, descriptions.PASSED)
+        ],
+        F.when(unknown > 0, F.format_string("unknown_columns: %d not in the warehouse", unknown)),
+        F.when(lacking > 0, F.format_string("actual_data_values: %d samples not found", lacking)),
+    )
+    passes = F.size("failures") == 0
+    summary = F.when(passes, "All checks passed").otherwise(F.array_join("failures", "; "))
+    return (
+        descriptions.with_technical_checks(held)
+        .withColumn("failures", failures)
+        .select(
+            "file_id",
+            "file_path",
+            F.struct(*descriptions.TECHNICAL_CHECKS, "fault").alias("technical_validation"),
+            F.col("validation_status").alias("technical_status"),
+            "unknown_columns",
+            F.struct("sample_count", "found_count", "actual_data_values", "missing_values").alias(
+                "sample_value_quality"
+            ),
+            F.when(passes, "APPROVED").otherwise("REJECTED").alias("validation_status"),
+            summary.alias("approval_summary"),
+            F.when(passes, "load").otherwise("rework").alias("next_action"),
+        )
+    )
+
+
 def audit_sample_values(stored: DataFrame, columns: DataFrame, rows: DataFrame) -> DataFrame:
     """For each stored column: which of its sample values occur in the columns it describes."""
-    catalog = store_names(columns)
     sample = F.explode_outer(F.array_distinct(present("sample_values")))
     claims = stored.select("object_id", *_STORE_NAME, sample.alias("cell_value"))
-    places = catalog.groupBy(*_STORE_NAME).agg(F.lit(True).alias("is_real"))
-    sought = lookup(claims.drop("object_id").distinct(), catalog, _STORE_NAME, "inner")
-    found = (
-        sought.join(cells(rows).distinct(), VALUE_KEY)
-        .groupBy(*_STORE_NAME, "cell_value")
-        .agg(F.lit(True).alias("is_found"))
-    )
     missing = F.when(F.isnull("is_found"), F.col("cell_value"))
     tallies = (
-        lookup(claims, found, [*_STORE_NAME, "cell_value"])
-        .groupBy("object_id", *_STORE_NAME)
+        _with_evidence(claims, columns, rows)
+        .groupBy("object_id", *_STORE_NAME, "is_real")
         .agg(
             F.count("cell_value").cast("int").alias("sample_count"),
             F.count("is_found").cast("int").alias("found_count"),
@@ -109,7 +195,7 @@ def audit_sample_values(stored: DataFrame, columns: DataFrame, rows: DataFrame)
         .when(F.col("found_count") == F.col("sample_count"), "all_found")
         .otherwise("some_missing")
     )
-    return lookup(tallies, places, _STORE_NAME).select(
+    return tallies.select(
         "object_id",
         status.alias("status"),
         "sample_count",

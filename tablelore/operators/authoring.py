@@ -22,6 +22,8 @@ from tablelore.operators.store_objects import newest
 from tablelore.vocabulary import GENERAL_TYPE
 
 _QUOTED_EXAMPLES = 3
+# A stored column this similar is taken to be the same thing under another technical name.
+_SAME_MEANING = 0.85
 _DEFAULTS = {field.column: field.default for field in (*DATASETS.fields, *COLUMNS.fields)}
 
 
@@ -68,7 +70,8 @@ WORDING = {
 }
 
 
-def _wording(semantic_type: Column, part: str) -> Column:
+def wording(semantic_type: Column, part: str) -> Column:
+    """One part of a semantic type's ``Wording``; null for a type that has none."""
     return looked_up(semantic_type, {name: getattr(words, part) for name, words in WORDING.items()})
 
 
@@ -118,6 +121,8 @@ def columns_by_rules(columns: DataFrame, rows: DataFrame) -> DataFrame:
             "table_name",
             "column_comment",
             "total_rows",
+            "distinct_count",
+            "cardinality_ratio",
             "null_percentage",
             "value_type",
         )
@@ -142,7 +147,7 @@ def tables_by_rules(described_columns: DataFrame) -> DataFrame:
         types, lambda name: F.get(F.filter("columns", lambda c: c["semantic_type"] == name), 0)
     )
     questions = F.transform(
-        "leads", lambda c: F.printf(_wording(c["semantic_type"], "question"), c["business_name"])
+        "leads", lambda c: F.printf(wording(c["semantic_type"], "question"), c["business_name"])
     )
     count_question = F.format_string("How many records does %s hold?", "table_name")
     hints = F.struct(
@@ -208,28 +213,58 @@ def _explained_examples(described_columns: DataFrame, glossary: DataFrame) -> Da
     )
 
 
+def with_links(described: DataFrame, links: DataFrame) -> DataFrame:
+    """Fill in the ``suggested_links`` that the names bear out too, but not for a table's key."""
+    sure = links.where("names_agree").selectExpr(*COLUMN_KEY, "foreign_key_info AS link")
+    link = F.coalesce(F.when(~F.col("is_primary_key"), F.col("link")), "foreign_key_info")
+    linked = described.join(sure, COLUMN_KEY, "left")
+    return linked.withColumn("foreign_key_info", link).drop("link")
+
+
+def _following_the_store(described: DataFrame, stored: DataFrame, nearest: DataFrame) -> DataFrame:
+    """Take name and type from the stored columns of the same name, or else from the nearest one.
+
+    Only in that case is the nearest one's first sentence ``borrowed``.
+    """
+    standard = F.when(F.col("semantic_type").isin(*WORDING, GENERAL_TYPE), F.col("semantic_type"))
+    is_same = F.col("similarity_score") >= _SAME_MEANING
+    lent = F.struct(
+        F.when(is_same, if_filled(F.col("business_name"))).alias("business_name"),
+        standard.alias("semantic_type"),
+        F.substring_index("description", ". ", 1).alias("lead"),
+    )
+    columns, stored = described, stored.withColumn("semantic_type", standard)
+    described = described.join(nearest.select(*COLUMN_KEY, lent.alias("lent")), COLUMN_KEY, "left")
+    for field in ("semantic_type", "business_name"):
+        usual = naming.precedents(columns, stored, field).select(*COLUMN_KEY, "suggestion")
+        chosen = {
+            field: F.coalesce("suggestion", f"lent.{field}", field),
+            "borrowed": F.when(F.isnull("suggestion"), F.col("lent.lead")),
+        }
+        described = described.join(usual, COLUMN_KEY, "left").withColumns(chosen).drop("suggestion")
+    return described.drop("lent")
+
+
 def worded_columns(
-    columns: DataFrame, rows: DataFrame, glossary: DataFrame, stored: DataFrame
+    by_rules: DataFrame, glossary: DataFrame, stored: DataFrame, nearest: DataFrame
 ) -> DataFrame:
-    """``columns_by_rules`` in full sentences, under the names and types that the store prefers."""
-    by_rules = checkpointed(columns_by_rules(columns, rows))
-    described = by_rules.join(_explained_examples(by_rules, glossary), COLUMN_KEY, "left")
-    standard = F.col("semantic_type").isin(*WORDING, GENERAL_TYPE)
-    stored = stored.withColumn("semantic_type", F.when(standard, F.col("semantic_type")))
-    for field in ("business_name", "semantic_type"):
-        usual = naming.precedents(columns, stored, field).select(*COLUMN_KEY, "suggestion")
-        described = described.join(usual, COLUMN_KEY, "left")
-        described = described.withColumn(field, F.coalesce("suggestion", field)).drop("suggestion")
+    """``columns_by_rules`` in full sentences, under the names and types that the store prefers.
+
+    ``nearest`` has at most one of the ``similar_columns`` for each.
+    """
+    by_rules = checkpointed(by_rules)
+    described = _following_the_store(by_rules, stored, nearest)
+    described = described.join(_explained_examples(by_rules, glossary), COLUMN_KEY, "left")
     purpose = F.coalesce(
         F.when(F.col("is_primary_key"), "analysts can identify records and join related tables"),
-        _wording(F.col("semantic_type"), "purpose"),
+        wording(F.col("semantic_type"), "purpose"),
         F.when(F.col("value_type") == "temporal", "analysts can track trends over time"),
         F.lit("analysts can filter and trace records"),
     )
     is_sparse = F.col("null_percentage") > grading.FAIR_NULL_PERCENTAGE
     description = F.concat_ws(
         " ",
-        _sentence(F.col("column_comment")),
+        F.coalesce(_sentence(F.col("column_comment")), _sentence(F.col("borrowed"))),
         F.format_string("Records the %s, so %s.", trimmed(F.col("business_name")), purpose),
         F.concat(F.lit("Common values: "), "seen", F.lit(".")),
         F.when(is_sparse, F.format_string("Missing in %.0f%% of the rows.", "null_percentage")),
@@ -256,10 +291,10 @@ def worded_tables(
     uses = F.transform(
         "leads",
         lambda c: F.format_string(
-            "With %s, %s.", trimmed(c["business_name"]), _wording(c["semantic_type"], "purpose")
+            "With %s, %s.", trimmed(c["business_name"]), wording(c["semantic_type"], "purpose")
         ),
     )
-    owners = present(F.transform("columns", lambda c: _wording(c["semantic_type"], "owner")))
+    owners = present(F.transform("columns", lambda c: wording(c["semantic_type"], "owner")))
     by_dissent = F.transform(
         F.array_distinct("owners"),
         lambda owner: F.struct(F.size(F.array_remove("owners", owner)), owner.alias("owner")),

@@ -50,6 +50,18 @@ RUBRIC = {
 }
 _WEAK = 0.7
 
+# The columns that a review adds for its readers.
+REVIEW = (
+    "technical_status",
+    *RUBRIC,
+    "overall_quality_score",
+    "stakeholders",
+    "analysis_areas",
+    "validation_status",
+    "recommendations",
+    "next_action",
+)
+
 
 def _starting_with(beginnings: Iterable[str]) -> str:
     return rf"(?i)\b({'|'.join(beginnings)})"
@@ -94,7 +106,8 @@ def _measures() -> dict[str, Column]:
 def with_business_review(parsed: DataFrame, pass_mark: float = PASS_MARK) -> DataFrame:
     """Add the scores of the ``RUBRIC``, a verdict and ``recommendations`` to parsed documents.
 
-    A document is approved if it passes the technical checks and its mean score the pass mark.
+    A document is approved if it passes the technical checks and its mean score the pass mark. One
+    that was held against the warehouse must also have ``actual_data_values``, if any.
     """
     prose = F.concat_ws(
         " ", "dataset.description", "dataset.answerable_questions", "entries.description"
@@ -109,12 +122,17 @@ def with_business_review(parsed: DataFrame, pass_mark: float = PASS_MARK) -> Dat
         for score, parts in RUBRIC.items()
     }
     is_sound = F.col("technical_status") == "APPROVED"
-    advice = [F.when(~is_sound, "Fix the faults that the technical checks report")] + [
+    was_held = "actual_data_values" in parsed.columns
+    invents = F.col("actual_data_values").eqNullSafe(False) if was_held else F.lit(False)
+    advice = [
+        F.when(~is_sound, "Fix the faults that the technical checks report"),
+        F.when(invents, "Give only sample values that the column really holds"),
+    ] + [
         F.when((F.col("yaml_syntax") == "VALID") & (F.col(name) < _WEAK), sentence)
         for parts in RUBRIC.values()
         for name, (_, sentence) in parts.items()
     ]
-    passes = is_sound & (F.col("overall_quality_score") >= pass_mark)
+    passes = is_sound & ~invents & (F.col("overall_quality_score") >= pass_mark)
     return (
         with_technical_checks(parsed)
         .withColumnRenamed("validation_status", "technical_status")

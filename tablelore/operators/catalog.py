@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tablelore.errors import NotFound
-from tablelore.functions.lists import or_no_items, ordered_list, present
+from tablelore.functions.lists import or_no_items, ordered_list, present, using
 from tablelore.functions.names import document_name, full_name, split_table_name, table_id_of
 from tablelore.functions.text import or_empty
 from tablelore.functions.yaml_text import description_yaml
@@ -71,16 +71,18 @@ def next_versions(found: DataFrame, tables: DataFrame) -> DataFrame:
     )
 
 
-def latest_tables(tables: DataFrame, database: str | None = None) -> DataFrame:
-    """The most recently changed of the current tables of each database, or of the one named.
-
-    Raises ``NotFound`` if the named database has no tables.
-    """
+def in_database(tables: DataFrame, database: str | None) -> DataFrame:
+    """The tables of one database, or all for None. Raises ``NotFound`` if that one has none."""
     if database is not None:
         tables = tables.where(F.col("database_name") == database)
         if tables.isEmpty():
             raise NotFound(f"The catalog has no tables in database '{database}'")
-    return first_per_key(tables, ["database_name"], latest_first())
+    return tables
+
+
+def latest_tables(tables: DataFrame, database: str | None = None) -> DataFrame:
+    """The most recently changed of the current tables of each database, or of the one named."""
+    return first_per_key(in_database(tables, database), ["database_name"], latest_first())
 
 
 def tables_by_database(tables: DataFrame) -> DataFrame:
@@ -208,13 +210,18 @@ def as_warehouse(
 
 
 def _typed_columns() -> Column:
-    """The (name, type) pairs of a version, partition keys last."""
+    """The (name, type) pairs of a version, partition keys last; of a repeated name the first."""
     listed = F.concat(or_no_items("table_columns"), or_no_items("partition_keys"))
     named = F.filter(listed, lambda column: column["col_name"].isNotNull())
-    return F.transform(
+    pairs = F.transform(
         named, lambda c: F.struct(c["col_name"].alias("name"), c["col_type"].alias("type"))
     )
 
+    def firsts(names: Column) -> Column:
+        return F.filter(pairs, lambda pair, i: F.array_position(names, pair["name"]) == i + 1)
+
+    return using(named["col_name"], firsts)
+
 
 def schema_changes(entries: DataFrame) -> DataFrame:
     """The columns added, dropped or retyped in each version against the table's one before."""

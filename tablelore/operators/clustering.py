@@ -9,31 +9,35 @@ from pyspark.sql import functions as F
 
 from tablelore.cluster import checkpointed
 from tablelore.functions.similarity import has_direction, length
+from tablelore.operators.learning import UNLIMITED_PASSES
 
 
 def cluster_embeddings(
-    objects: DataFrame, row_id: str, clusters: int = 50, max_passes: int = 10, seed: int = 0
+    objects: DataFrame, row_id: str, clusters: int = 50, tolerance: float = 1e-3, seed: int = 0
 ) -> tuple[DataFrame, DataFrame]:
     """Cluster the objects that have a usable ``embedding``, scaled to length 1.
 
     Returns each object with its ``cluster_no`` and its ``distance`` to the cluster's centre, and
-    each cluster with its ``centre``, the mean of its members, and its ``size``.
+    each cluster with its ``centre``, the mean of its members, its ``size``, and the ``passes`` it
+    took until no centre moved by more than ``tolerance``.
     """
     usable = objects.where(has_direction(F.col("embedding")))
     points = usable.select(row_id, array_to_vector("embedding").alias("raw"))
     scaler = Normalizer(inputCol="raw", outputCol="unit")
     points = checkpointed(scaler.transform(points).drop("raw"))
     if points.isEmpty():
-        members = points.withColumn("cluster_no", F.lit(0))
+        members, passes = points.withColumn("cluster_no", F.lit(0)), 0
     else:
         # The block solver fails when there are fewer distinct points than clusters.
-        trainer = KMeans(k=clusters, maxIter=max_passes, seed=seed, solver="row")
-        trainer.setParams(featuresCol="unit", predictionCol="cluster_no")
-        members = trainer.fit(points).transform(points)
+        trainer = KMeans(k=clusters, maxIter=UNLIMITED_PASSES, tol=tolerance, seed=seed)
+        trainer.setParams(solver="row", featuresCol="unit", predictionCol="cluster_no")
+        model = trainer.fit(points)
+        members, passes = model.transform(points), model.summary.numIter
     centres = checkpointed(
         members.groupBy("cluster_no").agg(
             vector_to_array(Summarizer.mean(F.col("unit"))).alias("centre"),
             F.count("*").alias("size"),
+            F.lit(passes).alias("passes"),
         )
     )
     offset = F.zip_with(vector_to_array("unit"), "centre", lambda own, centre: own - centre)

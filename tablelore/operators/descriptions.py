@@ -17,6 +17,7 @@ from tablelore.functions.yaml_text import DECODED_SCHEMA, decode
 
 _DECODED = ["fault", "dataset", "entries"]
 TECHNICAL_CHECKS = ["yaml_syntax", "required_fields", "json_fields", "sample_values_format"]
+PASSED = ["VALID", "COMPLETE", "VALID", "PROPER"]
 
 
 def parse(documents: DataFrame) -> DataFrame:
@@ -72,18 +73,33 @@ def json_warning() -> Column:
     return ~(is_strict_json(F.col("answerable_questions")) & is_strict_json(F.col("llm_hints")))
 
 
+def _column_fields(entry: Column) -> Column:
+    link = entry["foreign_key_info"]
+    filled = F.struct(*_with_defaults(entry, COLUMNS))
+    return filled.withField("foreign_key_info", F.when(is_strict_json(link), link).otherwise("{}"))
+
+
 def column_objects(parsed: DataFrame) -> DataFrame:
     """The loadable column entries, with defaults filled and broken foreign key JSON reset."""
-    entry, link = F.col("entry"), F.col("foreign_key_info")
-    source = _source(parsed)
+    entry, source = F.col("entry"), _source(parsed)
     return (
         parsed.select(*source, F.posexplode("entries").alias("place", "entry"))
         .where(_loads(entry))
-        .select(*source, (F.col("place") + 1).alias("entry_no"), *_with_defaults(entry, COLUMNS))
-        .withColumn("foreign_key_info", F.when(is_strict_json(link), link).otherwise("{}"))
+        .withColumn("entry", _column_fields(entry))
+        .select(*source, (F.col("place") + 1).alias("entry_no"), "entry.*")
     )
 
 
+def contents(parsed: DataFrame) -> DataFrame:
+    """Each document with its ``fault``, its dataset's fields and its ``columns``, as they load."""
+    dataset = F.col("dataset")
+    loaded = {
+        "dataset": F.when(_loads(dataset), F.struct(*_with_defaults(dataset, DATASETS))),
+        "columns": F.transform(F.filter(or_no_items("entries"), _loads), _column_fields),
+    }
+    return parsed.withColumns(loaded).select(*_source(parsed), "fault", "dataset.*", "columns")
+
+
 def _refusal(section: str | None, entry_no: Column | None, reason: Column) -> Column:
     return F.struct(
         F.lit(section).cast("string").alias("section"),
@@ -179,7 +195,7 @@ def with_technical_checks(parsed: DataFrame) -> DataFrame:
     def check(passes: Column, good: str, bad: str) -> Column:
         return F.when(has_syntax, F.when(passes, good).otherwise(bad))
 
-    all_pass = F.array(*TECHNICAL_CHECKS) == F.lit(["VALID", "COMPLETE", "VALID", "PROPER"])
+    all_pass = F.array(*TECHNICAL_CHECKS) == F.lit(PASSED)
     return parsed.withColumns(
         {
             "yaml_syntax": F.when(has_syntax, "VALID").otherwise("INVALID"),

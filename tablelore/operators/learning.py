@@ -1,15 +1,18 @@
 """Classifiers learnt from the store and from past verdicts.
 
-Examples are rows with a list of ``tokens``, a ``label`` that may be null, and a ``data_split``.
+Examples are rows with a ``label`` that may be null, a ``data_split``, and either a list of
+``tokens`` or a vector of ``features``.
 """
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablelore.functions.lists import present
 from tablelore.functions.text import LETTERS, ascii_tokens, or_empty
@@ -21,8 +24,8 @@ from tablelore.vocabulary import SEMANTIC_TYPES
 
 FEATURES = 1 << 13
 
-# A trait describes a column if it is at least this common beside the column's commonest trait.
-_TRAIT_SHARE = 0.02
+# Training ends by its tolerance. MLlib wants a limit as well, so it gets one out of reach.
+UNLIMITED_PASSES = 1_000_000
 
 
 def data_split(label: Column, table: Column) -> Column:
@@ -64,33 +67,43 @@ def description_examples(stored: DataFrame) -> DataFrame:
     )
 
 
+def _sparse_vector(indices: Column, values: Column) -> Column:
+    """An MLlib vector. SQL has no constructor for one, but reads it from its stored form."""
+    stored = {"type": F.lit(0), "size": F.lit(FEATURES), "indices": indices, "values": values}
+    vector = F.struct(*[value.alias(name) for name, value in stored.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
+
+
 def cell_examples(columns: DataFrame, rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Every catalog column with values as the common traits of all its cells: shapes and words.
+    """Every catalog column with values as the traits of all its cells: shapes and words.
 
-    Traits are hashed before they are counted, which bounds what a column of any size gathers.
+    A trait weighs the square root of its share beside the commonest one. Traits are hashed before
+    they are counted, which bounds what a column of any size gathers.
     """
     value, shape = F.col("cell_value"), F.col("shape")
     leading_digit = F.regexp_extract(value, "[0-9]", 0)
     traits = F.concat(F.array(shape, F.concat(leading_digit, shape)), ascii_tokens(value, LETTERS))
-    cut = F.array_max("traits.cells") * _TRAIT_SHARE
+    weights = F.transform("traits.cells", lambda cells: F.sqrt(cells / F.col("most")))
     described = (
         value_counts(rows)
         .where(value != "")
         .withColumn("shape", _shape(value))
         .withColumn("trait", F.explode(F.array_distinct(traits)))
-        .groupBy(*COLUMN_KEY, F.pmod(F.hash("trait"), F.lit(4 * FEATURES)).alias("trait"))
+        .groupBy(*COLUMN_KEY, F.pmod(F.hash("trait"), F.lit(FEATURES)).alias("trait"))
         .agg(F.sum("frequency").alias("cells"))
         .groupBy(*COLUMN_KEY)
-        .agg(F.collect_list(F.struct("trait", "cells")).alias("traits"))
-        .withColumn("cut", cut)
-        .withColumn("tokens", F.expr("filter(traits, t -> t.cells >= cut).trait"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("trait", "cells"))).alias("traits"),
+            F.max("cells").alias("most"),
+        )
+        .withColumn("features", _sparse_vector(F.col("traits.trait"), weights))
     )
     names = ["parent_table", "column_name"]
     labels = newest(stored).select(*names, _standard_type().alias("label"))
     return lookup(store_names(columns).join(described, COLUMN_KEY), labels, names).select(
         *COLUMN_KEY,
         "column_name",
-        "tokens",
+        "features",
         "label",
         data_split(F.col("label"), F.col("parent_table")).alias("data_split"),
     )
@@ -110,28 +123,37 @@ def approval_examples(results: DataFrame) -> DataFrame:
     )
 
 
-def train(examples: DataFrame, penalty: float = 0.01, max_passes: int = 8) -> PipelineModel | None:
-    """A logistic regression on the tokens of the 'train' examples; None if there are none."""
+def train(
+    examples: DataFrame, penalty: float = 0.01, tolerance: float = 1e-4
+) -> PipelineModel | None:
+    """A logistic regression on the 'train' examples, run until it settles; None without any."""
     training = examples.where("data_split = 'train'")
     labels = sorted(row.label for row in training.select("label").distinct().collect())
     if not labels:
         return None
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True)
-    target = F.array_position(F.lit(labels), F.col("label")) - 1
     classifier = LogisticRegression(
         labelCol="target",
         family="multinomial",
         regParam=penalty,
         standardization=False,
-        maxIter=max_passes,
-    ).fit(hasher.transform(training.withColumn("target", target)))
+        maxIter=UNLIMITED_PASSES,
+        tol=tolerance,
+    )
     namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return PipelineModel([hasher, classifier, namer])
+    stages = [hasher, classifier, namer] if "tokens" in examples.columns else [classifier, namer]
+    target = F.array_position(F.lit(labels), F.col("label")) - 1
+    return Pipeline(stages=stages).fit(training.withColumn("target", target))
+
+
+def passes_of(model: PipelineModel | None) -> int:
+    """How many passes a model took that has just been trained."""
+    return 0 if model is None else model.stages[-2].summary.totalIterations
 
 
 def predict(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
     """Add the ``predicted`` label and ``chances``, a map from each label to its probability."""
-    kept = examples.drop("tokens").columns
+    kept = examples.drop("tokens", "features").columns
     if model is None:
         return examples.selectExpr(
             *kept, "string(NULL) AS predicted", "CAST(NULL AS map<string, double>) AS chances"

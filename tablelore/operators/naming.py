@@ -36,7 +36,10 @@ def columns_by_context(columns: DataFrame) -> DataFrame:
 
 
 def business_names(columns: DataFrame, replies: DataFrame) -> DataFrame:
-    """Each catalog column's name from the model's latest naming reply, or else by the rules."""
+    """Each catalog column's name from the model's latest naming reply, or else by the rules.
+
+    With it come the model's ``reasoning``, if any, and the business ``context`` of the name.
+    """
     name_key = ["table_id", "column_name"]
     payload = F.col("payload")
     proposals = (
@@ -47,6 +50,7 @@ def business_names(columns: DataFrame, replies: DataFrame) -> DataFrame:
             *name_key,
             json_text.as_string(json_text.field(payload, "business_name")).alias("proposed"),
             json_text.as_string(json_text.field(payload, "confidence")).alias("confidence"),
+            json_text.as_string(json_text.field(payload, "reasoning")).alias("reasoning"),
             json_text.as_strings(json_text.field(payload, "alternatives")).alias("alternatives"),
             (F.isnotnull("reply_text") & F.isnull("span")).alias("is_prose"),
         )
@@ -59,6 +63,8 @@ def business_names(columns: DataFrame, replies: DataFrame) -> DataFrame:
         F.coalesce("confidence", assumed_confidence).alias("confidence"),
         or_no_items("alternatives").alias("alternatives"),
         F.when(F.isnull("proposed"), "rule").otherwise("model").alias("name_source"),
+        "reasoning",
+        business_context(F.col("column_name")).alias("context"),
     )
 
 

@@ -65,6 +65,32 @@ def refresh_queue(tables: DataFrame, datasets: DataFrame) -> DataFrame:
     return numbered(due, ["database_name"], latest_first(), "queue_position")
 
 
+def with_schema_fault(tables: DataFrame, columns: DataFrame) -> DataFrame:
+    """Add why a table cannot be described under its ``full_table_name``; null if it can."""
+    name = full_name("table_schema", "table_name")
+    listed = columns.groupBy("table_id").agg(F.min(name).alias("first"), F.max(name).alias("last"))
+    fault = F.when(F.isnull("first"), "The information schema has no columns for it").when(
+        F.expr("first != full_table_name OR last != full_table_name"),
+        "The information schema lists its columns under another name",
+    )
+    checked = tables.join(listed, "table_id", "left").withColumn("schema_fault", fault)
+    return checked.drop("first", "last")
+
+
+def refresh_outcomes(reviewed: DataFrame, datasets: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add to reviewed tables their ``outcome``, and the objects that it removes and creates."""
+    names = datasets.select("full_table_name").union(stored.select("parent_table"))
+    is_published = F.col("validation_status").eqNullSafe("APPROVED")
+    outcome = F.when(F.isnotnull("schema_fault"), "failed").when(is_published, "published")
+    figures = {
+        "outcome": outcome.otherwise("rejected"),
+        "objects_removed": F.coalesce(F.when(is_published, F.col("count")), F.lit(0)),
+        "objects_created": F.when(is_published, F.col("objects")).otherwise(0),
+    }
+    counted = lookup(reviewed, names.groupBy("full_table_name").count(), ["full_table_name"])
+    return counted.withColumns(figures).drop("count", "objects")
+
+
 def _common_type(data_type: str) -> Column:
     lowered = F.lower(data_type)
     return F.coalesce(looked_up(lowered, TYPE_ALIASES), lowered)

@@ -11,6 +11,11 @@ from tablelore.operators.ranking import latest_per_key
 
 # The order of an object's versions. Objects that came from no file have no file_id or entry_no.
 RECENCY = ["created_at", "file_id", "entry_no", "object_id"]
+ORIGIN = ["object_id", "file_id", "entry_no"]
+
+
+def _object_id() -> Column:
+    return F.xxhash64("file_id", "file_path", "entry_no")
 
 
 def new_objects(parsed: DataFrame, collection: Collection) -> DataFrame:
@@ -23,7 +28,7 @@ def new_objects(parsed: DataFrame, collection: Collection) -> DataFrame:
     else:
         objects = descriptions.column_objects(parsed)
     return objects.select(
-        F.xxhash64("file_id", "file_path", "entry_no").alias("object_id"),
+        _object_id().alias("object_id"),
         F.col("modified_at").alias("created_at"),
         *[field.column for field in collection.fields],
         F.lit(None).cast("array<float>").alias("embedding"),
@@ -32,6 +37,13 @@ def new_objects(parsed: DataFrame, collection: Collection) -> DataFrame:
     )
 
 
+def with_file(objects: DataFrame, files: DataFrame, how: str) -> DataFrame:
+    """Join objects to the files that they came from; 'left_anti' leaves those of other files."""
+    paths = files.select(F.col("file_id").alias("its_id"), "file_path")
+    came_from = (F.col("file_id") == F.col("its_id")) & (F.col("object_id") == _object_id())
+    return objects.join(paths, came_from, how).drop("its_id")
+
+
 def is_named(collection: Collection) -> Column:
     """Whether an object has all the names that make up its key."""
     return F.expr(" AND ".join(f"{key} IS NOT NULL AND {key} != ''" for key in collection.keys))

@@ -90,14 +90,10 @@ def dataset_matches(
     return _matches(asking, datasets, limit, threshold, details)
 
 
-def all_matches(requests: DataFrame, columns: DataFrame, datasets: DataFrame) -> DataFrame:
+def all_matches(of_columns: DataFrame, of_datasets: DataFrame) -> DataFrame:
     """The matches from both collections in one list, told apart by ``pattern_type``."""
-    return union_all(
-        [
-            column_matches(requests, columns).withColumn("pattern_type", F.lit(COLUMN_SEARCH)),
-            dataset_matches(requests, datasets).withColumn("pattern_type", F.lit(DATASET_SEARCH)),
-        ]
-    )
+    kinds = {COLUMN_SEARCH: of_columns, DATASET_SEARCH: of_datasets}
+    return union_all(found.withColumn("pattern_type", F.lit(kind)) for kind, found in kinds.items())
 
 
 def _listed(matches: DataFrame, name: str) -> DataFrame:

@@ -3,10 +3,12 @@
 Words that occur in the same texts end up pointing the same way, so two texts can be near without
 sharing a word. The directions are found by randomized subspace iteration on the TF-IDF matrix: each
 pass is one scan, and only one row per hashed word is ever shuffled, collected or broadcast.
+A word that the space has never seen has a fixed random direction, so later texts are found by it.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +23,25 @@ BUCKETS = 1 << 16
 MODEL_SCHEMA = "bucket int, direction array<float>"
 
 # The weight of each word's own random direction, which keeps rare words from vanishing.
-_OWN_DIRECTION = 0.1
+_OWN_DIRECTION = 0.3
+# An unseen word weighs about as much as one that is in one text of a thousand.
+_UNSEEN_WEIGHT = 7 * _OWN_DIRECTION
+_TITLE_WEIGHT = 3
 _TEXTS_AT_ONCE = 1000
 
 
-def hashed_words(text: Column) -> Column:
-    """The distinct buckets of a text's words, sorted."""
+def hashed_words(text: Column, title: Column | None = None) -> Column:
+    """The distinct buckets of a text's words, sorted. Those of a ``title`` in it count thrice."""
     buckets = F.transform(ascii_tokens(text), lambda word: F.pmod(F.hash(word), F.lit(BUCKETS)))
-    return F.sort_array(F.array_distinct(buckets))
+    again = [] if title is None else [hashed_words(title)] * (_TITLE_WEIGHT - 1)
+    return F.sort_array(F.concat(F.array_distinct(buckets), *again))
+
+
+def _own_directions(buckets: np.ndarray) -> np.ndarray:
+    """A random unit vector for each bucket, always the same."""
+    digests = [blake2b(b"%d" % bucket, digest_size=DIMENSIONS // 8).digest() for bucket in buckets]
+    bits = np.unpackbits(np.frombuffer(b"".join(digests), np.uint8))
+    return (2.0 * bits.reshape(-1, DIMENSIONS) - 1) / DIMENSIONS**0.5
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -78,14 +91,13 @@ class TextSpace:
     directions: np.ndarray
 
     @classmethod
-    def fit(cls, texts: DataFrame, passes: int = 2, seed: int = 0) -> "TextSpace":
+    def fit(cls, texts: DataFrame, passes: int = 2) -> "TextSpace":
         """Learn the space of some texts, given as a column ``words`` of ``hashed_words``."""
-        holders = texts.select(F.explode("words").alias("bucket")).groupBy("bucket").count()
-        holders = holders.toArrow().sort_by("bucket")
+        holders = texts.select(F.explode(F.array_distinct("words")).alias("bucket"))
+        holders = holders.groupBy("bucket").count().toArrow().sort_by("bucket")
         buckets = holders["bucket"].to_numpy()
         weights = np.log((texts.count() + 1) / holders["count"].to_numpy())[:, None]
-        own = np.random.default_rng(seed).normal(size=(len(buckets), DIMENSIONS)) / DIMENSIONS**0.5
-        basis = own
+        basis = own = _own_directions(buckets)
         for _ in range(passes):
             contexts = cls(buckets, basis * weights)._context_sums(texts, weights[:, 0])
             found = np.linalg.qr(contexts[buckets] * weights).Q
@@ -105,12 +117,15 @@ class TextSpace:
         return spark.createDataFrame(pa.table(columns), MODEL_SCHEMA).coalesce(1)
 
     def embed(self, texts: DataFrame, name: str = "text_vector") -> DataFrame:
-        """Replace ``words`` by the text's vector; null if the space knows none of the words."""
+        """Replace ``words`` by the text's vector; null if there are none."""
         shared = texts.sparkSession.sparkContext.broadcast((self.buckets, self.directions))
 
         def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             directions = _spread(*shared.value)
             for block, words, rows in _blocks(batches):
+                met = np.unique(words)
+                unseen = met[~directions[met].any(axis=1)]
+                directions[unseen] = _UNSEEN_WEIGHT * _own_directions(unseen)
                 sums = np.zeros((len(block), DIMENSIONS))
                 _add_rows(sums, rows, directions, words)
                 lengths = np.linalg.norm(sums, axis=1)

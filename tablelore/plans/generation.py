@@ -1,4 +1,4 @@
-"""Jobs that produce descriptions, from a model's replies or by rules, and audit the model."""
+"""Jobs that produce descriptions from a model's replies, and audit the model."""
 
 from collections.abc import Sequence
 
@@ -6,17 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelore.cluster import checkpointed
-from tablelore.description_format import DATASETS
-from tablelore.operators import audits, authoring, catalog, descriptions, runs
+from tablelore.operators import audits, catalog, descriptions, runs
 from tablelore.operators.joins import attach
 from tablelore.operators.runs import RUN_KEY
-from tablelore.plans.inputs import COLUMN, read_warehouse
+from tablelore.plans.inputs import read_warehouse
 from tablelore.sources.output import Change, OutputFolder
 from tablelore.sources.tables import Tables
 from tablelore.store import DescriptionStore
 
-_DESCRIPTION_FILE = ["table_id", "file_id", "file_path", "modified_at", "body"]
-
 
 def _run_outcomes(
     source: Tables, tables: Sequence[str] | None = None, latest_in: str | None = None
@@ -77,15 +74,16 @@ def publish_approved_runs(
 ) -> DataFrame:
     """Load each table's newest approved, loadable description into the store in ``out_dir``.
 
-    The other runs are kept in ``rework`` with their outcome. A rerun loads nothing twice.
+    It takes the place of what the table had published before; ``publications`` records which file
+    that is. The other runs are kept in ``rework`` with their outcome. A rerun loads nothing twice.
     """
     store = DescriptionStore.open(spark, out_dir)
     screened = checkpointed(runs.screened_for_publication(_run_outcomes(Tables(spark, data_dir))))
     decided = checkpointed(runs.with_publication_outcome(screened))
     is_published = F.col("outcome") == "published"
-    published = store.unloaded(decided.where(is_published).drop("outcome", *RUN_KEY))
-    rework = decided.where(~is_published).select(*RUN_KEY, "outcome")
-    store.load_parsed(published, rework=Change(rework, replaces_all=True))
+    rework = Change(decided.where(~is_published).select(*RUN_KEY, "outcome"), replaces_all=True)
+    tables = decided.select("table_id").distinct()
+    store.publish(decided.where(is_published).drop("outcome", "run_id"), tables, rework=rework)
     created = F.when(is_published, F.col("total_objects_created")).otherwise(0)
     report = descriptions.load_report(decided)
     return report.select(*RUN_KEY, "outcome", created.alias("objects_created"))
@@ -121,53 +119,3 @@ def audit_discovery_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold the columns and null percentages in the model's discovery reports against the rows."""
     replies = Tables(spark, data_dir)["agent_replies"]
     return audits.audit_discoveries(replies, *read_warehouse(spark, data_dir))
-
-
-def describe_by_rules(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    tables: Sequence[str] | None = None,
-) -> DataFrame:
-    """Describe the named tables, or all, without a model; one row per column.
-
-    Writes ``description_files``, one per table and ready to load. A rerun replaces a table's file.
-    """
-    columns = checkpointed(authoring.columns_by_rules(*read_warehouse(spark, data_dir, tables)))
-    files = authoring.as_files(authoring.tables_by_rules(columns)).select(_DESCRIPTION_FILE)
-    OutputFolder.open(spark, out_dir).upsert("description_files", files, ["table_id"])
-    return columns.select(
-        *COLUMN,
-        "parent_table",
-        "data_type",
-        "business_name",
-        "description",
-        "semantic_type",
-        "sample_values",
-        "is_primary_key",
-    )
-
-
-def write_business_descriptions(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    tables: Sequence[str] | None = None,
-) -> DataFrame:
-    """Word a business description of the named tables, or all; one row per table.
-
-    It says who can use each column for what, lists questions and query hints, and follows the
-    names and types that the store has established. Writes ``description_files``, ready to load.
-    """
-    source = Tables(spark, data_dir)
-    columns = authoring.worded_columns(
-        *read_warehouse(spark, data_dir, tables),
-        source.or_empty("glossary"),
-        source.or_empty("stored_columns"),
-    )
-    current = catalog.current_tables(source["catalog_entries"])
-    datasets = source.or_empty("stored_datasets")
-    worded = checkpointed(authoring.worded_tables(columns, current, datasets))
-    files = authoring.as_files(worded).select(_DESCRIPTION_FILE)
-    OutputFolder.open(spark, out_dir).upsert("description_files", files, ["table_id"])
-    return worded.select("table_id", *[field.column for field in DATASETS.fields], "columns")

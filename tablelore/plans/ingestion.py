@@ -3,19 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelore.cluster import across_cores
+from tablelore.cluster import across_cores, checkpointed
 from tablelore.description_format import COLLECTIONS, COLUMNS, DATASETS
-from tablelore.operators import business_review, descriptions
+from tablelore.errors import LoadMismatch
+from tablelore.operators import audits, business_review, descriptions, store_objects
+from tablelore.operators.joins import union_all
+from tablelore.plans.inputs import read_warehouse
 from tablelore.sources.documents import read_yaml_folder
-from tablelore.sources.output import OutputFolder
+from tablelore.sources.output import Change, OutputFolder
 from tablelore.sources.tables import Tables
 from tablelore.store import DescriptionStore
 
+_FILES = "description_files"
+_FILE_COLUMNS = ["file_id", "file_path", "modified_at", "body"]
 
-def _files(spark: SparkSession, data_dir: str, yaml_dir: str | None = None) -> DataFrame:
+
+def _files(
+    spark: SparkSession, data_dir: str, yaml_dir: str | None = None, table: str = _FILES
+) -> DataFrame:
     if yaml_dir is not None:
         return read_yaml_folder(spark, yaml_dir)
-    return across_cores(Tables(spark, data_dir)["description_files"])
+    return across_cores(Tables(spark, data_dir)[table].select(_FILE_COLUMNS))
 
 
 def _loaded_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> DescriptionStore:
@@ -30,6 +38,15 @@ def _written_reports(reports: DataFrame, out_dir: str | None, table: str) -> Dat
     return folder.read(table)
 
 
+def read_descriptions(spark: SparkSession, data_dir: str, yaml_dir: str | None = None) -> DataFrame:
+    """What each YAML file under ``yaml_dir``, or each row of ``description_files``, describes.
+
+    One row per file with its path, its dataset's fields and its ``columns``, or with its ``fault``.
+    """
+    files = _files(spark, data_dir, yaml_dir).drop("modified_at")
+    return descriptions.contents(descriptions.parse(files))
+
+
 def ingest_descriptions(
     spark: SparkSession,
     data_dir: str,
@@ -41,7 +58,7 @@ def ingest_descriptions(
 
     The files are the rows of ``description_files``, or the YAML files under ``yaml_dir``. Those
     that the store has taken in before are not loaded again. A ``dry_run`` writes nothing and
-    reports what the others would create.
+    reports what the others would create. Files from a folder are reported with their paths.
     """
     store, files = DescriptionStore.open(spark, out_dir), _files(spark, data_dir, yaml_dir)
     if dry_run:
@@ -49,7 +66,41 @@ def ingest_descriptions(
     else:
         store.load(files)
         report = store.folder.read("loads")
-    return report.drop("file_path", "modified_at")
+    return report.drop("modified_at") if yaml_dir else report.drop("file_path", "modified_at")
+
+
+def ingest_searchable(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    yaml_dir: str | None = None,
+    table: str = _FILES,
+) -> DataFrame:
+    """Load description files beside the stored objects and give all of them text vectors.
+
+    The store in ``out_dir`` starts from the collections in ``data_dir``. The space is learnt before
+    the load and saved, and only objects without a vector get one. One row per object, with its
+    ``origin``: one of these files, or the store.
+    """
+    store = DescriptionStore.open(spark, out_dir, start_from=data_dir)
+    files = _files(spark, data_dir, yaml_dir, table)
+    store.text_indexes()
+    store.load(files)
+    searchable = union_all(
+        store_objects.with_file(index.objects(), files, "left").selectExpr(
+            f"'{index.collection.name}' AS collection",
+            "nvl2(file_path, 'file', 'store') AS origin",
+            "nvl2(file_path, file_id, object_id) AS source_id",
+            "nvl2(file_path, entry_no, 0) AS entry_no",
+            "object_id",
+            "embedding AS text_vector",
+        )
+        for index in store.text_indexes()
+    )
+    searchable = checkpointed(searchable)
+    if surplus := searchable.count() - sum(store.objects(c).count() for c in COLLECTIONS):
+        raise LoadMismatch(f"The searchable objects are off by {surplus}")
+    return searchable
 
 
 def ingest_report(spark: SparkSession, data_dir: str, yaml_dir: str | None = None) -> DataFrame:
@@ -59,15 +110,15 @@ def ingest_report(spark: SparkSession, data_dir: str, yaml_dir: str | None = Non
 
 
 def ingest_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the description files and return the dataset objects that the store then holds."""
-    datasets = _loaded_store(spark, data_dir, out_dir).objects(DATASETS)
+    """Load the description files and return the dataset objects that files have created."""
+    datasets = _loaded_store(spark, data_dir, out_dir).loaded_objects(DATASETS)
     fields = [field.column for field in DATASETS.fields]
     return datasets.select("file_id", *fields, descriptions.json_warning().alias("json_warning"))
 
 
 def ingest_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the description files and return the column objects that the store then holds."""
-    columns = _loaded_store(spark, data_dir, out_dir).objects(COLUMNS)
+    """Load the description files and return the column objects that files have created."""
+    columns = _loaded_store(spark, data_dir, out_dir).loaded_objects(COLUMNS)
     return columns.select("file_id", "entry_no", *[field.column for field in COLUMNS.fields])
 
 
@@ -84,10 +135,8 @@ def upsert_store(
 
     The store in ``out_dir`` starts from the collections in ``data_dir`` if it is still empty.
     """
-    source = Tables(spark, data_dir)
-    existing = {collection: source.or_empty(collection.table) for collection in COLLECTIONS}
-    store = DescriptionStore.open(spark, out_dir)
-    return store.merge(_files(spark, data_dir, yaml_dir), existing).select(
+    store = DescriptionStore.open(spark, out_dir, start_from=data_dir)
+    return store.merge(_files(spark, data_dir, yaml_dir)).select(
         "collection",
         "full_table_name",
         "column_name",
@@ -109,23 +158,51 @@ def validate_descriptions(
     return _written_reports(reports, out_dir, "validation_reports").select("file_id", *verdicts)
 
 
-def judge_business_quality(
+def screen_description_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, yaml_dir: str | None = None
 ) -> DataFrame:
-    """Score each description file for its worth to the business, and approve it or give advice.
+    """Reject the description files that are malformed or invent columns or sample values.
 
-    Writes ``business_reports`` as JSON.
+    Writes ``screening_reports`` as JSON, and the files themselves as ``rejected_files`` and
+    ``approved_files``. Give the latter to ``ingest_searchable`` as its ``table``.
     """
-    parsed = descriptions.parse(_files(spark, data_dir, yaml_dir))
-    reports = business_review.with_business_review(parsed).select(
+    files = _files(spark, data_dir, yaml_dir)
+    parsed = checkpointed(descriptions.parse(files))
+    held = audits.with_warehouse_checks(parsed, *read_warehouse(spark, data_dir))
+    reports = checkpointed(audits.screening_reports(held))
+    approved = reports.where("validation_status = 'APPROVED'")
+    sorted_out = {
+        table: Change(files.join(approved, "file_id", how), replaces_all=True)
+        for table, how in (("approved_files", "left_semi"), ("rejected_files", "left_anti"))
+    }
+    written = Change(reports, ["file_id"], file_format="json")
+    OutputFolder.open(spark, out_dir).commit(sorted_out | {"screening_reports": written})
+    return reports.select(
         "file_id",
         "technical_status",
-        *business_review.RUBRIC,
-        "overall_quality_score",
-        "stakeholders",
-        "analysis_areas",
+        F.size("unknown_columns").alias("unknown_columns"),
+        "sample_value_quality.*",
         "validation_status",
-        "recommendations",
-        "next_action",
-    )
+        "approval_summary",
+    ).drop("missing_values")
+
+
+def judge_business_quality(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    yaml_dir: str | None = None,
+    check_samples: bool = False,
+) -> DataFrame:
+    """Score each description file for its worth to the business, and approve it or give advice.
+
+    With ``check_samples``, its sample values must also occur in the warehouse. Writes
+    ``business_reports`` as JSON.
+    """
+    parsed = descriptions.parse(_files(spark, data_dir, yaml_dir))
+    if check_samples:
+        warehouse = read_warehouse(spark, data_dir)
+        parsed = audits.with_warehouse_checks(checkpointed(parsed), *warehouse)
+    reviewed = business_review.with_business_review(parsed)
+    reports = reviewed.select("file_id", *business_review.REVIEW)
     return _written_reports(reports, out_dir, "business_reports")

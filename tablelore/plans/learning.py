@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelore.cluster import across_cores, checkpointed
-from tablelore.description_format import COLUMNS, DATASETS, Collection
+from tablelore.description_format import COLLECTIONS, COLUMNS, DATASETS, Collection
 from tablelore.operators import learning, runs, store_search
 from tablelore.operators.clustering import cluster_embeddings
 from tablelore.operators.joins import union_all
-from tablelore.operators.text_space import TextSpace, hashed_words
+from tablelore.operators.typed_values import listed
 from tablelore.plans.inputs import COLUMN, read_warehouse
 from tablelore.sources.output import Change, OutputFolder
 from tablelore.sources.tables import Tables
+from tablelore.text_index import TextIndex
 
 
 def load_model(spark: SparkSession, out_dir: str) -> PipelineModel | None:
@@ -36,7 +37,9 @@ def _learnt(examples: DataFrame, out_dir: str | None, ranked_label: str | None =
         report = learning.accuracy_report(predictions)
     else:
         report = learning.ranking_report(predictions, ranked_label)
-    report = report.withColumn("model", F.lit(name).cast("string"))
+    report = report.withColumns(
+        {"model": F.lit(name).cast("string"), "passes": F.lit(learning.passes_of(model))}
+    )
     folder.commit({"evaluation": Change(report, replaces_all=True, file_format="json")})
     return predictions
 
@@ -85,41 +88,40 @@ def cluster_columns(
 
 
 def embed_descriptions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """A vector for the text of every stored object. Writes ``vectors`` and their ``text_space``."""
-    source = Tables(spark, data_dir)
-    searchable = {DATASETS: store_search.dataset_text(), COLUMNS: store_search.column_text()}
-    texts = union_all(
-        source.or_empty(collection.table).select(
-            F.lit(collection.name).alias("collection"), "object_id", text.alias("text")
-        )
-        for collection, text in searchable.items()
+    """A vector for the text of every stored object. Writes each collection's vectors and space."""
+    source, folder = Tables(spark, data_dir), OutputFolder.open(spark, out_dir)
+    return union_all(
+        TextIndex(folder, source, collection)
+        .rebuilt()
+        .objects()
+        .selectExpr(f"'{collection.name}' AS collection", "object_id", "embedding AS text_vector")
+        for collection in COLLECTIONS
     )
-    texts = across_cores(texts).withColumn("words", hashed_words(F.col("text")))
-    texts = checkpointed(texts.drop("text"))
-    space = TextSpace.fit(texts)
-    tables = {"vectors": space.embed(texts), "text_space": space.to_frame(spark)}
-    folder = OutputFolder.open(spark, out_dir)
-    folder.commit({name: Change(rows, replaces_all=True) for name, rows in tables.items()})
-    return folder.read("vectors")
 
 
-def search_by_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The stored columns and datasets nearest in meaning to each request's text.
+def search_by_text(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    text: str | None = None,
+    search_type: str = store_search.FULL_SEARCH,
+) -> DataFrame:
+    """The stored columns and datasets nearest in meaning to a ``text``, or to each request's.
 
-    It needs no embedding service: it uses the vectors that ``embed_descriptions`` left in
-    ``out_dir``, and makes them first if there are none.
+    It needs no embedding service and never reads a stored embedding. It keeps its own vectors in
+    ``out_dir``, and first makes those that are missing, so every stored object can be found.
     """
     source, folder = Tables(spark, data_dir), OutputFolder.open(spark, out_dir)
-    if "text_space" not in folder:
-        embed_descriptions(spark, data_dir, folder.root)
+    if text is None:
+        requests = source["search_requests"]
+    else:
+        requests = listed(spark, request_id=[0], search_type=[search_type], search_context=[text])
+    requests = store_search.distinct_requests(requests)
 
-    def embedded(collection: Collection) -> DataFrame:
-        vectors = folder.read("vectors").where(F.col("collection") == collection.name)
-        objects = source.or_empty(collection.table).join(vectors, "object_id")
-        return objects.withColumn("embedding", F.col("text_vector"))
+    def sides(collection: Collection) -> tuple[DataFrame, DataFrame]:
+        index = TextIndex(folder, source, collection).updated()
+        return index.embed(requests, F.col("search_context")), index.objects()
 
-    requests = store_search.distinct_requests(source["search_requests"]).select(
-        "request_id", "search_type", hashed_words(F.col("search_context")).alias("words")
+    return store_search.all_matches(
+        store_search.column_matches(*sides(COLUMNS)), store_search.dataset_matches(*sides(DATASETS))
     )
-    requests = TextSpace.from_frame(folder.read("text_space")).embed(requests, "embedding")
-    return store_search.all_matches(checkpointed(requests), embedded(COLUMNS), embedded(DATASETS))

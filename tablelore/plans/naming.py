@@ -18,7 +18,8 @@ def readable_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column's business name from the model's reply, or else by rules."""
     source = Tables(spark, data_dir)
-    return naming.business_names(source["schema_columns"], source["agent_replies"])
+    named = naming.business_names(source["schema_columns"], source["agent_replies"])
+    return named.drop("reasoning", "context")
 
 
 def column_context(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,10 @@ def dataset_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 def comprehensive_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column and dataset matches of every request in one list, with all their fields."""
     requests = _requests(spark, data_dir)
-    return store_search.all_matches(requests, _columns(spark, data_dir), _datasets(spark, data_dir))
+    return store_search.all_matches(
+        store_search.column_matches(requests, _columns(spark, data_dir)),
+        store_search.dataset_matches(requests, _datasets(spark, data_dir)),
+    )
 
 
 def pattern_insights(spark: SparkSession, data_dir: str) -> DataFrame:

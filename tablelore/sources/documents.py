@@ -7,33 +7,42 @@ are slow to write and to list. These two functions go between such rows and a fo
 import posixpath
 import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelore.sources import folders
 
 
+def _relative(uri: Column, root_uri: str) -> Column:
+    root = unquote(urlsplit(root_uri).path).rstrip("/") + "/"
+    encoded = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
+
+
 def read_yaml_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The YAML files anywhere under a folder, in the shape of ``description_files``.
 
-    A file that is changed gets a new ``file_id``, and one that is not UTF-8 a null body.
+    ``file_path`` is relative to the folder. The ``file_id`` follows from it and the content, so a
+    file that is only touched, or moved with its folder, stays the same file. One that is not UTF-8
+    has a null body.
     """
     found = spark.read.load(
         folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{yaml,yml}"
     )
+    read = found.select(F.input_file_name().alias("uri"), "modificationTime", "content")
     # Spark lists an empty file but reads no row for it, and it has to be reported all the same.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(found.inputFiles(), pa.string())}))
-    read = found.select(F.input_file_name().alias("path"))
-    empty = listed.join(read, "path", "left_anti").selectExpr(
-        "path", "timestamp_micros(0) AS modificationTime", "0L AS length", "X'' AS content"
-    )
+    empty = folders.listed_files(found).join(read.select("uri"), "uri", "left_anti")
+    files = read.union(empty.selectExpr("uri", "timestamp_micros(0)", "X''"))
+    path = _relative(F.col("uri"), folders.qualified_uri(spark, folder))
     modified_at = F.col("modificationTime").cast("timestamp_ntz")
-    return found.unionByName(empty).select(
-        F.xxhash64("path", "modificationTime", "length").alias("file_id"),
-        F.col("path").alias("file_path"),
+    return files.select(
+        F.xxhash64(path, "content").alias("file_id"),
+        path.alias("file_path"),
         F.convert_timezone(None, F.lit("UTC"), modified_at).alias("modified_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
     )

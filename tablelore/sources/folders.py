@@ -3,7 +3,7 @@
 import uuid
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _located(spark: SparkSession, path: str):
@@ -23,6 +23,16 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a scan. The list stays in the JVM."""
+    spark = scan.sparkSession
+    jvm = spark.sparkContext._jvm
+    sequences = getattr(jvm, "scala.collection.immutable.ArraySeq")
+    uris = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = getattr(jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+
+
 def last_text(spark: SparkSession, pattern: str) -> str | None:
     """The content of the small file that comes last among those matching a pattern, if any."""
     file_system, location = _located(spark, pattern)

@@ -78,6 +78,10 @@ class OutputFolder:
         """Whether readers of the table have too many batches to merge."""
         return len(self._manifest()["tables"].get(table, {}).get("batches", [])) >= COMPACT_AT
 
+    def keys(self, table: str) -> list[str]:
+        """The columns by which the table's later batches replace rows of earlier ones."""
+        return self._manifest()["tables"].get(table, {}).get("keys", [])
+
     def position(self, stream: str) -> int:
         """The last micro-batch of a stream that was committed here; -1 before the first."""
         return self._manifest()["positions"].get(stream, -1)

@@ -1,26 +1,33 @@
 """The description store: a dataset and a column collection, with a record of what was loaded."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelore.cluster import checkpointed
-from tablelore.description_format import COLLECTIONS, COLUMNS, Collection
+from tablelore.description_format import COLLECTIONS, Collection
 from tablelore.errors import LoadMismatch
 from tablelore.operators import descriptions, store_objects
-from tablelore.operators.joins import union_all
-from tablelore.sources.output import Change, OutputFolder
-from tablelore.sources.tables import SCHEMAS
+from tablelore.operators.joins import attach, union_all
+from tablelore.sources.output import Change, OutputFolder, no_rows
+from tablelore.sources.tables import SCHEMAS, Tables
+from tablelore.text_index import TextIndex
 
 FILE_KEY = ["file_id", "file_path"]
 
 
-def _verify_counts(written: Mapping[str, DataFrame]) -> None:
-    reported = written["loads"].selectExpr("file_id", "-total_objects_created AS surplus")
-    found = [written[c.table].selectExpr("file_id", "1 AS surplus") for c in COLLECTIONS]
-    by_file = union_all([reported, *found]).groupBy("file_id")
+# Takes a collection and its objects, and gives those that stay.
+Retention = Callable[[Collection, DataFrame], DataFrame]
+
+
+def _verify_counts(written: Mapping[str, DataFrame], loads: DataFrame) -> None:
+    reported = loads.selectExpr(*FILE_KEY, "-total_objects_created AS surplus")
+    objects = union_all(written[c.table].select(store_objects.ORIGIN) for c in COLLECTIONS)
+    found = store_objects.with_file(objects, loads, "inner").selectExpr(*FILE_KEY, "1 AS surplus")
+    by_file = reported.union(found).groupBy(*FILE_KEY)
     wrong = by_file.agg(F.sum("surplus").alias("surplus")).where("surplus != 0").first()
     if wrong is not None:
         raise LoadMismatch(f"File {wrong.file_id} is off by {wrong.surplus} objects")
@@ -38,24 +45,43 @@ class DescriptionStore:
     """A store in an output folder. Readers see all of a change or none of it.
 
     Beside the two collections it keeps ``loads`` (each file's outcome), ``refusals`` (what did not
-    load, and why) and ``unnamed`` (objects that a merge could not key).
+    load, and why) and ``unnamed`` (objects that could not be keyed). Until its first change the
+    store consists of the collections in ``origin``, and that change takes them over.
     """
 
     folder: OutputFolder
+    origin: Tables
 
     @classmethod
-    def open(cls, spark: SparkSession, out_dir: str | None = None) -> "DescriptionStore":
-        """The store in ``out_dir``, which need not exist yet, or a new one in the shared folder."""
-        return cls(OutputFolder.open(spark, out_dir))
+    def open(
+        cls, spark: SparkSession, out_dir: str | None = None, start_from: str | None = None
+    ) -> "DescriptionStore":
+        """The store in ``out_dir``, which need not exist yet, or a new one in the shared folder.
+
+        If the folder holds no collection at all, the store starts with those of ``start_from``.
+        """
+        folder = OutputFolder.open(spark, out_dir)
+        own = Tables(spark, folder.root)
+        is_new = start_from is not None and not any(c.table in own for c in COLLECTIONS)
+        return cls(folder, Tables(spark, start_from) if is_new else own)
 
     def objects(self, collection: Collection) -> DataFrame:
-        """All objects of a collection, with the ``file_id`` and ``entry_no`` they came from."""
+        """All objects of a collection, with any ``file_id`` and ``entry_no`` they came from."""
+        if collection.table in self.folder:
+            return self.folder.read(collection.table)
         schema = SCHEMAS[collection.table] + ", file_id bigint, entry_no int"
-        return self.folder.read(collection.table, schema)
+        shape = no_rows(self.folder.spark, schema)
+        return union_all([shape, self.origin.or_empty(collection.table)])
 
-    def current(self, collection: Collection) -> DataFrame:
-        """The newest object under each name."""
-        return store_objects.newest(self.objects(collection), collection)
+    def loaded_objects(self, collection: Collection) -> DataFrame:
+        """Those of the ``objects`` that came from files."""
+        return self.objects(collection).where("file_id IS NOT NULL")
+
+    def text_indexes(self) -> list[TextIndex]:
+        """Bring the text vectors of both collections up to date with the store as it is now."""
+        is_written = any(collection.table in self.folder for collection in COLLECTIONS)
+        tables = Tables(self.folder.spark, self.folder.root) if is_written else self.origin
+        return [TextIndex(self.folder, tables, collection).updated() for collection in COLLECTIONS]
 
     def unloaded(self, files: DataFrame) -> DataFrame:
         """The files that no finished load has taken in."""
@@ -65,43 +91,76 @@ class DescriptionStore:
         """Append the objects of the files that are not loaded yet."""
         self.load_parsed(checkpointed(descriptions.parse(self.unloaded(files))))
 
-    def load_parsed(self, parsed: DataFrame, **others: Change) -> None:
+    def load_parsed(
+        self, parsed: DataFrame, retain: Retention | None = None, **others: Change
+    ) -> None:
         """``load`` for new files that are parsed already, in one commit with any other changes.
 
-        The objects are counted as written, and only count if that agrees with the report.
+        With ``retain``, the collections are written anew with only those earlier objects. The new
+        ones are counted as written, and only count if that agrees with the report.
         """
-        changes = {c.table: Change(store_objects.new_objects(parsed, c)) for c in COLLECTIONS}
-        self.folder.commit(changes | _bookkeeping(parsed) | others, check=_verify_counts)
-
-    def merge(
-        self, files: DataFrame, existing: Mapping[Collection, DataFrame] | None = None
-    ) -> DataFrame:
+        changes = {c.table: self._appending(parsed, c, retain) for c in COLLECTIONS}
+        check = partial(_verify_counts, loads=descriptions.load_report(parsed))
+        self.folder.commit(changes | _bookkeeping(parsed) | others, check=check)
+
+    def publish(self, parsed: DataFrame, tables: DataFrame, **others: Change) -> None:
+        """Make these files, each with a ``table_id``, the only publications of the ``tables``."""
+        current = parsed.select("table_id", *FILE_KEY)
+        earlier = self.folder.read("publications", current.schema)
+        withdrawn = earlier.join(tables, "table_id", "left_semi")
+        withdrawn = withdrawn.join(current, FILE_KEY, "left_anti")
+        standing = current.unionByName(earlier.join(tables, "table_id", "left_anti"))
+        others["publications"] = Change(standing, replaces_all=True)
+        new = self.unloaded(parsed.drop("table_id"))
+        if withdrawn.isEmpty():
+            self.load_parsed(new, **others)
+            return
+        loads = self.folder.read("loads").join(withdrawn, FILE_KEY, "left_anti")
+        loads = Change(loads.unionByName(descriptions.load_report(new)), replaces_all=True)
+
+        def not_withdrawn(_: Collection, objects: DataFrame) -> DataFrame:
+            return store_objects.with_file(objects, withdrawn, "left_anti")
+
+        self.load_parsed(new, not_withdrawn, loads=loads, **others)
+
+    def merge(self, files: DataFrame) -> DataFrame:
         """Write both collections anew with only the newest object per name; returns the winners.
 
-        A store that is still empty takes over the ``existing`` objects. The earlier collections
-        stay in force until the new ones are complete.
+        The earlier collections stay in force until the new ones are complete.
+        """
+        return self._merge(files, replaces_all=True)
+
+    def upsert(self, files: DataFrame) -> None:
+        """``merge`` a few files, writing only the objects that they change.
+
+        The whole store is written only if it has been appended to since its last merge.
         """
-        if existing is None or COLUMNS.table in self.folder:
-            existing = {collection: self.objects(collection) for collection in COLLECTIONS}
+        is_merged = all(self.folder.keys(c.table) == list(c.keys) for c in COLLECTIONS)
+        self._merge(files, replaces_all=not is_merged)
+
+    def _appending(
+        self, parsed: DataFrame, collection: Collection, retain: Retention | None
+    ) -> Change:
+        arriving, table = store_objects.new_objects(parsed, collection), collection.table
+        can_append = not (self.folder.keys(table) if table in self.folder else table in self.origin)
+        if can_append and retain is None:
+            return Change(arriving)
+        stored = self.objects(collection).join(arriving, "object_id", "left_anti")
+        staying = stored if retain is None else retain(collection, stored)
+        return Change(union_all([arriving, staying]), replaces_all=True)
+
+    def _merge(self, files: DataFrame, replaces_all: bool) -> DataFrame:
         parsed = checkpointed(descriptions.parse(self.unloaded(files)))
         changes, outcomes, unnamed = _bookkeeping(parsed), [], []
-        for collection, stored in existing.items():
+        for collection in COLLECTIONS:
+            stored, keys = self.objects(collection), list(collection.keys)
             arriving = store_objects.new_objects(parsed, collection)
+            if not replaces_all:
+                stored = attach(stored, arriving.select(keys).distinct(), keys, "object_id")
             merged = checkpointed(store_objects.merge(stored, arriving, collection))
-            changes[collection.table] = Change(merged.select(arriving.columns), replaces_all=True)
+            changes[collection.table] = Change(merged.select(arriving.columns), keys, replaces_all)
             outcomes.append(store_objects.under_common_names(merged, collection))
             nameless = union_all([arriving, stored]).where(~store_objects.is_named(collection))
             unnamed.append(nameless.withColumn("collection", F.lit(collection.name)))
         self.folder.commit(changes | {"unnamed": Change(union_all(unnamed))})
         return union_all(outcomes)
-
-    def upsert(self, files: DataFrame) -> None:
-        """Bring ``current`` up to date with a few files, without writing the whole store.
-
-        The objects are appended and the newest wins on reading. Every so many batches a full merge
-        clears out the versions that lost.
-        """
-        if self.folder.needs_compaction(COLUMNS.table):
-            self.merge(files)
-        else:
-            self.load(files)

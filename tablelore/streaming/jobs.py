@@ -104,6 +104,6 @@ def stream_ingest_descriptions(
     files = Tables(spark, data_dir).stream("description_files")
     # The store skips the files it has taken in, so a batch that comes twice changes nothing.
     run_stream("ingest", files, store.folder, lambda new, _: store.upsert(across_cores(new)), every)
-    return store.current(COLUMNS).select(
+    return store.objects(COLUMNS).select(
         *COLUMNS.keys, "file_id", "business_name", "semantic_type", "description", "sample_values"
     )

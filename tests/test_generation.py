@@ -9,7 +9,7 @@ import pytest
 import yaml
 
 from tablelore.errors import NotFound
-from tablelore.plans import catalog, exchange, generation, ingestion
+from tablelore.plans import catalog, describing, exchange, generation, ingestion
 from tablelore.sources.tables import Tables
 from tests import plain_rules
 from tests.odd_tables import write_odd_tables
@@ -164,6 +164,40 @@ def test_only_the_newest_approved_run_is_published(spark, folder, tmp_path):
         assert store["rework"].count() == len(expected) - len(contenders)
 
 
+def test_a_newer_publication_replaces_the_older(spark, tmp_path):
+    def approved_run(run_id, table_id, column):
+        # The model's replies are made up for the test.
+        entry = f"{{columnName: {column}, parentAthenaTableName: db.t{table_id}}}"
+        document = f"DatasetMetadata: {{description: {column}}}\nColumn: [{entry}]"
+        replies = {"description": document, "validation": '{"validation_status": "APPROVED"}'}
+        return [
+            (10 * run_id + n, run_id, table_id, step, None, at(run_id), text)
+            for n, (step, text) in enumerate(replies.items())
+        ]
+
+    source = add_file(tmp_path, "catalog_entries", [(n, 1, "db", f"t{n}", at(0)) for n in (1, 2)])
+    add_file(tmp_path, "stored_columns", [(1, at(0), "earlier")])
+    add_file(tmp_path, "agent_replies", approved_run(1, 1, "old") + approved_run(2, 2, "other"))
+    generation.publish_approved_runs(spark, source, source)
+    add_file(tmp_path, "agent_replies", approved_run(3, 1, "new"))
+    store = Tables(spark, source)
+    for _ in range(2):
+        found = keyed(generation.publish_approved_runs(spark, source, source), "run_id")
+        assert [found[n]["outcome"] for n in (1, 2, 3)] == ["superseded", "published", "published"]
+        assert keyed(store["stored_columns"], "column_name").keys() == {"earlier", "other", "new"}
+        assert keyed(store["stored_datasets"], "description").keys() == {"other", "new"}
+
+
+def test_the_first_of_a_repeated_column_name_decides_a_retype(spark, tmp_path):
+    def version(number, first, second):
+        columns, keys = ([{"col_name": "a", "col_type": kind}] for kind in (first, second))
+        return (1, number, "db", "t", at(number), None, None, columns, keys)
+
+    versions = [version(1, "int", "string"), version(2, "string", "int"), version(3, "string", "x")]
+    found = catalog.schema_changes(spark, add_file(tmp_path, "catalog_entries", versions)).collect()
+    assert list(map(tuple, found)) == [(1, 2, "a", "retyped", "int", "string")]
+
+
 def test_descriptions_are_audited_against_the_schema(spark, folder):
     real, verdicts, expected = defaultdict(set), latest_validations(), []
     statuses = {
@@ -192,8 +226,8 @@ def test_descriptions_are_audited_against_the_schema(spark, folder):
 
 def test_rule_descriptions_load_whole_and_are_replaced_by_a_rerun(spark, odd_folder, tmp_path):
     out_dir = str(tmp_path)
-    described = generation.describe_by_rules(spark, odd_folder, out_dir)
-    generation.describe_by_rules(spark, odd_folder, out_dir, tables=["odd.codes"])
+    described = describing.describe_by_rules(spark, odd_folder, out_dir)
+    describing.describe_by_rules(spark, odd_folder, out_dir, tables=["odd.codes"])
     fields = described.drop("table_id", "ordinal_position")
     assert_same_rows(
         records(ingestion.ingest_columns(spark, out_dir).select(fields.columns)), records(fields)
@@ -206,7 +240,7 @@ def test_rule_descriptions_load_whole_and_are_replaced_by_a_rerun(spark, odd_fol
 
 
 def test_business_descriptions_follow_the_store_and_pass_the_review(spark, folder, tmp_path):
-    tables = keyed(generation.write_business_descriptions(spark, folder, str(tmp_path)), "table_id")
+    tables = keyed(describing.write_business_descriptions(spark, folder, str(tmp_path)), "table_id")
     for row in sql_result(folder, "reuse_column_descriptions"):
         column = tables[row["table_id"]]["columns"][row["ordinal_position"] - 1]
         assert column["column_name"] == row["column_name"]

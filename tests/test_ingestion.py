@@ -18,6 +18,7 @@ from tests.support import (
     assert_same_rows,
     at,
     data_dir,
+    frame,
     given_table,
     keyed,
     records,
@@ -125,12 +126,57 @@ def test_a_load_that_loses_objects_does_not_count(spark, tmp_path, monkeypatch):
 
 
 def test_files_load_from_a_folder_as_from_the_table(spark, files, tmp_path):
-    for file in files:
-        (tmp_path / f"fi lé%{file['file_id']}.yaml").write_bytes((file["body"] or "").encode())
-    report = ingestion.ingest_descriptions(spark, "unused", yaml_dir=str(tmp_path))
-    assert_same_rows(
-        records(report.drop("file_id")), [plain_rules.load_report(f["body"]) for f in files]
-    )
+    bodies = {f"sub/fi lé%+{file['file_id']}.yaml": file["body"] for file in files}
+    for root in ("one place", "another"):
+        (tmp_path / root / "sub").mkdir(parents=True)
+        for path, body in bodies.items():
+            (tmp_path / root / path).write_bytes((body or "").encode())
+    out_dir = str(tmp_path / "store")
+    for root in ("one place", "another"):
+        report = ingestion.ingest_descriptions(spark, "unused", out_dir, str(tmp_path / root))
+        read = ingestion.read_descriptions(spark, "unused", str(tmp_path / root))
+        read = keyed(read, "file_path")
+        expected = [
+            {"file_id": read[path]["file_id"], "file_path": path} | plain_rules.load_report(body)
+            for path, body in bodies.items()
+        ]
+        assert_same_rows(records(report), expected)
+    for path, body in bodies.items():
+        entries = plain_rules.columns(body)
+        columns = [{field.column: row[field.column] for field in COLUMNS.fields} for row in entries]
+        assert read[path]["columns"] == columns
+        assert (read[path]["fault"] is None) == (plain_rules.sections(body) is not None)
+        for row in plain_rules.datasets(body):
+            assert all(read[path][field.column] == row[field.column] for field in DATASETS.fields)
+
+
+def test_a_load_keeps_the_objects_that_the_store_had(spark, tmp_path):
+    for collection in COLLECTIONS:
+        add_file(tmp_path, collection.table, given_table(collection.table))
+    files, before, created = given_table("description_files"), snapshot(spark, tmp_path), 0
+    for part in (files[:3], files[3:6]):
+        source = add_file(tmp_path, "description_files", part)
+        created += sum(len(plain_rules.columns(body)) for body in part["body"].to_pylist())
+        assert ingestion.ingest_columns(spark, source, source).count() == created
+        assert Tables(spark, source)["stored_columns"].count() == len(before[1]) + created
+        for old, new in zip(before, snapshot(spark, tmp_path)):
+            assert old and all(new[key] == row for key, row in old.items())
+
+
+def test_appending_after_upserts_brings_no_old_version_back(spark, tmp_path):
+    def file(number):
+        entry = f"{{columnName: a, parentAthenaTableName: t, description: v{number}}}"
+        row = (number, "f.yaml", at(number), f"DatasetMetadata: {{}}\nColumn: [{entry}]")
+        return frame(spark, "description_files", [row])
+
+    def versions():
+        return sorted(keyed(Tables(spark, str(tmp_path))["stored_columns"], "description"))
+
+    store = DescriptionStore.open(spark, str(tmp_path))
+    steps = zip([store.upsert] * 3 + [store.load, store.upsert], [2, 3, 1, 4, 0])
+    for (step, number), expected in zip(steps, [["v2"], ["v3"], ["v3"], ["v3", "v4"], ["v4"]]):
+        step(file(number))
+        assert versions() == expected
 
 
 def test_upsert_keeps_the_newest_object(spark, folder, files):

@@ -7,11 +7,23 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tablelore.operators.learning import description_examples, predict
+from tablelore.operators.learning import cell_examples, description_examples, predict
 from tablelore.plans import learning
+from tablelore.plans.inputs import read_warehouse
 from tablelore.sources.tables import Tables
 from tablelore.vocabulary import SEMANTIC_TYPES
-from tests.support import add_file, at, data_dir, given_table, keyed, records, unit_vectors
+from tests.support import (
+    add_file,
+    add_warehouse,
+    at,
+    data_dir,
+    frame,
+    given_table,
+    keyed,
+    records,
+    sql_result,
+    unit_vectors,
+)
 
 
 def split_of(is_labelled, table):
@@ -40,6 +52,7 @@ def test_semantic_types_are_learnt_from_descriptions(spark, tmp_path):
             row["semantic_type"] = SEMANTIC_TYPES[0]
     assert len(hits) >= 100 and np.mean(hits) >= 0.75
     assert evaluation(spark, tmp_path).accuracy == pytest.approx(np.mean(hits))
+    assert 8 < evaluation(spark, tmp_path).passes < 1000
 
     guesses = {key: row["predicted_type"] for key, row in found.items()}
     relabelled = add_file(
@@ -80,6 +93,12 @@ def test_semantic_types_are_learnt_from_cells(spark):
     assert len(hits) >= 500 and np.mean(hits) >= 0.65
 
 
+def test_a_rare_trait_keeps_the_weight_of_its_share(spark, tmp_path):
+    folder = add_warehouse(tmp_path, {"db.t": (["c"], [["-"]] * 400 + [["?"]])})
+    examples = cell_examples(*read_warehouse(spark, folder), frame(spark, "stored_columns", []))
+    assert sorted(examples.first().features.values) == [0.05, 1.0]
+
+
 def test_approval_is_predicted(spark, tmp_path):
     chances = defaultdict(list)
     for row in records(learning.predict_approval(spark, data_dir("sf0.1"), str(tmp_path))):
@@ -159,3 +178,13 @@ def test_text_vectors_of_a_tiny_store(spark, tmp_path):
     vectors = [found[n]["text_vector"] for n in range(5)]
     assert vectors[0] == vectors[1] != vectors[2] and vectors[3:] == [None, None]
     assert np.linalg.norm(vectors[:3], axis=1) == pytest.approx(1, abs=1e-4)
+
+
+def test_text_search_agrees_with_the_stored_embeddings(spark):
+    names = defaultdict(set)
+    for match in sql_result(data_dir("sf0.01"), "column_similarity"):
+        names[match["request_id"]].add(match["business_name"])
+    found = records(learning.search_by_text(spark, data_dir("sf0.01")))
+    found = [m for m in found if m["column_name"] is not None and m["request_id"] in names]
+    assert len({match["request_id"] for match in found}) >= 0.7 * len(names)
+    assert np.mean([match["business_name"] in names[match["request_id"]] for match in found]) >= 0.7

@@ -15,6 +15,7 @@ from tests.support import (
     assert_same_rows,
     data_dir,
     given_table,
+    keyed,
     records,
     sql_result,
     stop_after_commit,
@@ -96,5 +97,8 @@ def test_the_newest_description_wins_whenever_it_lands(spark, tmp_path, monkeypa
         {name: entry[name] for name in found[0]} for key, entry in newest.items() if all(key)
     ]
     assert_same_rows(found, expected)
+    assert len(keyed(written["stored_columns"], "parent_table", "column_name")) == len(expected)
+    names = {row["full_table_name"] for file in files for row in plain_rules.datasets(file["body"])}
+    assert keyed(written["stored_datasets"], "full_table_name").keys() == names - {""}
     failed = sum(plain_rules.sections(file["body"]) is None for file in files)
     assert written["refusals"].where("section IS NULL").count() == failed > 0
