@@ -1,16 +1,18 @@
 """Moving very many small numbers through Spark without paying for a row each."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tablelore.cluster import releasing_shuffles
 from tablelore.llm.arrays import run_starts
 
 SECTIONS = "section int, numbers binary"
-_SECTIONS = 64
+_SECTIONS = 256
 
 
 def parcels(blocks: np.ndarray, labels: dict, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -54,12 +56,16 @@ def sections(table: np.ndarray) -> pa.RecordBatch:
 
 
 def summed(rows: DataFrame, cells: int, dtype: type) -> np.ndarray:
-    """The sum of the tables of that many ``cells`` that a bounded number of tasks have made."""
+    """The sum of the tasks' tables of that many ``cells``, added up in a tree of two levels."""
 
     def add(pieces: pa.Table) -> pa.Table:
         total = opened(pieces["numbers"], dtype).reshape(len(pieces), -1).sum(axis=0, dtype=dtype)
         return pa.table({"section": pieces["section"][:1], "numbers": [total.tobytes()]})
 
+    branches = math.isqrt(rows.rdd.getNumPartitions()) // 4
+    if branches > 1:
+        dealt = rows.withColumn("branch", F.spark_partition_id() % branches)
+        rows = dealt.groupBy("section", "branch").applyInArrow(add, SECTIONS)
     with releasing_shuffles(rows.sparkSession):
         totals = rows.groupBy("section").applyInArrow(add, SECTIONS).toArrow().sort_by("section")
     return opened(totals["numbers"], dtype) if len(totals) else np.zeros(cells, dtype)

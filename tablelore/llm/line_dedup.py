@@ -2,12 +2,11 @@
 
 All words are counted first, to put each line's words in order of rarity. Lines with the same set
 of words collapse into the first. ``prefix_join`` proposes earlier matches for the others, and each
-proposal is verified on the words themselves. One match is enough to remove a line, so further
-candidates are sought only for the lines whose likeliest one failed.
+proposal is verified on the whole sets of words, hashed to 64 bits. One match is enough to remove a
+line, so further candidates are sought only for the lines whose likeliest one failed.
 """
 
 from collections.abc import Iterator
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from tablelore.cluster import reread
 from tablelore.functions.lists import or_no_items
 from tablelore.functions.text import or_empty
 from tablelore.llm.arrays import Lists, ranges, run_starts, small_batches, text_portions
-from tablelore.llm.exchange import cell_table
+from tablelore.llm.exchange import SECTIONS, sections, summed
 from tablelore.llm.jaccard import Threshold
 from tablelore.llm.prefix_join import PrefixIndex, summaries
 from tablelore.llm.rows import (
@@ -30,7 +29,7 @@ from tablelore.llm.rows import (
     small_if_measured,
     unpacked,
 )
-from tablelore.llm.tokens import spaced_words
+from tablelore.llm.tokens import shingle_column, spaced_words
 from tablelore.operators.joins import lookup
 from tablelore.operators.ranking import first_per_key
 
@@ -46,11 +45,9 @@ def _commonness(docs: DataFrame, bits: int) -> np.ndarray:
         counts = np.zeros(1 << bits, np.int64)
         for batch in small_batches(batches, 1 << 19):
             np.add.at(counts, (spaced_words(batch["text"]).values >> 64 - bits).view(np.int64), 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells.astype(np.int32), "count": counts[cells]})
+        yield sections(counts)
 
-    counted = docs.select("text").mapInArrow(count_words, "cell int, count long")
-    (counts,) = cell_table(counted, 1 << bits, F.sum("count"))
+    counts = summed(docs.select("text").mapInArrow(count_words, SECTIONS), 1 << bits, np.int64)
     return (5 * np.log2(1 + counts)).astype(np.uint8)
 
 
@@ -93,7 +90,7 @@ def _first_lines(docs: DataFrame, threshold: Threshold, bits: int) -> DataFrame:
         digest long, size long, prefix array<int>, parity array<long>"""
     same_set = ["digest", F.xxhash64("size", "prefix", "parity")]
     firsts = first_per_key(keyed.mapInArrow(summarise, schema), same_set, ["document", "line_no"])
-    ordered = reread(firsts.drop("digest")).orderBy("document", "line_no")
+    ordered = firsts.drop("digest").orderBy("document", "line_no")
     return reread(ordered.withColumn("line", F.monotonically_increasing_id()))
 
 
@@ -107,8 +104,7 @@ def _matched(
     places = small_if_measured(places.join(small_if_measured(involved), "line", "semi"))
     texts = docs.select(document_key().alias("document"), "text").join(places, "document", "semi")
     split = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
-    words = F.array_distinct(F.regexp_extract_all(lowered, F.lit(WORD), 0)).alias("words")
+    words = shingle_column("text", width=1).alias("words")
     sets = reread(split.join(places, ["document", "line_no"]).select("line", words))
     both = lookup(pairs.join(sets, "line"), sets.toDF("earlier", "others"), ["earlier"], "inner")
     return reread(both.where(threshold.holds_for("words", "others")).select("line").distinct())

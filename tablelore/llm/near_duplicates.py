@@ -22,7 +22,7 @@ from tablelore.llm.arrays import text_portions
 from tablelore.llm.jaccard import Threshold
 from tablelore.llm.partenum import BANDS_PER_SET, PartEnum, shared_signatures
 from tablelore.llm.rows import WORD, packed, small_if_measured, unpacked
-from tablelore.llm.tokens import shingle_sets
+from tablelore.llm.tokens import shingle_column, shingle_sets
 from tablelore.operators.graphs import connected_components
 from tablelore.operators.joins import TILE, lookup, tiled
 from tablelore.operators.ranking import top_per_key
@@ -82,14 +82,9 @@ def _neighbourhoods(texts: DataFrame, scheme: PartEnum, width: int) -> DataFrame
 
 def _sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """The ``shingles`` of the nodes that have a candidate."""
-
-    @F.arrow_udf("array<long>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        parts = text_portions(texts)
-        return pa.concat_arrays([shingle_sets(texts[part], width).to_arrow() for part in parts])
-
     involved = texts.join(small_if_measured(nodes.select("node").distinct()), "node", "semi")
-    return reread(involved.select("node", "size", shingles("row.text").alias("shingles")))
+    shingles = shingle_column("row.text", width).alias("shingles")
+    return reread(involved.select("node", "size", shingles))
 
 
 def _links_to_pivots(neighbours: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:

@@ -3,8 +3,10 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from tablelore.llm.arrays import GOLDEN, Lists, mixed, ranges, run_starts
+from tablelore.llm.arrays import GOLDEN, Lists, mixed, ranges, run_starts, text_portions
 
 
 def utf8(texts: pa.Array) -> Lists:
@@ -85,3 +87,14 @@ def shingle_sets(texts: pa.Array, width: int) -> Lists:
     is_new = run_starts(shingles)
     is_new[bounds[:-1][counts > 0]] = True
     return Lists(shingles, bounds).keeping(is_new)
+
+
+def shingle_column(text: Column | str, width: int) -> Column:
+    """``shingle_sets`` as a column."""
+
+    @F.arrow_udf("array<long>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        parts = text_portions(texts)
+        return pa.concat_arrays([shingle_sets(texts[part], width).to_arrow() for part in parts])
+
+    return shingles(text)
