@@ -52,13 +52,15 @@ class LinearModel:
 class Ftrl:
     """The learning rate ``alpha`` and its damping ``beta``, the penalties, and when to stop.
 
-    Training ends with the first epoch that lowers the mean log loss by less than ``tolerance``.
+    An example of label 1 counts ``positive_weight`` times. Training ends with the first epoch that
+    lowers the mean log loss by less than ``tolerance``.
     """
 
     alpha: float
     beta: float
     l1: float
     l2: float
+    positive_weight: float = 1.0
     tolerance: float = 0.01
 
     def weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
@@ -71,12 +73,13 @@ class Ftrl:
         pull, squares = state[0][cells], state[1][cells]
         weights = self.weights(pull, squares)
         margin = np.sum(weights * values)
-        gradient = ((1 + math.tanh(margin / 2)) / 2 - label) * values
+        importance = self.positive_weight if label else 1
+        gradient = importance * ((1 + math.tanh(margin / 2)) / 2 - label) * values
         grown = squares + gradient**2
         slowdown = (np.sqrt(grown) - np.sqrt(squares)) / self.alpha
         state[0][cells] = pull + gradient - slowdown * weights
         state[1][cells] = grown
-        return np.logaddexp(0, margin) - label * margin
+        return importance * (np.logaddexp(0, margin) - label * margin)
 
 
 def counted_cells(grams: list[Lists], bits: int) -> tuple[Lists, np.ndarray]:
@@ -137,7 +140,8 @@ def fit(examples: DataFrame, featurize: Featurizer, scale: np.ndarray, ftrl: Ftr
     An example's features are multiplied by the row of ``scale`` that its label picks.
     """
     learners = learners_for(examples)
-    dealt = examples.groupBy(F.pmod("lot", F.lit(learners)))
+    dealt = examples.withColumn("learner", F.pmod("lot", F.lit(learners)).cast("int"))
+    dealt = dealt.repartitionById(learners, "learner").groupBy("learner")
     state, loss = np.zeros(scale.shape, np.float32), math.inf
     while True:
         shared = examples.sparkSession.sparkContext.broadcast((state, scale))

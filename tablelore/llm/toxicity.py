@@ -31,7 +31,8 @@ _SHORTEST, _LONGEST = 3, 7
 _SMOOTHING = 3.0
 # The G statistic that chance exceeds for one n-gram in 600.
 _SIGNIFICANT = 10.0
-_TRAINING = Ftrl(alpha=0.1, beta=1.0, l1=2.0, l2=1.0)
+# Toxic texts are the rare class, and missing one costs more than a false alarm.
+_TRAINING = Ftrl(alpha=0.3, beta=1.0, l1=2.0, l2=10.0, positive_weight=3.0)
 
 
 def _ngram_cells(texts: pa.Array, bits: int, wanted: np.ndarray | None = None) -> list[Lists]:
