@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ from tablelore.plans import (
     warehouse,
 )
 from tablelore.session import build_session
+from tablelore.sources.tables import Tables
 from tablelore.streaming import jobs as streaming
 
 _MODULES = (
@@ -45,11 +47,11 @@ _MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The ready-made jobs by name: the public functions that take ``spark`` and ``data_dir``."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -71,10 +73,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     )
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablelore")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -86,12 +88,16 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> int:
     """Run one job; the exit code is 1 if a table or database that it was given is unknown."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(modules).parse_args(arguments))
     job, save_to = options.pop("job"), options.pop("save")
+    spark, table = build_session(f"tablelore {job.__name__}"), options.get("table")
     try:
-        result = job(build_session(f"tablelore {job.__name__}"), **options)
+        result = job(spark, **options)
+        # The profiling jobs write a report of failure for an unknown table instead of raising.
+        if table is not None and not Tables(spark, options["data_dir"]).knows(table):
+            raise NotFound(f"There is no table '{table}'")
     except NotFound as error:
         print(f"tablelore: {error}", file=sys.stderr)
         return 1

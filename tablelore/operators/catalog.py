@@ -149,11 +149,8 @@ def draft_document() -> dict[str, Column]:
     return {"file_path": F.format_string("table-%d/%s", "table_id", name), "body": body}
 
 
-def table_schemas(columns: DataFrame, basic: bool = False) -> DataFrame:
-    """One row per table of the information schema, with its columns in order and gaps filled.
-
-    The ``basic`` form lists only each column's name, type and nullability.
-    """
+def schema_figures(basic: bool = False) -> list[Column]:
+    """Aggregates over a table's columns: its full name, their number, and them in order."""
     details = [
         F.col("column_name"),
         F.coalesce("data_type", F.lit("unknown")).alias("data_type"),
@@ -163,11 +160,19 @@ def table_schemas(columns: DataFrame, basic: bool = False) -> DataFrame:
         texts = [or_empty(name).alias(name) for name in ("column_default", "column_comment")]
         details = [F.col("ordinal_position"), *details, *texts]
     table_name = full_name("table_schema", "table_name")
-    return columns.groupBy("table_id").agg(
+    return [
         F.min_by(table_name, "ordinal_position").alias("full_table_name"),
         F.count("*").cast("int").alias("columns_found"),
         ordered_list(F.struct(*details), ["ordinal_position"]).alias("table_columns"),
-    )
+    ]
+
+
+def table_schemas(columns: DataFrame, basic: bool = False) -> DataFrame:
+    """One row per table of the information schema, with its columns in order and gaps filled.
+
+    The ``basic`` form lists only each column's name, type and nullability.
+    """
+    return columns.groupBy("table_id").agg(*schema_figures(basic))
 
 
 def _type_name(data_type: DataType) -> str:

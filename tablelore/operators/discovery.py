@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablelore.functions import values
 from tablelore.functions.lists import or_no_items, ordered_list, present
 from tablelore.functions.names import full_name
-from tablelore.operators.catalog import table_schemas
+from tablelore.operators.catalog import schema_figures
 from tablelore.operators.cell_profile import sample_analysis
 from tablelore.operators.cells import COLUMN_KEY, most_frequent, value_counts
 
@@ -77,7 +77,8 @@ def discover_columns(
     A table whose sample is empty gets the status 'schema_only' and no findings.
     """
     analysed = sample_analysis(columns, sample)
-    found = with_enrichment(analysed, enriched_values(columns, rows, glossary))
+    sampled = columns.join(sample.select("table_id").distinct(), "table_id", "left_semi")
+    found = with_enrichment(analysed, enriched_values(sampled, rows, glossary))
     is_sampled = F.col("total_samples") > 0
     return found.withColumns(
         {
@@ -86,8 +87,7 @@ def discover_columns(
             "sample_size": F.col("total_samples").cast("int"),
             "distinct_values": F.when(is_sampled, F.col("distinct_values")),
             "value_type": F.when(F.col("non_null_samples") > 0, F.col("value_type")),
-            "enriched_count": F.when(is_sampled, F.size("enriched_values")).otherwise(0),
-            "enriched_values": or_no_items(F.when(is_sampled, F.col("enriched_values"))),
+            "enriched_count": F.size("enriched_values"),
             "query_ready_terms": or_no_items(F.when(is_sampled, F.col("query_ready_terms"))),
         }
     )
@@ -111,6 +111,7 @@ def table_reports(discovered: DataFrame, sample: DataFrame, sample_size: int) ->
         "query_ready_terms",
     )
     findings = discovered.groupBy("table_id").agg(
+        *schema_figures(),
         F.max("status").alias("status"),
         F.lit(sample_size).alias("sample_size_requested"),
         F.max("sample_size").alias("sample_size_actual"),
@@ -126,9 +127,4 @@ def table_reports(discovered: DataFrame, sample: DataFrame, sample_size: int) ->
         or_no_items("sample_preview"),
         lambda row: F.transform(positions, lambda position: F.get(row, position - 1)),
     )
-    return (
-        table_schemas(discovered)
-        .join(findings, "table_id")
-        .join(previews, "table_id", "left")
-        .withColumn("sample_preview", in_schema_order)
-    )
+    return findings.join(previews, "table_id", "left").withColumn("sample_preview", in_schema_order)

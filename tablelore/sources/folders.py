@@ -33,13 +33,10 @@ def listed_files(scan: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
 
 
-def last_text(spark: SparkSession, pattern: str) -> str | None:
-    """The content of the small file that comes last among those matching a pattern, if any."""
-    file_system, location = _located(spark, pattern)
-    matches = file_system.globStatus(location)
-    if not matches:
-        return None
-    with closing(file_system.open(matches[len(matches) - 1].getPath())) as stream:
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _located(spark, path)
+    with closing(file_system.open(location)) as stream:
         return stream.readAllBytes().decode()
 
 

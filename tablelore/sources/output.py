@@ -7,9 +7,11 @@ not at all, and nothing is ever overwritten or removed. A folder takes one write
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from itertools import count
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -122,12 +124,22 @@ class OutputFolder:
             "tables": manifest["tables"] | entries,
             "positions": manifest["positions"] | dict(positions or {}),
         }
-        path = f"{self.root}/_manifests/{version:010d}.json"
-        folders.create_text(self.spark, path, json.dumps(manifest))
+        folders.create_text(self.spark, self._manifest_path(version), json.dumps(manifest))
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_manifests/{version:010d}.json"
 
     def _manifest(self) -> dict:
-        text = folders.last_text(self.spark, f"{self.root}/_manifests/*.json")
-        return json.loads(text) if text else {"version": 0, "tables": {}, "positions": {}}
+        """The newest manifest. Versions have no gaps, so it is found without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not folders.exists(self.spark, self._manifest_path(version))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        newest = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+        if newest == 0:
+            return {"version": 0, "tables": {}, "positions": {}}
+        return json.loads(folders.read_text(self.spark, self._manifest_path(newest)))
 
     def _compacted(self, table: str, change: Change) -> Change:
         if not change.keys or change.replaces_all or not self.needs_compaction(table):
