@@ -9,7 +9,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelore.cluster import across_cores
 from tablelore.functions.text import or_empty
 from tablelore.llm import (
     decontamination,
@@ -34,7 +33,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return across_cores(Tables(spark, data_dir)["documents"])
+    return Tables(spark, data_dir)["documents"]
 
 
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
@@ -43,7 +42,7 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
     ``size`` is the text's UTF-8 bytes plus 16 for its record. The ``law`` is 'key': the id and the
     number of shards alone decide the shard. A null text has no bytes and no checksum.
     """
-    stored = Tables(spark, data_dir)["documents"].select("doc_id", "text")
+    stored = _documents(spark, data_dir).select("doc_id", "text")
     return sharding.assign_shards(stored, sharding.planned_tree(shards)).select(
         "doc_id",
         (F.octet_length(or_empty("text")).cast("long") + 16).alias("size"),

@@ -102,10 +102,10 @@ def _with_copies(
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or share < 0 or max_copies < 1 or fan_in < 2:
         raise ValueError("Weights and share must not be negative; max_copies >= 1, fan_in >= 2.")
-    source = F.col("row.source")
+    # As a struct, a null source is a key like any other.
     keys = {
-        "source": source,
-        "source_key": F.struct(F.xxhash64(source), F.xxhash64(source.isNull(), source)),
+        "source": F.col("row.source"),
+        "source_key": F.struct("row.source"),
         "row_no": F.monotonically_increasing_id(),
     }
     sized = reread(sized.withColumns(keys))
