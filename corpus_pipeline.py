@@ -9,7 +9,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablelore.cluster import across_cores, reread
+from tablelore.cluster import reread
 from tablelore.llm.decontamination import drop_contaminated
 from tablelore.llm.jobs import SHARDS, SOURCE_WEIGHTS
 from tablelore.llm.mixing import mix_sources
@@ -22,7 +22,7 @@ from tablelore.sources.tables import Tables
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality rules keep."""
-    return drop_low_quality(across_cores(docs))
+    return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
