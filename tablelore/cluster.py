@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,7 +53,7 @@ def reread(rows: DataFrame) -> DataFrame:
     """
     path = f"{shared_folder(rows.sparkSession)}/pass-{uuid.uuid4().hex}"
     with releasing_shuffles(rows.sparkSession):
-        rows.write.parquet(path)
+        rows.write.options(**_COMPRESSION).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
