@@ -26,7 +26,7 @@ from tablelore.cluster import reread
 from tablelore.functions.lists import constant, or_no_items
 from tablelore.llm.arrays import Lists, bounds_of, ranges, run_starts, small_batches
 from tablelore.llm.exchange import cell_table
-from tablelore.llm.rows import document_key, packed, small_if_measured, unpacked
+from tablelore.llm.rows import document_key, packed, unpacked, without_documents
 from tablelore.llm.tokens import hashed, is_wordlike, runs, sliding, utf8
 from tablelore.operators.joins import lookup
 
@@ -269,5 +269,4 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, in which ``flag_contamination`` finds nothing."""
     matches = _matches(docs, benchmark, similarity, width, radius, filter_bits)
-    leaking = small_if_measured(matches.select("document").distinct())
-    return unpacked(packed(docs, document=document_key()).join(leaking, "document", "anti"))
+    return without_documents(docs, matches)

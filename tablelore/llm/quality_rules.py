@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from tablelore.cluster import reread
 from tablelore.functions.lists import using
 from tablelore.functions.text import or_empty
-from tablelore.llm.rows import WORD, computed_once, packed, unpacked
+from tablelore.llm.rows import (
+    WORD,
+    computed_once,
+    document_key,
+    packed,
+    unpacked,
+    without_documents,
+)
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -171,7 +178,13 @@ def _repeat_words(words: Column) -> Column:
     )
 
 
-def _measured(docs: DataFrame) -> DataFrame:
+def quality_signals(docs: DataFrame) -> DataFrame:
+    """Add the counts in ``SIGNALS``; all are 0 for a null or empty text.
+
+    Words lie between ASCII white space, and lines count only if they have a word. ``n_dup_lines``
+    are equal to an earlier line. ``n_repeat_words`` lie in a window of 8 words that the text has
+    twice or more. Odd words are not spelled and punctuated like those of prose.
+    """
     text, words, lines = or_empty("row.text"), F.col("words"), F.col("lines")
     pieces = computed_once(
         packed(docs),
@@ -192,17 +205,7 @@ def _measured(docs: DataFrame) -> DataFrame:
         "n_ended_lines": F.size(F.filter(lines, is_ended)),
     } | {name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _COUNTED.items()}
     counts = {name: signal.cast("long") for name, signal in signals.items()}
-    return pieces.withColumns(counts).drop("words", "lines")
-
-
-def quality_signals(docs: DataFrame) -> DataFrame:
-    """Add the counts in ``SIGNALS``; all are 0 for a null or empty text.
-
-    Words lie between ASCII white space, and lines count only if they have a word. ``n_dup_lines``
-    are equal to an earlier line. ``n_repeat_words`` lie in a window of 8 words that the text has
-    twice or more. Odd words are not spelled and punctuated like those of prose.
-    """
-    return unpacked(_measured(docs), *SIGNALS)
+    return unpacked(pieces.withColumns(counts), *SIGNALS)
 
 
 def judge_quality(
@@ -241,4 +244,6 @@ def drop_low_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5
 ) -> DataFrame:
     """The rows, unchanged, that ``judge_quality`` keeps."""
-    return unpacked(judge_quality(_measured(docs), rules, threshold).where("kept"))
+    keyed = docs.select(document_key().alias("document"), "text")
+    verdicts = judge_quality(quality_signals(keyed).drop("text"), rules, threshold)
+    return without_documents(docs, verdicts.where("NOT kept"))

@@ -76,3 +76,9 @@ def small_if_measured(keys: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """A join side of a few numbers per row: written, counted, and broadcast only if it is small."""
     keys = reread(keys)
     return F.broadcast(keys) if keys.count() <= max_rows else keys
+
+
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows, unchanged, whose ``document_key`` is no ``document`` of the unwanted."""
+    keys = small_if_measured(unwanted.select("document").distinct())
+    return unpacked(packed(docs, document=document_key()).join(keys, "document", "anti"))
