@@ -51,7 +51,7 @@ def connected_components(edges: DataFrame, final_edges: int = _FINAL_EDGES) -> D
     """
     passes = []
     for seed in count():
-        edges = reread(edges.where("source != target").select("source", "target").distinct())
+        edges = reread(edges.where("source != target").select("source", "target"))
         if edges.count() <= final_edges:
             break
         ends = [_ranked(end, seed).alias(end) for end in ("source", "target")]
@@ -62,6 +62,7 @@ def connected_components(edges: DataFrame, final_edges: int = _FINAL_EDGES) -> D
         )
         passes.append(reread(leaders))
         edges = _relabelled(_relabelled(edges, "source", passes[-1]), "target", passes[-1])
+        edges = edges.distinct()
     schema = edges.toDF("node", "component").schema
     components = reread(edges.coalesce(1).mapInArrow(_settled, schema))
     while passes:
