@@ -37,7 +37,7 @@ def tiled(
     key: str,
     left_id: str,
     right_id: str,
-    tile_rows: int,
+    tile_rows: int | Column,
 ) -> tuple[DataFrame, DataFrame]:
     """Cut the rows that two sides share under each key into tiles of bounded size.
 
