@@ -43,6 +43,7 @@ SIGNALS = (
     "n_words",
     "word_chars",
     "n_distinct_words",
+    "n_doubled_words",
     "n_repeat_words",
     "n_lines",
     "n_dup_lines",
@@ -74,7 +75,8 @@ RULES = (
     Rule("odd words", "try_divide(n_odd_words, n_words)", good=0.2, bad=0.33),
     Rule("few function words", "try_divide(n_short_words, n_words)", good=0.14, bad=0.05),
     Rule("word length", "abs(try_divide(word_chars, n_words) - 6.5)", good=3.5, bad=4.5),
-    Rule("small vocabulary", "try_divide(n_distinct_words, sqrt(n_words))", good=3, bad=0.9),
+    Rule("small vocabulary", "try_divide(n_distinct_words, sqrt(n_words))", good=3.5, bad=2.5),
+    Rule("doubled words", "try_divide(n_doubled_words, n_words)", good=0.1, bad=0.3),
     Rule("repeated passages", "try_divide(n_repeat_words, n_words)", good=0.1, bad=0.3),
     Rule("repeated lines", "try_divide(n_dup_lines, n_lines)", good=0.1, bad=0.5),
     Rule("unfinished lines", "try_divide(n_ended_lines, n_lines)", good=0.6, bad=0.1),
@@ -199,6 +201,7 @@ def quality_signals(docs: DataFrame) -> DataFrame:
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
         "n_distinct_words": F.size(F.array_distinct(words)),
+        "n_doubled_words": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
         "n_repeat_words": _repeat_words(words),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
@@ -214,8 +217,9 @@ def judge_quality(
     """Add a verdict to the result of ``quality_signals``, with rule accuracies learnt from it.
 
     ``base_failed`` marks texts under 20 words or with over 30% repeated words, which are never
-    ``kept`` and teach nothing. Others are kept if their ``quality_probability`` reaches the
-    threshold. ``objections`` names the rules that voted against. Repeated rows count each time.
+    ``kept``. Others are if their ``quality_probability`` reaches the threshold. ``objections``
+    names the rules that voted against. Texts that are too short for shares to mean much do not
+    enter the estimate; repeated rows count each time.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     voted = packed(
@@ -225,7 +229,7 @@ def judge_quality(
     )
     voted, votes = reread(voted), F.col("votes")
     # At most 3 to the power of the number of rules, however large the corpus.
-    patterns = voted.where("NOT base_failed").groupBy("votes").count().collect()
+    patterns = voted.where(F.col("row.n_words") >= MIN_WORDS).groupBy("votes").count().collect()
     model = estimate_accuracies({tuple(key): n for key, n in sorted(patterns)}, len(rules))
     log_odds = F.lit(model.prior())
     for i, worth in enumerate(model.evidence()):

@@ -46,6 +46,7 @@ def test_junk_goes_and_one_objection_alone_does_not_condemn(spark, junk):
     spoilt = [" | ".join(text.split()) for text in clean[:junk]]
     spoilt += [text.upper().replace(" ", "!! ") for text in clean[:junk]]
     spoilt += [text.replace(" ", "$$$ ") for text in clean[:junk]]
+    spoilt += [" ".join(f"{word} " * 6 for word in text.split()[:14]) for text in clean[:junk]]
     judged = judge_quality(quality_signals(documents(spark, clean + unfinished + spoilt)))
     found = [row for _, row in sorted(keyed(judged, "doc_id").items())]
     assert [row["kept"] for row in found] == [True] * 440 + [False] * len(spoilt)
