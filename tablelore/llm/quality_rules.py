@@ -67,15 +67,16 @@ class Rule:
         return F.when(towards_bad <= 0, 1).when(towards_bad >= 1, -1).otherwise(0)
 
 
+# Shares that vary widely in short prose are taken as if ten ordinary words were added.
 RULES = (
     Rule("symbols", "try_divide(n_symbols, n_words)", good=0.03, bad=0.15),
     Rule("exclamations", "try_divide(n_exclamations, n_words)", good=0.05, bad=0.3),
     Rule("capitals", "try_divide(n_capitals, word_chars)", good=0.12, bad=0.35),
-    Rule("punctuation", "try_divide(n_marks, n_words)", good=0.4, bad=0.55),
-    Rule("odd words", "try_divide(n_odd_words, n_words)", good=0.2, bad=0.33),
-    Rule("few function words", "try_divide(n_short_words, n_words)", good=0.14, bad=0.05),
+    Rule("punctuation", "n_marks / (n_words + 10)", good=0.4, bad=0.55),
+    Rule("odd words", "n_odd_words / (n_words + 10)", good=0.2, bad=0.33),
+    Rule("few function words", "(n_short_words + 4) / (n_words + 10)", good=0.14, bad=0.05),
     Rule("word length", "abs(try_divide(word_chars, n_words) - 6.5)", good=3.5, bad=4.5),
-    Rule("small vocabulary", "try_divide(n_distinct_words, sqrt(n_words))", good=3.5, bad=2.5),
+    Rule("small vocabulary", "try_divide(n_distinct_words, pow(n_words, 0.8))", good=1.2, bad=0.8),
     Rule("doubled words", "try_divide(n_doubled_words, n_words)", good=0.1, bad=0.3),
     Rule("repeated passages", "try_divide(n_repeat_words, n_words)", good=0.1, bad=0.3),
     Rule("repeated lines", "try_divide(n_dup_lines, n_lines)", good=0.1, bad=0.5),
@@ -84,7 +85,7 @@ RULES = (
 
 # What is believed before any vote is seen, and how many documents that belief is worth. It keeps
 # the two classes apart in a corpus that has few or no bad documents.
-_GOOD_SHARE, _RIGHT_ON_GOOD, _RIGHT_ON_BAD, _BELIEF_DOCUMENTS = 0.8, 0.97, 0.5, 10
+_GOOD_SHARE, _RIGHT_ON_GOOD, _RIGHT_ON_BAD, _BELIEF_DOCUMENTS = 0.8, 0.99, 0.3, 10
 
 
 @dataclass(frozen=True)
