@@ -40,13 +40,13 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
     """Each document's shard and slot, and the shard it would have if one more were opened.
 
     ``size`` is the text's UTF-8 bytes plus 16 for its record. The ``law`` is 'key': the id and the
-    number of shards alone decide the shard. A null text has no bytes and no checksum.
+    number of shards alone decide the shard. A null text has no bytes, and so the checksum 0.
     """
     stored = _documents(spark, data_dir).select("doc_id", "text")
     return sharding.assign_shards(stored, sharding.planned_tree(shards)).select(
         "doc_id",
         (F.octet_length(or_empty("text")).cast("long") + 16).alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.crc32(or_empty("text").cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
         "shard",
         "slot",

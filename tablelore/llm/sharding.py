@@ -111,7 +111,7 @@ def assign_shards(docs: DataFrame, tree: Node, seed: int = 0) -> DataFrame:
     """Add each document's ``shard``, by its ``doc_id``, and its ``slot`` there, gapless from 0.
 
     Slots follow a shuffle fixed by ``seed``, so a shard can be read front to back for training.
-    Rows with the same id, or with none, share a shard and get a slot each.
+    Rows with the same id, or with none, share a shard; copies of a row get neighbouring slots.
     """
     keyed = packed(docs, draw=F.xxhash64(F.lit(seed), "doc_id", "text"))
     placed = keyed.withColumn("shard", shard_of("row.doc_id", tree))
