@@ -177,7 +177,7 @@ def refresh_store(
         of_other_tables,
         refresh_reports=Change(report, ["table_id"]),
     )
-    store.text_indexes()
+    store.update_indexes()
     return report.select(
         "table_id",
         "full_table_name",

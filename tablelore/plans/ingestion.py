@@ -84,7 +84,7 @@ def ingest_searchable(
     """
     store = DescriptionStore.open(spark, out_dir, start_from=data_dir)
     files = _files(spark, data_dir, yaml_dir, table)
-    store.text_indexes()
+    store.update_indexes()
     store.load(files)
     searchable = union_all(
         store_objects.with_file(index.objects(), files, "left").selectExpr(
@@ -95,7 +95,7 @@ def ingest_searchable(
             "object_id",
             "embedding AS text_vector",
         )
-        for index in store.text_indexes()
+        for index in store.update_indexes()
     )
     searchable = checkpointed(searchable)
     if surplus := searchable.count() - sum(store.objects(c).count() for c in COLLECTIONS):

@@ -77,7 +77,7 @@ class DescriptionStore:
         """Those of the ``objects`` that came from files."""
         return self.objects(collection).where("file_id IS NOT NULL")
 
-    def text_indexes(self) -> list[TextIndex]:
+    def update_indexes(self) -> list[TextIndex]:
         """Bring the text vectors of both collections up to date with the store as it is now."""
         is_written = any(collection.table in self.folder for collection in COLLECTIONS)
         tables = Tables(self.folder.spark, self.folder.root) if is_written else self.origin
