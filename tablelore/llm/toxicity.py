@@ -3,8 +3,8 @@
 Character n-grams recognise a slur in spellings and inflections that no label has shown. Scaling
 each by how much commoner it is in toxic texts lets a linear model trust the telling ones early
 (Wang and Manning 2012). A text has thousands of n-grams and a few insults, so two guards keep
-chance out: a ratio that is not significant counts as 0, and a text in training is scaled by the
-counts of the other texts only. Score with ``linear_model.with_scores``.
+chance out: a ratio that is slight or not significant counts as 0, and a text in training is scaled
+by the counts of the other texts only. Score with ``linear_model.with_scores``.
 """
 
 from collections.abc import Iterator
@@ -31,6 +31,8 @@ _SHORTEST, _LONGEST = 3, 7
 _SMOOTHING = 3.0
 # The G statistic that chance exceeds for one n-gram in 600.
 _SIGNIFICANT = 10.0
+# With many examples even slight leanings are significant, and they are most of the work.
+_LEAST_RATIO = 0.7
 # Toxic texts are the rare class, and missing one costs more than a false alarm.
 _TRAINING = Ftrl(alpha=0.3, beta=1.0, l1=2.0, l2=10.0, positive_weight=3.0)
 
@@ -73,7 +75,8 @@ def log_count_ratios(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     expected = (totals / totals.sum())[:, None] * counts.sum(axis=0)
     surprise = 2 * np.sum(counts * np.log(counts.clip(1) / expected.clip(1e-9)), axis=0)
     clean, toxic = counts / totals[:, None] + _SMOOTHING / totals.sum()
-    return np.where(surprise > _SIGNIFICANT, np.log(toxic / clean), 0.0)
+    ratios = np.log(toxic / clean)
+    return np.where((surprise > _SIGNIFICANT) & (np.abs(ratios) > _LEAST_RATIO), ratios, 0.0)
 
 
 def train_toxicity_model(
@@ -92,12 +95,13 @@ def train_toxicity_model(
     is_telling = np.concatenate([log_count_ratios(some, totals) != 0 for some in stretches])
     is_telling[BIAS] = True
     counts = counts[:, is_telling]
-    shared = docs.sparkSession.sparkContext.broadcast((is_telling, np.flatnonzero(is_telling)))
+    numbering = (is_telling, np.cumsum(is_telling, dtype=np.int32) - 1)
+    shared = docs.sparkSession.sparkContext.broadcast(numbering)
 
     def telling_ngrams(texts: pa.Array) -> Features:
-        wanted, telling = shared.value
+        wanted, numbers = shared.value
         grams = _ngram_cells(texts, bits, wanted)
-        numbered = [Lists(np.searchsorted(telling, own.values), own.bounds) for own in grams]
+        numbered = [Lists(numbers[own.values], own.bounds) for own in grams]
         cells, _ = counted_cells(numbered, bits)
         return Features(cells, np.ones(len(cells.values)))
 
