@@ -124,7 +124,7 @@ def approval_examples(results: DataFrame) -> DataFrame:
 
 
 def train(
-    examples: DataFrame, penalty: float = 0.01, tolerance: float = 1e-4
+    examples: DataFrame, penalty: float = 0.1, tolerance: float = 1e-4
 ) -> PipelineModel | None:
     """A logistic regression on the 'train' examples, run until it settles; None without any."""
     training = examples.where("data_split = 'train'")
@@ -136,7 +136,6 @@ def train(
         labelCol="target",
         family="multinomial",
         regParam=penalty,
-        standardization=False,
         maxIter=UNLIMITED_PASSES,
         tol=tolerance,
     )
