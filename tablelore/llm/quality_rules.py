@@ -9,6 +9,7 @@ are read by Spark SQL only; the estimate needs just the count of each pattern of
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -164,6 +165,19 @@ def _recurring_starts(windows: Column) -> Column:
     return F.sort_array(F.filter(windows, recurs)["start"])
 
 
+def _window_hashes(words: Column) -> Column:
+    """A hash of the window at each word, null where it does not fit, by doubling the width."""
+
+    def doubled(hashes: Column, width: int) -> Column:
+        following = F.slice(hashes, width + 1, F.size(hashes))
+        return F.zip_with(hashes, following, lambda a, b: a.bitwiseXOR(F.shiftleft(b, width)))
+
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for power in range(REPEAT_WINDOW.bit_length() - 1):
+        hashes = using(hashes, partial(doubled, width=2**power))
+    return hashes
+
+
 def _repeat_words(words: Column) -> Column:
     """Words in windows that occur twice or more. Hashes spare most texts the exact comparison."""
     starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
@@ -172,7 +186,7 @@ def _repeat_words(words: Column) -> Column:
         window = F.array_join(F.slice(words, start, REPEAT_WINDOW), " ")
         return F.struct(window.alias("words"), start.alias("start"))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
+    hashes = F.slice(_window_hashes(words), 1, F.size(starts))
     recurring = using(F.sort_array(F.transform(starts, spelled)), _recurring_starts)
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
