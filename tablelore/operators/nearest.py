@@ -24,6 +24,8 @@ from tablelore.operators.ranking import first_per_key, top_per_key
 
 BROADCAST_BYTES = 4 << 20
 TILE_ROWS = 16_384
+# More than rounding can change a cosine by.
+SLACK = 1e-6
 _SCORES_AT_ONCE = 1 << 20
 _COSTLY_QUERIES = 1000
 _STRETCH = 16
@@ -60,7 +62,7 @@ class Search:
     def best_pairs_by_part(self, queries: pa.Table, members: pa.Table) -> pa.Table:
         """``best_pairs`` of each member's ``part`` with the queries that list it in ``parts``.
 
-        Only matches that reach a query's ``bar`` are handed on.
+        A query hands on nothing from a part in which no member reaches its ``bar``.
         """
         found = [self.best_pairs(queries[:0], members)]
         if len(queries):
@@ -69,9 +71,7 @@ class Search:
             held = members["part"].to_numpy()
             for part in np.intersect1d(listed, held):
                 asking = queries.take(askers[listed == part])
-                pairs = self.best_pairs(asking, members.filter(held == part))
-                bars = asking["bar"].take(pc.index_in(pairs["query_id"], asking["query_id"]))
-                found.append(pairs.filter(pc.greater_equal(pairs["similarity"], bars)))
+                found.append(self.best_pairs(asking, members.filter(held == part)))
         return pa.concat_tables(found)
 
     def _top(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +107,12 @@ class Search:
             scores = score(block["features"])
             if has_families:
                 scores[of_query[start : start + step, None] == of_member] = _BARRED
-            yield block["query_id"].to_numpy(), scores
+            query_ids = block["query_id"].to_numpy()
+            if "bar" in block.column_names:
+                can_gain = scores.max(axis=1) >= block["bar"].to_numpy() - SLACK
+                query_ids, scores = query_ids[can_gain], scores[can_gain]
+            if len(query_ids):
+                yield query_ids, scores
 
     def ranked(self, pairs: DataFrame) -> DataFrame:
         """The overall best of the matches that the blocks found."""

@@ -50,12 +50,13 @@ def _with_ranks(values: DataFrame, broadcast_bytes: int) -> DataFrame:
     for i, distinct, rows in sorted(sizes, key=lambda size: size[1]):
         own = ranks.where(F.col("place") == i)
         table = own.select("value", F.col("ranks").alias(f"ranks_{i}"))
-        keyed = values.withColumn("value", keys[i])
         broadcast_bytes -= distinct * row_bytes
         if broadcast_bytes >= 0:
-            values = keyed.join(F.broadcast(table), "value")
+            small = F.broadcast(table.withColumnRenamed("value", f"x_{i}"))
+            values = values.join(small, f"x_{i}", "left")
         else:
-            values = salted_join(keyed, table, ["value"], own, "spread", rows // _SALT_SHARES + 1)
+            keyed, per_salt = values.withColumn("value", keys[i]), rows // _SALT_SHARES + 1
+            values = salted_join(keyed, table, ["value"], own, "spread", per_salt)
     unranked = {f"ranks_{i}": F.lit(None).cast("array<double>") for i in places}
     return values if sizes else values.withColumns(unranked)
 

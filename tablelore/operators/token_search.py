@@ -9,8 +9,7 @@ from tablelore.functions.similarity import token_cosines
 from tablelore.functions.text import WORD_CHARACTERS, ascii_tokens
 from tablelore.operators import nearest
 from tablelore.operators.joins import lookup
-
-_SLACK = 1e-6
+from tablelore.operators.nearest import SLACK
 
 
 def _counted(hashes: Column) -> Column:
@@ -50,7 +49,7 @@ def _leading_tokens(
     return (
         lookup(counts, holders, ["token"])
         .withColumn("reach", F.sqrt(squares.over(from_commonest) / squares.over(text)))
-        .where((F.col("reach") > threshold - _SLACK) & F.isnotnull("holders"))
+        .where((F.col("reach") > threshold - SLACK) & F.isnotnull("holders"))
         .select(row_id, F.col("token").alias("cell"), "reach")
     )
 
@@ -70,7 +69,7 @@ def _in_token_cells(
     asked = checkpointed(asked.join(queries, "query_id"))
     farthest = asked.groupBy("cell").agg(F.max("reach").alias("farthest"))
     offered = lookup(_leading_tokens(members, "member_id", holders, threshold), farthest, ["cell"])
-    offered = offered.where(F.col("reach") * F.col("farthest") > threshold - _SLACK)
+    offered = offered.where(F.col("reach") * F.col("farthest") > threshold - SLACK)
     return asked, checkpointed(offered.select("member_id", "cell").join(members, "member_id"))
 
 

@@ -22,12 +22,11 @@ from tablelore.cluster import checkpointed
 from tablelore.functions.lists import constant
 from tablelore.functions.similarity import DIMENSIONS, has_direction, unit_rows, vector_cosines
 from tablelore.operators import nearest
-from tablelore.operators.nearest import Search
+from tablelore.operators.nearest import SLACK, Search
 
 _TRIAL_QUERIES = 500
 _MIN_PROBES = 3
 _ROWS_AT_ONCE = 512
-_SLACK = 1e-6
 # The centres have settled when a pass raises the members' mean cosine to them by less than this.
 _SETTLED = 0.01
 
@@ -71,7 +70,7 @@ def _cell_sums(members: DataFrame, centres: Broadcast) -> np.ndarray:
         for _, points, cosines in _blocks(batches, centres):
             homes = cosines.argmax(axis=1)
             # The old centre keeps opposite members from cancelling out to no direction at all.
-            np.add.at(sums, homes, points + _SLACK * centres.value[homes])
+            np.add.at(sums, homes, points + SLACK * centres.value[homes])
         cells = np.flatnonzero(sums.any(axis=1))
         lists = pa.array(list(sums[cells]), pa.list_(pa.float64()))
         yield pa.record_batch({"cell": cells, "sums": lists})
@@ -82,6 +81,15 @@ def _cell_sums(members: DataFrame, centres: Broadcast) -> np.ndarray:
     return pc.list_flatten(sums["sums"]).to_numpy().reshape(len(sums), -1)
 
 
+def _side_by_side(centres: np.ndarray) -> np.ndarray:
+    """The centres in an order that keeps near ones together: halved along their widest spread."""
+    if len(centres) <= 2:
+        return centres
+    widest = np.linalg.svd(centres - centres.mean(axis=0), full_matrices=False).Vh[0]
+    halves = np.array_split(centres[np.argsort(centres @ widest)], 2)
+    return np.vstack([_side_by_side(half) for half in halves])
+
+
 def _fit_centres(members: DataFrame, population: int) -> Broadcast:
     """Spherical k-means from random starts, which puts more centres where members are dense."""
     starts = _drawn(members, "member_id", math.isqrt(population) // 2 + 1, population)
@@ -90,9 +98,10 @@ def _fit_centres(members: DataFrame, population: int) -> Broadcast:
     while True:
         sums = _cell_sums(members, centres)
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres, closeness, before = share(sums / lengths), lengths.sum() / population, closeness
+        closeness, before = lengths.sum() / population, closeness
         if closeness - before < _SETTLED:
-            return centres
+            return share(_side_by_side(sums / lengths))
+        centres = share(sums / lengths)
 
 
 def _in_cells(rows: DataFrame, centres: Broadcast, choose: Callable, added: str) -> DataFrame:
@@ -142,8 +151,8 @@ class _Cells:
     def search_beyond_home(self, queries: DataFrame, search: Search, group_rows: int) -> DataFrame:
         """Search all cells but a query's ``home`` that could hold a match as good as its ``bar``.
 
-        Cells are packed into groups of about ``group_rows`` members. A query travels once to each
-        group, with the list of the cells that it needs there.
+        Near cells are packed into groups of about ``group_rows`` members. A query travels once to
+        each group, with the list of the cells that it needs there.
         """
         radii, sizes = np.zeros((2, len(self.centres.value)))
         extents = self.members.groupBy("cell").agg(F.max("angle"), F.count("*"))
@@ -154,7 +163,7 @@ class _Cells:
         def could_do_as_well(cosines: np.ndarray, block: pa.RecordBatch) -> tuple:
             best_possible = np.cos(np.maximum(np.arccos(cosines) - radii, 0))
             best_possible[np.arange(len(block)), block["home"].to_numpy()] = -np.inf
-            row, cell = np.nonzero(best_possible >= block["bar"].to_numpy()[:, None] - _SLACK)
+            row, cell = np.nonzero(best_possible >= block["bar"].to_numpy()[:, None] - SLACK)
             starts = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(groups[cell], prepend=-1))
             parts = pa.ListArray.from_arrays(np.append(starts, len(cell)), cell)
             return row[starts], {"cell": groups[cell[starts]], "parts": parts}
