@@ -19,6 +19,11 @@ class Lists(NamedTuple):
     values: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def of(cls, column: pa.ListArray) -> "Lists":
+        """The lists in an array column that has no nulls."""
+        return cls(column.flatten().to_numpy(), bounds_of(column.value_lengths().to_numpy()))
+
     def sizes(self) -> np.ndarray:
         """The length of each list."""
         return np.diff(self.bounds)

@@ -1,5 +1,6 @@
-"""What a Jaccard threshold implies, in whole numbers, so that a tie at the threshold counts."""
+"""Overlaps of sets, and what a Jaccard threshold implies, in whole numbers so that ties count."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -7,6 +8,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablelore.llm.arrays import Lists, ranges
+
 Sizes = np.ndarray | Column | int
 
 
@@ -44,3 +47,26 @@ class Threshold:
     def most_differences(self, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
         """How many elements may be in only one of two similar sets: their Hamming distance."""
         return (size + other_size) * (self.whole - self.part) // (self.whole + self.part)
+
+
+def overlaps(sets: Lists, others: Lists) -> Iterator[np.ndarray]:
+    """For each set, how many elements it shares with each of some others, not all of them empty.
+
+    Elements that a sixteenth of the others hold are counted on bitmaps, the rest through postings.
+    """
+    count, order = len(others.sizes()), np.argsort(others.values)
+    holders = others.owners()[order]
+    known, starts, held = np.unique(others.values[order], return_index=True, return_counts=True)
+    is_common = 16 * held >= count
+    bit = np.cumsum(is_common) * is_common
+    marks = np.zeros((count, bit.max() // 64 * 64 + 64), bool)
+    marks[holders, bit.repeat(held)] = is_common.repeat(held)
+    bitmaps = np.packbits(marks, axis=1).view(np.uint64).T.copy()
+    for own in np.split(sets.values, sets.bounds[1:-1]):
+        found = np.searchsorted(known, own) % len(known)
+        found = found[known[found] == own]
+        bitmap = np.packbits(np.bincount(bit[found], minlength=marks.shape[1]) > 0).view(np.uint64)
+        common = np.bitwise_count(bitmaps & bitmap[:, None]).sum(axis=0, dtype=np.int64)
+        rare = found[~is_common[found]]
+        postings = ranges(starts[rare], held[rare]).values
+        yield common + np.bincount(holders[postings], minlength=count)

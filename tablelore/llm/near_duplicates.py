@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tablelore.cluster import reread
 from tablelore.functions.text import or_empty
-from tablelore.llm.arrays import text_portions
-from tablelore.llm.jaccard import Threshold
+from tablelore.llm.arrays import Lists, text_portions
+from tablelore.llm.jaccard import Threshold, overlaps
 from tablelore.llm.partenum import BANDS_PER_SET, PartEnum, shared_signatures
 from tablelore.llm.rows import WORD, packed, small_if_measured, unpacked
 from tablelore.llm.tokens import shingle_column, shingle_sets
@@ -28,7 +28,7 @@ from tablelore.operators.joins import TILE, lookup, tiled
 from tablelore.operators.ranking import top_per_key
 
 _PIVOTS_PER_NODE = 2
-_TILE_ROWS = 256
+_LEAST_TILE_SHINGLES, _TILE_SHINGLES = 8000, 500_000
 
 
 def _digest() -> Column:
@@ -55,13 +55,12 @@ def _distinct_texts(docs: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
     return reread(texts.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _neighbourhoods(texts: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
+def _neighbourhoods(texts: DataFrame, held: DataFrame) -> DataFrame:
     """Each ``node`` with the ``pivot`` of its buckets. Similar nodes have a pivot in common.
 
     A node leaves its fullest buckets, as far as it has signatures to spare. The emptiest bucket of
     two similar nodes is beyond that for both, and boilerplate alone holds few nodes together.
     """
-    held = reread(shared_signatures(texts.select("node", "row.text", "size"), scheme, width))
     bands = texts.select("node", "size", F.posexplode("spares").alias("step", "spare"))
     bands = bands.withColumn("holder", BANDS_PER_SET * F.col("node") + F.col("step"))
     others = held.groupBy("bucket").agg((F.count("*") - 1).alias("others"))
@@ -113,49 +112,58 @@ def _tile_links(strays: pa.Table, members: pa.Table, threshold: Threshold) -> pa
     links = set()
     if len(strays) and len(members):
         sizes, components = members["size"].to_numpy(), members["component"].to_numpy()
-        held = members["shingles"].combine_chunks().flatten().to_numpy()
-        vocabulary, held = np.unique(held, return_inverse=True)
-        starts = np.cumsum(sizes) - sizes
-        for own, shingles in zip(strays["component"].to_pylist(), strays["shingles"]):
-            shingles = shingles.values.to_numpy()
-            found = np.searchsorted(vocabulary, shingles) % len(vocabulary)
-            is_shared = np.zeros(len(vocabulary), np.int64)
-            is_shared[found[vocabulary[found] == shingles]] = 1
-            overlaps = np.add.reduceat(is_shared[held], starts)
-            similar = components[threshold.is_met(overlaps, sizes, len(shingles))]
-            first, *rest = np.union1d(similar, [own]).tolist()
-            links.update((first, other) for other in rest)
+        sets = [Lists.of(side["shingles"].combine_chunks()) for side in (strays, members)]
+        for stray, shared in zip(strays.select(["component", "size"]).to_pylist(), overlaps(*sets)):
+            if len(similar := components[threshold.is_met(shared, sizes, stray["size"])]):
+                first, *rest = np.union1d(similar, [stray["component"]]).tolist()
+                links.update((first, other) for other in rest)
     source, target = np.array(sorted(links), np.int64).reshape(-1, 2).T
     return pa.table({"source": source, "target": target})
 
 
-def _remaining_links(
-    neighbours: DataFrame, sets: DataFrame, threshold: Threshold, tile_rows: int
+def _contenders(
+    neighbours: DataFrame, sets: DataFrame, threshold: Threshold, tile_shingles: int
 ) -> DataFrame:
-    """Links between the components that still share a neighbourhood."""
+    """The neighbours that have enough shingles outside their component to link it to another.
+
+    Each comes with its neighbourhood's ``tiling`` and its largest component, the ``host``.
+    """
     contested = reread(_spanning_components(neighbours, "pivot"))
     nodes = sets.join(small_if_measured(contested.select("node", "component").distinct()), "node")
     held = nodes.select("node", "component", "size", F.explode("shingles").alias("shingle"))
     outward = _spanning_components(held, "shingle").groupBy("node", "size").count()
     outward = outward.where(threshold.is_met(F.col("count"), F.col("size"), F.col("count")))
     members = reread(contested.join(outward, "node"))
-
-    # Of any two components in a neighbourhood at least one is not the largest: a stray.
     parties = members.groupBy("pivot", "component").agg(
-        F.count("*").alias("members"), F.min("size").alias("size")
+        F.count("*").alias("members"), F.min("size").alias("least"), F.max("size").alias("most")
     )
     hosts = parties.groupBy("pivot").agg(
         F.max(F.struct("members", "component"))["component"].alias("host"),
-        F.min("size").alias("least_size"),
+        F.min("least").alias("least"),
+        F.struct("pivot", F.ceil(tile_shingles / F.max("most")).alias("rows")).alias("tiling"),
     )
     members = lookup(members, hosts, ["pivot"], "inner")
-    members = members.where(threshold.is_met(F.col("count"), F.col("size"), F.col("least_size")))
-    members = reread(members.select("pivot", "node", "component", "host"))
+    members = members.where(threshold.is_met(F.col("count"), F.col("size"), F.col("least")))
+    return reread(members.select("tiling", "node", "component", "host"))
+
+
+def _outermost(members: DataFrame) -> DataFrame:
+    """Leave out each neighbourhood whose members all have the same larger one as their largest."""
+    sized = lookup(members, members.groupBy("tiling").count(), ["tiling"], "inner")
+    largest = F.max(F.struct("count", "tiling")).over(Window.partitionBy("node"))["tiling"]
+    is_needed = F.expr("min(home) != max(home) OR min(home) = tiling.pivot").alias("is_needed")
+    needed = sized.withColumn("home", largest["pivot"]).groupBy("tiling").agg(is_needed)
+    return reread(lookup(members, needed.where("is_needed"), ["tiling"], "semi"))
+
+
+def _remaining_links(contenders: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """Links between the contenders' components. Of any two, one is not the host but a stray."""
+    members = _outermost(contenders)
     strays = members.where("component != host")
-    columns = ["pivot", *TILE, "component", "size", "shingles"]
+    columns = ["tiling", *TILE, "component", "size", "shingles"]
     left, right = (
-        side.join(sets, "node").select(columns).toDF(*columns).groupBy("pivot", *TILE)
-        for side in tiled(strays, members, "pivot", "node", "node", tile_rows)
+        side.join(sets, "node").select(columns).toDF(*columns).groupBy("tiling", *TILE)
+        for side in tiled(strays, members, "tiling", "node", "node", F.col("tiling.rows"))
     )
 
     def compare(strays: pa.Table, members: pa.Table) -> pa.Table:
@@ -165,17 +173,25 @@ def _remaining_links(
 
 
 def _grouped_texts(
-    docs: DataFrame, similarity: float, width: int, tile_rows: int
+    docs: DataFrame, similarity: float, width: int, tile_shingles: int
 ) -> tuple[DataFrame, DataFrame]:
     """The distinct texts, and for each linked ``node`` the ``first`` document of its group."""
     threshold = Threshold.of(similarity)
     scheme = PartEnum(threshold)
     texts = _distinct_texts(docs, scheme, width)
-    neighbours = _neighbourhoods(texts, scheme, width)
+    shingles = texts.agg(F.sum("size")).first()[0] or 0
+    # A tile should stay well below what an average task holds.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile_shingles = min(tile_shingles, max(shingles // (4 * tasks), _LEAST_TILE_SHINGLES))
+    signed = shared_signatures(texts.select("node", "row.text"), shingles, scheme, width)
+    neighbours = _neighbourhoods(texts, reread(signed))
     sets = _sets(texts, neighbours, width)
-    stars = connected_components(_links_to_pivots(neighbours, sets, threshold))
-    further = _remaining_links(_with_component(neighbours, stars), sets, threshold, tile_rows)
-    components = connected_components(further.union(stars.select("node", "component")))
+    components = connected_components(_links_to_pivots(neighbours, sets, threshold))
+    neighbours = _with_component(neighbours, components)
+    contenders = _contenders(neighbours, sets, threshold, tile_shingles)
+    if not contenders.isEmpty():
+        further = _remaining_links(contenders, sets, threshold)
+        components = connected_components(further.union(components.select("node", "component")))
     linked = components.join(texts.select("node", "row.doc_id", "digest"), "node")
     order = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "digest", "node")
     firsts = linked.groupBy("component").agg(F.min(order).alias("first"))
@@ -183,7 +199,7 @@ def _grouped_texts(
 
 
 def near_duplicate_groups(
-    docs: DataFrame, similarity: float = 0.75, width: int = 5, tile_rows: int = _TILE_ROWS
+    docs: DataFrame, similarity: float = 0.75, width: int = 5, tile_shingles: int = _TILE_SHINGLES
 ) -> DataFrame:
     """Add ``n_shingles``, and as ``component_id`` the smallest ``doc_id`` that links lead to.
 
@@ -192,7 +208,7 @@ def near_duplicate_groups(
     A text without words, or null, links with nothing. A null id never names a group that has
     another, and rows that share an id are grouped each by its own text.
     """
-    texts, linked = _grouped_texts(docs.select("doc_id", "text"), similarity, width, tile_rows)
+    texts, linked = _grouped_texts(docs.select("doc_id", "text"), similarity, width, tile_shingles)
     groups = texts.join(linked, "node", "left").select(
         "digest",
         F.col("size").alias("n_shingles"),
@@ -209,6 +225,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = 0.75, width: int =
     Rows without words belong to no group and all stay.
     """
     has_words = or_empty("text").rlike(WORD)
-    texts, linked = _grouped_texts(docs.where(has_words), similarity, width, _TILE_ROWS)
+    texts, linked = _grouped_texts(docs.where(has_words), similarity, width, _TILE_SHINGLES)
     later = small_if_measured(linked.where("node != first.node").select("node"))
     return unpacked(texts.join(later, "node", "anti")).union(docs.where(~has_words))

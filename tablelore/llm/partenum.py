@@ -116,14 +116,14 @@ def _shared(group: tuple[pa.Scalar, ...], posted: pa.Table) -> pa.Table:
     return counted.rename_columns({"count_all": "signatures"})
 
 
-def shared_signatures(texts: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
+def shared_signatures(texts: DataFrame, shingles: int, scheme: PartEnum, width: int) -> DataFrame:
     """How many ``signatures`` put each ``holder`` in each ``bucket`` that has other holders.
 
-    ``texts`` is a written table of ``node``, ``text`` and set ``size``. A holder is a node in one
-    of its bands: ``BANDS_PER_SET * node + step``. Signatures with the same few holders make one
-    bucket, so a pair of near copies meets once and not once per signature.
+    ``texts`` is a written table of ``node`` and ``text``, with that many ``shingles`` in all. A
+    holder is a node in one of its bands: ``BANDS_PER_SET * node + step``. Signatures with the same
+    few holders make one bucket, so a pair of near copies meets once and not once per signature.
     """
-    blocks = (texts.agg(F.sum("size")).first()[0] or 0) // _SHINGLES_PER_BLOCK + 1
+    blocks = shingles // _SHINGLES_PER_BLOCK + 1
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 4 << 20):

@@ -1,9 +1,12 @@
 """Small corpora for the tests. All texts in them are made up."""
 
 import random
+from types import ModuleType
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tablelore.cluster import reread
 from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string"
@@ -32,3 +35,16 @@ def edited(rng: random.Random, words: list[str], edits: int) -> list[str]:
         place = rng.randrange(len(words) + 1)
         words[place : place + rng.randrange(2)] = [f"x{rng.randrange(40)}"] * rng.randrange(2)
     return words
+
+
+def table_sizes(monkeypatch: pytest.MonkeyPatch, module: ModuleType) -> list[int]:
+    """A list that gets the number of rows of each working table that the module writes."""
+    sizes = []
+
+    def counted(rows: DataFrame) -> DataFrame:
+        table = reread(rows)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(module, "reread", counted)
+    return sizes

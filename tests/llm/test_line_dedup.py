@@ -4,9 +4,10 @@ import random
 
 import pytest
 
+from tablelore.llm import line_dedup
 from tablelore.llm.line_dedup import drop_similar_lines
 from tests.llm import plain
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import documents, edited, prose, table_sizes
 from tests.support import keyed, settings
 
 
@@ -44,3 +45,11 @@ def test_removals_equal_those_of_all_pairs(spark, similarity, tuning):
     for doc_id, removed in plain.removed_lines(list(enumerate(texts)), similarity).items():
         left = [line for n, line in enumerate(texts[doc_id].split("\n")) if n not in removed]
         assert (found[doc_id]["text"], found[doc_id]["removed_lines"]) == ("\n".join(left), removed)
+
+
+def test_a_large_group_of_near_copies_makes_few_pairs(spark, monkeypatch):
+    base, sizes = " ".join(prose(random.Random(7), 30)), table_sizes(monkeypatch, line_dedup)
+    docs = documents(spark, [f"{base} copy{n}" for n in range(5000)])
+    found = drop_similar_lines(docs, block_postings=2000).where("text != ''")
+    assert [row.doc_id for row in found.collect()] == [0]
+    assert max(sizes) <= 5 * 5000

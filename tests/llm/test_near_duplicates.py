@@ -13,8 +13,9 @@ from tablelore.llm.jaccard import Threshold
 from tablelore.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tablelore.llm.partenum import PartEnum
 from tablelore.llm.tokens import shingle_sets
+from tablelore.operators import graphs
 from tests.llm import plain
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import documents, edited, prose, table_sizes
 
 PIECES = st.sampled_from(["a", "A", "É", "é", "abcdefgh", "\0", " ", " ", "\n", "\x0c", "\xa0"])
 TEXTS = st.none() | st.lists(PIECES, max_size=30).map("".join)
@@ -64,11 +65,11 @@ def tangled_corpus():
 
 
 @pytest.mark.parametrize(
-    "similarity, width, tile_rows", [(0.75, 5, 256), (0.55, 2, 16), (0.9, 5, 40)]
+    "similarity, width, tile", [(0.75, 5, 500_000), (0.55, 2, 2500), (0.9, 5, 6000)]
 )
-def test_groups_equal_those_of_all_pairs(spark, similarity, width, tile_rows):
+def test_groups_equal_those_of_all_pairs(spark, similarity, width, tile):
     texts = tangled_corpus()
-    found = near_duplicate_groups(documents(spark, texts), similarity, width, tile_rows).collect()
+    found = near_duplicate_groups(documents(spark, texts), similarity, width, tile).collect()
     expected = plain.duplicate_groups(list(enumerate(texts)), similarity, width)
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == expected
     assert len(found) == len(texts)
@@ -79,3 +80,10 @@ def test_the_first_of_each_group_stays(spark):
     firsts = {first for _, first in plain.duplicate_groups(list(enumerate(texts))).values()}
     found = drop_near_duplicates(documents(spark, texts)).collect()
     assert sorted(map(tuple, found)) == [(first, texts[first]) for first in sorted(firsts)]
+
+
+def test_a_large_group_is_joined_by_two_links_a_member(spark, monkeypatch):
+    base, links = " ".join(prose(random.Random(6), 40)), table_sizes(monkeypatch, graphs)
+    found = near_duplicate_groups(documents(spark, [f"{base} copy{n}" for n in range(5000)]))
+    assert {row.component_id for row in found.collect()} == {0}
+    assert 5000 <= max(links) <= 2 * 5000
