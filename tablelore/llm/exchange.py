@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablelore.cluster import releasing_shuffles
@@ -34,6 +34,14 @@ def parcels(blocks: np.ndarray, labels: dict, **columns: np.ndarray) -> Iterator
     )
 
 
+def by_block(posted: DataFrame, label: str) -> GroupedData:
+    """Parcels by block and a label. Blocks are of like size, so tasks take them in turn."""
+    tasks = int(posted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    turn = F.pmod(F.col("block") + F.hash(label), F.lit(tasks)).cast("int")
+    dealt = posted.withColumn("task", turn).repartitionById(tasks, "task")
+    return dealt.groupBy("block", label, "task")
+
+
 def opened(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     """The numbers in one column of parcels, end to end."""
     return np.frombuffer(b"".join(column.to_pylist()), dtype)

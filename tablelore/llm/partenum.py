@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelore.llm.arrays import GOLDEN, Lists, bounds_of, mixed, ranges, run_starts, small_batches
-from tablelore.llm.exchange import opened, parcels
+from tablelore.llm.exchange import by_block, opened, parcels
 from tablelore.llm.jaccard import Threshold
 from tablelore.llm.tokens import shingle_sets
 
@@ -93,9 +93,9 @@ def _posted(signatures: np.ndarray, holders: np.ndarray, blocks: int) -> Iterato
     yield from parcels(keys >> 32, {"is_crowd": False}, keys=in_block, holders=holders)
 
 
-def _shared(group: tuple[pa.Scalar, ...], posted: pa.Table) -> pa.Table:
+def _shared(posted: pa.Table) -> pa.Table:
     """The holders of one block's repeated signatures, with the bucket that each puts them in."""
-    block, is_crowd = (value.as_py() for value in group)
+    block, is_crowd = (posted[name][0].as_py() for name in ("block", "is_crowd"))
     holders = opened(posted["holders"], np.int64)
     if is_crowd:
         buckets = opened(posted["keys"], np.uint64)
@@ -134,6 +134,6 @@ def shared_signatures(texts: DataFrame, shingles: int, scheme: PartEnum, width:
                 yield from _posted(signatures.values, holders.repeat(signatures.sizes()), blocks)
 
     schema = "block long, is_crowd boolean, keys binary, holders binary"
-    posted = texts.select("node", "text").mapInArrow(sign, schema).groupBy("block", "is_crowd")
+    posted = by_block(texts.mapInArrow(sign, schema), "is_crowd")
     held = posted.applyInArrow(_shared, "holder long, bucket long, signatures long")
     return held.groupBy("holder", "bucket").agg(F.sum("signatures").alias("signatures"))
