@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tablelore.cluster import reread
 from tablelore.llm.arrays import Lists, bounds_of, portions, ranges
-from tablelore.llm.exchange import cell_table, opened, parcels
+from tablelore.llm.exchange import by_block, cell_table, opened, parcels
 from tablelore.llm.jaccard import Threshold
 from tablelore.llm.rows import small_if_measured
 
@@ -201,7 +201,7 @@ class PrefixIndex:
             is_split = posted["shards"][0].as_py() > 1
             return _nearest(_Postings(posted, threshold), is_split, neighbours)
 
-        shards = self._posted(self.sets, seeks=False).groupBy("block", "shard")
+        shards = by_block(self._posted(self.sets, seeks=False), "shard")
         schema = "line long, earlier long, distance long, has_more boolean"
         has_rivals = ~F.min("earlier").eqNullSafe(F.max("earlier"))
         return (
@@ -226,5 +226,5 @@ class PrefixIndex:
         def search(posted: pa.Table) -> pa.Table:
             return _all_earlier(_Postings(posted, threshold))
 
-        found = posted.groupBy("block", "shard").applyInArrow(search, "line long, earlier long")
+        found = by_block(posted, "shard").applyInArrow(search, "line long, earlier long")
         return found.distinct()
