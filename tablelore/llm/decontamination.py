@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from tablelore.cluster import reread
 from tablelore.functions.lists import constant, or_no_items
+from tablelore.functions.text import or_empty
 from tablelore.llm.arrays import Lists, bounds_of, ranges, run_starts, small_batches
 from tablelore.llm.exchange import cell_table
-from tablelore.llm.rows import document_key, packed, unpacked, without_documents
+from tablelore.llm.rows import document_key, keyed_texts, packed, unpacked, without_documents
 from tablelore.llm.tokens import hashed, is_wordlike, runs, sliding, utf8
 from tablelore.operators.joins import lookup
 
@@ -102,7 +103,8 @@ def _items(benchmark: DataFrame, width: int) -> DataFrame:
     schema = f"""length long, item_print long,
         sought struct<hashes: array<long>, weights: array<long>>,
         item_id {benchmark.schema["item_id"].dataType.simpleString()}"""
-    items = benchmark.select("item_id", "text").distinct().mapInArrow(describe, schema)
+    texts = benchmark.select("item_id", or_empty("text").alias("text"))
+    items = texts.distinct().mapInArrow(describe, schema)
     return reread(items.withColumn("item", F.monotonically_increasing_id()))
 
 
@@ -167,7 +169,7 @@ def _regions(docs: DataFrame, items: DataFrame, width: int, share: float, bits:
                 documents = batch["document"].take(rows)
                 yield pa.RecordBatch.from_pylist(regions).append_column("document", documents)
 
-    keyed = docs.select(document_key().alias("document"), "text")
+    keyed = keyed_texts(docs)
     schema = f"""length long, start long, span long, prints array<long>,
         held struct<hashes: array<long>, weights: array<long>>,
         document {keyed.schema["document"].dataType.simpleString()}"""

@@ -25,6 +25,7 @@ from tablelore.llm.rows import (
     WORD,
     computed_once,
     document_key,
+    keyed_texts,
     packed,
     small_if_measured,
     unpacked,
@@ -47,8 +48,8 @@ def _commonness(docs: DataFrame, bits: int) -> np.ndarray:
             np.add.at(counts, (spaced_words(batch["text"]).values >> 64 - bits).view(np.int64), 1)
         yield sections(counts)
 
-    counts = summed(docs.select("text").mapInArrow(count_words, SECTIONS), 1 << bits, np.int64)
-    return (5 * np.log2(1 + counts)).astype(np.uint8)
+    counted = keyed_texts(docs).select("text").mapInArrow(count_words, SECTIONS)
+    return (5 * np.log2(1 + summed(counted, 1 << bits, np.int64))).astype(np.uint8)
 
 
 def _word_sets(lines: pa.Array, commonness: np.ndarray, bits: int) -> Lists:
@@ -71,7 +72,7 @@ def _first_lines(docs: DataFrame, threshold: Threshold, bits: int) -> DataFrame:
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1 << 23):
-            split = pc.split_pattern(batch["text"].fill_null(""), "\n")
+            split = pc.split_pattern(batch["text"], "\n")
             lines, numbers = split.flatten(), ranges(0, split.value_lengths().to_numpy())
             documents = batch["document"].take(numbers.owners())
             for part in text_portions(lines):
@@ -85,7 +86,7 @@ def _first_lines(docs: DataFrame, threshold: Threshold, bits: int) -> DataFrame:
                 }
                 yield pa.record_batch(place | summaries(sets, threshold))
 
-    keyed = docs.select(document_key().alias("document"), "text")
+    keyed = keyed_texts(docs)
     schema = f"""document {keyed.schema["document"].dataType.simpleString()}, line_no int,
         digest long, size long, prefix array<int>, parity array<long>"""
     same_set = ["digest", F.xxhash64("size", "prefix", "parity")]
@@ -102,7 +103,7 @@ def _matched(
     involved = pairs.select(F.explode(F.array("line", "earlier")).alias("line")).distinct()
     places = lines.select("line", "document", "line_no")
     places = small_if_measured(places.join(small_if_measured(involved), "line", "semi"))
-    texts = docs.select(document_key().alias("document"), "text").join(places, "document", "semi")
+    texts = keyed_texts(docs).join(places, "document", "semi")
     split = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     words = shingle_column("text", width=1).alias("words")
     sets = reread(split.join(places, ["document", "line_no"]).select("line", words))

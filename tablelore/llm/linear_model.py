@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelore.cluster import reread
+from tablelore.functions.text import or_empty
 from tablelore.llm.arrays import Lists, run_starts, text_portions
 from tablelore.llm.exchange import cell_table
 from tablelore.llm.rows import bounded_sample, packed, small_if_measured, uniform, unpacked
@@ -106,7 +107,8 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_rows: int
     marks = labels.select("doc_id", F.col(label).cast("double").alias("label"))
     known = marks.where("label IN (0, 1)").groupBy("doc_id").agg(majority)
     chosen = small_if_measured(bounded_sample(known, uniform("doc_id"), max_rows))
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("text").agg(majority)
+    texts = docs.select("doc_id", or_empty("text").alias("text")).join(chosen, "doc_id")
+    texts = texts.groupBy("text").agg(majority)
     return reread(texts.withColumn("lot", F.xxhash64("text")))
 
 
@@ -174,4 +176,4 @@ def with_scores(docs: DataFrame, model: LinearModel) -> DataFrame:
             margins[part] = np.add.reduceat(weights.value[cells.values] * values, cells.bounds[:-1])
         return pa.array((1 + np.tanh(margins / 2)) / 2)
 
-    return unpacked(packed(docs, score=sparse_dot_product("text")), "score")
+    return unpacked(packed(docs, score=sparse_dot_product(or_empty("text"))), "score")

@@ -51,8 +51,9 @@ def _distinct_texts(docs: DataFrame, scheme: PartEnum, width: int) -> DataFrame:
     doc_id = F.col("row.doc_id")
     first = F.min_by("row", F.struct(doc_id.isNull(), doc_id)).alias("row")
     texts = packed(docs, digest=_digest()).groupBy("digest").agg(first)
-    texts = texts.withColumn("set", measure_sets("row.text")).select("digest", "row", "set.*")
-    return reread(texts.withColumn("node", F.monotonically_increasing_id()))
+    texts = texts.withColumn("set", measure_sets(or_empty("row.text")))
+    node = F.monotonically_increasing_id().alias("node")
+    return reread(texts.select(node, "digest", "row", "set.*"))
 
 
 def _neighbourhoods(texts: DataFrame, held: DataFrame) -> DataFrame:
@@ -183,8 +184,8 @@ def _grouped_texts(
     # A tile should stay well below what an average task holds.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tile_shingles = min(tile_shingles, max(shingles // (4 * tasks), _LEAST_TILE_SHINGLES))
-    signed = shared_signatures(texts.select("node", "row.text"), shingles, scheme, width)
-    neighbours = _neighbourhoods(texts, reread(signed))
+    nodes = texts.select("node", or_empty("row.text").alias("text"))
+    neighbours = _neighbourhoods(texts, reread(shared_signatures(nodes, shingles, scheme, width)))
     sets = _sets(texts, neighbours, width)
     components = connected_components(_links_to_pivots(neighbours, sets, threshold))
     neighbours = _with_component(neighbours, components)

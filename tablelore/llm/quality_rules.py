@@ -17,14 +17,7 @@ from pyspark.sql import functions as F
 from tablelore.cluster import reread
 from tablelore.functions.lists import using
 from tablelore.functions.text import or_empty
-from tablelore.llm.rows import (
-    WORD,
-    computed_once,
-    document_key,
-    packed,
-    unpacked,
-    without_documents,
-)
+from tablelore.llm.rows import WORD, computed_once, keyed_texts, packed, unpacked, without_documents
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -263,6 +256,6 @@ def drop_low_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5
 ) -> DataFrame:
     """The rows, unchanged, that ``judge_quality`` keeps."""
-    keyed = docs.select(document_key().alias("document"), "text")
+    keyed = keyed_texts(docs)
     verdicts = judge_quality(quality_signals(keyed).drop("text"), rules, threshold)
     return without_documents(docs, verdicts.where("NOT kept"))

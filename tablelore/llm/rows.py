@@ -37,6 +37,11 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each row's ``document_key`` as ``document``, and its ``text``, empty for null."""
+    return docs.select(document_key().alias("document"), or_empty("text").alias("text"))
+
+
 def word_count(text: Column | str) -> Column:
     """The number of pieces between runs of ASCII white space; null has none."""
     return F.regexp_count(or_empty(text), F.lit(WORD)).cast("long")
@@ -72,7 +77,7 @@ def with_place(rows: DataFrame, group: str, order: Sequence[Column | str], name:
     return placed.withColumn(name, F.col(name) + F.col("_shift")).drop("_range", "_shift")
 
 
-def small_if_measured(keys: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+def small_if_measured(keys: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """A join side of a few numbers per row: written, counted, and broadcast only if it is small."""
     keys = reread(keys)
     return F.broadcast(keys) if keys.count() <= max_rows else keys

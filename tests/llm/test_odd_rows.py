@@ -94,7 +94,7 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory):
-    """Each operator's and stage's rows for the odd and the empty table, computed side by side."""
+    """Each operator's and stage's rows for three awkward tables, computed side by side."""
     benchmark = arrow_table("item_id bigint, text string", BENCHMARK)
     folder = add_file(tmp_path_factory.mktemp("corpus"), "benchmark", benchmark)
 
@@ -103,8 +103,10 @@ def results(spark, tmp_path_factory):
 
     with ThreadPoolExecutor(4) as pool:
         found = {}
-        for kind, rows in (("odd", ROWS), ("empty", [])):
-            docs = table(spark, rows)
+        untyped = dict.fromkeys(["doc_id", "text", "source"], F.lit(None))
+        tables = {"odd": table(spark, ROWS), "empty": table(spark, [])}
+        tables["nulls"] = table(spark, ROWS[:2]).withColumns(untyped)
+        for kind, docs in tables.items():
             for name, (operator, _) in OPERATORS.items():
                 found[name, kind] = pool.submit(rows_of, operator, docs)
             for stage in STAGES.values():
@@ -122,6 +124,7 @@ def test_an_operator_returns_every_row_with_the_callers_columns(results, name):
     assert replaced and replaced <= {*for_null_text, "score", "slot"}
     assert all(0 <= row["score"] <= 1 for row in found if "score" in replaced)
     assert results[name, "empty"].result() == []
+    assert len(results[name, "nulls"].result()) == 2
 
 
 @pytest.mark.parametrize(
@@ -144,6 +147,8 @@ def test_a_stage_passes_rows_on_unchanged(results, name, ids):
         assert (row["doc_id"], row["text"], row["source"]) in ROWS
         assert {row[column] for column in own} == {"mine"}
     assert results[STAGES[name], "empty"].result() == []
+    drops_nulls = name in ("quality_rules", "mixing")
+    assert len(results[STAGES[name], "nulls"].result()) == (0 if drops_nulls else 2)
 
 
 def test_repeated_and_null_ids_have_the_documented_results(results):
