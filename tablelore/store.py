@@ -18,7 +18,6 @@ from tablelore.text_index import TextIndex
 
 FILE_KEY = ["file_id", "file_path"]
 
-
 # Takes a collection and its objects, and gives those that stay.
 Retention = Callable[[Collection, DataFrame], DataFrame]
 
