@@ -10,6 +10,7 @@ A shard that opens in a vacant place therefore takes its fair share from all oth
 moves between those.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from hashlib import blake2b
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelore.functions.text import looked_up
 from tablelore.llm.arrays import mixed
 from tablelore.llm.rows import packed, unpacked, with_place
 
@@ -107,15 +109,28 @@ def shard_of(key: Column | str, tree: Node) -> Column:
     return descend_hash_tree(F.xxhash64(key))
 
 
+def _scattered(placed: DataFrame) -> Column:
+    """A permutation of each shard's places that puts neighbours far apart: a golden stride."""
+
+    def stride(rows: int) -> int:
+        return next(step for step in count(round(0.618 * rows)) if math.gcd(step, rows) == 1)
+
+    sizes = placed.groupBy("shard").count().collect()
+    steps = {str(shard): [stride(rows), rows] for shard, rows in sizes}
+    own = looked_up(F.col("shard").cast("string"), steps, "array<long>")
+    return (F.col("place").cast("decimal(19, 0)") * own[0] % own[1]).cast("long")
+
+
 def assign_shards(docs: DataFrame, tree: Node, seed: int = 0) -> DataFrame:
     """Add each document's ``shard``, by its ``doc_id``, and its ``slot`` there, gapless from 0.
 
     Slots follow a shuffle fixed by ``seed``, so a shard can be read front to back for training.
-    Rows with the same id, or with none, share a shard; copies of a row get neighbouring slots.
+    Rows with the same id, or with none, share a shard; copies of a row lie far apart in it.
     """
     keyed = packed(docs, draw=F.xxhash64(F.lit(seed), "doc_id", "text"))
-    placed = keyed.withColumn("shard", shard_of("row.doc_id", tree))
-    return unpacked(with_place(placed, "shard", ["draw"], "slot"), "shard", "slot")
+    sharded = keyed.withColumn("shard", shard_of("row.doc_id", tree))
+    placed = with_place(sharded, "shard", ["draw"], "place")
+    return unpacked(placed.withColumn("slot", _scattered(placed)), "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:

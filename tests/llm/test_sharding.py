@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from dataclasses import replace
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,3 +67,10 @@ def test_slots_are_gapless_and_repeatable_when_a_third_are_copies(spark, tmp_pat
     assert [row.slot for row in written.where(F.expr("shard = 1 AND part = 0")).collect()] == [
         *range(1000)
     ]
+
+
+def test_copies_of_a_document_lie_far_apart(spark):
+    docs = spark.range(3000).selectExpr("id div 3 AS doc_id", "'x' AS text")
+    slots = assign_shards(docs, planned_tree(2)).groupBy("doc_id").agg(F.collect_list("slot"))
+    gaps = [abs(a - b) for _, own in slots.collect() for a, b in combinations(own, 2)]
+    assert min(gaps) > 300
