@@ -115,7 +115,7 @@ def drop_similar_lines(
     docs: DataFrame,
     similarity: float = 0.75,
     rarity_bits: int = 21,
-    block_postings: int = 200_000,
+    block_bytes: int = 8 << 20,
     neighbours: int = 256,
 ) -> DataFrame:
     """Cut the lines that an earlier line resembles from each ``text``; list their numbers.
@@ -130,7 +130,7 @@ def drop_similar_lines(
     """
     threshold = Threshold.of(similarity)
     lines = _first_lines(docs, threshold, rarity_bits)
-    index = PrefixIndex(lines, threshold, block_postings)
+    index = PrefixIndex(lines, threshold, block_bytes)
     nearest = reread(index.nearest_earlier(neighbours))
     matched = _matched(nearest, lines, docs, threshold)
     undecided = reread(nearest.where("has_more").join(matched, "line", "anti"))

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelore.cluster import reread
@@ -30,10 +30,15 @@ _PARITY_LIMITS = np.array([110, 280, 640, 1400, 3000, 6000])
 _TOKEN_CELLS = 1 << 22
 _SPLIT_BLOCKS = 100_000
 _PAIRS_AT_ONCE = 1 << 17
+_BYTES_AT_ONCE = 16 << 20
 _PARCEL = """block long, words long, seeks boolean,
     token binary, line binary, size binary, reach binary, parity binary"""
 
 
+def _posting_bytes(words: int | Column) -> int | Column:
+    return 20 + 8 * words
+
+
 def summaries(sets: Lists, threshold: Threshold) -> dict[str, pa.Array | np.ndarray]:
     """The ``size``, ``prefix`` and ``parity`` of non-empty sets of hashes, given rarest first."""
     sizes = sets.sizes()
@@ -65,17 +70,19 @@ def _post(
             if wanted is not None:
                 is_wanted = wanted.value[token % _TOKEN_CELLS]
                 token, positions = token[is_wanted], positions.keeping(is_wanted)
-            owner = positions.owners()
-            size = sets["size"].to_numpy()[owner]
-            yield from parcels(
-                token % blocks,
-                {"words": words, "seeks": seeks},
-                token=token,
-                line=sets["line"].to_numpy()[owner],
-                size=size.astype(np.int32),
-                reach=threshold.largest_partner(size, size - positions.values).astype(np.int32),
-                parity=sets["parity"].flatten().to_numpy().reshape(-1, words)[owner],
-            )
+            owners, at_once = positions.owners(), _BYTES_AT_ONCE // _posting_bytes(words)
+            for part in (slice(start, start + at_once) for start in range(0, len(token), at_once)):
+                size = sets["size"].to_numpy()[owners[part]]
+                reach = threshold.largest_partner(size, size - positions.values[part])
+                yield from parcels(
+                    token[part] % blocks,
+                    {"words": words, "seeks": seeks},
+                    token=token[part],
+                    line=sets["line"].to_numpy()[owners[part]],
+                    size=size.astype(np.int32),
+                    reach=reach.astype(np.int32),
+                    parity=sets["parity"].flatten().to_numpy().reshape(-1, words)[owners[part]],
+                )
 
 
 class _Postings:
@@ -168,14 +175,14 @@ def _all_earlier(postings: _Postings) -> pa.Table:
 class PrefixIndex:
     """The postings of a table of sets, to be searched for each set's earlier candidates."""
 
-    def __init__(self, sets: DataFrame, threshold: Threshold, block_postings: int):
+    def __init__(self, sets: DataFrame, threshold: Threshold, block_bytes: int):
         self.sets, self.threshold = sets, threshold
-        lines, tokens = sets.agg(F.count("*"), F.sum("size")).first()
-        postings = lines + (tokens or 0) - threshold.least_overlap(tokens or 0)
-        self.blocks = postings // block_postings + 1
-        tokens = sets.select(F.explode("prefix").alias("token"))
-        loads = tokens.groupBy((F.col("token") % self.blocks).alias("block")).count()
-        hot = loads.selectExpr("block", f"count div {block_postings} AS shards").where("shards > 1")
+        weight = _posting_bytes(F.size("parity").cast("long"))
+        total = sets.agg(F.sum(F.size("prefix") * weight)).first()[0] or 0
+        self.blocks = total // block_bytes + 1
+        tokens = sets.select(weight.alias("bytes"), F.explode("prefix").alias("token"))
+        loads = tokens.groupBy((F.col("token") % self.blocks).alias("block"))
+        hot = loads.agg(F.expr(f"sum(bytes) div {block_bytes} AS shards")).where("shards > 1")
         self.hot = F.broadcast(reread(hot.orderBy(F.desc("shards")).limit(_SPLIT_BLOCKS)))
 
     def _posted(self, sets: DataFrame, seeks: bool, wanted: Broadcast | None = None) -> DataFrame:

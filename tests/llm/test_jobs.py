@@ -3,12 +3,14 @@
 import hashlib
 import zlib
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from tablelore import cli
 from tablelore.llm import jobs
 from tests.llm import plain
 from tests.support import add_file, data_dir, given_table, keyed, records
@@ -19,10 +21,18 @@ def texts():
     return {row["doc_id"]: row["text"] for row in given_table("documents").to_pylist()}
 
 
+@pytest.fixture(scope="module")
+def results(spark):
+    """The result of every job and of the pipeline, computed side by side to save time."""
+    everything = [corpus_pipeline.run, *cli.jobs([jobs]).values()]
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(job, spark, data_dir("sf0.01")) for job in everything}
+
+
 @pytest.fixture
-def run(spark, texts):
+def run(results, texts):
     def every_document(job):
-        found = keyed(job(spark, data_dir("sf0.01")), "doc_id")
+        found = keyed(results[job].result(), "doc_id")
         assert found.keys() == texts.keys()
         return found
 
@@ -116,7 +126,7 @@ def test_deduplicated_lines(run, texts):
     assert found == plain.removed_lines(list(texts.items()))
 
 
-def test_the_pipeline_applies_each_decision_in_turn(spark, run, texts):
+def test_the_pipeline_applies_each_decision_in_turn(results, run, texts):
     items = given_table("benchmark")["text"].to_pylist()
     leaking = {doc_id for doc_id, row in run(jobs.benchmark_leaks).items() if row["contaminated"]}
     assert leaking == {key for key, text in texts.items() if any(item in text for item in items)}
@@ -126,7 +136,7 @@ def test_the_pipeline_applies_each_decision_in_turn(spark, run, texts):
     sizes, taken, slots = defaultdict(list), Counter(), defaultdict(list)
     for doc_id in clean:
         sizes[given[doc_id]["source"]].append(len(plain.words(texts[doc_id])))
-    for row in records(corpus_pipeline.run(spark, data_dir("sf0.01"))):
+    for row in records(results[corpus_pipeline.run].result()):
         slots[row.pop("shard")].append(row.pop("slot"))
         assert row["doc_id"] in clean and row == given[row["doc_id"]]
         taken[row["source"]] += len(plain.words(row["text"]))

@@ -26,8 +26,8 @@ def test_later_matches_go_and_everything_else_stays(spark):
     "similarity, tuning",
     [
         (0.75, {}),
-        (0.75, {"rarity_bits": 2, "block_postings": 60, "neighbours": 3}),
-        (0.5, {"block_postings": 400}),
+        (0.75, {"rarity_bits": 2, "block_bytes": 3000, "neighbours": 3}),
+        (0.5, {"block_bytes": 20_000}),
     ],
 )
 def test_removals_equal_those_of_all_pairs(spark, similarity, tuning):
@@ -50,6 +50,6 @@ def test_removals_equal_those_of_all_pairs(spark, similarity, tuning):
 def test_a_large_group_of_near_copies_makes_few_pairs(spark, monkeypatch):
     base, sizes = " ".join(prose(random.Random(7), 30)), table_sizes(monkeypatch, line_dedup)
     docs = documents(spark, [f"{base} copy{n}" for n in range(5000)])
-    found = drop_similar_lines(docs, block_postings=2000).where("text != ''")
+    found = drop_similar_lines(docs, block_bytes=72_000).where("text != ''")
     assert [row.doc_id for row in found.collect()] == [0]
     assert max(sizes) <= 5 * 5000
