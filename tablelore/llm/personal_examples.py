@@ -9,7 +9,7 @@ import re
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelore.cluster import reread
@@ -93,9 +93,14 @@ def examples_from_corpus(
     sample = bounded_sample(docs.select("doc_id", "text"), uniform("doc_id", "text"), max_documents)
     # Without digits and signs a context cannot hold unmarked personal data.
     letters = F.regexp_replace(or_empty("text"), r"\P{L}+", " ")
-    sample = reread(sample.select(letters.alias("words")))
+    contexts = F.regexp_extract_all(letters, F.lit(f".{{1,{_CONTEXT_CHARACTERS}}}|^$"), 0)
+    sample = reread(sample.select(contexts.alias("contexts"), F.xxhash64("text").alias("seed")))
+
+    def drawn(turn: Column) -> Column:
+        seed = F.xxhash64("seed", turn)
+        context = F.col("contexts")[F.pmod(seed, F.size("contexts")).cast("int")]
+        return F.struct(context.alias("context"), seed.alias("seed"))
+
     turns = F.sequence(F.lit(0), F.lit(examples // max(sample.count(), 1)))
-    rows = sample.withColumn("turn", F.explode(turns))
-    start = (uniform("words", "turn") * F.length("words")).cast("int") + 1
-    context = F.substr("words", start, F.lit(_CONTEXT_CHARACTERS))
-    return rows.select(invent(context, F.xxhash64("words", "turn")).alias("made")).select("made.*")
+    rows = sample.select(F.inline(F.transform(turns, drawn)))
+    return rows.select(invent("context", "seed").alias("made")).select("made.*")
