@@ -3,11 +3,13 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A batch is held several times over, by the JVM and by Python, outside the executor's heap.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
@@ -34,14 +36,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each query inside at its end, not at some later time."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(key, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark free the shuffle files of each query inside at its end, not at some later time."""
+    return _setting(spark, _RELEASE_SHUFFLES, "true")
 
 
 def reread(rows: DataFrame) -> DataFrame:
@@ -52,7 +58,7 @@ def reread(rows: DataFrame) -> DataFrame:
     read column by column.
     """
     path = f"{shared_folder(rows.sparkSession)}/pass-{uuid.uuid4().hex}"
-    with releasing_shuffles(rows.sparkSession):
+    with releasing_shuffles(rows.sparkSession), _setting(rows.sparkSession, _BATCH_BYTES, "8m"):
         rows.write.options(**_COMPRESSION).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
