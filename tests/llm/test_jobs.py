@@ -12,8 +12,9 @@ import pytest
 import corpus_pipeline
 from tablelore import cli
 from tablelore.llm import jobs
+from tablelore.llm.statements import statement
 from tests.llm import plain
-from tests.support import add_file, data_dir, given_table, keyed, records
+from tests.support import add_file, data_dir, duckdb_over, given_table, keyed, records
 
 
 @pytest.fixture(scope="module")
@@ -119,6 +120,8 @@ def test_duplicate_groups(run, texts):
     found = run(jobs.duplicate_groups)
     groups = {doc_id: (row["n_shingles"], row["component_id"]) for doc_id, row in found.items()}
     assert groups == plain.duplicate_groups(list(texts.items()))
+    stated = duckdb_over(data_dir("sf0.01")).sql(statement("duplicate_groups")).fetchall()
+    assert groups == {row[0]: row[1:] for row in stated}
 
 
 def test_deduplicated_lines(run, texts):
