@@ -7,6 +7,8 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablelore.sources import folders
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A batch is held several times over, by the JVM and by Python, outside the executor's heap.
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -50,6 +52,17 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     return _setting(spark, _RELEASE_SHUFFLES, "true")
 
 
+def in_small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Have the queries inside hand Python a few MB at a time, however long their rows are."""
+    return _setting(spark, _BATCH_BYTES, "8m")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    with releasing_shuffles(rows.sparkSession), in_small_batches(rows.sparkSession):
+        rows.write.options(**_COMPRESSION).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def reread(rows: DataFrame) -> DataFrame:
     """``checkpointed`` for large rows and for loops: written as a table and read back.
 
@@ -57,10 +70,14 @@ def reread(rows: DataFrame) -> DataFrame:
     until planning stalls on the digits. A written table has its real size, is compressed, and is
     read column by column.
     """
-    path = f"{shared_folder(rows.sparkSession)}/pass-{uuid.uuid4().hex}"
-    with releasing_shuffles(rows.sparkSession), _setting(rows.sparkSession, _BATCH_BYTES, "8m"):
-        rows.write.options(**_COMPRESSION).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, f"{shared_folder(rows.sparkSession)}/pass-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def working_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """``reread`` for rows that nothing reads after the block: their files go at its end."""
+    with folders.scratch(rows.sparkSession, shared_folder(rows.sparkSession)) as path:
+        yield _written(rows, path)
 
 
 def across_cores(scan: DataFrame) -> DataFrame:

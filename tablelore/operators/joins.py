@@ -38,12 +38,14 @@ def tiled(
     left_id: str,
     right_id: str,
     tile_rows: int | Column,
+    few_keys: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Cut the rows that two sides share under each key into tiles of bounded size.
 
     Both sides come back with the ``TILE`` columns. Any left and right row of one key meet in
     exactly one tile, and a tile has about ``tile_rows`` rows of each side at most, however hot
-    its key. Both sides are read twice, so costly ones should be checkpointed.
+    its key. Both sides are read twice, so costly ones should be checkpointed. With ``few_keys``
+    their counts are broadcast, which saves each side a shuffle.
     """
     sides = union_all([left.select(key, F.lit(1).alias("is_left")), right.select(key)])
     grid = sides.groupBy(key).agg(
@@ -57,8 +59,8 @@ def tiled(
             f"{own}_shard": F.pmod(F.xxhash64(row_id), F.col(f"{own}_shards")),
             f"{other}_shard": F.explode(F.sequence(F.lit(0), F.col(f"{other}_shards") - 1)),
         }
-        sharded = lookup(side, grid, [key], "inner").withColumns(shards)
-        return sharded.drop("left_shards", "right_shards")
+        rows = side.join(F.broadcast(grid), key) if few_keys else lookup(side, grid, [key], "inner")
+        return rows.withColumns(shards).drop("left_shards", "right_shards")
 
     return dealt(left, left_id, "left", "right"), dealt(right, right_id, "right", "left")
 

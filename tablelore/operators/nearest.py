@@ -9,15 +9,16 @@ hands on only the best few of each query. Equal queries are scored once.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from tablelore.cluster import across_cores, checkpointed
+from tablelore.cluster import across_cores, checkpointed, reread
+from tablelore.functions.lists import ordered_list
 from tablelore.functions.similarity import Scorer
 from tablelore.operators.joins import TILE, lookup, tiled
 from tablelore.operators.ranking import first_per_key, top_per_key
@@ -30,6 +31,8 @@ _SCORES_AT_ONCE = 1 << 20
 _COSTLY_QUERIES = 1000
 _STRETCH = 16
 _BARRED = -2.0
+# So many matches in a query's own family can be dropped without another search.
+_SPARE_MATCHES = 4
 _PAIR_SCHEMA = "query_id bigint, member_id bigint, similarity double"
 
 
@@ -96,7 +99,7 @@ class Search:
 
     def _score_blocks(self, queries: pa.Table, members: pa.Table) -> Iterator[tuple]:
         score = self.scorer(members["features"])
-        has_families = "family" in members.column_names
+        has_families = "family" in members.column_names and "family" in queries.column_names
         if has_families:
             families = pc.unique(members["family"])
             of_member = pc.index_in(members["family"], families).to_numpy()
@@ -139,6 +142,49 @@ def once_per_query(queries: DataFrame, answer: Callable[[DataFrame], DataFrame])
     return lookup(asked, matches.drop("query_id"), ["alike"], "inner").drop("alike")
 
 
+def once_for_all_families(
+    queries: DataFrame,
+    members: DataFrame,
+    search: Search,
+    answer: Callable[[DataFrame, Search], DataFrame],
+) -> DataFrame:
+    """``once_per_query`` also for queries that differ in nothing but their ``family``.
+
+    They share a list with a few matches to spare, from which each drops those of its family. A
+    query that is left with too few of a full list is answered again, with its family barred.
+    """
+    wider = replace(search, limit=search.limit + _SPARE_MATCHES)
+    keyed = queries.withColumn("alike", _alike(queries.drop("family")))
+    firsts = reread(first_per_key(keyed.drop("family"), ["alike"], ["query_id"]))
+    families = members.select("member_id", "family").distinct()
+    match = F.struct("member_id", "similarity", "family")
+    lists = (
+        lookup(answer(firsts.drop("alike"), wider), families, ["member_id"], "inner")
+        .groupBy("query_id")
+        .agg(ordered_list(match, ["match_rank"]).alias("shared"))
+        .join(firsts, "query_id")
+        .select("alike", "shared")
+    )
+    others = F.filter("shared", lambda found: found["family"] != F.col("family"))
+    kept = F.transform(F.slice(others, 1, search.limit), lambda found: found.dropFields("family"))
+    is_short = (F.size("shared") == wider.limit) & (F.size("kept") < search.limit)
+    served = reread(
+        lookup(keyed.drop("features"), lists, ["alike"], "inner")
+        .withColumn("kept", kept)
+        .select("query_id", "kept", F.when(is_short, F.struct("alike", "family")).alias("short"))
+    )
+    matches = (
+        served.where("short IS NULL")
+        .select("query_id", F.posexplode("kept").alias("place", "found"))
+        .selectExpr("query_id", "found.*", "place + 1 AS match_rank")
+    )
+    short = served.where("short IS NOT NULL").select("query_id", "short.*")
+    if short.isEmpty():
+        return matches
+    again = reread(lookup(short, firsts.drop("query_id"), ["alike"], "inner").drop("alike"))
+    return matches.unionByName(once_per_query(again, lambda distinct: answer(distinct, search)))
+
+
 def scan_members(queries: DataFrame, members: DataFrame, search: Search) -> DataFrame:
     """Send a few queries to the members: one scan, and the members are never shuffled."""
     asked = queries.withColumn("alike", _alike(queries)).toArrow()
@@ -161,22 +207,43 @@ def scan_members(queries: DataFrame, members: DataFrame, search: Search) -> Data
     return search.ranked(members.mapInArrow(scan, _PAIR_SCHEMA))
 
 
+def _tiles(
+    queries: DataFrame, members: DataFrame, tile_rows: int, few_cells: bool
+) -> PandasCogroupedOps:
+    left, right = tiled(queries, members, "cell", "query_id", "member_id", tile_rows, few_cells)
+    return left.groupBy("cell", *TILE).cogroup(right.groupBy("cell", *TILE))
+
+
 def search_cells(
-    queries: DataFrame, members: DataFrame, search: Search, tile_rows: int = TILE_ROWS
+    queries: DataFrame,
+    members: DataFrame,
+    search: Search,
+    tile_rows: int = TILE_ROWS,
+    few_cells: bool = False,
 ) -> DataFrame:
     """Match queries with the members that share a ``cell``; either may be in several cells.
 
     A large cell is cut into tiles, so every task holds a bounded number of rows of both sides.
-    Queries with ``parts`` meet only those parts of their cell. Both sides are read twice.
+    Both sides are read twice.
     """
-    left, right = tiled(queries, members, "cell", "query_id", "member_id", tile_rows)
-    tiles = left.groupBy("cell", *TILE).cogroup(right.groupBy("cell", *TILE))
-    match = search.best_pairs_by_part if "parts" in queries.columns else search.best_pairs
-    pairs = tiles.applyInArrow(lambda asked, held: match(asked, held), _PAIR_SCHEMA)
+    tiles = _tiles(queries, members, tile_rows, few_cells)
+    pairs = tiles.applyInArrow(lambda asked, held: search.best_pairs(asked, held), _PAIR_SCHEMA)
     once = pairs.repartition("query_id").groupBy("query_id", "member_id")
     return search.ranked(once.agg(F.max("similarity").alias("similarity")))
 
 
+def search_parts(
+    queries: DataFrame, members: DataFrame, search: Search, so_far: DataFrame
+) -> DataFrame:
+    """The matches ``so_far``, improved by the ``parts`` that the queries list in each ``cell``.
+
+    Every member is in one ``part`` of one cell, and no query lists a part that it has searched.
+    """
+    tiles, match = _tiles(queries, members, TILE_ROWS, few_cells=True), search.best_pairs_by_part
+    pairs = tiles.applyInArrow(lambda asked, held: match(asked, held), _PAIR_SCHEMA)
+    return search.ranked(so_far.drop("match_rank").unionByName(pairs))
+
+
 def without_spare_copies(members: DataFrame, limit: int) -> DataFrame:
     """Leave out members that cannot be a match because ``limit`` equal ones have smaller ids.
 

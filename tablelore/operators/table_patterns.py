@@ -57,10 +57,23 @@ def _supported_analysis(area: Column) -> Column:
     return F.format_string("With %s, %s.", area["column_names"][0], purpose)
 
 
+def _with_similar(details: Column) -> Column:
+    own = F.try_element_at("similar", details["ordinal_position"])
+    return details.withField("similar_patterns", or_no_items(own))
+
+
 def pattern_reports(described: DataFrame, similar: DataFrame, sample: DataFrame) -> DataFrame:
     """One nested report per table, from ``columns_by_rules``, ``similar_columns`` and a sample."""
     match = F.struct(*similar.drop(*COLUMN_KEY, "match_rank").columns)
-    listed = similar.groupBy(*COLUMN_KEY).agg(ordered_list(match, ["match_rank"]).alias("similar"))
+    # The matches' wording is most of a report, so it is shuffled only once.
+    listed = (
+        similar.where("ordinal_position IS NOT NULL")
+        .repartition("table_id")
+        .groupBy(*COLUMN_KEY)
+        .agg(F.struct("ordinal_position", ordered_list(match, ["match_rank"])).alias("entry"))
+        .groupBy("table_id")
+        .agg(F.map_from_entries(F.collect_list("entry")).alias("similar"))
+    )
     role = grading.business_pattern(F.col("distinct_count"), F.col("cardinality_ratio"))
     statistics = F.struct("total_rows", "distinct_count", "null_percentage", "cardinality_ratio")
     details = F.struct(
@@ -71,15 +84,15 @@ def pattern_reports(described: DataFrame, similar: DataFrame, sample: DataFrame)
         "sample_values",
         statistics.alias("statistics"),
         role.alias("business_pattern"),
-        or_no_items("similar").alias("similar_patterns"),
     )
     tables = (
-        described.join(listed, COLUMN_KEY, "left")
-        .groupBy("table_id")
+        described.groupBy("table_id")
         .agg(
             F.min_by("parent_table", "ordinal_position").alias("full_table_name"),
             ordered_list(details, ["ordinal_position"]).alias("column_details"),
         )
+        .join(listed, "table_id", "left")
+        .withColumn("column_details", F.transform("column_details", _with_similar))
     )
     analysis = F.struct(
         "full_table_name",

@@ -9,6 +9,7 @@ of the nearest cells as some exactly answered trial queries show to be needed.
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablelore.cluster import checkpointed
+from tablelore.cluster import checkpointed, reread, working_table
 from tablelore.functions.lists import constant
 from tablelore.functions.similarity import DIMENSIONS, has_direction, unit_rows, vector_cosines
 from tablelore.operators import nearest
@@ -27,6 +28,8 @@ from tablelore.operators.nearest import SLACK, Search
 _TRIAL_QUERIES = 500
 _MIN_PROBES = 3
 _ROWS_AT_ONCE = 512
+# Fewer copies of queries than this are not worth a wave of their own.
+_MIN_WAVE_ROWS = 1 << 19
 # The centres have settled when a pass raises the members' mean cosine to them by less than this.
 _SETTLED = 0.01
 
@@ -124,7 +127,7 @@ def _in_nearest_cells(rows: DataFrame, centres: Broadcast, count: int = 1) -> Da
         row = np.repeat(np.arange(len(cosines)), count)
         return row, {"cell": cell, "angle": np.arccos(cosines[row, cell])}
 
-    return checkpointed(_in_cells(rows, centres, choose, "cell long, angle double"))
+    return reread(_in_cells(rows, centres, choose, "cell long, angle double"))
 
 
 class _Cells:
@@ -148,44 +151,77 @@ class _Cells:
         enough = int(np.quantile((cosines >= at_home).sum(axis=1), recall, method="higher"))
         return min(max(enough, _MIN_PROBES), len(centres))
 
-    def search_beyond_home(self, queries: DataFrame, search: Search, group_rows: int) -> DataFrame:
-        """Search all cells but a query's ``home`` that could hold a match as good as its ``bar``.
+    def exact_matches(
+        self, queries: DataFrame, search: Search, group_rows: int, wave_rows: int | None
+    ) -> DataFrame:
+        """Search each query's own cell, and then all others that could improve on its matches.
 
-        Near cells are packed into groups of about ``group_rows`` members. A query travels once to
-        each group, with the list of the cells that it needs there.
+        Near cells are packed into groups of about ``group_rows`` members, and a query travels once
+        to each group that it needs. The groups take their turn in waves of at most ``wave_rows``
+        such copies, by default twice the rows of both sides. Each wave frees its files, so the
+        disk in use grows only as the input does, even where no cell can be ruled out.
         """
         radii, sizes = np.zeros((2, len(self.centres.value)))
         extents = self.members.groupBy("cell").agg(F.max("angle"), F.count("*"))
         for cell, radius, size in extents.collect():
             radii[cell], sizes[cell] = radius, size
         groups = (np.cumsum(sizes) - sizes).astype(np.int64) // group_rows
+        homed = _in_nearest_cells(queries, self.centres).drop("angle")
+        asked = max(homed.count(), 1)
+        wave_rows = wave_rows or max(2 * (asked + int(sizes.sum())), _MIN_WAVE_ROWS)
+        waves = groups // max(wave_rows // asked, 1)
+        members = self.members.select("member_id", *homed.drop("query_id").columns)
+        with ExitStack() as held:
+            at_home = nearest.search_cells(homed, members, search, few_cells=True)
+            best = held.enter_context(working_table(at_home))
+            for wave in np.unique(waves):
+                open_groups = np.where(waves == wave, groups, -1)
+                group = constant(open_groups.tolist(), "array<long>")[F.col("cell").cast("int")]
+                met = members.withColumns({"part": F.col("cell"), "cell": group}).where("cell >= 0")
+                sent = self._sent_beyond_home(_with_bars(homed, best, search), radii, open_groups)
+                improved = nearest.search_parts(sent, met, search, best)
+                with held.pop_all():
+                    best = held.enter_context(working_table(improved))
+            return reread(best)
+
+    def _sent_beyond_home(
+        self, queries: DataFrame, radii: np.ndarray, groups: np.ndarray
+    ) -> DataFrame:
+        """Repeat each query for every group in which a cell but its own could reach its ``bar``.
+
+        The group becomes its ``cell``, and those cells its ``parts``. Group -1 is left out.
+        """
+        cells = np.flatnonzero(groups >= 0)
 
         def could_do_as_well(cosines: np.ndarray, block: pa.RecordBatch) -> tuple:
-            best_possible = np.cos(np.maximum(np.arccos(cosines) - radii, 0))
-            best_possible[np.arange(len(block)), block["home"].to_numpy()] = -np.inf
-            row, cell = np.nonzero(best_possible >= block["bar"].to_numpy()[:, None] - SLACK)
+            best_possible = np.cos(np.maximum(np.arccos(cosines[:, cells]) - radii[cells], 0))
+            could_reach = best_possible >= block["bar"].to_numpy()[:, None] - SLACK
+            row, place = np.nonzero(could_reach & (block["home"].to_numpy()[:, None] != cells))
+            cell = cells[place]
             starts = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(groups[cell], prepend=-1))
             parts = pa.ListArray.from_arrays(np.append(starts, len(cell)), cell)
             return row[starts], {"cell": groups[cell[starts]], "parts": parts}
 
-        sent = _in_cells(queries, self.centres, could_do_as_well, "cell long, parts array<long>")
-        group = constant(groups.tolist(), "array<long>")[F.col("cell").cast("int")]
-        members = self.members.withColumns({"part": F.col("cell"), "cell": group})
-        return nearest.search_cells(checkpointed(sent), members, search)
+        queries = queries.withColumnRenamed("cell", "home")
+        return _in_cells(queries, self.centres, could_do_as_well, "cell long, parts array<long>")
+
+
+def _with_bars(queries: DataFrame, matches: DataFrame, search: Search) -> DataFrame:
+    """Give each query the ``bar`` that another match must reach: the last one of a full list."""
+    lasts = matches.where(F.col("match_rank") == search.limit)
+    bars = lasts.selectExpr("query_id", "similarity AS bar")
+    return queries.join(bars, "query_id", "left").fillna({"bar": search.threshold})
 
 
 def _search_by_cells(
-    queries: DataFrame,
-    members: DataFrame,
-    search: Search,
-    answer: Callable[[DataFrame, _Cells], DataFrame],
+    queries: DataFrame, members: DataFrame, search: Search, answer: Callable[[_Cells], DataFrame]
 ) -> DataFrame:
-    members = checkpointed(nearest.without_spare_copies(members, search.limit))
-    population = members.count()
-    if population == 0:
-        return nearest.scan_members(queries.limit(0), members, search)
-    cells = _Cells(members, population)
-    return nearest.once_per_query(queries, lambda distinct: answer(distinct, cells))
+    with working_table(nearest.without_spare_copies(members, search.limit)) as needed:
+        population = needed.count()
+        if population == 0:
+            return nearest.scan_members(queries.limit(0), members, search)
+        cells = _Cells(needed, population)
+    return answer(cells)
 
 
 def exact_neighbours(
@@ -195,22 +231,26 @@ def exact_neighbours(
     threshold: float,
     broadcast_bytes: int = nearest.BROADCAST_BYTES,
     group_rows: int = nearest.TILE_ROWS * 3 // 4,
+    wave_rows: int | None = None,
 ) -> DataFrame:
     """Each query's ``limit`` most similar members above ``threshold``, cosines to 9 places."""
     search = Search(vector_cosines, limit, threshold)
-    if nearest.fits_broadcast(queries, F.size("features") * 4, broadcast_bytes):
-        return nearest.scan_members(queries, members, search)
 
-    def answer(distinct: DataFrame, cells: _Cells) -> DataFrame:
-        """The last match in a query's own cell sets the bar for all the others."""
-        homed = _in_nearest_cells(distinct, cells.centres)
-        at_home = checkpointed(nearest.search_cells(homed, cells.members, search))
-        bars = at_home.where(F.col("match_rank") == limit).selectExpr("query_id", "similarity bar")
-        bounded = homed.join(bars, "query_id", "left").fillna({"bar": threshold})
-        bounded = bounded.withColumnRenamed("cell", "home")
-        beyond = cells.search_beyond_home(bounded, search, group_rows)
-        return search.ranked(at_home.union(beyond))
+    def are_few(some: DataFrame) -> bool:
+        return nearest.fits_broadcast(some, F.size("features") * 4, broadcast_bytes)
+
+    def answer(cells: _Cells) -> DataFrame:
+        def matches(distinct: DataFrame, wanted: Search = search) -> DataFrame:
+            if are_few(distinct):
+                return nearest.scan_members(distinct, cells.members.select(members.columns), wanted)
+            return cells.exact_matches(distinct, wanted, group_rows, wave_rows)
+
+        if "family" in queries.columns and "family" in members.columns:
+            return nearest.once_for_all_families(queries, cells.members, search, matches)
+        return nearest.once_per_query(queries.drop("family"), matches)
 
+    if are_few(queries):
+        return nearest.scan_members(queries, members, search)
     return _search_by_cells(queries, members, search, answer)
 
 
@@ -220,9 +260,12 @@ def approximate_neighbours(
     """About ``recall`` of the exact matches, with work per query near sqrt(members)."""
     search = Search(vector_cosines, limit, threshold, places=None)
 
-    def answer(distinct: DataFrame, cells: _Cells) -> DataFrame:
-        probes = cells.probes_for(distinct, search, recall)
-        visits = _in_nearest_cells(distinct, cells.centres, probes)
-        return nearest.search_cells(visits, cells.members, search)
+    def answer(cells: _Cells) -> DataFrame:
+        def matches(distinct: DataFrame) -> DataFrame:
+            probes = cells.probes_for(distinct, search, recall)
+            visits = _in_nearest_cells(distinct, cells.centres, probes)
+            return nearest.search_cells(visits, cells.members, search, few_cells=True)
+
+        return nearest.once_per_query(queries, matches)
 
     return _search_by_cells(queries, members, search, answer)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelore.cluster import checkpointed
+from tablelore.cluster import checkpointed, releasing_shuffles, reread
 from tablelore.description_format import COLUMNS, DATASETS, Collection
 from tablelore.functions.names import full_name
 from tablelore.operators import (
@@ -88,16 +88,17 @@ def discover_table_patterns(
 ) -> DataFrame:
     """The business areas and analyses of the named tables, or all, and similar stored columns.
 
-    Writes ``pattern_reports`` as JSON, with the details of every column. A column is never matched
-    with its own table's descriptions, and without a store it has no matches.
+    Writes ``pattern_reports`` as gzipped JSON, with the details of every column. A column is never
+    matched with its own table's descriptions, and without a store it has no matches.
     """
     folder = OutputFolder.open(spark, out_dir)
     columns, rows = read_warehouse(spark, data_dir, tables)
-    described = checkpointed(authoring.columns_by_rules(columns, rows))
+    described = reread(authoring.columns_by_rules(columns, rows))
     similar = _similar(described, TextIndex(folder, Tables(spark, data_dir), COLUMNS))
     reports = table_patterns.pattern_reports(described, similar, sampling.hash_sample(rows))
-    reports = checkpointed(reports)
-    folder.upsert("pattern_reports", reports, ["table_id"], "json")
+    reports = reread(reports)
+    written = Change(reports, ["table_id"], file_format="json", compression="gzip")
+    folder.commit({"pattern_reports": written})
     matches = """flatten(transform(column_details, own -> transform(own.similar_patterns, match ->
         struct(own.ordinal_position, match.object_id, match.similarity_score))))"""
     return reports.selectExpr(

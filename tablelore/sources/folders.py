@@ -1,7 +1,8 @@
 """Folders on the cluster's shared file system, reached through Hadoop's file system API."""
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+@contextmanager
+def scratch(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The path for a new folder under ``parent``. That folder alone is removed afterwards."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, location = _located(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI with the scheme of its file system."""
     file_system, location = _located(spark, path)

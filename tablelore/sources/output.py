@@ -39,6 +39,7 @@ class Change:
     keys: Sequence[str] = ()
     replaces_all: bool = False
     file_format: str = "parquet"
+    compression: str | None = None
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -150,7 +151,8 @@ class OutputFolder:
 
     def _write(self, table: str, change: Change, batch: str) -> dict:
         path = f"{self.root}/{table}/batch={batch}"
-        change.rows.write.save(path, change.file_format, **_JSON_OPTIONS)
+        codec = {"compression": change.compression} if change.compression else {}
+        change.rows.write.save(path, change.file_format, **_JSON_OPTIONS, **codec)
         return {
             "batches": [batch],
             "keys": list(change.keys),

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelore.cluster import across_cores, checkpointed
+from tablelore.cluster import across_cores, checkpointed, reread
 from tablelore.description_format import COLUMNS, Collection
 from tablelore.operators import store_search
 from tablelore.operators.text_space import TextSpace, hashed_words
@@ -42,7 +42,7 @@ class TextIndex:
     def embed(self, rows: DataFrame, text: Column, title: Column | None = None) -> DataFrame:
         """Give rows the ``embedding`` that puts a text of theirs next to the objects."""
         worded = rows.drop("embedding").withColumn("words", hashed_words(text, title))
-        return checkpointed(self._saved_space().embed(worded, "embedding"))
+        return reread(self._saved_space().embed(worded, "embedding"))
 
     def rebuilt(self) -> "TextIndex":
         """Learn the space anew from all objects, and give each its vector."""

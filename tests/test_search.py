@@ -176,3 +176,21 @@ def test_a_missing_store_is_a_cold_start(spark, tmp_path):
     assert Tables(spark, folder)["answers"].first().guidance == [guidance.NO_PATTERNS]
     inventory = records(store_health.store_inventory(spark, folder))
     assert [(row["object_count"], row["cold_start"]) for row in inventory] == [(0, True)] * 2
+
+
+def test_a_vector_that_many_families_ask_for_is_sought_once(spark, monkeypatch):
+    # Family '0' holds the first 133 copies, far more than a shared list has to spare.
+    members = clustered_rows(2, 1500)
+    queries = [members[n % 20] | {"id": n, "parent": str(n // 20)} for n in range(2000)]
+    search_cells, sought = nearest.search_cells, []
+
+    def counting(asked, *others, **options):
+        sought.append(asked.count())
+        return search_cells(asked, *others, **options)
+
+    monkeypatch.setattr(nearest, "search_cells", counting)
+    asking = vector_side(spark, queries, "query", "parent")
+    found = exact_neighbours(asking, vector_side(spark, members, "member", "parent"), 8, 0.6, 0)
+    vectors = unit_vectors(queries, "id"), unit_vectors(members, "id")
+    assert by_query(found) == best_of_all_pairs(*vectors, 8, 0.6, lambda a, b: a // 20 != -b // 400)
+    assert 0 < sum(sought) < 100
