@@ -158,27 +158,28 @@ def refresh_store(
     # A description must not look older than its table, even if the catalog's clock is ahead.
     files = authoring.as_files(worded).join(describable, "table_id")
     files = files.withColumn("modified_at", F.greatest("modified_at", "changed_at"))
-    files = checkpointed(files.select(_DESCRIPTION_FILE))
-    parsed = checkpointed(descriptions.parse(files))
+    files = reread(files.select(_DESCRIPTION_FILE))
+    parsed = reread(descriptions.parse(files))
     reviews = business_review.with_business_review(parsed).select(
         "table_id", *business_review.REVIEW, (F.size("entries") + 1).alias("objects")
     )
     reviews = reviews.join(files.select("table_id", "body"), "table_id")
     reviewed = queue.join(reviews, "table_id", "left")
     report = reconcile.refresh_outcomes(reviewed, store.objects(DATASETS), store.objects(COLUMNS))
-    report = checkpointed(report)
+    report = reread(report)
     published = report.where("outcome = 'published'")
 
     def of_other_tables(collection: Collection, objects: DataFrame) -> DataFrame:
         names = published.select(F.col("full_table_name").alias(collection.keys[0]))
         return lookup(objects, names, collection.keys[:1], "left_anti")
 
-    store.load_parsed(
-        parsed.join(published, "table_id", "left_semi").drop("table_id"),
-        of_other_tables,
-        refresh_reports=Change(report, ["table_id"]),
-    )
-    store.update_indexes()
+    with releasing_shuffles(spark):
+        store.load_parsed(
+            reread(parsed.join(published, "table_id", "left_semi").drop("table_id")),
+            of_other_tables,
+            refresh_reports=Change(report, ["table_id"]),
+        )
+        store.update_indexes()
     return report.select(
         "table_id",
         "full_table_name",

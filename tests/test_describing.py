@@ -206,3 +206,28 @@ def test_a_refresh_replaces_what_is_due_and_leaves_the_rest(spark, tmp_path):
     store = Tables(spark, out_dir)
     vectors = store["stored_columns_vectors"]
     assert store["stored_columns"].join(vectors, "object_id", "left_anti").isEmpty()
+
+
+@pytest.fixture
+def kept_by_row(spark, monkeypatch):
+    """The names of the columns that get checkpointed, and so lie on disk row by row."""
+    frames, names = type(spark.range(0)), set()
+    checkpoint = frames.checkpoint
+
+    def recording(rows):
+        names.update(rows.columns)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frames, "checkpoint", recording)
+    return names
+
+
+def one_table(path):
+    add_file(path, "catalog_entries", [(1, 1, "sales", "orders", at(0))])
+    return add_warehouse(path, {"sales.orders": (["order_id", "cost"], [["1", "5"], ["2", "5"]])})
+
+
+def test_a_refresh_keeps_its_documents_in_compressed_tables(spark, tmp_path, kept_by_row):
+    (report,) = records(describing.refresh_store(spark, one_table(tmp_path)))
+    assert "sales.orders" in report["body"]
+    assert not kept_by_row & {"body", "entries"}
