@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelore.cluster import checkpointed
+from tablelore.cluster import reread
 from tablelore.description_format import COLUMNS, DATASETS
 from tablelore.functions import grading
 from tablelore.functions.lists import ordered_list, present
@@ -252,7 +252,7 @@ def worded_columns(
 
     ``nearest`` has at most one of the ``similar_columns`` for each.
     """
-    by_rules = checkpointed(by_rules)
+    by_rules = reread(by_rules)
     described = _following_the_store(by_rules, stored, nearest)
     described = described.join(_explained_examples(by_rules, glossary), COLUMN_KEY, "left")
     purpose = F.coalesce(

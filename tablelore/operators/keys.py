@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelore.cluster import checkpointed
+from tablelore.cluster import checkpointed, reread
 from tablelore.functions import json_text
 from tablelore.functions.arithmetic import total
 from tablelore.functions.lists import those_that_apply
@@ -149,8 +149,8 @@ def discover_foreign_keys(
     most keys hold do not pair everything with everything. Groups of values meet 64 to a row in
     that search, and a chunk to a row when the shared ones are counted.
     """
-    groups = checkpointed(_values_by_holders(columns, rows, min_values))
-    groups = checkpointed(_numbered_groups(groups, chunk_groups))
+    groups = reread(_values_by_holders(columns, rows, min_values))
+    groups = reread(_numbered_groups(groups, chunk_groups))
     parents = groups.where("is_parent").select(
         *COLUMN_KEY, "table_schema", "chunk", "bit", F.col("child_values").alias("parent_values")
     )

@@ -42,17 +42,18 @@ def _worded(source: Tables, columns: DataFrame, index: TextIndex) -> DataFrame:
     """The business descriptions of the columns' tables. Links are sought in their databases."""
     databases, rows = columns.select("table_schema").distinct(), source["warehouse_rows"]
     nearby = lookup(source["schema_columns"], databases, ["table_schema"], "left_semi")
-    links = keys.suggested_links(nearby, keys.discover_foreign_keys(nearby, rows_of(rows, nearby)))
-    described = checkpointed(authoring.columns_by_rules(columns, rows_of(rows, columns)))
+    inclusions = keys.discover_foreign_keys(nearby, rows_of(rows, nearby))
+    links = reread(keys.suggested_links(nearby, inclusions))
+    described = reread(authoring.columns_by_rules(columns, rows_of(rows, columns)))
     worded = authoring.worded_columns(
         authoring.with_links(described, links),
         source.or_empty("glossary"),
         index.store.or_empty(COLUMNS.table),
-        _similar(described, index, limit=1),
+        reread(_similar(described, index, limit=1)),
     )
     current = catalog.current_tables(source["catalog_entries"])
     datasets = index.store.or_empty(DATASETS.table)
-    return checkpointed(authoring.worded_tables(worded, current, datasets))
+    return reread(authoring.worded_tables(worded, current, datasets))
 
 
 def describe_by_rules(

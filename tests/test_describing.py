@@ -231,3 +231,9 @@ def test_a_refresh_keeps_its_documents_in_compressed_tables(spark, tmp_path, kep
     (report,) = records(describing.refresh_store(spark, one_table(tmp_path)))
     assert "sales.orders" in report["body"]
     assert not kept_by_row & {"body", "entries"}
+
+
+def test_wording_keeps_its_columns_in_compressed_tables(spark, tmp_path, kept_by_row):
+    (table,) = records(describing.write_business_descriptions(spark, one_table(tmp_path)))
+    assert [column["column_name"] for column in table["columns"]] == ["order_id", "cost"]
+    assert not kept_by_row & {"description", "columns", "embedding", "signature"}
