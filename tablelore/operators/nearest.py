@@ -63,19 +63,34 @@ class Search:
         return pa.table(columns, names=["query_id", "member_id", "similarity"])
 
     def best_pairs_by_part(self, queries: pa.Table, members: pa.Table) -> pa.Table:
-        """``best_pairs`` of each member's ``part`` with the queries that list it in ``parts``.
+        """``best_pairs`` of each query among the members whose ``part`` it lists in ``parts``.
 
-        A query hands on nothing from a part in which no member reaches its ``bar``.
+        A query hands on nothing below its ``bar``, and at most ``limit`` matches for all parts.
         """
-        found = [self.best_pairs(queries[:0], members)]
-        if len(queries):
-            parts = queries["parts"].combine_chunks()
-            listed, askers = parts.flatten().to_numpy(), parts.value_parent_indices().to_numpy()
-            held = members["part"].to_numpy()
-            for part in np.intersect1d(listed, held):
-                asking = queries.take(askers[listed == part])
-                found.append(self.best_pairs(asking, members.filter(held == part)))
-        return pa.concat_tables(found)
+        if not len(queries) or not len(members):
+            return self.best_pairs(queries, members)
+        query_ids, bars = queries["query_id"].to_numpy(), queries["bar"].to_numpy()
+        best = np.full((len(queries), min(self.limit, len(members))), -np.inf)
+        best_ids = np.zeros(best.shape, np.int64)
+        parts = queries["parts"].combine_chunks()
+        listed, askers = parts.flatten().to_numpy(), parts.value_parent_indices().to_numpy()
+        queries = queries.drop_columns(["query_id", "bar", "parts"])
+        members = members.take(np.unique(members["member_id"].to_numpy(), return_index=True)[1])
+        held = members["part"].to_numpy()
+        for part in np.intersect1d(listed, held):
+            visitors, own = askers[listed == part], members.filter(held == part)
+            raised = np.maximum(bars[visitors], best[visitors, -1])
+            asking = queries.take(visitors).append_column("query_id", [visitors])
+            for rows, scores in self._score_blocks(asking.append_column("bar", [raised]), own):
+                places, similarities = self._leaders(scores)
+                ids = np.hstack([best_ids[rows], own["member_id"].to_numpy()[places]])
+                values = np.hstack([best[rows], similarities])
+                order = np.lexsort((ids, -values))[:, : best.shape[1]]
+                best_ids[rows] = np.take_along_axis(ids, order, axis=1)
+                best[rows] = np.take_along_axis(values, order, axis=1)
+        row, rank = np.nonzero((best > self.threshold) & (best >= bars[:, None] - SLACK))
+        columns = [query_ids[row], best_ids[row, rank], best[row, rank]]
+        return pa.table(columns, names=["query_id", "member_id", "similarity"])
 
     def _top(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places and values of each row's highest scores, the earlier of equal ones first."""

@@ -2,11 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablelore.cluster import shared_folder
 from tablelore.functions import guidance
 from tablelore.functions.similarity import vector_cosines
 from tablelore.operators import nearest
@@ -16,6 +19,7 @@ from tablelore.plans import search, store_health
 from tablelore.sources.tables import Tables
 from tests.support import (
     add_file,
+    arrow_table,
     data_dir,
     frame,
     given_table,
@@ -194,3 +198,29 @@ def test_a_vector_that_many_families_ask_for_is_sought_once(spark, monkeypatch):
     vectors = unit_vectors(queries, "id"), unit_vectors(members, "id")
     assert by_query(found) == best_of_all_pairs(*vectors, 8, 0.6, lambda a, b: a // 20 != -b // 400)
     assert 0 < sum(sought) < 100
+
+
+def test_a_tile_hands_on_only_the_best_of_all_its_parts():
+    queries, members = clustered_rows(1, 30)[:30], clustered_rows(2, 400)[:400]
+    asked = arrow_table(
+        "query_id long, features array<float>, bar double, parts array<long>",
+        [(row["id"], row["embedding"], -1.0, list(range(20))) for row in queries],
+    )
+    held = arrow_table(
+        "member_id long, features array<float>, part long",
+        [(row["id"], row["embedding"], row["id"] % 20) for row in members],
+    )
+    found = nearest.Search(vector_cosines, 5, -1.0).best_pairs_by_part(asked, held).to_pylist()
+    best = best_of_all_pairs(unit_vectors(queries, "id"), unit_vectors(members, "id"), 5, -1.0)
+    expected = [(query, *match) for query in best for match in best[query]]
+    assert sorted(tuple(row.values()) for row in found) == sorted(expected)
+
+
+def test_a_search_in_waves_is_exact_and_frees_its_working_tables(spark):
+    rows = scattered_rows()
+    sides = [vector_side(spark, rows, role, "id") for role in ("query", "member")]
+    found = exact_neighbours(*sides, 8, 0.25, 0, group_rows=300, wave_rows=2 * len(rows))
+    vectors = unit_vectors(rows, "id")
+    assert by_query(found) == best_of_all_pairs(vectors, vectors, 8, 0.25, lambda a, b: a != b)
+    left = [path.name for path in Path(urlparse(shared_folder(spark)).path).iterdir()]
+    assert left and not any(name.startswith("scratch") for name in left)
