@@ -2,9 +2,12 @@
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 from operator import and_
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,6 +21,17 @@ from tablelore.functions.yaml_text import DECODED_SCHEMA, decode
 _DECODED = ["fault", "dataset", "entries"]
 TECHNICAL_CHECKS = ["yaml_syntax", "required_fields", "json_fields", "sample_values_format"]
 PASSED = ["VALID", "COMPLETE", "VALID", "PROPER"]
+# As Python objects, documents take many times the size of their text.
+_BYTES_AT_ONCE = 1 << 20
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of the rows with at most ``_BYTES_AT_ONCE`` of text before their last ``body``."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["body"]).fill_null(0).to_numpy()
+        _, starts = np.unique((np.cumsum(sizes) - sizes) // _BYTES_AT_ONCE, return_index=True)
+        for start, end in pairwise([*starts, len(batch)]):
+            yield batch.slice(start, end - start)
 
 
 def parse(documents: DataFrame) -> DataFrame:
@@ -30,7 +44,7 @@ def parse(documents: DataFrame) -> DataFrame:
     arrow_schema = to_arrow_schema(decoded)
 
     def decode_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _portions(batches):
             bodies = batch["body"].to_pylist()
             records = {body: decode(body) for body in set(bodies)}
             fields = pa.RecordBatch.from_pylist([records[body] for body in bodies], arrow_schema)

@@ -8,13 +8,14 @@ import yaml
 
 from tablelore.description_format import COLLECTIONS, COLUMNS, DATASETS
 from tablelore.errors import LoadMismatch
-from tablelore.operators import store_objects
+from tablelore.operators import descriptions, store_objects
 from tablelore.plans import ingestion, store_health
 from tablelore.sources.tables import Tables
 from tablelore.store import DescriptionStore
 from tests import plain_rules
 from tests.support import (
     add_file,
+    arrow_table,
     assert_same_rows,
     at,
     data_dir,
@@ -239,3 +240,18 @@ def test_business_review_tells_useful_descriptions_from_hollow_ones(spark, tmp_p
     assert [found[n]["overall_quality_score"] for n in range(4)] == [9.7, 2.8, 9.7, 0.0]
     assert "Explain every column in a full sentence" in found[1]["recommendations"]
     assert found[3]["recommendations"] == ["Fix the faults that the technical checks report"]
+
+
+def long_files(count):
+    """Files of 100 kB each, made up for the tests: an empty description and a long comment."""
+    body = "DatasetMetadata: {}\nColumn: []\n#" + "x" * 100_000
+    return [(n, f"{n}.yaml", at(0), f"{body}{n}") for n in range(count)]
+
+
+def test_a_large_batch_is_decoded_a_little_at_a_time(spark, monkeypatch):
+    files = frame(spark, "description_files", [])
+    monkeypatch.setattr(type(files), "mapInArrow", lambda rows, function, schema: function)
+    batches = arrow_table("description_files", [*long_files(50), (50, "null.yaml")]).to_batches()
+    decoded = list(descriptions.parse(files)(batches))
+    assert [n for part in decoded for n in part["file_id"].to_pylist()] == list(range(51))
+    assert max(map(len, decoded)) <= 11
