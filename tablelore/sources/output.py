@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablelore.cluster import checkpointed, shared_folder
+from tablelore.cluster import checkpointed, in_small_batches, shared_folder
 from tablelore.errors import NotFound
 from tablelore.sources import folders
 
@@ -109,7 +109,7 @@ class OutputFolder:
         version = manifest["version"] + 1
         batch = f"{version:010d}-{uuid.uuid4().hex[:8]}"
         changes = {table: self._compacted(table, change) for table, change in changes.items()}
-        with ThreadPoolExecutor(len(changes)) as pool:
+        with in_small_batches(self.spark), ThreadPoolExecutor(len(changes)) as pool:
             writes = {}
             for table, change in changes.items():
                 write = inheritable_thread_target(self.spark)(self._write)

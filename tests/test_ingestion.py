@@ -255,3 +255,25 @@ def test_a_large_batch_is_decoded_a_little_at_a_time(spark, monkeypatch):
     decoded = list(descriptions.parse(files)(batches))
     assert [n for part in decoded for n in part["file_id"].to_pylist()] == list(range(51))
     assert max(map(len, decoded)) <= 11
+
+
+@pytest.fixture
+def heavy_folder(tmp_path, monkeypatch):
+    """A folder with 20 MB of files for one task, which fails if it gets over 10 MB at once."""
+    parse = descriptions.parse
+
+    def weighed(batches):
+        for batch in batches:
+            if batch.nbytes > 10_000_000:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes")
+            yield batch
+
+    def parse_weighed(files):
+        return parse(files.coalesce(1).mapInArrow(weighed, files.schema))
+
+    monkeypatch.setattr(descriptions, "parse", parse_weighed)
+    return add_file(tmp_path, "description_files", long_files(200))
+
+
+def test_validation_takes_long_files_in_small_batches(spark, heavy_folder):
+    assert ingestion.validate_descriptions(spark, heavy_folder).count() == 200
