@@ -34,7 +34,8 @@ def shared_folder(spark: SparkSession) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with in_small_batches(rows.sparkSession):
+        return rows.checkpoint()
 
 
 @contextmanager

@@ -277,3 +277,8 @@ def heavy_folder(tmp_path, monkeypatch):
 
 def test_validation_takes_long_files_in_small_batches(spark, heavy_folder):
     assert ingestion.validate_descriptions(spark, heavy_folder).count() == 200
+
+
+def test_a_merge_takes_long_files_in_small_batches(spark, heavy_folder):
+    ingestion.upsert_store(spark, heavy_folder, heavy_folder)
+    assert Tables(spark, heavy_folder)["loads"].count() == 200
