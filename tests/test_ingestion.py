@@ -282,3 +282,7 @@ def test_validation_takes_long_files_in_small_batches(spark, heavy_folder):
 def test_a_merge_takes_long_files_in_small_batches(spark, heavy_folder):
     ingestion.upsert_store(spark, heavy_folder, heavy_folder)
     assert Tables(spark, heavy_folder)["loads"].count() == 200
+
+
+def test_a_load_takes_long_files_in_small_batches(spark, heavy_folder):
+    assert ingestion.ingest_datasets(spark, heavy_folder).count() == 200
