@@ -286,3 +286,7 @@ def test_a_merge_takes_long_files_in_small_batches(spark, heavy_folder):
 
 def test_a_load_takes_long_files_in_small_batches(spark, heavy_folder):
     assert ingestion.ingest_datasets(spark, heavy_folder).count() == 200
+
+
+def test_a_searchable_load_takes_long_files_in_small_batches(spark, heavy_folder):
+    assert ingestion.ingest_searchable(spark, heavy_folder).count() == 200
