@@ -10,6 +10,8 @@ from tablelore.operators.joins import lookup
 
 # The default of spark.sql.optimizer.windowGroupLimitThreshold.
 _EARLY_LIMIT = 1000
+# One row in so many helps to set the bar for the others.
+_TRIAL_SHARE = 256
 
 
 def top_per_key(
@@ -35,6 +37,20 @@ def top_per_key(
     return ranked(rows, keys)
 
 
+def contenders(rows: DataFrame, key: str, standing: Column, limit: int) -> DataFrame:
+    """Few rows, among which are the ``limit`` lowest in ``standing`` of each of a few keys.
+
+    Ranking sorts all rows of a task. Here only a small share is ranked: a row that ``limit`` of
+    those beat cannot be among the first of all, so none is lost. The rows are read twice.
+    """
+    trial = rows.where(F.pmod(F.xxhash64(standing), F.lit(_TRIAL_SHARE)) == 0)
+    lasts = top_per_key(trial, [key], [standing], limit, "_place").where(F.col("_place") == limit)
+    bars = lasts.select(F.col(key).alias("_key"), standing.alias("_bar"))
+    # With plain equality Spark would filter one read for null keys, and not share their shuffle.
+    barred = rows.join(F.broadcast(bars), F.col(key).eqNullSafe(F.col("_key")), "left")
+    return barred.where(F.isnull("_bar") | (standing <= F.col("_bar"))).drop("_key", "_bar")
+
+
 def first_per_key(
     rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from tablelore.functions.lists import or_no_items, ordered_list
 from tablelore.functions.names import business_context
 from tablelore.functions.text import quoted
 from tablelore.operators.joins import lookup, union_all
-from tablelore.operators.ranking import top_per_key
+from tablelore.operators.ranking import contenders, top_per_key
 from tablelore.operators.typed_values import listed, shown_values, slots_of, value_counts
 
 logger = logging.getLogger(__name__)
@@ -99,9 +99,9 @@ def distributions(
     The counts and the top values come from the same shuffle.
     """
     counts = _counts_of_every_column(table, columns or table.columns)
-    order = [F.desc("is_value"), F.desc("frequency"), *slots_of(counts)]
-    shown = shown_values(counts)
-    leaders = top_per_key(counts, ["column_name"], order, top, "value_rank").where("is_value")
+    standing = F.struct(~F.col("is_value").eqNullSafe(True), -F.col("frequency"), *slots_of(counts))
+    shown, likely = shown_values(counts), contenders(counts, "column_name", standing, top)
+    leaders = top_per_key(likely, ["column_name"], [standing], top, "value_rank").where("is_value")
     top_values = (
         leaders.withColumns(shown)
         .groupBy("column_name")

@@ -25,6 +25,7 @@ from tests.support import (
     given_table,
     keyed,
     records,
+    rows_made,
     sql_result,
     stop_after_commit,
     stop_before_commit,
@@ -296,3 +297,14 @@ def test_percentiles(spark, folder):
             )
             places = np.flatnonzero(values == row["estimate"]) + 1
             assert np.abs(places - len(values) * percentile / 100).min() <= 0.005 * len(values) + 1
+
+
+def rows_ranked(collected):
+    return max(rows_made(collected, "Filter (isnull(_bar"))
+
+
+def test_a_profile_ranks_few_of_an_identifiers_values(spark):
+    found = typed_profile.profile_columns(spark.range(200_000))
+    (profile,) = found.collect()
+    assert [value.text_value for value in profile.top_values] == list(map(str, range(20)))
+    assert profile.distinct_count == 200_000 and rows_ranked(found) < 20_000
