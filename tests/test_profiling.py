@@ -308,3 +308,14 @@ def test_a_profile_ranks_few_of_an_identifiers_values(spark):
     (profile,) = found.collect()
     assert [value.text_value for value in profile.top_values] == list(map(str, range(20)))
     assert profile.distinct_count == 200_000 and rows_ranked(found) < 20_000
+
+
+def test_a_report_ranks_few_values_of_a_column_with_nulls_and_nan(spark):
+    odd = "array(NULL, double('NaN'), double('NaN'), double('-0.0'), 0D)[int(id % 10)]"
+    table = spark.range(200_000).selectExpr(f"if(id % 10 < 5, {odd}, double(id)) AS amount")
+    found = typed_profile.column_reports(spark, table, "amounts")
+    (report,) = found.collect()
+    rare = [str(float(n)) for n in range(40) if n % 10 >= 5]
+    top_values = report.value_distribution.top_values
+    assert [str(value.double_value) for value in top_values] == ["0.0", "nan", *rare[:18]]
+    assert rows_ranked(found) < 20_000
