@@ -319,3 +319,10 @@ def test_a_report_ranks_few_values_of_a_column_with_nulls_and_nan(spark):
     top_values = report.value_distribution.top_values
     assert [str(value.double_value) for value in top_values] == ["0.0", "nan", *rare[:18]]
     assert rows_ranked(found) < 20_000
+
+
+def test_a_large_distribution_ranks_few_values_and_loses_none(spark):
+    found = profiling.value_distribution(spark, data_dir("sf0.1"))
+    rows = [row.asDict() for row in found.collect()]
+    assert_same_rows(rows, sql_result(data_dir("sf0.1"), "value_distribution"))
+    assert rows_ranked(found) < 100_000
