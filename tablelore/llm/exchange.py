@@ -63,14 +63,17 @@ def sections(table: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"section": np.arange(_SECTIONS, dtype=np.int32), "numbers": pieces})
 
 
-def summed(rows: DataFrame, cells: int, dtype: type) -> np.ndarray:
-    """The sum of the tasks' tables of that many ``cells``, added up in a tree of two levels."""
+def summed(rows: DataFrame, cells: int, dtype: type, tasks: int | None = None) -> np.ndarray:
+    """The sum of the tasks' tables of that many ``cells``, added up in a tree of two levels.
+
+    Give the number of ``tasks`` if the rows come from a shuffle, which counting them would run.
+    """
 
     def add(pieces: pa.Table) -> pa.Table:
         total = opened(pieces["numbers"], dtype).reshape(len(pieces), -1).sum(axis=0, dtype=dtype)
         return pa.table({"section": pieces["section"][:1], "numbers": [total.tobytes()]})
 
-    branches = math.isqrt(rows.rdd.getNumPartitions()) // 4
+    branches = math.isqrt(tasks or rows.rdd.getNumPartitions()) // 4
     if branches > 1:
         dealt = rows.withColumn("branch", F.spark_partition_id() % branches)
         rows = dealt.groupBy("section", "branch").applyInArrow(add, SECTIONS)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablelore.cluster import reread
 from tablelore.functions.text import or_empty
 from tablelore.llm.arrays import Lists, run_starts, text_portions
-from tablelore.llm.exchange import cell_table
+from tablelore.llm.exchange import SECTIONS, sections, summed
 from tablelore.llm.rows import bounded_sample, packed, small_if_measured, uniform, unpacked
 
 # The cell that every text has, with value 1.
@@ -121,7 +121,7 @@ def learners_for(examples: DataFrame) -> int:
 def _epoch(
     examples: pa.Table, start: np.ndarray, scale: np.ndarray, featurize: Featurizer, ftrl: Ftrl
 ) -> pa.Table:
-    """One learner's change of the state, by cell. The bias's row also has the mean loss."""
+    """One learner's change of the state and then its mean loss, as rows of ``SECTIONS``."""
     examples, state = examples.sort_by("lot"), start.astype(np.float64)
     texts, labels = examples["text"].combine_chunks(), examples["label"].to_numpy()
     for _ in range(min(math.ceil(_UPDATES_PER_EPOCH / len(labels)), _MAX_PASSES)):
@@ -131,9 +131,8 @@ def _epoch(
             for first, end, label in zip(cells.bounds, cells.bounds[1:], labels[part]):
                 loss += ftrl.learn(state, cells.values[first:end], values[first:end], label)
     change = (state - start).astype(np.float32)
-    cells = np.union1d([BIAS], np.flatnonzero(change.any(axis=0))).astype(np.int32)
-    losses = np.where(cells == BIAS, loss / len(labels), 0).astype(np.float32)
-    return pa.table([cells, *change[:, cells], losses], ["cell", "pull", "squares", "loss"])
+    progress = np.append(change, np.float32(loss / len(labels)))
+    return pa.table(sections(progress.astype(np.float64)))
 
 
 def fit(examples: DataFrame, featurize: Featurizer, scale: np.ndarray, ftrl: Ftrl) -> np.ndarray:
@@ -151,12 +150,11 @@ def fit(examples: DataFrame, featurize: Featurizer, scale: np.ndarray, ftrl: Ftr
         def learn(own: pa.Table) -> pa.Table:
             return _epoch(own, *shared.value, featurize, ftrl)
 
-        changes = dealt.applyInArrow(learn, "cell int, pull float, squares float, loss float")
-        means = [F.sum(name) / learners for name in ("pull", "squares", "loss")]
-        *change, losses = cell_table(changes, scale.shape[1], *means)
+        progress = dealt.applyInArrow(learn, SECTIONS)
+        means = summed(progress, state.size + 1, np.float64, learners) / learners
         shared.unpersist()
-        state = (state + change).astype(np.float32)
-        loss, before = losses[BIAS], loss
+        state = (state + means[:-1].reshape(state.shape)).astype(np.float32)
+        loss, before = means[-1], loss
         if before - loss < ftrl.tolerance:
             return ftrl.weights(*state)
 

@@ -80,3 +80,15 @@ def test_no_labels_or_labels_of_one_kind(spark, train, marks, side):
     docs = documents(spark, ["some words", "others", None])
     model = train(docs, frame(spark, "doc_id bigint, mark int", marks), "mark", bits=12)
     assert list(np.sign(scores(docs, model) - 0.5)) == [side] * 3
+
+
+def test_a_learner_hands_on_as_many_rows_however_many_cells_it_changes():
+    rng, cells, ftrl = random.Random(16), 1 << 16, Ftrl(alpha=0.5, beta=1, l1=0, l2=1)
+
+    def rows_for(count):
+        texts = [" ".join(prose(rng, 100)) for _ in range(count)]
+        examples = pa.table({"text": texts, "label": np.arange(count) % 2, "lot": np.arange(count)})
+        start, scale = np.zeros((2, cells), np.float32), np.ones((2, cells))
+        return len(linear_model._epoch(examples, start, scale, lambda t: word_ngrams(t, 16), ftrl))
+
+    assert rows_for(4) == rows_for(40)
