@@ -236,4 +236,4 @@ def test_a_refresh_keeps_its_documents_in_compressed_tables(spark, tmp_path, kep
 def test_wording_keeps_its_columns_in_compressed_tables(spark, tmp_path, kept_by_row):
     (table,) = records(describing.write_business_descriptions(spark, one_table(tmp_path)))
     assert [column["column_name"] for column in table["columns"]] == ["order_id", "cost"]
-    assert not kept_by_row & {"description", "columns", "embedding", "signature"}
+    assert not kept_by_row & {"description", "columns", "embedding", "child_values"}
