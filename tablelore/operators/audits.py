@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelore.cluster import checkpointed
 from tablelore.functions import json_text
 from tablelore.functions.lists import or_no_items, ordered_list, present, those_that_apply
 from tablelore.functions.names import qualified
@@ -43,7 +44,7 @@ def audit_descriptions(results: DataFrame, columns: DataFrame) -> DataFrame:
         F.size("missing_columns") + F.size("invented_columns") > 0
     )
     return (
-        lookup(claims, real, ["table_id"])
+        lookup(checkpointed(claims), real, ["table_id"])
         .withColumn("real", or_no_items("real"))
         .withColumn("missing_columns", F.sort_array(F.array_except("real", "described")))
         .withColumn("invented_columns", F.sort_array(F.array_except("described", "real")))

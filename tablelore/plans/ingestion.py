@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelore.cluster import across_cores, checkpointed
+from tablelore.cluster import across_cores, checkpointed, reread
 from tablelore.description_format import COLLECTIONS, COLUMNS, DATASETS
 from tablelore.errors import LoadMismatch
 from tablelore.operators import audits, business_review, descriptions, store_objects
@@ -44,7 +44,7 @@ def read_descriptions(spark: SparkSession, data_dir: str, yaml_dir: str | None =
     One row per file with its path, its dataset's fields and its ``columns``, or with its ``fault``.
     """
     files = _files(spark, data_dir, yaml_dir).drop("modified_at")
-    return descriptions.contents(descriptions.parse(files))
+    return reread(descriptions.contents(descriptions.parse(files)))
 
 
 def ingest_descriptions(
@@ -57,12 +57,12 @@ def ingest_descriptions(
     """Load description files into the store in ``out_dir`` and report each file's outcome.
 
     The files are the rows of ``description_files``, or the YAML files under ``yaml_dir``. Those
-    that the store has taken in before are not loaded again. A ``dry_run`` writes nothing and
+    that the store has taken in before are not loaded again. A ``dry_run`` stores nothing and
     reports what the others would create. Files from a folder are reported with their paths.
     """
     store, files = DescriptionStore.open(spark, out_dir), _files(spark, data_dir, yaml_dir)
     if dry_run:
-        report = descriptions.load_report(descriptions.parse(store.unloaded(files)))
+        report = checkpointed(descriptions.load_report(descriptions.parse(store.unloaded(files))))
     else:
         store.load(files)
         report = store.folder.read("loads")
@@ -125,7 +125,7 @@ def ingest_columns(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def ingest_refusals(spark: SparkSession, data_dir: str, yaml_dir: str | None = None) -> DataFrame:
     """The files, sections and entries that a load would refuse, each with its reason."""
     parsed = descriptions.parse(_files(spark, data_dir, yaml_dir).drop("modified_at"))
-    return descriptions.refusals(parsed)
+    return checkpointed(descriptions.refusals(parsed))
 
 
 def upsert_store(

@@ -290,3 +290,12 @@ def test_a_load_takes_long_files_in_small_batches(spark, heavy_folder):
 
 def test_a_searchable_load_takes_long_files_in_small_batches(spark, heavy_folder):
     assert ingestion.ingest_searchable(spark, heavy_folder).count() == 200
+
+
+def test_a_dry_run_takes_long_files_in_small_batches(spark, heavy_folder):
+    assert [row["files"] for row in records(ingestion.ingest_report(spark, heavy_folder))] == [200]
+
+
+def test_previews_take_long_files_in_small_batches(spark, heavy_folder):
+    assert ingestion.read_descriptions(spark, heavy_folder).count() == 200
+    assert ingestion.ingest_refusals(spark, heavy_folder).count() == 0
