@@ -2,10 +2,8 @@
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import pairwise
 from operator import and_
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -14,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablelore.description_format import COLUMNS, DATASETS, Collection
+from tablelore.functions.batches import portions
 from tablelore.functions.json_text import is_strict_json
 from tablelore.functions.lists import or_no_items
 from tablelore.functions.yaml_text import DECODED_SCHEMA, decode
@@ -29,9 +28,7 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices of the rows with at most ``_BYTES_AT_ONCE`` of text before their last ``body``."""
     for batch in batches:
         sizes = pc.binary_length(batch["body"]).fill_null(0).to_numpy()
-        _, starts = np.unique((np.cumsum(sizes) - sizes) // _BYTES_AT_ONCE, return_index=True)
-        for start, end in pairwise([*starts, len(batch)]):
-            yield batch.slice(start, end - start)
+        yield from portions(batch, sizes, _BYTES_AT_ONCE)
 
 
 def parse(documents: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelore.cluster import in_small_batches
+from tablelore.functions.batches import portions
 from tablelore.functions.similarity import DIMENSIONS
 from tablelore.functions.text import ascii_tokens
 
@@ -27,7 +29,8 @@ _OWN_DIRECTION = 0.3
 # An unseen word weighs about as much as one that is in one text of a thousand.
 _UNSEEN_WEIGHT = 7 * _OWN_DIRECTION
 _TITLE_WEIGHT = 3
-_TEXTS_AT_ONCE = 1000
+# While texts are summed, each of them and each of their words takes a vector's memory.
+_VECTORS_AT_ONCE = 1 << 13
 
 
 def hashed_words(text: Column, title: Column | None = None) -> Column:
@@ -47,8 +50,8 @@ def _own_directions(buckets: np.ndarray) -> np.ndarray:
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Slices of the rows, each with the bucket of every word and the number of its row."""
     for batch in batches:
-        for start in range(0, len(batch), _TEXTS_AT_ONCE):
-            block = batch.slice(start, _TEXTS_AT_ONCE)
+        sizes = batch["words"].value_lengths().to_numpy() + 1
+        for block in portions(batch, sizes, _VECTORS_AT_ONCE):
             rows = np.repeat(np.arange(len(block)), block["words"].value_lengths())
             yield block, block["words"].flatten().to_numpy(), rows
 
@@ -138,7 +141,8 @@ class TextSpace:
 
     def _context_sums(self, texts: DataFrame, weights: np.ndarray) -> np.ndarray:
         """For each bucket, the sum of the vectors of its texts; every text weighs the same."""
-        shared = texts.sparkSession.sparkContext.broadcast((self.buckets, self.directions, weights))
+        model = (self.buckets, self.directions.astype(np.float32), weights)
+        shared = texts.sparkSession.sparkContext.broadcast(model)
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             buckets, *tables = shared.value
@@ -149,9 +153,12 @@ class TextSpace:
                 _add_rows(sums, rows, directions, words)
                 squares = np.bincount(rows, weight[words] ** 2, minlength=len(block))
                 _add_rows(contexts, words, sums / np.where(squares > 0, squares, 1)[:, None], rows)
-            met = buckets[contexts[buckets].any(axis=1)]
-            yield pa.record_batch({"bucket": met, "direction": _as_lists(contexts[met])})
+            for start in range(0, len(buckets), _VECTORS_AT_ONCE):
+                some = buckets[start : start + _VECTORS_AT_ONCE]
+                met = some[contexts[some].any(axis=1)]
+                yield pa.record_batch({"bucket": met, "direction": _as_lists(contexts[met])})
 
         sums = ", ".join(f"sum(direction[{axis}])" for axis in range(DIMENSIONS))
         parts = texts.select("words").mapInArrow(partial_sums, MODEL_SCHEMA)
-        return _as_matrix(parts.groupBy("bucket").agg(F.expr(f"array({sums}) AS direction")))
+        with in_small_batches(texts.sparkSession):
+            return _as_matrix(parts.groupBy("bucket").agg(F.expr(f"array({sums}) AS direction")))

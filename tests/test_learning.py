@@ -1,6 +1,7 @@
 """Classifiers by held-out accuracy; clusters and text vectors by their geometry."""
 
 import hashlib
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tablelore.operators.learning import cell_examples, description_examples, predict
+from tablelore.operators.text_space import TextSpace
 from tablelore.plans import learning
 from tablelore.plans.inputs import read_warehouse
 from tablelore.sources.tables import Tables
@@ -188,3 +190,27 @@ def test_text_search_agrees_with_the_stored_embeddings(spark):
     found = [m for m in found if m["column_name"] is not None and m["request_id"] in names]
     assert len({match["request_id"] for match in found}) >= 0.7 * len(names)
     assert np.mean([match["business_name"] in names[match["request_id"]] for match in found]) >= 0.7
+
+
+def test_long_texts_are_learnt_and_embedded_in_little_memory(spark, monkeypatch):
+    texts = spark.range(500, numPartitions=1).selectExpr(
+        "id", "sequence(int(id % 100), int(id % 100) + 999) AS words"
+    )
+    map_in_arrow = type(texts).mapInArrow
+
+    def weighed(rows, function, schema):
+        def run(batches):
+            tracemalloc.start()
+            yield from function(batches)
+            _, peak = tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            if peak > 100_000_000:
+                raise MemoryError(f"A task took {peak} bytes")
+
+        return map_in_arrow(rows, run, schema)
+
+    monkeypatch.setattr(type(texts), "mapInArrow", weighed)
+    found = keyed(TextSpace.fit(texts).embed(texts), "id")
+    vectors = np.array([found[n]["text_vector"] for n in range(500)])
+    assert np.allclose(np.linalg.norm(vectors, axis=1), 1)
+    assert (vectors[100:] == vectors[:-100]).all()
