@@ -1,9 +1,10 @@
 """Making use of the cluster: its shared folder, and all of its cores."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,11 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A batch is held several times over, by the JVM and by Python, outside the executor's heap.
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+_SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_PARTITION_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+# A key takes about 100 bytes in a task's hash table, and often under 10 in a file or a shuffle.
+_KEYS_PER_TASK = 4_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,6 +64,23 @@ def in_small_batches(spark: SparkSession) -> AbstractContextManager:
     return _setting(spark, _BATCH_BYTES, "8m")
 
 
+@contextmanager
+def in_small_tasks(spark: SparkSession, most_keys: int) -> Iterator[None]:
+    """Have the queries inside group up to ``most_keys`` keys in more tasks, not in larger ones.
+
+    Spark sizes tasks by compressed bytes, and never makes more of them than there are shuffle
+    partitions. It merges the added partitions again where the keys turn out to be few.
+    """
+    needed = math.ceil(most_keys / _KEYS_PER_TASK)
+    with ExitStack() as changed:
+        if needed > 1:
+            partitions = max(needed, int(spark.conf.get(_PARTITIONS)))
+            changed.enter_context(_setting(spark, _SCAN_BYTES, "16m"))
+            changed.enter_context(_setting(spark, _PARTITIONS, str(partitions)))
+            changed.enter_context(_setting(spark, _PARTITION_BYTES, "8m"))
+        yield
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     with releasing_shuffles(rows.sparkSession), in_small_batches(rows.sparkSession):
         rows.write.options(**_COMPRESSION).parquet(path)
@@ -81,6 +104,14 @@ def working_table(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written(rows, path)
 
 
+def reread_if_large(grouped: DataFrame, most_keys: int) -> DataFrame:
+    """``reread`` a grouping ``in_small_tasks``, unless one task could hold all of its keys."""
+    if most_keys <= _KEYS_PER_TASK:
+        return grouped
+    with in_small_tasks(grouped.sparkSession, most_keys):
+        return reread(grouped)
+
+
 def across_cores(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if its files give fewer tasks, ahead of costly work per row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

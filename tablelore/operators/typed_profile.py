@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablelore.cluster import checkpointed
+from tablelore.cluster import checkpointed, reread_if_large
 from tablelore.functions import grading
 from tablelore.functions.arithmetic import basis_points, percentage, ratio, total
 from tablelore.functions.lists import or_no_items, ordered_list
@@ -15,7 +15,13 @@ from tablelore.functions.names import business_context
 from tablelore.functions.text import quoted
 from tablelore.operators.joins import lookup, union_all
 from tablelore.operators.ranking import contenders, top_per_key
-from tablelore.operators.typed_values import listed, shown_values, slots_of, value_counts
+from tablelore.operators.typed_values import (
+    cell_count,
+    listed,
+    shown_values,
+    slots_of,
+    value_counts,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -99,6 +105,7 @@ def distributions(
     The counts and the top values come from the same shuffle.
     """
     counts = _counts_of_every_column(table, columns or table.columns)
+    counts = reread_if_large(counts, cell_count(table, columns))
     standing = F.struct(~F.col("is_value").eqNullSafe(True), -F.col("frequency"), *slots_of(counts))
     shown, likely = shown_values(counts), contenders(counts, "column_name", standing, top)
     leaders = top_per_key(likely, ["column_name"], [standing], top, "value_rank").where("is_value")

@@ -73,6 +73,11 @@ def value_counts(table: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     )
 
 
+def cell_count(table: DataFrame, columns: Sequence[str] | None = None) -> int:
+    """Rows times columns: the most distinct values that these columns, or all, can have."""
+    return table.count() * len(columns or table.columns)
+
+
 def slots_of(counts: DataFrame) -> list[str]:
     """The columns of ``value_counts`` that hold the values."""
     return [name for name in counts.columns if name.startswith("_slot_")]

@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow.compute as pc
 import pytest
 
+from tablelore import cluster
 from tablelore.errors import PartialLoad
-from tablelore.operators import sampling, sketches, typed_profile
+from tablelore.operators import sampling, sketches, typed_profile, typed_values
 from tablelore.plans import catalog, profiling, warehouse
 from tablelore.plans.moving_company import FILE_TABLES, MANY_VALUED, MEASURES
 from tablelore.sources.output import OutputFolder
@@ -26,6 +27,7 @@ from tests.support import (
     keyed,
     records,
     rows_made,
+    settings,
     sql_result,
     stop_after_commit,
     stop_before_commit,
@@ -326,3 +328,31 @@ def test_a_large_distribution_ranks_few_values_and_loses_none(spark):
     rows = [row.asDict() for row in found.collect()]
     assert_same_rows(rows, sql_result(data_dir("sf0.1"), "value_distribution"))
     assert rows_ranked(found) < 100_000
+
+
+def limit_values_per_task(monkeypatch, most, module=typed_values):
+    """Make a task fail that ends up with more than that many distinct values."""
+    distinct_values = module.distinct_values_by_type
+    # The low 33 bits of the id number the rows of a task.
+    fits = f"isnull(assert_true(monotonically_increasing_id() % {1 << 33} < {most}))"
+
+    def limited(*arguments, **options):
+        return [part.where(fits) for part in distinct_values(*arguments, **options)]
+
+    monkeypatch.setattr(module, "distinct_values_by_type", limited)
+
+
+def test_many_values_are_counted_in_more_tasks_than_the_session_has(spark, monkeypatch):
+    limit_values_per_task(monkeypatch, 4_000_000)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        (found,) = typed_profile.distributions(spark.range(4_100_000)).collect()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    assert found.distinct_count == 4_100_000
+    assert [value.text_value for value in found.top_values] == list(map(str, range(20)))
+
+
+def test_odd_values_keep_their_ranks_when_counted_in_small_tasks(spark, tmp_path, monkeypatch):
+    folder = write_odd_tables(tmp_path)
+    monkeypatch.setattr(cluster, "_KEYS_PER_TASK", Tables(spark, folder)["moves"].count())
+    found = records(profiling.value_distribution(spark, folder))
+    assert_same_rows(found, sql_result(folder, "value_distribution"))
