@@ -75,7 +75,8 @@ def _frequencies(table: DataFrame) -> DataFrame:
 def column_statistics(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Row, null and distinct counts with their ratios, one row per column."""
     counts = _counts_of_every_column(table, columns or table.columns)
-    return with_statistics(_summed(counts, ["column_name"]))
+    sums = reread_if_large(_summed(counts, ["column_name"]), cell_count(table, columns))
+    return with_statistics(sums)
 
 
 def database_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -83,14 +84,16 @@ def database_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
     counts = union_all(
         _frequencies(table).withColumn("table_name", F.lit(name)) for name, table in tables.items()
     )
-    return with_statistics(_summed(counts, ["table_name", "column_name"]))
+    cells = max(map(cell_count, tables.values()))
+    return with_statistics(reread_if_large(_summed(counts, ["table_name", "column_name"]), cells))
 
 
 def grouped_statistics(table: DataFrame, group: str) -> DataFrame:
     """The statistics of all other columns per value of ``group``, beside the overall null share."""
     columns = [name for name in table.columns if name != group]
     counts = value_counts(table, columns, by=[group])
-    by_group = checkpointed(with_statistics(_summed(counts, [quoted(group), "column_name"])))
+    sums = _summed(counts, [quoted(group), "column_name"])
+    by_group = checkpointed(with_statistics(reread_if_large(sums, cell_count(table, columns))))
     overall = by_group.groupBy("column_name").agg(
         percentage(F.sum("null_count"), F.sum("total_rows")).alias("overall_null_percentage")
     )
@@ -211,7 +214,8 @@ def nested_statistics(table: DataFrame) -> DataFrame:
     nested = [quoted(field.name) for field in table.schema if isinstance(field.dataType, kinds)]
     if not nested:
         raise ValueError("The table has no struct, list or map column")
-    counts = union_all(map(_frequencies, _levels(table.select(nested))))
-    return _summed(counts, ["column_name"]).withColumnsRenamed(
+    levels = list(_levels(table.select(nested)))
+    sums = _summed(union_all(map(_frequencies, levels)), ["column_name"])
+    return reread_if_large(sums, max(map(cell_count, levels))).withColumnsRenamed(
         {"column_name": "field_path", "total_rows": "total_count"}
     )

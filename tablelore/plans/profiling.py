@@ -6,9 +6,10 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelore.cluster import checkpointed
+from tablelore.cluster import checkpointed, in_small_tasks
 from tablelore.operators import incremental, sketches, typed_profile
 from tablelore.operators.joins import union_all
+from tablelore.operators.typed_values import cell_count
 from tablelore.plans.moving_company import FACTS, MANY_VALUED, MEASURES, SALES_TABLES
 from tablelore.sources.output import Change, OutputFolder
 from tablelore.sources.tables import Tables
@@ -142,7 +143,8 @@ def merge_loads(
         fresh = rows.where(incremental.within_months(time_column, loads))
         sightings = incremental.first_sightings(fresh, time_column, first_seen)
         added = Change(incremental.load_sizes(fresh, time_column), ["load_month"])
-        state.commit({"load_sizes": added, "first_seen": Change(sightings)})
+        with in_small_tasks(state.spark, cell_count(fresh) + first_seen.count()):
+            state.commit({"load_sizes": added, "first_seen": Change(sightings)})
         sizes, first_seen = saved()
     return incremental.profile_by_month(sizes, first_seen)
 

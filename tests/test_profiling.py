@@ -11,7 +11,7 @@ import pytest
 
 from tablelore import cluster
 from tablelore.errors import PartialLoad
-from tablelore.operators import sampling, sketches, typed_profile, typed_values
+from tablelore.operators import incremental, sampling, sketches, typed_profile, typed_values
 from tablelore.plans import catalog, profiling, warehouse
 from tablelore.plans.moving_company import FILE_TABLES, MANY_VALUED, MEASURES
 from tablelore.sources.output import OutputFolder
@@ -356,3 +356,38 @@ def test_odd_values_keep_their_ranks_when_counted_in_small_tasks(spark, tmp_path
     monkeypatch.setattr(cluster, "_KEYS_PER_TASK", Tables(spark, folder)["moves"].count())
     found = records(profiling.value_distribution(spark, folder))
     assert_same_rows(found, sql_result(folder, "value_distribution"))
+
+
+@pytest.fixture
+def many_values(spark, tmp_path, monkeypatch):
+    """A folder whose table has 20,000 values a column, for tasks that hold about 1,000."""
+    spark.range(20_000).selectExpr(
+        "id", "0 AS branch_id", "array(id) AS ids", "timestamp_ntz'2024-01-01' AS loaded_at"
+    ).write.parquet(f"{tmp_path}/moves.parquet")
+    monkeypatch.setattr(cluster, "_KEYS_PER_TASK", 1000)
+    for module in (typed_values, incremental):
+        limit_values_per_task(monkeypatch, 1200, module)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield str(tmp_path)
+
+
+def test_a_report_counts_many_values_in_small_tasks(spark, many_values):
+    (report,) = profiling.column_reports(spark, many_values, columns=["id"]).collect()
+    assert report.statistics.distinct_count == 20_000
+    top_values = report.value_distribution.top_values
+    assert [value.text_value for value in top_values] == list(map(str, range(20)))
+
+
+@pytest.mark.parametrize(
+    ("job", "options", "distinct_counts"),
+    [
+        (profiling.column_stats, {}, [1, 1, 20_000, 20_000]),
+        (profiling.profile_all_columns, {"tables": ["moves"]}, [1, 1, 20_000, 20_000]),
+        (profiling.profile_by_branch, {}, [1, 20_000, 20_000]),
+        (profiling.nested_column_profile, {"table": "moves"}, [20_000, 20_000]),
+        (profiling.incremental_profile, {}, [1, 1, 20_000, 20_000]),
+    ],
+)
+def test_statistics_count_in_small_tasks(spark, many_values, job, options, distinct_counts):
+    found = records(job(spark, many_values, **options))
+    assert sorted(row["distinct_count"] for row in found) == distinct_counts
